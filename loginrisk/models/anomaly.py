@@ -1,7 +1,8 @@
 """How unlike its user's habits a login is, learned without labels.
 
 A login is described by a few categorical traits. The model holds, for each user, how often each value of each
-trait occurs. The anomaly score is the summed surprise of the login's values, in bits.
+trait occurs. The anomaly score is the summed surprise of the login's values, in bits. Conduct is also rated
+against everybody's, because a long attack on a quiet account would otherwise pass for that account's habit.
 """
 
 from __future__ import annotations
@@ -13,12 +14,17 @@ from loginrisk.functions.clock import days_between
 from loginrisk.functions.columns import total
 from loginrisk.functions.geo import speed_kmh
 from loginrisk.functions.logins import failed, login_time, succeeded
-from loginrisk.operators.history import along_history, trip_from
+from loginrisk.operators.history import along_history, as_instant_began, with_trip
 from loginrisk.operators.slices import before, whole
 from loginrisk.sources.tables import Warehouse
 
+_CONDUCT = ("outcome", "part_of_day", "silence", "pace", "day_failures")
+
 # These traits have a bounded number of values, so one row can hold a user's counts. Devices have a table of their own.
-_TRAITS = ("location_id", "application_id", "outcome", "part_of_day", "silence", "pace", "day_failures")
+_TRAITS = ("location_id", "application_id", *_CONDUCT)
+
+# Any pace below that of a fast train counts as the same.
+_GROUND_SPEED_KMH = 250
 
 # The count that a value is taken to have when the user has never shown it.
 _UNSEEN = 0.5
@@ -32,27 +38,23 @@ def _magnitude(value: Column) -> Column:
 def with_traits(warehouse: Warehouse, *carried: str) -> DataFrame:
     """The traits of each login that matches all four dimensions, beside the ``carried`` columns.
 
-    Logins at one instant share their silence and pace, so that no trait depends on the logins' ids.
+    Silence and pace are measured from strictly earlier logins, so that no trait depends on the order of ids.
     """
-    stop = F.struct("event_timestamp", "location_id", "latitude", "longitude")
-    preceding = {
+    measures = {
         "previous_at": before(F.max, login_time()),
-        "previous_stop": before(F.max, F.when(succeeded(), stop)),
+        "previous_stop": before(F.max, F.when(succeeded(), F.struct("event_timestamp", "location_id"))),
         "failures": whole(F.sum, failed().cast("int"), "login_date"),
     }
-    per_instant = {
-        "silent_days": whole(F.max, days_between(F.col("previous_at"), login_time()), "instant"),
-        "speed": whole(F.max, F.when(succeeded(), speed_kmh(*trip_from(F.col("previous_stop")))), "instant"),
-    }
-    history = along_history(warehouse, preceding, per_instant, order=("event_timestamp", "location_id"))
+    history = along_history(warehouse, measures, {"earlier": as_instant_began("previous_at", "previous_stop")})
     traits = {
         "outcome": F.when(succeeded(), 0).when(failed(), 1).otherwise(2),
         "part_of_day": F.floor(F.hour(login_time()) / 3),
-        "silence": _magnitude(F.col("silent_days")),
-        "pace": _magnitude(F.col("speed") / 250),
+        "silence": _magnitude(days_between(F.col("earlier.previous_at"), login_time())),
+        "pace": _magnitude(speed_kmh(F.col("trip.km"), F.col("trip.hours")) / _GROUND_SPEED_KMH),
         "day_failures": _magnitude(F.col("failures")),
     }
-    return history.withColumns(traits).select(*carried, "user_id", "device_id", *_TRAITS)
+    trips = with_trip(history, F.col("earlier.previous_stop"), warehouse.locations)
+    return trips.withColumns(traits).select(*carried, "user_id", "device_id", *_TRAITS)
 
 
 def learn_habits(logins: DataFrame) -> DataFrame:
@@ -76,13 +78,30 @@ def learn_devices(logins: DataFrame) -> DataFrame:
     return logins.groupBy("user_id", "device_id").agg(F.count("*").alias("device_logins"))
 
 
-def rate_strangeness(logins: DataFrame, habits: DataFrame, devices: DataFrame) -> DataFrame:
+def learn_population(logins: DataFrame) -> DataFrame:
+    """The habits of all users taken as one; a single row."""
+    return learn_habits(logins.withColumn("user_id", F.lit(0))).drop("user_id")
+
+
+def rate_strangeness(logins: DataFrame, habits: DataFrame, devices: DataFrame, population: DataFrame) -> DataFrame:
     """Add ``anomaly_score`` to logins with traits. They need not be those that the model learned from."""
-    counts = [F.col("device_logins"), *[F.try_element_at(f"{name}_counts", F.col(name)) for name in _TRAITS]]
-    occasions = F.coalesce("logins", F.lit(0)) + 1
-    surprise = total(F.log2(occasions / F.coalesce(count, F.lit(_UNSEEN))) for count in counts)
+
+    def bits(count: Column, out_of: Column) -> Column:
+        return F.log2((F.coalesce(out_of, F.lit(0)) + 1) / F.coalesce(count, F.lit(_UNSEEN)))
+
+    def surprise(trait: str, profile: str = "") -> Column:
+        return bits(F.try_element_at(f"{profile}{trait}_counts", F.col(trait)), F.col(f"{profile}logins"))
+
+    score = total(
+        [
+            bits(F.col("device_logins"), F.col("logins")),
+            *[surprise(trait) for trait in _TRAITS],
+            *[surprise(trait, "everyone.") for trait in _CONDUCT],
+        ]
+    )
     return (
         logins.join(devices, ["user_id", "device_id"], "left")
         .join(habits, "user_id", "left")
-        .select(*logins.columns, surprise.alias("anomaly_score"))
+        .withColumn("everyone", population.select(F.struct("*")).scalar())
+        .select(*logins.columns, score.alias("anomaly_score"))
     )

@@ -16,20 +16,13 @@ from loginrisk.schema import DIMENSIONS
 from loginrisk.sources.tables import Warehouse
 
 
-def with_surroundings(warehouse: Warehouse) -> DataFrame:
-    """Logins with their device, location and application; those lacking one are dropped."""
-    return (
-        warehouse.logins.join(warehouse.devices.select("device_id", "device_fingerprint"), "device_id")
-        .join(warehouse.locations, "location_id")
-        .join(warehouse.applications, "application_id")
-    )
-
-
 def enrich(warehouse: Warehouse) -> DataFrame:
     """Every login that matches all four dimensions, with their attributes, its hour and its weekday."""
     return (
-        with_surroundings(warehouse)
-        .join(warehouse.users, "user_id")
+        warehouse.logins.join(warehouse.users, "user_id")
+        .join(warehouse.devices, "device_id")
+        .join(warehouse.locations, "location_id")
+        .join(warehouse.applications, "application_id")
         .select(
             "event_id",
             "user_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,65 +10,90 @@ from pyspark.sql import functions as F
 from loginrisk.functions.clock import days_between, hours_between
 from loginrisk.functions.geo import distance_km, is_impossible_trip
 from loginrisk.functions.logins import failed, in_login_order, login_date, login_time, succeeded
-from loginrisk.operators.enrich import with_surroundings
 from loginrisk.operators.slices import Measure, Slices, before, whole
 from loginrisk.schema import LOGIN_ORDER
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
 from loginrisk.sources.tables import Warehouse
 
+# Leading with the date changes no order, but lets the windows per date reuse the sort.
+_HISTORY_ORDER = ("login_date", *LOGIN_ORDER)
 
-def along_history(
-    warehouse: Warehouse, *passes: Mapping[str, Measure], order: Sequence[str] = LOGIN_ORDER
-) -> DataFrame:
-    """The logins that match all four dimensions, with measures taken along each user's history.
 
-    A measure may be narrowed to any column of the login, to its ``login_date`` or to its ``instant``, and may use
-    the results of an earlier pass. All passes, and the join with the users, share one shuffle. That join can come
-    last because an unknown user's logins are in nobody else's history.
+def along_history(warehouse: Warehouse, *passes: Mapping[str, Measure]) -> DataFrame:
+    """The logins that match all four dimensions, with their attributes and measures of their user's history.
+
+    A measure may use the login's own columns, its ``login_date`` and the results of an earlier pass. All passes
+    and the join with the users share one shuffle; that join can wait because an unknown user's logins are in
+    nobody else's history. Locations and applications only filter at first, which keeps the sorted rows narrow.
     """
-    slices = Slices.plan(warehouse.logins, ["user_id"], order)
-    rows = with_surroundings(warehouse).withColumns({"login_date": login_date(), "instant": login_time()})
+    logins = warehouse.logins.withColumn("login_date", login_date())
+    slices = Slices.plan(logins, ["user_id"], _HISTORY_ORDER)
+    rows = (
+        logins.join(warehouse.locations, "location_id", "left_semi")
+        .join(warehouse.applications, "application_id", "left_semi")
+        .join(warehouse.devices, "device_id")
+    )
     for measures in passes:
         rows = slices.window(rows, measures)
-    return slices.join(rows, warehouse.users).drop(slices.column)
+    return (
+        slices.join(rows, warehouse.users)
+        .drop(slices.column)
+        .join(warehouse.locations, "location_id")
+        .join(warehouse.applications, "application_id")
+    )
 
 
 def last_stop(counts_for_travel: Column) -> Measure:
-    """When and where the user last logged in, among the logins that count for travel.
+    """When and where the user last logged in, among the logins that count for travel."""
+    return before(F.max, F.when(counts_for_travel, in_login_order("location_id")))
 
-    The place travels as one struct: if it lacks coordinates, those of an older login must not stand in.
-    """
-    return before(F.max, F.when(counts_for_travel, in_login_order("location_id", "latitude", "longitude", "city")))
+
+def as_instant_began(*columns: str) -> Measure:
+    """A struct of ``columns`` on the user's first login of this instant, which only earlier times precede."""
+    return whole(F.min, F.struct("event_id", *columns), "login_date", "event_timestamp")
 
 
-def trip_from(stop: Column) -> tuple[Column, Column]:
-    """The kilometres and hours from a ``last_stop`` to this login."""
-    return distance_km(stop, F.struct("latitude", "longitude")), hours_between(stop["event_timestamp"], login_time())
+def with_trip(history: DataFrame, stop: Column, locations: DataFrame) -> DataFrame:
+    """Set ``trip`` to the ``km``, the ``hours`` and the city of departure from a ``last_stop`` to this login.
+
+    If either place lacks a coordinate the distance is null; no older login stands in.
+    """
+    start = F.col("start")
+    trip = F.struct(
+        distance_km(start, F.struct("latitude", "longitude")).alias("km"),
+        hours_between(stop["event_timestamp"], login_time()).alias("hours"),
+        start["city"].alias("from_city"),
+    )
+    starts = locations.select(F.col("location_id").alias("start_id"), F.struct(*locations.columns).alias("start"))
+    joined = history.join(starts, stop["location_id"] == F.col("start_id"), "left")
+    return joined.withColumn("trip", trip).drop("start_id", "start")
 
 
 def history_measures() -> dict[str, Measure]:
     """The measures behind the evidence. Logins of any status build history; only successes travel."""
     return {
-        "device_first_at": whole(F.min, login_time(), "device_id"),
-        "location_first_at": whole(F.min, login_time(), "location_id"),
-        "failures_same_day": whole(F.sum, failed().cast("bigint"), "login_date"),
         "previous_login_at": before(F.max, login_time()),
         "previous_success": last_stop(succeeded()),
+        "failures_same_day": whole(F.sum, failed().cast("bigint"), "login_date"),
+        "device_first_at": whole(F.min, login_time(), "device_id"),
+        "location_first_at": whole(F.min, login_time(), "location_id"),
     }
 
 
-def with_evidence(history: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
+def with_evidence(history: DataFrame, locations: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Turn the ``history_measures`` into the evidence that the rules read."""
-    stop = F.col("previous_success")
-    km, hours = trip_from(stop)
+    evidence = {
+        "device_seen_before": F.col("device_first_at") < login_time(),
+        "location_seen_before": F.col("location_first_at") < login_time(),
+        "days_since_last_login": days_between(F.col("previous_login_at"), login_time()),
+        "distance_km": F.when(succeeded(), F.col("trip.km")),
+        "hours_since_prev": F.when(succeeded(), F.col("trip.hours")),
+        "prev_city": F.when(succeeded(), F.col("trip.from_city")),
+    }
     impossible = is_impossible_trip(F.col("distance_km"), F.col("hours_since_prev"), settings)
-    return history.withColumns(
-        {
-            "device_seen_before": F.col("device_first_at") < login_time(),
-            "location_seen_before": F.col("location_first_at") < login_time(),
-            "days_since_last_login": days_between(F.col("previous_login_at"), login_time()),
-            "distance_km": F.when(succeeded(), km),
-            "hours_since_prev": F.when(succeeded(), hours),
-            "prev_city": F.when(succeeded(), stop["city"]),
-        }
-    ).withColumn("impossible_travel_flag", F.when(succeeded(), impossible))
+    return (
+        with_trip(history, F.col("previous_success"), locations)
+        .withColumns(evidence)
+        .withColumn("impossible_travel_flag", F.when(succeeded(), impossible))
+        .drop("trip")
+    )

@@ -48,7 +48,7 @@ def score_logins(
     shuffle and become columns, which those rules may read. Spark computes only the columns that are selected.
     """
     history = along_history(warehouse, {**history_measures(), **more_measures})
-    return apply_rules(with_evidence(history, settings), settings, rules)
+    return apply_rules(with_evidence(history, warehouse.locations, settings), settings, rules)
 
 
 def publish_scores(

@@ -28,7 +28,8 @@ MAX_CUTS = 32_768
 _PROBES_PER_SLICE = 64
 
 _GROUP = "group_hash"
-_CARRY = "is_carry"
+_CARRY = "carry"
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _slice_columns = (f"slice_{number}" for number in itertools.count())
 
 Combine = Callable[[Column], Column]
@@ -106,8 +107,6 @@ class Slices:
 
     def window(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """``rows`` with one more column per measure, left partitioned for further calls on this plan."""
-        if any(name in self.order.names for measure in measures.values() for name in measure.within):
-            raise ValueError("a measure cannot be narrowed by an order column; narrow it by a copy of that column")
         values = {name: measure.value for name, measure in measures.items()}
         if not self.cuts:
             spread = rows.repartition(*self.keys.names) if self.keys.names else rows
@@ -209,9 +208,6 @@ class Slices:
         return per_slice.select(*keys, self.column, *narrowing, F.struct(*carried).alias(_CARRY))
 
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-
 def over_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add window measures per group of ``keys``, or over all rows if there are no keys.
 

@@ -18,7 +18,8 @@ from loginrisk.sources.tables import Warehouse
 def flagged_for_travel(warehouse: Warehouse, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The logins that the travel rule flags. Only successes are read into the shuffle."""
     successes = warehouse.with_logins(warehouse.logins.where(succeeded()))
-    return with_evidence(along_history(successes, history_measures()), settings).where("impossible_travel_flag")
+    history = along_history(successes, history_measures())
+    return with_evidence(history, warehouse.locations, settings).where("impossible_travel_flag")
 
 
 def describe_trips(flagged: DataFrame) -> DataFrame:

@@ -11,7 +11,14 @@ from loginrisk.functions.clock import days_between
 from loginrisk.functions.columns import present
 from loginrisk.functions.geo import is_impossible_trip
 from loginrisk.functions.logins import failed, login_time, succeeded
-from loginrisk.operators.history import along_history, history_measures, last_stop, trip_from, with_evidence
+from loginrisk.operators.history import (
+    along_history,
+    as_instant_began,
+    history_measures,
+    last_stop,
+    with_evidence,
+    with_trip,
+)
 from loginrisk.operators.rules import apply_rules, risk_tier
 from loginrisk.operators.scoring import score_logins
 from loginrisk.operators.slices import through, whole
@@ -41,17 +48,15 @@ def score_on_trusted_history(warehouse: Warehouse, settings: ScoringSettings = D
         "device_trusted_from": whole(F.min, success_time, "device_id"),
         "location_trusted_from": whole(F.min, success_time, "location_id"),
     }
-    # Of the logins at one instant, only the first is sure to follow a success that is strictly earlier.
-    preceding = F.struct("event_id", F.col("previous_success.event_timestamp").alias("success_at"))
-    first_of_instant = {"first_of_instant": whole(F.min, preceding, "instant")}
-    history = along_history(warehouse, {**history_measures(), **first_successes}, first_of_instant)
+    strictly_earlier = {"earlier": as_instant_began("previous_success")}
+    history = along_history(warehouse, {**history_measures(), **first_successes}, strictly_earlier)
 
-    trusted_evidence = apply_rules(with_evidence(history, settings), settings).withColumns(
+    trusted_evidence = apply_rules(with_evidence(history, warehouse.locations, settings), settings).withColumns(
         {
             "standard_score": F.col("composite_score"),
             "device_seen_before": (F.col("device_trusted_from") < login_time()).eqNullSafe(True),
             "location_seen_before": (F.col("location_trusted_from") < login_time()).eqNullSafe(True),
-            "days_since_last_login": days_between(F.col("first_of_instant.success_at"), login_time()),
+            "days_since_last_login": days_between(F.col("earlier.previous_success.event_timestamp"), login_time()),
         }
     )
     return apply_rules(trusted_evidence, settings).select(
@@ -94,7 +99,8 @@ def score_without_vpn_travel(
     tagged = with_vpn_listing(warehouse.logins, vpn_exits).withColumn("via_vpn", present("vpn"))
     direct = succeeded() & ~F.col("via_vpn")
     scores = score_logins(warehouse.with_logins(tagged), settings, previous_direct=last_stop(direct))
-    flag = direct & is_impossible_trip(*trip_from(F.col("previous_direct")), settings)
+    scores = with_trip(scores, F.col("previous_direct"), warehouse.locations)
+    flag = direct & is_impossible_trip(F.col("trip.km"), F.col("trip.hours"), settings)
     travel_points = F.when(F.col("travel_flag"), settings.points.impossible_travel).otherwise(0)
     adjusted = F.col("composite_score") - F.col("pts_impossible_travel") + travel_points
     return scores.withColumn("travel_flag", flag).select(
