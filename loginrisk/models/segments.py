@@ -33,12 +33,12 @@ def working_habits(logins: DataFrame) -> DataFrame:
 def segment_users(habits: DataFrame, segments: int = 5, seed: int = 0, starts: int = 3) -> DataFrame:
     """Add each user's ``segment`` by k-means. The tightest of several starts is kept, as one can get stuck."""
     habits = materialize(habits)
-    users = habits.count()
-    if not users:
+    users, different = habits.agg(F.count("*"), F.count_distinct(*HABITS)).first()
+    if min(segments, different) < 2:
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*HABITS)))
     training = in_fixed_layout(points, users, ["user_id"])
-    learner = KMeans(k=segments, maxIter=100, predictionCol="segment")
+    learner = KMeans(k=min(segments, different), maxIter=100, predictionCol="segment")
     models = [learner.setSeed(seed + start).fit(training) for start in range(starts)]
     tightest = min(models, key=lambda model: round(model.summary.trainingCost / users, 9))
     return tightest.transform(points).drop("features")

@@ -29,6 +29,7 @@ OVERALL_HOURS = StoredTable("overall_hour_profile")
 USER_HOURS = StoredTable("user_hour_profiles")
 USER_HABITS = StoredTable("user_habits")
 USER_DEVICES = StoredTable("user_devices")
+COMMON_HABITS = StoredTable("common_habits")
 ANOMALY_QUALITY = StoredTable("anomaly_model_quality")
 PEER_AFFINITIES = StoredTable("peer_affinities")
 AFFINITY_QUALITY = StoredTable("affinity_model_quality")
@@ -98,9 +99,13 @@ def login_anomaly_model(spark: SparkSession, data_dir: str, target: str | None =
     store, warehouse = open_store(spark, target), open_warehouse(spark, data_dir)
     backtest = warehouse.with_logins(overlay(warehouse.logins, open_table(spark, data_dir, INCIDENTS)))
     logins = materialize(anomaly.with_traits(backtest, "event_id", "incident_id"))
-    store.commit(USER_HABITS.replace(anomaly.learn_habits(logins)), USER_DEVICES.replace(anomaly.learn_devices(logins)))
+    store.commit(
+        USER_HABITS.replace(anomaly.learn_habits(logins)),
+        USER_DEVICES.replace(anomaly.learn_devices(logins)),
+        COMMON_HABITS.replace(anomaly.learn_population(logins)),
+    )
 
-    rated = anomaly.rate_strangeness(logins, store.read(USER_HABITS), store.read(USER_DEVICES))
+    rated = anomaly.rate_strangeness(logins, *map(store.read, (USER_HABITS, USER_DEVICES, COMMON_HABITS)))
     rated = materialize(rated.select("event_id", "user_id", "incident_id", "anomaly_score"))
     _report(store, ANOMALY_QUALITY, separation(rated, F.col("anomaly_score"), present("incident_id"), decimals=2))
     return rated

@@ -6,7 +6,9 @@ import pytest
 
 from loginrisk.operators.slices import SLICE_ROWS_SETTING
 from loginrisk.session import build_session
+from loginrisk.sources.tables import Warehouse, read_warehouse
 from tests.awkward import awkward_tables
+from tests.golden import TABLES
 from tests.support import session_conf, write_tables
 
 
@@ -42,6 +44,21 @@ def awkward_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def golden_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("golden"), TABLES)
+
+
+@pytest.fixture(scope="session")
+def golden(spark, golden_data) -> Warehouse:
+    return read_warehouse(spark, golden_data)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def hot_keys(spark):
     """Make groups of a few dozen rows count as hot, so that small tables take the sliced paths."""

@@ -6,12 +6,15 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from loginrisk import schema
+from loginrisk.sources.files import Folder
 
 ALL_TABLES = [value for value in vars(schema).values() if isinstance(value, schema.Table)]
 
@@ -99,6 +102,14 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stopped_before_commit():
+    """Let the job in the block write all its files, and stop it just before it would publish them."""
+    with mock.patch.object(Folder, "publish_text", side_effect=RuntimeError("stopped by the test")):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 @contextmanager
 def session_conf(spark, conf: dict[str, str]):
     previous = {name: spark.conf.get(name, None) for name in conf}
