@@ -13,6 +13,7 @@ from loginrisk.schema import COORDINATE, ID, TIME
 
 # A field is wholly quoted, with inner quotes doubled, or holds no quote at all.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_SIMPLE_FIELD = r'"[^",]*+"|[^",]*+'
 
 # How a value of each type must be written.
 _FORMS = {
@@ -25,8 +26,10 @@ _FORMS = {
 def split_fields(line: Column) -> Column:
     """The fields of a line, still in their quotes; null if the quoting is broken."""
     terminated = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z"), F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
+    every_comma_separates = ~line.contains('"') | terminated.rlike(rf"\A(?:(?:{_SIMPLE_FIELD}),)++\z")
+    well_quoted = terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z")
+    return F.when(every_comma_separates, F.split(line, ",")).when(
+        well_quoted, F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
     )
 
 

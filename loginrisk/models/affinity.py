@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loginrisk.functions.logins import login_date, succeeded
+from loginrisk.operators.joins import as_catalog, look_up
 from loginrisk.sources.scratch import materialize
 from loginrisk.sources.tables import Warehouse
 
@@ -21,7 +22,7 @@ def catalog(warehouse: Warehouse) -> DataFrame:
     """All applications and locations, as ``kind``, ``item_id`` and ``item_name``."""
     applications = warehouse.applications.select(F.lit("application"), "application_id", "app_name")
     locations = warehouse.locations.select(F.lit("location"), "location_id", F.concat_ws(", ", "city", "country"))
-    return applications.union(locations).toDF("kind", "item_id", "item_name")
+    return as_catalog(applications.union(locations).toDF("kind", "item_id", "item_name"))
 
 
 def usage(warehouse: Warehouse, early: Column) -> DataFrame:
@@ -63,7 +64,7 @@ def learn_affinities(members: DataFrame, prior_users: int = 10) -> DataFrame:
     return (
         members.groupBy(*_GROUP)
         .agg(F.count("*").alias("peers"))
-        .join(overall, "kind")
+        .join(as_catalog(materialize(overall)), "kind")
         .join(uses.groupBy(*_GROUP, "item_id").count(), [*_GROUP, "item_id"], "left")
         .groupBy(*_GROUP, "peers")
         .agg(F.sort_array(F.collect_list(entry)).alias("items"))
@@ -74,7 +75,7 @@ def suggest(members: DataFrame, affinities: DataFrame, count: int = 5) -> DataFr
     """For each user and kind, the ``count`` unused items with the highest affinity."""
     unused = F.filter("items", lambda item: ~F.array_contains("used", item["item_id"]))
     return (
-        members.join(affinities, _GROUP)
+        look_up(members, affinities, _GROUP, spread_by="user_id")
         .select("user_id", "kind", "peers", F.posexplode(F.slice(unused, 1, count)).alias("index", "item"))
         .withColumn("affinity_rank", F.col("index") + 1)
         .select("user_id", "kind", "affinity_rank", "item.item_id", "item.affinity", "peers")

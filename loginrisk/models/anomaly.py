@@ -1,12 +1,15 @@
 """How unlike its user's habits a login is, learned without labels.
 
 A login is described by a few categorical traits. The model holds, for each user, how often each value of each
-trait occurs. The anomaly score is the summed surprise of the login's values, in bits. Conduct is also rated
-against everybody's, because a long attack on a quiet account would otherwise pass for that account's habit.
+trait occurs. The anomaly score is the surprise of the login's values, in bits, beyond what is usual for that user,
+so an account with scattered habits does not always look strange. Conduct is also rated against everybody's,
+because a long attack on a quiet account would otherwise pass for that account's habit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from loginrisk.functions.columns import total
 from loginrisk.functions.geo import speed_kmh
 from loginrisk.functions.logins import failed, login_time, succeeded
 from loginrisk.operators.history import along_history, as_instant_began, with_trip
+from loginrisk.operators.joins import look_up
 from loginrisk.operators.slices import before, whole
 from loginrisk.sources.tables import Warehouse
 
@@ -57,21 +61,28 @@ def with_traits(warehouse: Warehouse, *carried: str) -> DataFrame:
     return trips.withColumns(traits).select(*carried, "user_id", "device_id", *_TRAITS)
 
 
-def learn_habits(logins: DataFrame) -> DataFrame:
-    """Per user, the number of logins and, for each trait, a map from its values to their counts."""
-    counts = (
-        logins.select("user_id", F.posexplode(F.array(*_TRAITS)).alias("trait", "value"))
-        .groupBy("user_id", "trait", "value")
-        .count()
-    )
+def _bits(count: Column, out_of: Column) -> Column:
+    return F.log2((F.coalesce(out_of, F.lit(0)) + 1) / F.coalesce(count, F.lit(_UNSEEN)))
 
-    def counts_of(trait: int) -> Column:
-        return F.map_from_entries(F.collect_list(F.when(F.col("trait") == trait, F.struct("value", "count"))))
 
-    return counts.groupBy("user_id").agg(
-        F.sum(F.when(F.col("trait") == 0, F.col("count"))).alias("logins"),
-        *[counts_of(index).alias(f"{name}_counts") for index, name in enumerate(_TRAITS)],
+def learn_habits(logins: DataFrame, traits: Sequence[str] = ("device_id", *_TRAITS)) -> DataFrame:
+    """Per user: the number of logins, their mean surprise, and for each bounded trait a map of values to counts."""
+    trait, count = F.col("trait"), F.col("count")
+    counts = (
+        logins.select("user_id", F.posexplode(F.array(*traits)).alias("trait", "value"))
+        .groupBy("user_id", trait, "value")
+        .count()
     )
+    all_logins = F.sum(F.when(trait == 0, count))
+    maps = [
+        F.map_from_entries(F.collect_list(F.when(trait == index, F.struct("value", count)))).alias(f"{name}_counts")
+        for index, name in enumerate(traits)
+        if name in _TRAITS
+    ]
+    # Decimals add up exactly, so the model does not depend on the order of the rows.
+    familiarity = F.sum((count * F.log2(count)).cast("decimal(28,9)")).cast("double") / all_logins
+    usual_bits = len(traits) * F.log2(all_logins + 1) - familiarity
+    return counts.groupBy("user_id").agg(all_logins.alias("logins"), usual_bits.alias("usual_bits"), *maps)
 
 
 def learn_devices(logins: DataFrame) -> DataFrame:
@@ -79,29 +90,22 @@ def learn_devices(logins: DataFrame) -> DataFrame:
 
 
 def learn_population(logins: DataFrame) -> DataFrame:
-    """The habits of all users taken as one; a single row."""
-    return learn_habits(logins.withColumn("user_id", F.lit(0))).drop("user_id")
+    """The conduct of all users taken as one; a single row."""
+    return learn_habits(logins.withColumn("user_id", F.lit(0)), _CONDUCT).drop("user_id")
 
 
 def rate_strangeness(logins: DataFrame, habits: DataFrame, devices: DataFrame, population: DataFrame) -> DataFrame:
     """Add ``anomaly_score`` to logins with traits. They need not be those that the model learned from."""
 
-    def bits(count: Column, out_of: Column) -> Column:
-        return F.log2((F.coalesce(out_of, F.lit(0)) + 1) / F.coalesce(count, F.lit(_UNSEEN)))
-
     def surprise(trait: str, profile: str = "") -> Column:
-        return bits(F.try_element_at(f"{profile}{trait}_counts", F.col(trait)), F.col(f"{profile}logins"))
-
-    score = total(
-        [
-            bits(F.col("device_logins"), F.col("logins")),
-            *[surprise(trait) for trait in _TRAITS],
-            *[surprise(trait, "everyone.") for trait in _CONDUCT],
-        ]
-    )
+        return _bits(F.try_element_at(f"{profile}{trait}_counts", F.col(trait)), F.col(f"{profile}logins"))
+
+    for_user = _bits(F.col("device_logins"), F.col("logins")) + total(surprise(trait) for trait in _TRAITS)
+    for_anyone = total(surprise(trait, "everyone.") for trait in _CONDUCT)
+    score = for_user - F.coalesce("usual_bits", F.lit(0.0)) + for_anyone - F.col("everyone.usual_bits")
+    with_device = look_up(logins, devices, ["user_id", "device_id"], "left")
     return (
-        logins.join(devices, ["user_id", "device_id"], "left")
-        .join(habits, "user_id", "left")
+        look_up(with_device, habits, ["user_id"], "left", source=logins)
         .withColumn("everyone", population.select(F.struct("*")).scalar())
         .select(*logins.columns, score.alias("anomaly_score"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loginrisk.functions.logins import login_hour
+from loginrisk.operators.joins import look_up
 
 _HOURS = range(24)
 
@@ -40,8 +41,7 @@ def user_profiles(logins: DataFrame, overall: DataFrame, prior_logins: int = 24)
 def rate_hours(logins: DataFrame, profiles: DataFrame, overall: DataFrame) -> DataFrame:
     """How probable, and how surprising, each login's hour is for its user."""
     return (
-        logins.select("event_id", "user_id", login_hour())
-        .join(profiles, "user_id", "left")
+        look_up(logins.select("event_id", "user_id", login_hour()), profiles, ["user_id"], "left")
         .withColumn("probability", F.coalesce("shares", overall.scalar())[F.col("login_hour")])
         .select("event_id", "user_id", "login_hour", "probability", (-F.log2("probability")).alias("surprise_bits"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loginrisk.functions.clock import DAY, MICROSECOND, wall_clock, whole_units_between
 from loginrisk.functions.columns import present, total
 from loginrisk.functions.logins import in_login_order
+from loginrisk.operators.joins import look_up
 from loginrisk.operators.ranking import of_riskiest
 from loginrisk.operators.rules import POINT_COLUMNS
 from loginrisk.operators.slices import Slices, over_groups, through
@@ -67,9 +68,10 @@ def throttle(
     columns = ["event_id", "user_id", "event_timestamp", "composite_score"]
     alerts = materialize(scores.where(F.col("composite_score") >= alert_from).select(*columns))
     busy_users = materialize(alerts.groupBy("user_id").count().where(F.col("count") > fold_limit))
-    sent = _sent_by_folding(alerts.join(busy_users, "user_id", "left_anti"), quiet)
+    sent = _sent_by_folding(look_up(alerts, busy_users, ["user_id"], "left_anti"), quiet)
     if not busy_users.isEmpty():
-        sent = sent.unionByName(_sent_by_doubling(alerts.join(busy_users, "user_id", "left_semi"), quiet))
+        of_busy_users = materialize(look_up(alerts, busy_users, ["user_id"], "left_semi"))
+        sent = materialize(sent.unionByName(_sent_by_doubling(of_busy_users, quiet)))
 
     # A marker sorts just ahead of each sent alert, and every alert belongs to the last marker before it.
     timeline = alerts.withColumn("is_alert", F.lit(True))
@@ -112,7 +114,7 @@ def _sent_by_doubling(alerts: DataFrame, quiet: timedelta) -> DataFrame:
             return sent
         sent = sent.unionByName(reached)
         first_leg, second_leg = jumps.withColumnRenamed("next", "via"), jumps.withColumnRenamed("alert", "via")
-        jumps = materialize(first_leg.join(second_leg, ["user_id", "via"]).drop("via"))
+        jumps = materialize(look_up(first_leg, second_leg, ["user_id", "via"], spread_by="alert").drop("via"))
 
 
 def _next_due(alerts: DataFrame, quiet: timedelta) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loginrisk.functions.clock import DAY
 from loginrisk.functions.columns import present
 from loginrisk.functions.logins import failed, in_login_order, login_date, login_time, sensitive, succeeded
+from loginrisk.operators.joins import as_catalog, look_up
 from loginrisk.operators.slices import over_groups, through, whole
 from loginrisk.settings import DEFAULT_SETTINGS
 from loginrisk.sources.scratch import materialize
@@ -36,9 +37,9 @@ def takeover_chains(
     is_guess = failed() & (login_time() < breach_at)
     is_pivot = succeeded() & sensitive() & (in_login_order() > F.col("breach"))
     return (
-        logins.join(candidates, pair)
+        look_up(logins, candidates, pair)
         .where(login_time().between(breach_at - guessing, breach_at + pivoting))
-        .join(applications, "application_id", "left")
+        .join(as_catalog(applications), "application_id", "left")
         .groupBy(*pair, F.col("breach.event_id").alias("breach_event_id"), breach_at.alias("breach_at"))
         .agg(
             F.count_if(is_guess).alias("failures"),
@@ -62,7 +63,7 @@ def failure_streaks(logins: DataFrame, min_failures: int = MANY_FAILURES, min_da
         .where(F.col("streak_days") >= min_days)
     )
     return (
-        failures.join(streak_days, ["user_id", "login_date"])
+        look_up(failures, streak_days, ["user_id", "login_date"])
         .groupBy("user_id", "run")
         .agg(
             F.min("login_date").alias("first_date"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loginrisk.functions.columns import present
 from loginrisk.functions.logins import login_time
+from loginrisk.operators.joins import look_up
 from loginrisk.operators.ranking import of_riskiest, with_rank
 from loginrisk.operators.rules import POINT_COLUMNS, fired_rules
 from loginrisk.operators.scoring import SCORE_COLUMNS
@@ -22,7 +23,7 @@ def overlay(logins: DataFrame, incidents: DataFrame) -> DataFrame:
     """
     cutoffs = incidents.where(present("silence_after")).groupBy("user_id").agg(F.min("silence_after").alias("cutoff"))
     return (
-        logins.join(cutoffs, "user_id", "left")
+        look_up(logins, cutoffs, ["user_id"], "left")
         .where(F.col("cutoff").isNull() | (login_time() <= F.col("cutoff")))
         .join(incidents, "event_id", "left_anti")
         .select(*LOGINS.columns)

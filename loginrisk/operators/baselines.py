@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loginrisk.functions.columns import present
 from loginrisk.functions.logins import failed, login_date, login_hour, succeeded
+from loginrisk.operators.joins import as_catalog, look_up
 from loginrisk.sources.scratch import materialize
 
 
@@ -66,7 +67,7 @@ def rare_among_peers(logins: DataFrame, users: DataFrame, applications: DataFram
         .groupBy("user_id", "application_id")
         .agg(F.count("*").alias("logins"), F.min("event_timestamp").alias("first_at"))
         .join(users.where(present("department")), "user_id")
-        .join(applications, "application_id")
+        .join(as_catalog(applications), "application_id")
         .select("user_id", "application_id", "department", "sensitivity_level", "logins", "first_at")
     )
     department_sizes = usage.groupBy("department").agg(F.count_distinct("user_id").alias("department_users"))
@@ -76,6 +77,5 @@ def rare_among_peers(logins: DataFrame, users: DataFrame, applications: DataFram
         .join(department_sizes, "department")
         .where(F.col("app_users") * one_user_in <= F.col("department_users"))
     )
-    return usage.join(materialize(rare), ["department", "application_id"]).select(
-        *usage.columns, "app_users", "department_users"
-    )
+    rare_usage = look_up(usage, materialize(rare), ["department", "application_id"], spread_by="user_id")
+    return rare_usage.select(*usage.columns, "app_users", "department_users")

@@ -54,15 +54,11 @@ def newest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 def append_outcomes(deliveries: DataFrame, logins: DataFrame) -> DataFrame:
     """Add ``outcome``: the delivery's problem, else 'appended' for the first of a new login, else 'duplicate'."""
-    firsts = (
-        valid(deliveries)
-        .groupBy("event_id")
-        .agg(F.min("delivery_id").alias("delivery_id"))
-        .join(logins.join(deliveries, "event_id", "left_semi"), "event_id", "left_anti")
-        .select("delivery_id", F.lit("appended").alias("outcome"))
-    )
+    firsts = materialize(valid(deliveries).groupBy("event_id").agg(F.min("delivery_id").alias("delivery_id")))
+    stored = logins.join(firsts, "event_id", "left_semi")
+    appended = firsts.join(stored, "event_id", "left_anti").select("delivery_id", F.lit("appended").alias("outcome"))
     outcome = F.coalesce("problem", "outcome", F.lit("duplicate"))
-    return deliveries.join(firsts, "delivery_id", "left").withColumn("outcome", outcome)
+    return deliveries.join(appended, "delivery_id", "left").withColumn("outcome", outcome)
 
 
 def differences(offered: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:

@@ -1,60 +1,63 @@
-"""Logins joined to their user, device, location and application.
-
-No join is hinted. Spark broadcasts a dimension whose files are under its broadcast threshold; a larger one is
-shuffled, and adaptive execution splits the partition of a hot id.
-"""
+"""Logins joined to their user, device, location and application."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginrisk.functions.clock import day_of_week
 from loginrisk.functions.columns import names_where
 from loginrisk.functions.logins import login_hour, login_time
-from loginrisk.schema import DIMENSIONS
+from loginrisk.operators.joins import as_catalog, look_up
+from loginrisk.schema import APPLICATIONS, DIMENSIONS, LOCATIONS, Table
 from loginrisk.sources.tables import Warehouse
 
 
+def _join_dimensions(logins: DataFrame, dimensions: Iterable[tuple[Table, DataFrame]], how: str) -> DataFrame:
+    """The first column of ``logins`` is their key, by which the rows of a hot user or device are spread."""
+    rows = logins
+    for table, dimension in dimensions:
+        if table in (LOCATIONS, APPLICATIONS):
+            rows = rows.join(as_catalog(dimension), table.key, how)
+        else:
+            rows = look_up(rows, dimension, [table.key], how, spread_by=logins.columns[0], source=logins)
+    return rows
+
+
 def enrich(warehouse: Warehouse) -> DataFrame:
     """Every login that matches all four dimensions, with their attributes, its hour and its weekday."""
-    return (
-        warehouse.logins.join(warehouse.users, "user_id")
-        .join(warehouse.devices, "device_id")
-        .join(warehouse.locations, "location_id")
-        .join(warehouse.applications, "application_id")
-        .select(
-            "event_id",
-            "user_id",
-            "username",
-            "device_id",
-            "device_fingerprint",
-            "location_id",
-            "city",
-            "country",
-            "latitude",
-            "longitude",
-            "application_id",
-            "app_name",
-            "sensitivity_level",
-            "event_timestamp",
-            "login_status",
-            login_hour(),
-            day_of_week(login_time()).alias("day_of_week"),
-        )
+    return _join_dimensions(warehouse.logins, warehouse.dimensions(), "inner").select(
+        "event_id",
+        "user_id",
+        "username",
+        "device_id",
+        "device_fingerprint",
+        "location_id",
+        "city",
+        "country",
+        "latitude",
+        "longitude",
+        "application_id",
+        "app_name",
+        "sensitivity_level",
+        "event_timestamp",
+        "login_status",
+        login_hour(),
+        day_of_week(login_time()).alias("day_of_week"),
     )
 
 
 def with_unmatched(warehouse: Warehouse, null_is_unmatched: bool) -> DataFrame:
     """Logins with ``unmatched``: the names of their id columns that find no dimension row."""
-    rows = warehouse.logins
-    for table, dimension in warehouse.dimensions():
-        rows = rows.join(dimension.select(table.key, F.lit(True).alias(f"in_{table.name}")), table.key, "left")
+    markers = [(t, rows.select(t.key, F.lit(True).alias(f"in_{t.name}"))) for t, rows in warehouse.dimensions()]
     unmatched = names_where(
-        (table.key, F.col(f"in_{table.name}").isNull() & (F.col(table.key).isNotNull() | F.lit(null_is_unmatched)))
+        (table.key, F.isnull(f"in_{table.name}") & (F.isnotnull(table.key) | F.lit(null_is_unmatched)))
         for table in DIMENSIONS
     )
-    return rows.select(*warehouse.logins.columns, unmatched.alias("unmatched"))
+    marked = _join_dimensions(warehouse.logins, markers, "left")
+    return marked.select(*warehouse.logins.columns, unmatched.alias("unmatched"))
 
 
 def unscorable(warehouse: Warehouse) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loginrisk.functions.clock import month_start
 from loginrisk.functions.columns import present, total
 from loginrisk.functions.logins import login_time
+from loginrisk.operators.joins import as_catalog
 from loginrisk.operators.rules import POINT_COLUMNS, fired_rules
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
 
@@ -146,6 +147,6 @@ def apply_monthly_weights(scores: DataFrame, weights: DataFrame) -> DataFrame:
     adaptive = total(F.when(F.col(rule) > 0, F.col(f"weight_{rule}")).otherwise(0.0) for rule in POINT_COLUMNS)
     return (
         scores.withColumn("month_start", month_start(login_time()))
-        .join(by_month, "month_start")
+        .join(as_catalog(by_month), "month_start")
         .select("event_id", "month_start", "composite_score", adaptive.alias("adaptive_score"))
     )

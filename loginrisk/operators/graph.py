@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loginrisk.functions.columns import present
 from loginrisk.functions.logins import login_time, succeeded
 from loginrisk.operators.feedback import labels
+from loginrisk.operators.joins import look_up
 from loginrisk.operators.slices import Slices, over_groups, whole
 from loginrisk.sources.scratch import materialize
 
@@ -72,7 +73,7 @@ def trace_compromise(logins: DataFrame, verdicts: DataFrame) -> DataFrame:
     All of an account's or a device's logins from its first tainted one onward are tainted, so the state is one
     time per account. Each pass spreads only from the accounts whose time has just moved earlier.
     """
-    successes = _successes_on_devices(logins)
+    successes = _successes_on_devices(logins).select("event_id", "user_id", "device_id", "event_timestamp")
     break_ins = materialize(
         successes.join(labels(verdicts).where("confirmed"), "event_id", "left_semi")
         .groupBy("user_id")
@@ -81,12 +82,10 @@ def trace_compromise(logins: DataFrame, verdicts: DataFrame) -> DataFrame:
     shared_devices = materialize(
         successes.groupBy("device_id").agg((F.min("user_id") < F.max("user_id")).alias("shared")).where("shared")
     )
-    uses = materialize(
-        successes.join(shared_devices, "device_id", "left_semi").select("user_id", "device_id", "event_timestamp")
-    )
+    uses = materialize(look_up(successes, shared_devices, ["device_id"], "left_semi"))
 
     def spread(tainted: DataFrame, source: str, target: str) -> DataFrame:
-        later_uses = uses.join(tainted, source).where(login_time() >= F.col("exposed_at"))
+        later_uses = look_up(uses, tainted, [source]).where(login_time() >= F.col("exposed_at"))
         return later_uses.groupBy(target).agg(F.min("event_timestamp").alias("exposed_at"))
 
     exposure = break_ins.withColumn("moved", F.lit(True))
@@ -102,8 +101,7 @@ def trace_compromise(logins: DataFrame, verdicts: DataFrame) -> DataFrame:
         )
 
     return (
-        successes.withColumnRenamed("event_timestamp", "exposed_at")
-        .join(exposure, ["user_id", "exposed_at"], "left_semi")
+        look_up(successes.withColumnRenamed("event_timestamp", "exposed_at"), exposure, ["user_id", "exposed_at"])
         .groupBy("user_id")
         .agg(F.min("exposed_at").alias("exposed_at"), F.min("event_id").alias("first_event_id"))
         .join(break_ins.select("user_id", F.lit(True).alias("confirmed")), "user_id", "left")

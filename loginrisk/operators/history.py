@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loginrisk.functions.clock import days_between, hours_between
 from loginrisk.functions.geo import distance_km, is_impossible_trip
 from loginrisk.functions.logins import failed, in_login_order, login_date, login_time, succeeded
+from loginrisk.operators.joins import as_catalog, look_up
 from loginrisk.operators.slices import Measure, Slices, before, whole
 from loginrisk.schema import LOGIN_ORDER
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
@@ -28,18 +29,16 @@ def along_history(warehouse: Warehouse, *passes: Mapping[str, Measure]) -> DataF
     """
     logins = warehouse.logins.withColumn("login_date", login_date())
     slices = Slices.plan(logins, ["user_id"], _HISTORY_ORDER)
-    rows = (
-        logins.join(warehouse.locations, "location_id", "left_semi")
-        .join(warehouse.applications, "application_id", "left_semi")
-        .join(warehouse.devices, "device_id")
-    )
+    locations, applications = as_catalog(warehouse.locations), as_catalog(warehouse.applications)
+    rows = logins.join(locations, "location_id", "left_semi").join(applications, "application_id", "left_semi")
+    rows = look_up(rows, warehouse.devices, ["device_id"], source=logins)
     for measures in passes:
         rows = slices.window(rows, measures)
     return (
         slices.join(rows, warehouse.users)
         .drop(slices.column)
-        .join(warehouse.locations, "location_id")
-        .join(warehouse.applications, "application_id")
+        .join(locations, "location_id")
+        .join(applications, "application_id")
     )
 
 
@@ -65,7 +64,7 @@ def with_trip(history: DataFrame, stop: Column, locations: DataFrame) -> DataFra
         start["city"].alias("from_city"),
     )
     starts = locations.select(F.col("location_id").alias("start_id"), F.struct(*locations.columns).alias("start"))
-    joined = history.join(starts, stop["location_id"] == F.col("start_id"), "left")
+    joined = history.join(as_catalog(starts), stop["location_id"] == F.col("start_id"), "left")
     return joined.withColumn("trip", trip).drop("start_id", "start")
 
 

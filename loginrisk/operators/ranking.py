@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loginrisk.operators.joins import as_catalog
 from loginrisk.operators.slices import before, over_groups, position
 from loginrisk.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ def with_rank(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     descending = {f"minus_{column}": -F.col(column) for column in by}
     counts = materialize(rows.groupBy(*by).count().withColumns(descending))
     ranks = over_groups(counts, [], list(descending), higher=before(F.sum, F.col("count")))
-    return rows.join(ranks.select(*by, (F.coalesce("higher", F.lit(0)) + 1).alias(name)), list(by))
+    return rows.join(as_catalog(ranks.select(*by, (F.coalesce("higher", F.lit(0)) + 1).alias(name))), list(by))
 
 
 def assign_keys(rows: DataFrame, key: str, order: Sequence[str], after: int = 0) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loginrisk.functions.columns import present
 from loginrisk.functions.logins import failed, has_address
+from loginrisk.operators.joins import look_up
 from loginrisk.operators.slices import over_groups, position, whole
 from loginrisk.sources.scratch import materialize
 
@@ -39,16 +40,16 @@ def similar_sources(logins: DataFrame, min_targets: int = 10, min_similarity: fl
         return rows.select("user_id", F.col("ip_address").alias(name), *[rows[c].alias(f"{name}_{c}") for c in columns])
 
     pair = ["small", "large", "small_size", "large_size"]
-    candidates = (
-        side(leading, "small", "size", "left")
-        .join(side(leading, "large", "size", "left"), "user_id")
+    small, large = (side(leading, name, "size", "left") for name in ("small", "large"))
+    candidates = materialize(
+        look_up(small, large, ["user_id"], spread_by="small")
         .where(F.expr("(small_size, small) < (large_size, large)"))
         .where(similarity(F.least("small_left", "large_left")) >= min_similarity)
         .select(*pair)
         .distinct()
     )
     return (
-        candidates.join(side(targets, "small"), "small")
+        look_up(side(targets, "small"), candidates, ["small"], spread_by="user_id")
         .join(side(targets, "large"), ["large", "user_id"])
         .groupBy(*pair)
         .agg(F.count("*").alias("shared_users"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loginrisk.functions.clock import DAY, SECOND, whole_units_between
 from loginrisk.functions.columns import present
 from loginrisk.functions.logins import failed, has_address, login_date, login_time
+from loginrisk.operators.joins import look_up
 from loginrisk.operators.slices import Slices, before
 from loginrisk.schema import LOGIN_ORDER
 from loginrisk.settings import DEFAULT_SETTINGS
@@ -100,5 +101,5 @@ def device_filter(logins: DataFrame, words: int) -> DataFrame:
 def screen_devices(logins: DataFrame, known: DataFrame, words: int) -> DataFrame:
     """Add ``maybe_known``, which is false only if the pair is certainly not in the ``device_filter``."""
     all_bits_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
-    probed = logins.withColumns(_filter_probe(words)).join(known, "word", "left")
+    probed = look_up(logins.withColumns(_filter_probe(words)), known, ["word"], "left", spread_by=logins.columns[0])
     return probed.select(*logins.columns, all_bits_set.alias("maybe_known"))

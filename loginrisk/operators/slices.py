@@ -11,6 +11,7 @@ Where the cuts fall decides only how the work is spread. Every row is processed,
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal
@@ -28,6 +29,7 @@ MAX_CUTS = 32_768
 _PROBES_PER_SLICE = 64
 
 _GROUP = "group_hash"
+_PLACE = "place_among_cuts"
 _CARRY = "carry"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _slice_columns = (f"slice_{number}" for number in itertools.count())
@@ -72,12 +74,13 @@ def position() -> Measure:
 class Slices:
     """The places at which the hot groups of ``keys`` are cut along ``order``.
 
+    ``hot_groups`` maps the hash of a group's keys to its slice numbers, and ``cuts`` are JSON rows in ascending order.
     The order columns must not be null. A plan suits any rows that are spread much like those it was made from.
     """
 
     keys: StructType
     order: StructType
-    hot_groups: tuple[int, ...] = ()
+    hot_groups: dict[int, list[int]] = field(default_factory=dict)
     cuts: tuple[str, ...] = ()
     column: str = field(default_factory=lambda: next(_slice_columns))
 
@@ -102,7 +105,9 @@ class Slices:
             .select(_GROUP, "probe", F.to_json(F.struct(_GROUP, *order), _JSON_OPTIONS))
         )
         found = sorted(cuts.collect())
-        hot_groups = tuple(dict.fromkeys(group_hash for group_hash, _, _ in found))
+        hot_groups = {}
+        for number, (group_hash, _, _) in enumerate(found, 1):
+            hot_groups.setdefault(group_hash, [number]).append(number + 1)
         return cls(unsliced.keys, unsliced.order, hot_groups, tuple(cut for _, _, cut in found))
 
     def window(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
@@ -132,10 +137,8 @@ class Slices:
         """Join ``rows`` with a table of one row per key, which is copied to each slice of a hot group."""
         if not self.cuts:
             return rows.join(table, self.keys.names, how)
-        group = self._group_hash()
-        first = self._count_cuts(lambda cut: cut[_GROUP] < group) + 1
-        last = self._count_cuts(lambda cut: cut[_GROUP] <= group) + 1
-        slices = F.when(self._is_hot(), F.sequence(first, last)).otherwise(F.array(F.lit(0)))
+        numbers = F.from_json(F.lit(json.dumps(self.hot_groups)), "map<string, array<int>>")
+        slices = F.when(self._is_hot(), numbers[self._group_hash().cast("string")]).otherwise(F.array(F.lit(0)))
         copies = table.withColumn(self.column, F.explode(slices))
         return self._label(rows).join(copies, [*self.keys.names, self.column], how)
 
@@ -149,24 +152,21 @@ class Slices:
     def _is_hot(self) -> Column:
         return F.expr(f"{self._hash_sql()} IN ({', '.join(f'{group}L' for group in self.hot_groups)})")
 
-    def _count_cuts(self, passed: Callable[[Column], Column]) -> Column:
-        """How many of the sorted cuts satisfy ``passed``, by binary search."""
-        cut_type = StructType([StructField(_GROUP, LongType()), *self.order])
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(cut_type), _JSON_OPTIONS)
-        strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(self.cuts).bit_length()))])
-
-        def advance(count: Column, stride: Column) -> Column:
-            return F.when(passed(F.get(cuts, count + stride - 1)), count + stride).otherwise(count)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
     def _label(self, rows: DataFrame) -> DataFrame:
-        """Number the slices of hot groups upwards along the order; all other rows are in slice 0."""
+        """Number a hot group's rows by the cuts that lie below them, plus 1; all other rows are in slice 0.
+
+        The cuts are searched by halving, one projection per step, so that the search stays in generated code.
+        """
         if self.column in rows.columns:
             return rows
-        place = F.struct(self._group_hash().alias(_GROUP), *self.order.names)
-        number = F.when(self._is_hot(), self._count_cuts(lambda cut: cut < place) + 1)
-        return rows.withColumn(self.column, F.coalesce(number, F.lit(0)))
+        cut_type = ArrayType(StructType([StructField(_GROUP, LongType()), *self.order]))
+        place, branch = F.struct(self._group_hash().alias(_GROUP), *self.order.names), F.col(self.column)
+        rows = rows.withColumns({_PLACE: place, self.column: F.when(self._is_hot(), 0)})
+        for step in reversed(range(len(self.cuts).bit_length())):
+            midpoints = ",".join(self.cuts[2**step - 1 :: 2 ** (step + 1)])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), cut_type, _JSON_OPTIONS), branch)
+            rows = rows.withColumn(self.column, 2 * branch + F.when(midpoint < F.col(_PLACE), 1).otherwise(0))
+        return rows.withColumn(self.column, F.coalesce(branch + 1, F.lit(0))).drop(_PLACE)
 
     def _windows(
         self, measures: Mapping[str, Measure], values: Mapping[str, Column], partition: Sequence[str]

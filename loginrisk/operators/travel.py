@@ -10,6 +10,7 @@ from loginrisk.functions.geo import distance_km, speed_kmh
 from loginrisk.functions.logins import login_date, login_time, succeeded
 from loginrisk.functions.network import address_number, is_address, is_network, leading_bits
 from loginrisk.operators.history import along_history, history_measures, with_evidence
+from loginrisk.operators.joins import as_catalog, look_up
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
 from loginrisk.sources.scratch import materialize
 from loginrisk.sources.tables import Warehouse
@@ -58,26 +59,26 @@ def distant_at_once(logins: DataFrame, locations: DataFrame, km: float = DEFAULT
 
     An instant is reduced to its distinct places, so its size is bounded by the list of locations.
     """
-    mapped = locations.where(present("latitude", "longitude"))
-    visits = (
-        logins.where(succeeded() & present("user_id"))
-        .groupBy("user_id", "event_timestamp", "location_id")
-        .agg(F.count("*").alias("logins"), F.min("event_id").alias("first_event_id"))
+    mapped = as_catalog(locations.where(present("latitude", "longitude")))
+    successes, instant = logins.where(succeeded() & present("user_id")), ["user_id", "event_timestamp"]
+    in_two_places = successes.groupBy(*instant).agg((F.min("location_id") < F.max("location_id")).alias("split"))
+    instants = (
+        look_up(successes, materialize(in_two_places.where("split")), instant, "left_semi")
         .join(mapped, "location_id")
-    )
-    instants = visits.groupBy("user_id", "event_timestamp").agg(
-        F.sum("logins").alias("logins"),
-        F.count("*").alias("locations"),
-        F.min("first_event_id").alias("first_event_id"),
-        F.collect_list(F.struct("latitude", "longitude")).alias("places"),
+        .groupBy(*instant)
+        .agg(
+            F.count("*").alias("logins"),
+            F.size(F.collect_set("location_id")).cast("bigint").alias("locations"),
+            F.min("event_id").alias("first_event_id"),
+            F.collect_set(F.struct("latitude", "longitude")).alias("places"),
+        )
     )
 
     def farthest_from(start: Column) -> Column:
         return F.array_max(F.transform("places", lambda end: distance_km(start, end)))
 
     return (
-        instants.where(F.col("locations") > 1)
-        .withColumn("max_distance_km", F.array_max(F.transform("places", farthest_from)))
+        instants.withColumn("max_distance_km", F.array_max(F.transform("places", farthest_from)))
         .where(F.col("max_distance_km") > km)
         .drop("places")
     )
@@ -124,7 +125,7 @@ def _listings_by_address(logins: DataFrame, vpn_exits: DataFrame) -> DataFrame:
     )
     precedence = [(32 - length).alias("host_bits"), cidr, F.isnull("provider").alias("anonymous"), "provider"]
     return (
-        prefixes.join(networks, ["length", "prefix"])
+        prefixes.join(as_catalog(networks), ["length", "prefix"])
         .groupBy("ip_address")
         .agg(F.sort_array(F.collect_list(F.struct(*precedence, "listed_from", "listed_to"))).alias("listings"))
     )
@@ -138,7 +139,7 @@ def with_vpn_listing(logins: DataFrame, vpn_exits: DataFrame) -> DataFrame:
         return begun & (listing["listed_to"].isNull() | (login_time() < listing["listed_to"]))
 
     return (
-        logins.join(materialize(_listings_by_address(logins, vpn_exits)), "ip_address", "left")
+        look_up(logins, materialize(_listings_by_address(logins, vpn_exits)), ["ip_address"], "left")
         .withColumn("vpn", F.get(F.filter("listings", in_force), 0))
         .select(*logins.columns, "vpn")
     )

@@ -14,6 +14,7 @@ from loginrisk.functions.columns import any_of, present
 from loginrisk.functions.logins import login_date
 from loginrisk.operators.baselines import daily_baselines
 from loginrisk.operators.deliveries import differences
+from loginrisk.operators.joins import look_up
 from loginrisk.operators.rules import POINT_COLUMNS
 from loginrisk.operators.scoring import SCORE_COLUMNS, score_logins
 from loginrisk.schema import LOGINS
@@ -68,9 +69,9 @@ def commit_logins(store: Store, rows: DataFrame, *other_writes: Write, replaced:
 def _score_repairs(store: Store, warehouse: Warehouse, touched: DataFrame) -> list[Write]:
     """Score the touched users again, and write only the rows that come out differently."""
     users = materialize(touched.select("user_id").distinct())
-    their_logins = warehouse.with_logins(warehouse.logins.join(users, "user_id", "left_semi"))
-    fresh = score_logins(their_logins, ScoringSettings.from_dict(store.note("scoring")))
-    stale = store.read(SCORES).join(users, "user_id", "left_semi")
+    their_logins = materialize(look_up(warehouse.logins.drop("ip_address"), users, ["user_id"], "left_semi"))
+    fresh = score_logins(warehouse.with_logins(their_logins), ScoringSettings.from_dict(store.note("scoring")))
+    stale = look_up(store.read(SCORES), users, ["user_id"], "left_semi")
     old, new = F.col("old"), F.col("new")
     moved = materialize(
         stale.select("event_id", F.struct(*_SCORE_ROW).alias("old"))
@@ -97,7 +98,7 @@ def _baseline_repairs(store: Store, logins: DataFrame, touched: DataFrame) -> li
     """Recompute the touched users' touched dates, and drop those that are left without logins."""
     key = list(BASELINES.key)
     days = materialize(touched.where(present("user_id")).select("user_id", login_date()).distinct())
-    fresh = materialize(daily_baselines(logins.withColumn("login_date", login_date()).join(days, key, "left_semi")))
+    fresh = materialize(daily_baselines(look_up(logins.select("*", login_date()), days, key, "left_semi")))
     changed = materialize(differences(fresh, store.read(BASELINES), key).drop("old"))
     return [
         BASELINES.upsert(changed.drop("action"), delete=days.join(fresh, key, "left_anti")),

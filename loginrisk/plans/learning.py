@@ -12,10 +12,10 @@ from loginrisk.functions.columns import present
 from loginrisk.functions.logins import login_date
 from loginrisk.models import affinity, anomaly, hours, rule_weights, segments, verdicts
 from loginrisk.models.training import held_out_from, separation
-from loginrisk.operators.backtest import overlay
 from loginrisk.operators.feedback import labels
 from loginrisk.operators.scoring import score_logins
-from loginrisk.schema import INCIDENTS, LOGINS, VERDICTS
+from loginrisk.plans.backtesting import incident_overlay
+from loginrisk.schema import LOGINS, VERDICTS
 from loginrisk.sources.scratch import materialize
 from loginrisk.sources.store import Store, StoredTable, open_store
 from loginrisk.sources.stored_warehouse import open_table, open_warehouse
@@ -97,7 +97,7 @@ def personal_hour_model(spark: SparkSession, data_dir: str, target: str | None =
 def login_anomaly_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every backtest login's strangeness for its user, learned without labels and tested on the injected incidents."""
     store, warehouse = open_store(spark, target), open_warehouse(spark, data_dir)
-    backtest = warehouse.with_logins(overlay(warehouse.logins, open_table(spark, data_dir, INCIDENTS)))
+    backtest = warehouse.with_logins(incident_overlay(spark, data_dir))
     logins = materialize(anomaly.with_traits(backtest, "event_id", "incident_id"))
     store.commit(
         USER_HABITS.replace(anomaly.learn_habits(logins)),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loginrisk.functions.clock import wall_clock
 from loginrisk.functions.columns import any_of, computed_once
 from loginrisk.functions.csv_text import is_malformed, split_fields, unquote
+from loginrisk.operators.joins import look_up
 from loginrisk.schema import LANDING_LINES, WAREHOUSE_TABLES, Field, Table
 from loginrisk.sources.scratch import materialize
 
@@ -36,12 +37,15 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     names = "|".join(_TABLE_NAMES)
     text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz,txt}")
-    # Within one split of a file, the generated ids are consecutive and follow the lines.
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
+    # Within one split of a file, the generated ids are consecutive and follow the lines. They are written down,
+    # because a second scan would split the files elsewhere if executors had come or gone in the meantime.
+    lines = materialize(
+        text.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+        )
     )
     file_so_far = Window.partitionBy("file_name").orderBy("split")
     table_in_path = rf".*/(?:table_name=(?=\w+/))?({names})(?:/|[-.][^/]*$)"
@@ -72,7 +76,7 @@ def read_landing_lines(lines: DataFrame) -> DataFrame:
     """The records of CSV files that are held as a table of lines, in which a file's lowest line is its header."""
     known = lines.where(F.col("table_name").isin(_TABLE_NAMES))
     layouts = materialize(_with_layout(_headers(known)))
-    return _parse(known.join(layouts, _FILE).where(F.col("line_id") > F.col("header_id")))
+    return _parse(look_up(known, layouts, _FILE, spread_by="line_id").where(F.col("line_id") > F.col("header_id")))
 
 
 def write_csv_folders(lines: DataFrame, folder: str, lines_per_piece: int = 1_000_000) -> dict[int, str]:
@@ -85,7 +89,7 @@ def write_csv_folders(lines: DataFrame, folder: str, lines_per_piece: int = 1_00
     one_piece = F.array(F.pmod(F.xxhash64("line_id"), "pieces"))
     is_header, piece = F.col("line_id") == F.col("header_id"), [*_FILE, "piece"]
     (
-        lines.join(files, _FILE)
+        look_up(lines, files, _FILE, spread_by="line_id")
         .withColumn("piece", F.explode(F.when(is_header, every_piece).otherwise(one_piece)))
         .withColumns({name: F.url_encode(name) for name in ("table_name", "file_name")})
         .repartition(*piece)
@@ -172,8 +176,8 @@ def _with_layout(files: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    widest = max(len(table.fields) for table in WAREHOUSE_TABLES)
-    fields = F.array(*[unquote(F.get("quoted", F.get("places", index) - 1)) for index in range(widest)])
+    # Written out per column, this would make the generated method too long for the JVM to compile.
+    fields = F.transform("places", lambda place: unquote(F.get("quoted", place - 1)))
     malformed = by_table(lambda table: any_of(is_malformed(field_text(table, f), f.type) for f in table.fields))
     reason = (
         F.when(F.isnull("width"), "header")

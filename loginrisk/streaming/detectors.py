@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loginrisk.functions.clock import HOUR, floor_time
 from loginrisk.functions.columns import present
 from loginrisk.functions.logins import failed, has_address, in_login_order, login_date, login_time, succeeded
+from loginrisk.operators.joins import look_up
 from loginrisk.settings import DEFAULT_SETTINGS
 from loginrisk.sources.scratch import materialize
 from loginrisk.sources.store import StoredTable, Write
@@ -138,7 +139,7 @@ def start_spray_alerts(logins: DataFrame, target: str, min_users: int = 10, ever
         return F.explode(F.array(*[F.col(start) + direction * count * _QUARTER for count in range(4)]))
 
     def step(batch: Batch) -> list[Write]:
-        quarter, window = F.col("quarter"), list(SPRAY_ALERTS.key)
+        quarter, slot, window = F.col("quarter"), ["ip_address", "quarter"], list(SPRAY_ALERTS.key)
         tallies = arrived = materialize(
             batch.rows.groupBy("ip_address", quarter, F.when(failed(), F.col("user_id")).alias("failed_user"))
             .agg(F.count("*").alias("logins"), F.count_if(failed()).alias("failures"))
@@ -155,9 +156,9 @@ def start_spray_alerts(logins: DataFrame, target: str, min_users: int = 10, ever
             .where(F.col("failed_users") >= min_users)
             .withColumn("quarter", quarters_from("window_start", 1))
         )
-        touched = arrived.join(suspect_quarters, ["ip_address", "quarter"]).select(*window).distinct()
+        touched = suspect_quarters.join(arrived.select(*slot).distinct(), slot, "left_semi")
         windows = materialize(
-            tallies.join(suspect_quarters, ["ip_address", "quarter"])
+            look_up(tallies.fillna(0, "failed_user"), suspect_quarters, slot, spread_by="failed_user")
             .groupBy(*window)
             .agg(
                 F.sum("logins").alias("logins"),

@@ -13,6 +13,7 @@ from loginrisk.functions.clock import DAY, hours_between
 from loginrisk.functions.columns import present
 from loginrisk.functions.logins import login_date, login_time
 from loginrisk.operators import deliveries
+from loginrisk.operators.joins import look_up
 from loginrisk.schema import LOGINS
 from loginrisk.sources.scratch import materialize
 from loginrisk.sources.store import StoredTable, Write
@@ -64,12 +65,13 @@ def start_verdict_match(
         store = batch.store
         new_logins = batch.rows.where(F.isnull("verdict_id")).select(*login_side.columns)
         new_verdicts = batch.rows.where(present("verdict_id")).select(*verdict_side.columns)
-        pairs = [new_logins.join(new_verdicts, "event_id")]
+        sides = [(new_verdicts, new_logins)]
         if store.has(SEEN_LOGINS):
             judged = dates_near(F.col("login_date"), new_verdicts, decided_at - within, decided_at)
             judging = dates_near(F.col("decided_date"), new_logins, login_time(), login_time() + within)
-            pairs.append(store.read(SEEN_LOGINS).where(judged).join(new_verdicts, "event_id"))
-            pairs.append(new_logins.join(store.read(SEEN_VERDICTS).where(judging), "event_id"))
+            sides.append((new_verdicts, store.read(SEEN_LOGINS).where(judged)))
+            sides.append((store.read(SEEN_VERDICTS).where(judging), new_logins))
+        pairs = [look_up(*pair, ["event_id"], spread_by="verdict_id") for pair in sides]
         matches = (
             reduce(DataFrame.unionByName, pairs)
             .where(decided_at.between(login_time(), login_time() + within))

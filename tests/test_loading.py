@@ -85,8 +85,10 @@ def test_files_are_found_by_name_and_numbered_across_splits(spark, tmp_path):
     (tmp_path / "dim_user_old.csv").write_text("user_id\n0\n")
     (tmp_path / "dim_user.csv.bak").write_text("user_id\n0\n")
     with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
-        users = landing.typed_rows(landing.read_csv_folder(spark, tmp_path), schema.USERS).collect()
-    assert sorted(row.username for row in users) == sorted(["windows", "ü", "zipped", *map("u{}".format, range(2, 3000))])
+        records = landing.read_csv_folder(spark, tmp_path)
+    users = landing.typed_rows(records, schema.USERS).collect()
+    names = ["windows", "ü", "zipped", *[f"u{n}" for n in range(2, 3000)]]
+    assert sorted(row.username for row in users) == sorted(names)
     assert all(row.line_id == row.user_id for row in users)
 
 

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import functions as F
-
-from loginrisk import Warehouse, score_logins
+from loginrisk import score_logins
 from loginrisk.plans import behavior, scoring
 from tests.support import final_plan, session_conf
 
@@ -29,11 +27,8 @@ def test_scoring_scans_and_shuffles_the_logins_once(spark, small_data):
 
 
 def test_large_user_and_device_tables_cost_one_more_shuffle_of_the_logins(spark, golden):
-    small_lists = Warehouse(
-        golden.users, golden.devices, F.broadcast(golden.locations), F.broadcast(golden.applications), golden.logins
-    )
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = final_plan(score_logins(small_lists))
+        plan = final_plan(score_logins(golden))
     assert sorted(shuffle_keys(plan)) == [["device_id"], ["device_id"], ["user_id"], ["user_id"]]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
 import pyarrow as pa
@@ -10,9 +11,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from loginrisk.operators.joins import look_up
 from loginrisk.operators.ranking import assign_keys, top_per_group, with_rank
-from loginrisk.operators.slices import SLICE_ROWS_SETTING, Slices, before, over_groups, position, through, whole
-from tests.support import assert_same_rows, rows_of, session_conf
+from loginrisk.operators.slices import (
+    MAX_CUTS,
+    SLICE_ROWS_SETTING,
+    Slices,
+    before,
+    over_groups,
+    position,
+    through,
+    whole,
+)
+from tests.support import assert_same_rows, final_plan, rows_of, session_conf
 
 ROWS = st.lists(
     st.tuples(st.sampled_from([1, 1, 1, 2, None]), st.sampled_from([1, 2, None]), st.none() | st.integers(-9, 9)),
@@ -73,13 +84,23 @@ def test_ordinary_groups_are_not_cut(spark):
     assert not Slices.plan(spark.range(200_000).selectExpr("id", "id % 1000 AS key"), ["key"], ["id"]).cuts
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_sliced_join_equals_a_plain_join(spark, hot_keys, how):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_in_a_table_too_large_to_broadcast_is_sliced_and_exact(spark, hot_keys, how):
     rows = spark.range(400).selectExpr("id", "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key")
     table = spark.range(50).selectExpr("CAST(id AS INT) AS key", "-id AS detail")
-    slices = Slices.plan(rows, ["key"], ["id"])
-    assert len(slices.hot_groups) == 2
-    assert_same_rows(slices.join(rows, table, how).drop(slices.column), rows.join(table, "key", how))
+    assert "BroadcastHashJoin" in final_plan(look_up(rows, table, ["key"], how, spread_by="id"))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        joined = look_up(rows, table, ["key"], how, spread_by="id")
+        assert re.search(r"SortMergeJoin \[key#\w+, slice_", final_plan(joined))
+    assert_same_rows(joined, rows.join(table, "key", how))
+
+
+def test_the_number_of_cuts_is_bounded(spark):
+    rows = spark.range(5 * MAX_CUTS - 1)
+    with session_conf(spark, {SLICE_ROWS_SETTING: "1"}):
+        slices = Slices.plan(rows, [], ["id"])
+    assert MAX_CUTS / 2 < len(slices.cuts) <= MAX_CUTS
+    assert slices.window(rows, {"number": position()}).where("number <> id + 1").isEmpty()
 
 
 def test_keys_are_consecutive_in_the_given_order(spark, hot_keys):
