@@ -65,6 +65,21 @@ def incident_report(scores: DataFrame, incidents: DataFrame, alert_from: int = D
     )
 
 
+def recall_by_scenario(report: DataFrame, incidents: DataFrame) -> DataFrame:
+    """An ``incident_report`` summed up per kind of attack."""
+    return (
+        report.join(incidents.select("incident_id", "scenario").distinct(), "incident_id")
+        .groupBy("scenario")
+        .agg(
+            F.count("*").alias("incidents"),
+            F.count_if("surfaced").alias("surfaced"),
+            (F.count_if("surfaced") / F.count("*")).alias("recall"),
+            F.avg("top_score").alias("mean_top_score"),
+            F.min("best_rank").alias("best_rank"),
+        )
+    )
+
+
 def diff_runs(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of either run that have no equal in the other, with ``side`` naming the run; one shuffle."""
     sides = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))

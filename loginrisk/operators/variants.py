@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loginrisk.functions.clock import days_between
 from loginrisk.functions.columns import present
 from loginrisk.functions.geo import is_impossible_trip
-from loginrisk.functions.logins import failed, login_time, succeeded
+from loginrisk.functions.logins import failed, in_login_order, login_time, succeeded
 from loginrisk.operators.history import (
     along_history,
     as_instant_began,
@@ -21,7 +21,7 @@ from loginrisk.operators.history import (
 )
 from loginrisk.operators.rules import apply_rules, risk_tier
 from loginrisk.operators.scoring import score_logins
-from loginrisk.operators.slices import through, whole
+from loginrisk.operators.slices import before, through, whole
 from loginrisk.operators.travel import with_vpn_listing
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
 from loginrisk.sources.tables import Warehouse
@@ -31,6 +31,14 @@ def _score_and_tier(name: str, score: Column, settings: ScoringSettings) -> list
     return [score.alias(f"{name}_score"), risk_tier(score, settings).alias(f"{name}_tier")]
 
 
+def _suppress_travel(scores: DataFrame, excused: Column, settings: ScoringSettings) -> DataFrame:
+    travel_points = F.col("pts_impossible_travel")
+    adjusted = F.col("composite_score") - F.when(F.col("suppressed"), travel_points).otherwise(0)
+    return scores.withColumn("suppressed", ((travel_points > 0) & excused).eqNullSafe(True)).select(
+        "event_id", "composite_score", "suppressed", *_score_and_tier("adjusted", adjusted, settings)
+    )
+
+
 def score_at_login_time(warehouse: Warehouse, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Scores without hindsight: failures later in the day do not count against a login."""
     so_far = through(F.sum, failed().cast("bigint"), "login_date")
@@ -84,12 +92,26 @@ def score_with_allowlist(
     scores = score_logins(replace(warehouse, users=warehouse.users.join(approved, "user_id", "left")), settings)
     start_approved = F.array_contains("approved", F.col("previous_success.location_id"))
     end_approved = F.array_contains("approved", F.col("location_id"))
-    travel_points = F.col("pts_impossible_travel")
-    suppressed = ((travel_points > 0) & start_approved & end_approved).eqNullSafe(True)
-    adjusted = F.col("composite_score") - F.when(F.col("suppressed"), travel_points).otherwise(0)
-    return scores.withColumn("suppressed", suppressed).select(
-        "event_id", "composite_score", "suppressed", *_score_and_tier("adjusted", adjusted, settings)
-    )
+    return _suppress_travel(scores, start_approved & end_approved, settings)
+
+
+def score_with_familiar_places(
+    warehouse: Warehouse,
+    settings: ScoringSettings = DEFAULT_SETTINGS,
+    familiar_after_days: float = 7,
+    least_hours: float = 1,
+) -> DataFrame:
+    """Scores without travel points for trips between two places where the user has long been succeeding.
+
+    No allowlist is needed. Even between such places, a trip of under ``least_hours`` keeps its points.
+    """
+    first_success = {"settled_at": whole(F.min, F.when(succeeded(), login_time()), "location_id")}
+    at_start = {"departure": before(F.max, F.when(succeeded(), in_login_order("settled_at")))}
+    history = along_history(warehouse, {**history_measures(), **first_success}, at_start)
+    known_days = days_between(F.greatest("settled_at", "departure.settled_at"), login_time())
+    excused = (known_days >= familiar_after_days) & (F.col("hours_since_prev") >= least_hours)
+    scores = apply_rules(with_evidence(history, warehouse.locations, settings), settings)
+    return _suppress_travel(scores, excused, settings)
 
 
 def score_without_vpn_travel(

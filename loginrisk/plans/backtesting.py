@@ -35,6 +35,14 @@ def incident_backtest(
     return open_store(spark, target).save(INCIDENT_REPORT, report)
 
 
+def scenario_recall(
+    spark: SparkSession, data_dir: str, target: str | None = None, settings: ScoringSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The share of incidents of each kind that the backtest surfaces, to show which attacks the rules miss."""
+    report = incident_backtest(spark, data_dir, target, settings)
+    return backtest.recall_by_scenario(report, open_table(spark, data_dir, INCIDENTS))
+
+
 def scoring_run_diff(
     spark: SparkSession,
     data_dir: str,

@@ -23,6 +23,12 @@ INCIDENT_REPORT = f"""
     ) s ON s.event_id = i.event_id
     GROUP BY 1"""
 
+SCENARIO_RECALL = f"""
+    SELECT scenario, count(*) AS incidents, count(*) FILTER (top_score >= 50) AS surfaced,
+        avg(report.surfaced::INT) AS recall, avg(top_score) AS mean_top_score, min(best_rank) AS best_rank
+    FROM ({INCIDENT_REPORT}) report
+    JOIN (SELECT DISTINCT incident_id, scenario FROM incident_events) USING (incident_id) GROUP BY 1"""
+
 COLD_START_DIFFERENCES = f"""
     WITH fixed AS ({RISK_SCORES}), unfixed AS (SELECT {", ".join(VIEW_COLUMNS)} FROM {scored(comparable="true")})
     SELECT 'before' AS side, * FROM (FROM unfixed EXCEPT FROM fixed)

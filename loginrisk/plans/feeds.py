@@ -16,7 +16,7 @@ from loginrisk.operators import deliveries
 from loginrisk.operators.baselines import daily_baselines
 from loginrisk.operators.ranking import assign_keys, highest_key
 from loginrisk.plans import derived
-from loginrisk.plans.loading import NOMINAL_LOAD_TIME
+from loginrisk.plans.loading import REHEARSAL_LOAD_TIME
 from loginrisk.schema import LOGIN_FEED, LOGINS, USER_FEED, USERS, WAREHOUSE_TABLES, Table
 from loginrisk.sources.scratch import materialize
 from loginrisk.sources.store import Store, StoredTable, open_store
@@ -86,7 +86,7 @@ def assign_event_keys(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def user_upsert(
-    spark: SparkSession, data_dir: str, target: str | None = None, load_time: datetime = NOMINAL_LOAD_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Apply directory changes by username, giving new accounts a key and the load time; returns all users."""
     store, users = _working_copy(spark, data_dir, target, USERS), stored(USERS)
@@ -96,6 +96,11 @@ def user_upsert(
     return deliveries.with_action(store.read(users), changes, ["user_id"])
 
 
+def rehearse_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the directory changes would do, tried on a scratch copy of the users at a fixed load time."""
+    return user_upsert(spark, data_dir, load_time=REHEARSAL_LOAD_TIME)
+
+
 def late_event_rescore(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the feed, repair the stored scores of the users that it touches, and list every score that moved."""
     store = _working_copy(spark, data_dir, target, *WAREHOUSE_TABLES)

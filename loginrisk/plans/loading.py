@@ -27,8 +27,8 @@ from loginrisk.sources.tables import Warehouse, read_table
 
 log = logging.getLogger(__name__)
 
-# The load time of jobs that are given none. It is fixed so that their results can be repeated.
-NOMINAL_LOAD_TIME = datetime(2025, 6, 15)
+# Rehearsals stop the clock, so that their results can be compared from run to run.
+REHEARSAL_LOAD_TIME = datetime(2025, 6, 15)
 
 UNREADABLE_RECORDS = StoredTable("unreadable_records")
 VIOLATIONS = StoredTable("violations")
@@ -142,9 +142,14 @@ def csv_typed_logins(spark: SparkSession, data_dir: str, target: str | None = No
     return open_store(spark, target).save(STAGED_LOGINS, landing.typed_rows(_records(spark, data_dir), LOGINS))
 
 
-def load_defaults(spark: SparkSession, data_dir: str, load_time: datetime = NOMINAL_LOAD_TIME) -> DataFrame:
+def load_defaults(spark: SparkSession, data_dir: str, load_time: datetime | None = None) -> DataFrame:
     """When each user and device counts as registered: the load time if its file omits that column."""
-    return landing.registration_times(_records(spark, data_dir), load_time)
+    return landing.registration_times(_records(spark, data_dir), load_time or datetime.now())
+
+
+def rehearse_load_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registration times that a load would assign, at a fixed load time."""
+    return load_defaults(spark, data_dir, REHEARSAL_LOAD_TIME)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,13 @@ def allowlist_travel_scores(
     return variants.score_with_allowlist(open_warehouse(spark, data_dir), allowlist, settings)
 
 
+def familiar_travel_scores(
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Scores without the false travel alarms of users with two homes, going by their history alone."""
+    return variants.score_with_familiar_places(open_warehouse(spark, data_dir), settings)
+
+
 def vpn_aware_travel(spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Scores with the logins from known VPN exits left out of the travel check."""
     vpn_exits = open_table(spark, data_dir, VPN_EXITS)

@@ -190,6 +190,20 @@ ALLOWLIST_SCORES = f"""
         FROM (SELECT *, origin.location_id AS start_id FROM {SCORED}) s
     )"""
 
+FAMILIAR_TRAVEL_SCORES = f"""
+    WITH scores AS (SELECT *, origin.location_id AS start_id FROM {SCORED}),
+    places AS (
+        SELECT user_id, location_id, min(event_timestamp) + INTERVAL 168 HOUR AS familiar_from
+        FROM scores WHERE login_status = 'success' GROUP BY 1, 2
+    )
+    SELECT event_id, composite_score,
+        pts_impossible_travel > 0 AND hours_since_prev >= 1
+            AND event_timestamp >= a.familiar_from AND event_timestamp >= b.familiar_from AS suppressed,
+        composite_score - if(suppressed, 40, 0) AS adjusted_score, {tier_of("adjusted_score")} AS adjusted_tier
+    FROM scores s
+    LEFT JOIN places a ON a.user_id = s.user_id AND a.location_id = s.start_id
+    LEFT JOIN places b ON b.user_id = s.user_id AND b.location_id = s.location_id"""
+
 
 def _address_number(text: str) -> str:
     """The number of a dotted address whose parts are written the shortest way; else null."""

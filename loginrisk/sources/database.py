@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loginrisk.schema import Table
 from loginrisk.sources.scratch import runs_in_one_process, scratch_folder
@@ -30,7 +31,8 @@ class Database:
         """
         tables = [(table, conform(rows, table)) for table, rows in warehouse.tables()]
         for table, rows in reversed(tables):
-            rows.limit(0).write.jdbc(self.url, table.name, "overwrite", {"truncate": "true", **self._options()})
+            no_rows = rows.where(F.lit(False))
+            no_rows.write.jdbc(self.url, table.name, "overwrite", {"truncate": "true", **self._options()})
         for table, rows in tables:
             rows.repartition(self.connections, table.key).write.jdbc(self.url, table.name, "append", self._options())
 

@@ -19,8 +19,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self.file_system.exists(self.hadoop_path(name))
 
-    def matches(self, pattern: str) -> bool:
-        return bool(self.file_system.globStatus(self.hadoop_path(pattern)))
+    def glob(self, pattern: str) -> list[str]:
+        """The names that match a pattern such as ``*/rows/*``."""
+        paths = [status.getPath().toString() for status in self.file_system.globStatus(self.hadoop_path(pattern)) or []]
+        return ["/".join(path.split("/")[-len(pattern.split("/")) :]) for path in paths]
 
     def create(self) -> None:
         self.file_system.mkdirs(self.hadoop_path())

@@ -116,7 +116,7 @@ class Store:
 
     def commit(self, *writes: Write, notes: dict | None = None, drop_others: bool = False) -> None:
         """Apply all the writes and notes as one step. ``drop_others`` forgets every other table and note."""
-        segment = f"v{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        segment = self._new_name()
         writes = [write if self.has(write.table) and not drop_others else write.as_first() for write in writes]
         with ThreadPoolExecutor() as pool:
             running = [pool.submit(inheritable_thread_target(self.spark)(self._write), w, segment) for w in writes]
@@ -149,7 +149,22 @@ class Store:
 
     def new_folder(self, purpose: str) -> str:
         """An unused path under the root, for output that is no table; publish it by committing a note."""
-        return f"{self.root}/{purpose}/v{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        return f"{self.root}/{purpose}/{self._new_name()}"
+
+    def unused_folders(self) -> list[str]:
+        """Table folders that have been superseded or were never committed; only older readers can still need them."""
+        current = {
+            f"{name}/{area}/{_SEGMENT}={segment}"
+            for name, entry in self._state["tables"].items()
+            for area in ("rows", "changes")
+            for segment in entry[area]
+        }
+        written = Folder(self.spark, self.root).glob(f"*/*/{_SEGMENT}=*")
+        finished = [name for name in written if name.rpartition("=")[2] < f"v{self.version + 1:010d}"]
+        return [f"{self.root}/{name}" for name in finished if name not in current]
+
+    def _new_name(self) -> str:
+        return f"v{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last one however many there are."""

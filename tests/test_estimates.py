@@ -59,7 +59,8 @@ def test_heavy_failure_sources(spark, data):
 
 def test_heavy_sources_among_more_addresses_than_the_sketch_holds(spark):
     address = "CASE WHEN id % 1000 < 5 THEN 'heavy' WHEN id % 1000 < 8 THEN 'light' ELSE string(id) END AS ip_address"
-    (row,) = sketches.heavy_failure_sources(spark.range(400_000).selectExpr(address, "'failure' AS login_status")).collect()
+    failures = spark.range(400_000).selectExpr(address, "'failure' AS login_status")
+    (row,) = sketches.heavy_failure_sources(failures).collect()
     assert (row.ip_address, row.failures) == ("heavy", pytest.approx(2000, abs=400))
 
 

@@ -105,7 +105,7 @@ def test_an_export_replaces_the_last_and_reloads_to_the_same_tables(spark, golde
     export_csv(golden.with_logins(golden.logins.limit(1)), exports)
     export_csv(golden, exports)
     queue = loading.csv_to_queue_run(spark, current_export(spark, exports), target, length=3)
-    assert [(row.priority_rank, row.username) for row in queue.collect()] == [(1, "user6"), (2, "user33"), (3, "user16")]
+    assert rows_of(queue.select("priority_rank", "username")) == [(1, "user6"), (2, "user33"), (3, "user16")]
     for table, rows in open_warehouse(spark, target).tables():
         assert rows.dtypes == [(field.name, field.type) for field in table.fields]
         assert_same_rows(rows, TABLES[table])

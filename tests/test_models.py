@@ -48,7 +48,8 @@ def test_without_verdicts_nothing_is_learned(spark, golden_data):
 
 def test_the_classifier_separates_held_out_verdicts_and_is_repeatable(spark, medium_data, tmp_path):
     predictions = rows_of(learning.verdict_classifier(spark, medium_data, str(tmp_path)))
-    recent = f"SELECT event_id, composite_score FROM {scoring_sql.SCORED} QUALIFY login_date > max(login_date) OVER () - 30"
+    recent = f"""
+        SELECT event_id, composite_score FROM {scoring_sql.SCORED} QUALIFY login_date > max(login_date) OVER () - 30"""
     assert_same_rows([row[:2] for row in predictions], sql_rows(medium_data, recent))
 
     labels = dict(sql_rows(medium_data, f"FROM {tuning_sql.LABELS}"))
@@ -79,7 +80,8 @@ def test_habit_shares_and_fewer_users_than_segments(spark):
         login(5, "2025-03-10 12:00:00", location=None),
         *[login(10 + n, "2025-03-10 12:00:00", user=user) for n, user in enumerate([2, 3, None])],
     ]
-    first, second, third = sorted(rows_of(segments.segment_users(segments.working_habits(frame(spark, LOGINS, logins)))))
+    habits = segments.working_habits(frame(spark, LOGINS, logins))
+    first, second, third = sorted(rows_of(segments.segment_users(habits)))
     assert first[:5] == (1, 0.75, 0.5, 0.25, 0.75)
     assert second[1:] == third[1:] and first[5] != second[5]
 

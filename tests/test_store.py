@@ -70,6 +70,14 @@ def test_readers_keep_their_snapshot_and_a_stale_writer_fails(spark, store):
     assert content(store, PLAIN) == [(2, 2)]
 
 
+def test_superseded_folders_are_listed_but_kept(spark, store):
+    (first_file, *_) = store.save(PLAIN, pairs(spark, (1, 1))).inputFiles()
+    assert store.unused_folders() == []
+    store.save(PLAIN, pairs(spark, (2, 2)))
+    (unused,) = store.unused_folders()
+    assert Path(unused).exists() and Path(unused).name == Path(first_file).parent.name
+
+
 def test_opening_finds_the_latest_of_many_commits(spark, store):
     for number in range(1, 20):
         store.commit(notes={"number": number})
