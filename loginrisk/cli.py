@@ -40,14 +40,15 @@ def _database_file(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text()))
 
 
-# How an option is read and shown, by the annotation of the job's parameter.
-_OPTION_TYPES = {
-    "str": (str, "FOLDER"),
-    "int": (int, "N"),
-    "float": (float, "X"),
-    "datetime": (datetime.fromisoformat, "TIME"),
-    "ScoringSettings": (_settings_file, "FILE.json"),
-    "Database": (_database_file, "FILE.json"),
+# How an option is read, by the annotation of the job's parameter.
+_OPTIONS = {
+    "bool": {"action": "store_true"},
+    "str": {"metavar": "FOLDER"},
+    "int": {"type": int, "metavar": "N"},
+    "float": {"type": float, "metavar": "X"},
+    "datetime": {"type": datetime.fromisoformat, "metavar": "TIME"},
+    "ScoringSettings": {"type": _settings_file, "metavar": "FILE.json"},
+    "Database": {"type": _database_file, "metavar": "FILE.json"},
 }
 
 
@@ -75,9 +76,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", metavar="FOLDER", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print without --output")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            read, shown = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
-            flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, type=read, metavar=shown, default=argparse.SUPPRESS)
+            option = _OPTIONS[parameter.annotation.removesuffix(" | None")]
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, **option)
     return parser
 
 

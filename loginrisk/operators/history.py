@@ -79,20 +79,24 @@ def history_measures() -> dict[str, Measure]:
     }
 
 
-def with_evidence(history: DataFrame, locations: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Turn the ``history_measures`` into the evidence that the rules read."""
-    evidence = {
-        "device_seen_before": F.col("device_first_at") < login_time(),
-        "location_seen_before": F.col("location_first_at") < login_time(),
-        "days_since_last_login": days_between(F.col("previous_login_at"), login_time()),
-        "distance_km": F.when(succeeded(), F.col("trip.km")),
-        "hours_since_prev": F.when(succeeded(), F.col("trip.hours")),
-        "prev_city": F.when(succeeded(), F.col("trip.from_city")),
-    }
+def with_travel_evidence(history: DataFrame, locations: DataFrame, settings: ScoringSettings) -> DataFrame:
+    """Compare each success with the ``previous_success``; the four columns are null on other logins."""
+    trip = F.when(succeeded(), F.col("trip"))
     impossible = is_impossible_trip(F.col("distance_km"), F.col("hours_since_prev"), settings)
     return (
         with_trip(history, F.col("previous_success"), locations)
-        .withColumns(evidence)
+        .withColumns({"distance_km": trip["km"], "hours_since_prev": trip["hours"], "prev_city": trip["from_city"]})
         .withColumn("impossible_travel_flag", F.when(succeeded(), impossible))
         .drop("trip")
     )
+
+
+def with_evidence(history: DataFrame, locations: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Turn the ``history_measures`` into the evidence that the rules read."""
+    return with_travel_evidence(history, locations, settings).withColumns(
+        {
+            "device_seen_before": F.col("device_first_at") < login_time(),
+            "location_seen_before": F.col("location_first_at") < login_time(),
+            "days_since_last_login": days_between(F.col("previous_login_at"), login_time()),
+        }
+    )

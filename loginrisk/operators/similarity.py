@@ -13,51 +13,58 @@ from loginrisk.sources.scratch import materialize
 
 
 def similar_sources(logins: DataFrame, min_targets: int = 10, min_similarity: float = 0.5) -> DataFrame:
-    """Every pair of addresses whose sets of failed-against accounts reach a Jaccard similarity.
+    """Every pair of addresses whose sets of failed-against accounts reach a Jaccard similarity."""
+    targets = ranked_targets(logins, min_targets)
+    candidates = materialize(candidate_pairs(targets, min_similarity))
+    return (
+        look_up(_as_side(targets, "small"), candidates, ["small"], spread_by="user_id")
+        .join(_as_side(targets, "large"), ["large", "user_id"])
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("shared_users"))
+        .select(
+            F.least("small", "large").alias("ip_a"),
+            F.greatest("small", "large").alias("ip_b"),
+            "shared_users",
+            _jaccard(F.col("shared_users"), F.col("small_size"), F.col("large_size")).alias("similarity"),
+        )
+        .where(F.col("similarity") >= min_similarity)
+    )
 
-    This is the exact prefix and position filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection" (2008). With each address's targets ordered rarest first, two similar addresses must share one of
-    their leading targets, so an account that everybody attacks does not pair everybody up.
-    """
+
+def ranked_targets(logins: DataFrame, min_targets: int) -> DataFrame:
+    """Each address's targets, rarest first, with the ``size`` of its set and how many are ``left`` from this one on."""
     count = whole(F.sum, F.lit(1))
     failures = logins.where(failed() & has_address() & present("user_id"))
     attacked = materialize(failures.select("ip_address", "user_id").distinct())
-    targets = materialize(
-        over_groups(attacked, ["ip_address"], ["user_id"], size=count).where(F.col("size") >= min_targets)
-    )
+    sized = over_groups(attacked, ["ip_address"], ["user_id"], size=count)
+    targets = materialize(sized.where(F.col("size") >= min_targets))
     with_rarity = materialize(over_groups(targets, ["user_id"], ["ip_address"], attackers=count))
     ranked = over_groups(with_rarity, ["ip_address"], ["attackers", "user_id"], place=position())
-    leading = materialize(
-        ranked.withColumn("left", F.col("size") - F.col("place") + 1).where(
-            F.col("left") / F.col("size") >= min_similarity
-        )
-    )
+    return materialize(ranked.withColumn("left", F.col("size") - F.col("place") + 1))
 
-    def similarity(shared: Column) -> Column:
-        return shared / (F.col("small_size") + F.col("large_size") - shared)
 
-    def side(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        return rows.select("user_id", F.col("ip_address").alias(name), *[rows[c].alias(f"{name}_{c}") for c in columns])
+def candidate_pairs(targets: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs of a smaller and a larger set that may be similar; no similar pair is missed.
 
-    pair = ["small", "large", "small_size", "large_size"]
-    small, large = (side(leading, name, "size", "left") for name in ("small", "large"))
-    candidates = materialize(
+    These are the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection" (2008). Two sets can share no more than what is left of either from their first common target, so
+    only rare, leading targets are joined, and accounts that everybody attacks do not pair everybody up.
+    """
+    left, size = F.col("left"), F.col("size")
+    small = _as_side(targets.where(_jaccard(left, size, size) >= min_similarity), "small", "size", "left")
+    large = _as_side(targets.where(_jaccard(left, left, size) >= min_similarity), "large", "size", "left")
+    at_best = _jaccard(F.least("small_left", "large_left"), F.col("small_size"), F.col("large_size"))
+    return (
         look_up(small, large, ["user_id"], spread_by="small")
-        .where(F.expr("(small_size, small) < (large_size, large)"))
-        .where(similarity(F.least("small_left", "large_left")) >= min_similarity)
-        .select(*pair)
+        .where(F.expr("(small_size, small) < (large_size, large)") & (at_best >= min_similarity))
+        .select("small", "large", "small_size", "large_size")
         .distinct()
     )
-    return (
-        look_up(side(targets, "small"), candidates, ["small"], spread_by="user_id")
-        .join(side(targets, "large"), ["large", "user_id"])
-        .groupBy(*pair)
-        .agg(F.count("*").alias("shared_users"))
-        .select(
-            F.least("small", "large").alias("ip_a"),
-            F.greatest("small", "large").alias("ip_b"),
-            "shared_users",
-            similarity(F.col("shared_users")).alias("similarity"),
-        )
-        .where(F.col("similarity") >= min_similarity)
-    )
+
+
+def _jaccard(shared: Column, one_size: Column, other_size: Column) -> Column:
+    return shared / (one_size + other_size - shared)
+
+
+def _as_side(targets: DataFrame, side: str, *columns: str) -> DataFrame:
+    return targets.select("user_id", F.col("ip_address").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns])

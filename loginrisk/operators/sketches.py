@@ -16,6 +16,7 @@ from loginrisk.schema import LOGIN_ORDER
 from loginrisk.settings import DEFAULT_SETTINGS
 
 _COUNTED = {"users": "user_id", "devices": "device_id", "addresses": "ip_address"}
+_MERGE_GROUPS = 1024
 
 # Four pairs in a 64-bit word, with six bits each, let about 0.4% of unknown pairs through.
 _PAIRS_PER_WORD = 4
@@ -63,12 +64,21 @@ def silence_quantiles(
 def heavy_failure_sources(logins: DataFrame, share: float = 0.005) -> DataFrame:
     """Every address behind at least ``share`` of the failures, and perhaps some that come close.
 
-    One pass fills a frequent-items sketch that is sized to err by under a tenth of ``share``.
+    One pass fills frequent-items sketches that are sized to err by under a tenth of ``share``. They are merged in
+    two levels, so that no task has to read the sketches of all the others.
     """
-    heaviest = F.call_function("approx_top_k", F.col("ip_address"), F.lit(int(2 / share)), F.lit(int(40 / share)))
+    counters = F.lit(int(40 / share))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     return (
         logins.where(failed() & has_address())
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("total_failures"))
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("ip_address"), counters).alias("sketch"),
+            F.count("*").alias("failures"),
+        )
+        .groupBy(F.lit(True).alias("everything"))
+        .agg(merged.alias("sketch"), F.sum("failures").alias("total_failures"))
+        .withColumn("heaviest", F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share))))
         .select(F.inline("heaviest").alias("ip_address", "failures"), "total_failures")
         .where(F.col("failures") >= F.col("total_failures") * (share * 0.9))
     )

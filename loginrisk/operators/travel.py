@@ -9,7 +9,7 @@ from loginrisk.functions.columns import present
 from loginrisk.functions.geo import distance_km, speed_kmh
 from loginrisk.functions.logins import login_date, login_time, succeeded
 from loginrisk.functions.network import address_number, is_address, is_network, leading_bits
-from loginrisk.operators.history import along_history, history_measures, with_evidence
+from loginrisk.operators.history import along_history, last_stop, with_travel_evidence
 from loginrisk.operators.joins import as_catalog, look_up
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
 from loginrisk.sources.scratch import materialize
@@ -19,8 +19,8 @@ from loginrisk.sources.tables import Warehouse
 def flagged_for_travel(warehouse: Warehouse, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The logins that the travel rule flags. Only successes are read into the shuffle."""
     successes = warehouse.with_logins(warehouse.logins.where(succeeded()))
-    history = along_history(successes, history_measures())
-    return with_evidence(history, warehouse.locations, settings).where("impossible_travel_flag")
+    history = along_history(successes, {"previous_success": last_stop(succeeded())})
+    return with_travel_evidence(history, warehouse.locations, settings).where("impossible_travel_flag")
 
 
 def describe_trips(flagged: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from loginrisk.sources import landing
 from loginrisk.sources.database import Database, configured_database
 from loginrisk.sources.export import export_csv, read_exported_records
 from loginrisk.sources.files import Folder
-from loginrisk.sources.scratch import materialize, scratch_folder
+from loginrisk.sources.scratch import materialize, scratch_folder, temporary_scratch
 from loginrisk.sources.store import Store, StoredTable, open_store
 from loginrisk.sources.stored_warehouse import create_warehouse, open_warehouse, replace_warehouse, stored_warehouse
 from loginrisk.sources.tables import Warehouse, read_table
@@ -32,6 +32,7 @@ REHEARSAL_LOAD_TIME = datetime(2025, 6, 15)
 
 UNREADABLE_RECORDS = StoredTable("unreadable_records")
 VIOLATIONS = StoredTable("violations")
+LOAD_COUNTS = StoredTable("load_counts")
 STAGED_LOGINS = StoredTable("staged_logins")
 QUEUE = StoredTable("priority_queue")
 
@@ -53,36 +54,40 @@ def reload_from_csv(
 ) -> LoadReport:
     """Replace the five tables at ``target`` with a CSV extract, but only if all of it is sound.
 
-    A rejected or interrupted load leaves the stored tables as they were. The unreadable records and the
-    violations of the latest rejected load are kept in the store ``<target>/quarantine``.
+    A rejected or interrupted load leaves the stored tables as they were. The store ``<target>/last_load`` keeps
+    the load's unreadable records, its violations and its counts.
     """
-    store = Store(spark, target)
-    records = materialize(landing.read_csv_folder(spark, csv_folder, load_no))
-    violations = materialize(quality.violations(records))
-    problems = sorted(violations.collect())
-    if problems:
-        summary = ", ".join(f"{row.table_name}: {row.problem} ({row.records})" for row in problems)
-        log.warning("Load %s from %s is rejected. %s", load_no, csv_folder, summary)
-        Store(spark, f"{target}/quarantine").commit(
-            UNREADABLE_RECORDS.replace(landing.unreadable(records)), VIOLATIONS.replace(violations)
+    store, journal = Store(spark, target), Store(spark, f"{target}/last_load")
+    create_warehouse(store)
+    with temporary_scratch():
+        line_if_unreadable = F.when(F.isnotnull("reason"), F.col("line"))
+        records = landing.read_csv_folder(spark, csv_folder, load_no)
+        records = materialize(records.withColumn("line", line_if_unreadable))
+        journal.commit(
+            UNREADABLE_RECORDS.replace(landing.unreadable(records)),
+            VIOLATIONS.replace(quality.violations(records)),
+            drop_others=True,
         )
-        create_warehouse(store)
-    else:
-        load_time = load_time or datetime.now()
-        replace_warehouse(store, Warehouse.of(lambda table: landing.typed_rows(records, table, load_time)))
-
-    offered = records.groupBy("table_name").count()
-    counts = quality.row_counts(stored_warehouse(store)).join(offered, "table_name", "left")
-    return LoadReport(
-        problems,
-        counts.select(
-            F.lit(load_no).alias("load_no"),
-            "table_name",
-            F.coalesce("count", F.lit(0)).alias("offered_rows"),
-            F.lit(not problems).alias("accepted"),
-            F.col("row_count").alias("stored_rows"),
-        ),
-    )
+        problems = sorted(journal.read(VIOLATIONS).collect())
+        if problems:
+            summary = ", ".join(f"{row.table_name}: {row.problem} ({row.records})" for row in problems)
+            log.warning("Load %s from %s is rejected. %s", load_no, csv_folder, summary)
+        else:
+            load_time = load_time or datetime.now()
+            replace_warehouse(store, Warehouse.of(lambda table: landing.typed_rows(records, table, load_time)))
+
+        counts = (
+            quality.row_counts(stored_warehouse(store))
+            .join(records.groupBy("table_name").count(), "table_name", "left")
+            .select(
+                F.lit(load_no).alias("load_no"),
+                "table_name",
+                F.coalesce("count", F.lit(0)).alias("offered_rows"),
+                F.lit(not problems).alias("accepted"),
+                F.col("row_count").alias("stored_rows"),
+            )
+        )
+        return LoadReport(problems, journal.save(LOAD_COUNTS, counts))
 
 
 def _holds_landing_lines(spark: SparkSession, data_dir: str) -> bool:
@@ -91,9 +96,11 @@ def _holds_landing_lines(spark: SparkSession, data_dir: str) -> bool:
 
 def _csv_folders(spark: SparkSession, data_dir: str) -> dict[int, str]:
     """The loads in ``data_dir``: those of its table of landing lines, or else its own CSV files as load 1."""
-    if not _holds_landing_lines(spark, data_dir):
-        return {1: data_dir}
-    return landing.write_csv_folders(read_table(spark, data_dir, LANDING_LINES), scratch_folder(spark, "landing"))
+    if _holds_landing_lines(spark, data_dir):
+        return landing.write_csv_folders(read_table(spark, data_dir, LANDING_LINES), scratch_folder(spark, "landing"))
+    if not landing.has_table_files(spark, data_dir):
+        raise FileNotFoundError(f"{data_dir} has no CSV file of any warehouse table; loading it would empty them all")
+    return {1: data_dir}
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +110,16 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_reload(
-    spark: SparkSession, data_dir: str, target: str | None = None, load_time: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    load_time: datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Apply each load in turn, all or nothing, and report the rows offered and stored per table."""
+    """Apply each load in turn, all or nothing, and report the rows offered and stored per table.
+
+    With ``strict``, the job fails if the last load is rejected, so that a scheduler notices stale tables.
+    """
     store = open_store(spark, target)
     folders = _csv_folders(spark, data_dir)
     if not folders:
@@ -113,6 +127,8 @@ def warehouse_reload(
         columns = "load_no int, table_name string, offered_rows bigint, accepted boolean, stored_rows bigint"
         return spark.createDataFrame([], columns)
     reports = [reload_from_csv(spark, folder, store.root, load_no, load_time) for load_no, folder in folders.items()]
+    if strict and not reports[-1].accepted:
+        raise ValueError(f"the last load is rejected: {reports[-1].problems}")
     return reduce(DataFrame.unionByName, [report.counts for report in reports])
 
 
@@ -122,10 +138,11 @@ def csv_to_queue_run(
     target: str | None = None,
     length: int = QUEUE_LENGTH,
     settings: ScoringSettings = DEFAULT_SETTINGS,
+    strict: bool = False,
 ) -> DataFrame:
     """The whole chain: CSV extracts to a validated warehouse, to the scoring view, to a stored queue."""
     target = open_store(spark, target).root
-    warehouse_reload(spark, data_dir, target)
+    warehouse_reload(spark, data_dir, target, strict=strict)
     store = Store(spark, target)
     scores = publish_scores(stored_warehouse(store), settings)
     queue = store.save(QUEUE, build_queue(scores, length, standard_rules(settings)))

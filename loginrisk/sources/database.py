@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginrisk.schema import Table
+from loginrisk.schema import WAREHOUSE_TABLES, Table
 from loginrisk.sources.scratch import runs_in_one_process, scratch_folder
 from loginrisk.sources.tables import Warehouse, conform
 
@@ -24,25 +24,19 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def load(self, warehouse: Warehouse) -> dict[str, int]:
+    def load(self, warehouse: Warehouse, attempts: int = 3) -> dict[str, int]:
         """Replace the rows of the five tables, creating missing ones, and return the verified row counts.
 
-        Logins are emptied first and filled last, so they never point at dimension rows that are not there.
+        An executor that is lost just after its commit has its rows written twice. The counts show that, and the
+        load is then repeated.
         """
-        tables = [(table, conform(rows, table)) for table, rows in warehouse.tables()]
-        for table, rows in reversed(tables):
-            no_rows = rows.where(F.lit(False))
-            no_rows.write.jdbc(self.url, table.name, "overwrite", {"truncate": "true", **self._options()})
-        for table, rows in tables:
-            rows.repartition(self.connections, table.key).write.jdbc(self.url, table.name, "append", self._options())
-
-        counts = {}
-        for table, rows in tables:
-            offered, stored = rows.count(), self._ask(warehouse.spark, "COUNT(*) AS row_count", table)[0]
-            if stored != offered:
-                raise RuntimeError(f"{table.name} holds {stored} rows after a load of {offered}")
-            counts[table.name] = stored
-        return counts
+        offered = {table.name: rows.count() for table, rows in warehouse.tables()}
+        for _ in range(attempts):
+            self._replace_rows(warehouse)
+            stored = {t.name: self._ask(warehouse.spark, "COUNT(*) AS row_count", t)[0] for t in WAREHOUSE_TABLES}
+            if stored == offered:
+                return stored
+        raise RuntimeError(f"the database holds {stored} rows after a load of {offered}")
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """A table with its declared types, each connection reading one range of its keys."""
@@ -58,6 +52,15 @@ class Database:
     def read_warehouse(self, spark: SparkSession) -> Warehouse:
         return Warehouse.of(lambda table: self.read(spark, table))
 
+    def _replace_rows(self, warehouse: Warehouse) -> None:
+        """Logins are emptied first and filled last, so they never point at dimension rows that are not there."""
+        tables = [(table, conform(rows, table)) for table, rows in warehouse.tables()]
+        for table, rows in reversed(tables):
+            no_rows = rows.where(F.lit(False))
+            no_rows.write.jdbc(self.url, table.name, "overwrite", {"truncate": "true", **self._options()})
+        for table, rows in tables:
+            rows.repartition(self.connections, table.key).write.jdbc(self.url, table.name, "append", self._options())
+
     def _options(self) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", "batchsize": "10000", "fetchsize": "10000", **self.properties}
 

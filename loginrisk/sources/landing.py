@@ -7,6 +7,7 @@ the line cannot be read ('header', 'shape' or 'type'), or is null. Large files a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -22,6 +23,8 @@ from loginrisk.sources.scratch import materialize
 
 _TABLE_NAMES = [table.name for table in WAREHOUSE_TABLES]
 _FILE = ["load_no", "table_name", "file_name"]
+_TABLE_IN_PATH = rf".*/(?:table_name=(?=\w+/))?({'|'.join(_TABLE_NAMES)})(?:/|[-.][^/]*$)"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def by_table(value: Callable[[Table], Column], tables: Sequence[Table] = WAREHOUSE_TABLES) -> Column:
@@ -29,18 +32,20 @@ def by_table(value: Callable[[Table], Column], tables: Sequence[Table] = WAREHOU
     return F.coalesce(*[F.when(F.col("table_name") == table.name, value(table)) for table in tables])
 
 
+def has_table_files(spark: SparkSession, folder: str) -> bool:
+    return any(re.match(_TABLE_IN_PATH, path) for path in _read_text(spark, folder).inputFiles())
+
+
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the warehouse tables' files under ``folder``, with their numbers and their file's layout.
 
     A file belongs to a table if it is called ``<table>.csv`` or ``<table>-<anything>.csv``, or lies under a folder
     called ``<table>`` or ``table_name=<table>``. Other files are ignored.
     """
-    names = "|".join(_TABLE_NAMES)
-    text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz,txt}")
     # Within one split of a file, the generated ids are consecutive and follow the lines. They are written down,
     # because a second scan would split the files elsewhere if executors had come or gone in the meantime.
     lines = materialize(
-        text.select(
+        _read_text(spark, folder).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
@@ -48,14 +53,13 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     file_so_far = Window.partitionBy("file_name").orderBy("split")
-    table_in_path = rf".*/(?:table_name=(?=\w+/))?({names})(?:/|[-.][^/]*$)"
     splits = (
         lines.groupBy("file_name", "split")
         .agg(F.count("*").alias("lines"), F.min("serial").alias("start"), F.min_by("line", "serial").alias("opening"))
         .select(
             "file_name",
             "split",
-            F.regexp_extract("file_name", table_in_path, 1).alias("table_name"),
+            F.regexp_extract("file_name", _TABLE_IN_PATH, 1).alias("table_name"),
             _without_return(F.first("opening").over(file_so_far)).alias("header"),
             (F.sum("lines").over(file_so_far) - F.col("lines") - F.col("start") + 1).alias("offset"),
         )
@@ -83,6 +87,7 @@ def write_csv_folders(lines: DataFrame, folder: str, lines_per_piece: int = 1_00
     """Turn a table of lines back into files; returns the folder of each load, in ascending order.
 
     A long file is written as several pieces, each under the file's header, so that no task writes it alone.
+    Reading drops one byte order mark and each line's last carriage return, so both are added: lines come back exactly.
     """
     files = materialize(_headers(lines).withColumn("pieces", F.ceil(F.col("lines") / lines_per_piece)))
     every_piece = F.sequence(F.lit(0), F.col("pieces") - 1)
@@ -94,10 +99,10 @@ def write_csv_folders(lines: DataFrame, folder: str, lines_per_piece: int = 1_00
         .withColumns({name: F.url_encode(name) for name in ("table_name", "file_name")})
         .repartition(*piece)
         .sortWithinPartitions(*piece, "line_id")
-        .select(*piece, "line")
+        .select(*piece, F.concat(F.when(is_header, _BYTE_ORDER_MARK).otherwise(""), "line").alias("line"))
         .write.option("maxRecordsPerFile", 0)
         .partitionBy(*piece)
-        .text(f"{folder}/loads")
+        .text(f"{folder}/loads", lineSep="\r\n")
     )
     loads = files.select("load_no").distinct().collect()
     return {load_no: f"{folder}/loads/load_no={load_no}" for (load_no,) in sorted(loads)}
@@ -152,6 +157,10 @@ def registration_times(records: DataFrame, load_time: datetime) -> DataFrame:
     )
 
 
+def _read_text(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz,txt}")
+
+
 def _without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 

@@ -184,7 +184,8 @@ BROKEN_FILES = {
 
 
 def _landing_lines() -> list[tuple]:
-    loads = {-1: BROKEN_FILES, 1: {("notes", "a.csv"): ["no tables"]}, 2: SOUND_FILES, 10: BROKEN_FILES}
+    stray_return = {("dim_application", "a.csv"): ["app_name,application_id", "Mail,1\r"]}
+    loads = {-1: BROKEN_FILES, 1: {("notes", "a.csv"): ["no tables"]}, 2: SOUND_FILES, 10: stray_return}
     lines = [
         (place, load_no, *file, line)
         for load_no, files in loads.items()

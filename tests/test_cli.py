@@ -21,6 +21,12 @@ def test_the_queue_is_printed(spark, golden_data, capsys):
     assert "Mumbai, India" in printed and "Chicago" not in printed
 
 
+def test_a_strict_run_fails_on_a_rejected_load(spark, tmp_path):
+    (tmp_path / "dim_user.csv").write_text("user_id,username\n1,ann\n1,bob\n")
+    with pytest.raises(ValueError, match="primary_key"):
+        cli.main(["csv_to_queue_run", str(tmp_path), "--strict"])
+
+
 def test_settings_come_from_a_file_and_results_go_to_parquet(spark, golden_data, tmp_path):
     settings, output = tmp_path / "settings.json", str(tmp_path / "scores")
     settings.write_text(json.dumps({"points": {"dormant_reactivation": 500}, "dormant_days": 90}))

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from loginrisk import open_warehouse, score_logins
-from loginrisk.operators import alerts, graph
+from loginrisk.operators import alerts, graph, similarity
 from loginrisk.plans import investigation, investigation_sql
 from loginrisk.schema import LOGINS, VERDICTS
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, login, write_tables
@@ -94,6 +94,16 @@ def test_graphs_without_logins(spark, empty_data):
     assert investigation.compromise_reach(spark, empty_data).isEmpty()
 
 
+def test_accounts_that_every_address_attacks_make_no_candidates(spark):
+    targets = {f"address-{n}": [*range(6), *range(100 + 4 * n, 104 + 4 * n)] for n in range(200)}
+    targets["accomplice"] = [*targets["address-0"], *range(5000, 5010)]
+    attempts = [(address, user) for address, users in targets.items() for user in users]
+    rows = [login(n, START, user, status="failure", address=address) for n, (address, user) in enumerate(attempts)]
+    logins = frame(spark, LOGINS, rows)
+    assert similarity.candidate_pairs(similarity.ranked_targets(logins, 10), 0.5).count() == 1
+    assert_same_rows(similarity.similar_sources(logins), [("accomplice", "address-0", 10, 0.5)])
+
+
 def test_throttling_by_joins_agrees_for_busy_users(spark, awkward_data, hot_keys):
     sent = alerts.throttle(score_logins(open_warehouse(spark, awkward_data)), fold_limit=20)
     assert_matches_sql(sent, awkward_data, investigation_sql.THROTTLED_ALERTS)

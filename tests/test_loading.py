@@ -12,7 +12,7 @@ from loginrisk import open_warehouse, schema, score_logins
 from loginrisk.operators import quality
 from loginrisk.plans import loading
 from loginrisk.sources import landing
-from loginrisk.sources.database import configured_database
+from loginrisk.sources.database import Database, configured_database
 from loginrisk.sources.export import current_export, export_csv
 from loginrisk.sources.store import Store
 from loginrisk.sources.tables import conform
@@ -65,7 +65,7 @@ def test_only_a_sound_and_finished_load_replaces_the_tables(spark, tmp_path):
     assert loading.reload_from_csv(spark, write_extract(tmp_path / "first"), target, load_time=load_time).accepted
     rejected = loading.reload_from_csv(spark, write_extract(tmp_path / "broken", dim_user='2,"open'), target)
     assert [row.problem for row in rejected.problems] == ["unreadable_shape"]
-    quarantined = Store(spark, f"{target}/quarantine").read(loading.UNREADABLE_RECORDS)
+    quarantined = Store(spark, f"{target}/last_load").read(loading.UNREADABLE_RECORDS)
     assert rows_of(quarantined.select("line_id", "line", "reason")) == [(3, '2,"open', "shape")]
 
     second = write_extract(tmp_path / "second", dim_user="2,bob")
@@ -77,9 +77,15 @@ def test_only_a_sound_and_finished_load_replaces_the_tables(spark, tmp_path):
     assert open_warehouse(spark, target).logins.count() == 2
 
 
+def test_a_folder_without_table_files_is_refused(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("subject\nnothing to load\n")
+    with pytest.raises(FileNotFoundError):
+        loading.warehouse_reload(spark, str(tmp_path))
+
+
 def test_files_are_found_by_name_and_numbered_across_splits(spark, tmp_path):
     (tmp_path / "dim_user-big.csv").write_text("user_id,username\n" + "".join(f"{n},u{n}\n" for n in range(2, 3000)))
-    (tmp_path / "dim_user.csv").write_bytes("﻿username,user_id\r\nwindows,2\r\n\r\nü,4\r\n".encode())
+    (tmp_path / "dim_user.csv").write_bytes("\ufeffusername,user_id\r\nwindows,2\r\n\r\nü,4\r\n".encode())
     (tmp_path / "dim_user").mkdir()
     (tmp_path / "dim_user" / "part-0.csv.gz").write_bytes(gzip.compress(b"user_id,username\n2,zipped"))
     (tmp_path / "dim_user_old.csv").write_text("user_id\n0\n")
@@ -95,7 +101,7 @@ def test_files_are_found_by_name_and_numbered_across_splits(spark, tmp_path):
 def test_a_long_file_is_unpacked_in_headed_pieces(spark, tmp_path):
     lines = [(n, 4, "dim_user", "a/b.csv", line) for n, line in enumerate(["user_id", *map(str, range(50))])]
     folders = landing.write_csv_folders(frame(spark, schema.LANDING_LINES, lines), str(tmp_path), lines_per_piece=10)
-    pieces = [path.read_text().splitlines() for path in Path(folders[4]).rglob("*.txt")]
+    pieces = [path.read_text("utf-8-sig").splitlines() for path in Path(folders[4]).rglob("*.txt")]
     assert [piece[0] for piece in pieces] == ["user_id"] * 6
     assert sorted(int(line) for piece in pieces for line in piece[1:]) == list(range(50))
 
@@ -111,9 +117,10 @@ def test_an_export_replaces_the_last_and_reloads_to_the_same_tables(spark, golde
         assert_same_rows(rows, TABLES[table])
 
 
-def test_a_database_can_be_loaded_twice_and_scored(spark, golden):
-    database = configured_database(spark)
-    database.load(golden)
+def test_a_database_load_is_repeated_if_rows_were_doubled_and_can_be_scored(spark, golden, monkeypatch):
+    database, replace_rows = configured_database(spark), Database._replace_rows
+    written = iter([golden.with_logins(golden.logins.union(golden.logins)), golden])
+    monkeypatch.setattr(Database, "_replace_rows", lambda self, _: replace_rows(self, next(written)))
     assert database.load(golden) == {table.name: len(rows) for table, rows in TABLES.items()}
     scores = score_logins(database.read_warehouse(spark)).select("event_id", "composite_score")
     assert sorted(rows_of(scores)) == sorted(EXPECTED_SCORES.items())
