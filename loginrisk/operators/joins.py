@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loginrisk.operators.slices import Slices
+from loginrisk.operators.hot_keys import columns_of, draw_probes, group_hash, in_groups
 
 # Lists that do not grow with the logins, such as locations or distinct scores, are broadcast up to this size.
 _CATALOG_BYTES = 32 << 20
 
+_SALT = "join_salt"
+
 
 def _estimated_bytes(table: DataFrame) -> int:
     """The size by which Spark plans joins. It runs no job: for a stored table it is the size of the files."""
@@ -34,11 +37,27 @@ def look_up(
     """Join ``rows`` with ``table`` without sending all the rows of a hot key to one task.
 
     A table under the session's broadcast threshold is left to Spark, which broadcasts it. With a larger one, the
-    rows of each hot key, null included, are split by ranges of ``spread_by``, and its table rows are copied to
-    every part. Finding the hot keys scans ``rows``, or the ``source`` that they come from if that is cheaper.
+    rows of each hot key, null included, are salted by a hash of ``spread_by``, and its table rows are copied to
+    every salt. Finding the hot keys scans ``rows``, or the ``source`` that they come from if that is cheaper.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _estimated_bytes(table) <= threshold:
+    salts = _salts_needed(rows if source is None else source, keys) if _estimated_bytes(table) > threshold else None
+    if salts is None:
         return rows.join(table, list(keys), how)
-    slices = Slices.plan(rows if source is None else source, keys, [spread_by])
-    return slices.join(rows, table, how).drop(slices.column)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def _salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The number of salts for a row's key: a power of two if it is hot, else 1. None if no key is hot."""
+    key_types = columns_of(rows, keys)
+    drawn = draw_probes(rows.select(group_hash(key_types).alias("group")))
+    if drawn is None:
+        return None
+    probes, per_part = drawn
+    groups_by_salts = defaultdict(list)
+    for group, count in sorted(probes.groupBy("group").count().where(F.col("count") >= 2 * per_part).collect()):
+        groups_by_salts[1 << (count // per_part).bit_length()].append(group)
+    cases = [F.when(in_groups(key_types, groups), salts) for salts, groups in groups_by_salts.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None

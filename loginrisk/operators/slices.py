@@ -20,13 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-# The least number of rows per slice. A group is hot from about twice this size.
-SLICE_ROWS_SETTING = "spark.loginrisk.sliceRows"
-DEFAULT_SLICE_ROWS = 25_000
-
-# Slices grow with the input so that there are never more cuts than this, whatever the size of the data.
-MAX_CUTS = 32_768
-_PROBES_PER_SLICE = 64
+from loginrisk.operators.hot_keys import columns_of, draw_probes, group_hash, in_groups
 
 _GROUP = "group_hash"
 _PLACE = "place_among_cuts"
@@ -86,29 +80,23 @@ class Slices:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        """Find the hot groups and their cuts from random probes, as range partitioning does."""
-        unsliced = cls(StructType([rows.schema[n] for n in keys]), StructType([rows.schema[n] for n in order]))
-        row_count = rows.count()
-        least_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        slice_rows = max(least_rows, row_count // MAX_CUTS + 1)
-        if row_count < 2 * slice_rows:
-            return unsliced
-
-        probes_per_slice = min(_PROBES_PER_SLICE, slice_rows)
-        group = Window.partitionBy(_GROUP)
-        probe, probes = F.col("probe"), F.col("probes")
+        """Find the hot groups, and cut each after every so many of its probes."""
+        key_types, order_types = columns_of(rows, keys), columns_of(rows, order)
+        drawn = draw_probes(rows.select(group_hash(key_types).alias(_GROUP), *order))
+        if drawn is None:
+            return cls(key_types, order_types)
+
+        probes, per_slice = drawn
+        group, probe = Window.partitionBy(_GROUP), F.col("probe")
         cuts = (
-            rows.select(unsliced._group_hash().alias(_GROUP), *order)
-            .sample(probes_per_slice / slice_rows, seed=0)
-            .withColumns({"probe": F.row_number().over(group.orderBy(*order)), "probes": F.count("*").over(group)})
-            .where((probe % probes_per_slice == 0) & (probes - probe >= probes_per_slice))
-            .select(_GROUP, "probe", F.to_json(F.struct(_GROUP, *order), _JSON_OPTIONS))
+            probes.withColumns({"probe": F.row_number().over(group.orderBy(*order)), "all": F.count("*").over(group)})
+            .where((probe % per_slice == 0) & (F.col("all") - probe >= per_slice))
+            .select(_GROUP, probe, F.to_json(F.struct(_GROUP, *order), _JSON_OPTIONS))
         )
-        found = sorted(cuts.collect())
-        hot_groups = {}
-        for number, (group_hash, _, _) in enumerate(found, 1):
-            hot_groups.setdefault(group_hash, [number]).append(number + 1)
-        return cls(unsliced.keys, unsliced.order, hot_groups, tuple(cut for _, _, cut in found))
+        found, hot_groups = sorted(cuts.collect()), {}
+        for number, (hashed, _, _) in enumerate(found, 1):
+            hot_groups.setdefault(hashed, [number]).append(number + 1)
+        return cls(key_types, order_types, hot_groups, tuple(cut for _, _, cut in found))
 
     def window(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """``rows`` with one more column per measure, left partitioned for further calls on this plan."""
@@ -138,19 +126,12 @@ class Slices:
         if not self.cuts:
             return rows.join(table, self.keys.names, how)
         numbers = F.from_json(F.lit(json.dumps(self.hot_groups)), "map<string, array<int>>")
-        slices = F.when(self._is_hot(), numbers[self._group_hash().cast("string")]).otherwise(F.array(F.lit(0)))
+        slices = F.when(self._is_hot(), numbers[group_hash(self.keys).cast("string")]).otherwise(F.array(F.lit(0)))
         copies = table.withColumn(self.column, F.explode(slices))
         return self._label(rows).join(copies, [*self.keys.names, self.column], how)
 
-    def _hash_sql(self) -> str:
-        keys = [f"CAST(`{key.name}` AS {key.dataType.simpleString()})" for key in self.keys]
-        return f"xxhash64({', '.join(keys) or 0})"
-
-    def _group_hash(self) -> Column:
-        return F.expr(self._hash_sql())
-
     def _is_hot(self) -> Column:
-        return F.expr(f"{self._hash_sql()} IN ({', '.join(f'{group}L' for group in self.hot_groups)})")
+        return in_groups(self.keys, self.hot_groups)
 
     def _label(self, rows: DataFrame) -> DataFrame:
         """Number a hot group's rows by the cuts that lie below them, plus 1; all other rows are in slice 0.
@@ -160,8 +141,8 @@ class Slices:
         if self.column in rows.columns:
             return rows
         cut_type = ArrayType(StructType([StructField(_GROUP, LongType()), *self.order]))
-        place, branch = F.struct(self._group_hash().alias(_GROUP), *self.order.names), F.col(self.column)
-        rows = rows.withColumns({_PLACE: place, self.column: F.when(self._is_hot(), 0)})
+        place, branch = F.struct(group_hash(self.keys).alias(_GROUP), *self.order.names), F.col(self.column)
+        rows = rows.withColumns({_PLACE: F.when(self._is_hot(), place), self.column: F.when(self._is_hot(), 0)})
         for step in reversed(range(len(self.cuts).bit_length())):
             midpoints = ",".join(self.cuts[2**step - 1 :: 2 ** (step + 1)])
             midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), cut_type, _JSON_OPTIONS), branch)
@@ -190,13 +171,13 @@ class Slices:
         def only_in(numbers: list[int], name: str) -> Column:
             return F.when(scope.isin(numbers), F.col(name))
 
-        finest = hot_rows.groupBy(*keys, self.column, *narrowing).agg(
+        finest = hot_rows.groupBy(self.column, *keys, *narrowing).agg(
             *[measure.combine(measure.value).alias(name) for name, measure in measures.items()]
         )
         per_slice = (
             finest.withColumn("scope", F.explode(F.sequence(F.lit(0), F.lit(len(scopes) - 1))))
             .withColumns({n: only_in([i for i, within in enumerate(scopes) if n in within], n) for n in narrowing})
-            .groupBy(*keys, self.column, "scope", *narrowing)
+            .groupBy(self.column, *keys, "scope", *narrowing)
             .agg(*[m.combine(only_in([scopes.index(m.within)], name)).alias(name) for name, m in measures.items()])
         )
         all_slices = Window.partitionBy(*keys, "scope", *narrowing)

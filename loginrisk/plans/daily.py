@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loginrisk.functions.logins import login_date
-from loginrisk.operators.landmarks import LANDMARKS, LOGIN_FACTS, landmarks, score_after
+from loginrisk.operators.landmarks import LANDMARKS, LOGIN_FACTS, NOVELTY_COLUMNS, landmarks, score_after
 from loginrisk.operators.scoring import SCORE_COLUMNS
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
 from loginrisk.sources.scratch import materialize, temporary_scratch
@@ -34,13 +34,12 @@ def score_closed_days(
         if through <= scored_through:
             return
         logins = logins.where(login_date() > scored_through)
-        earlier = store.read(LANDMARKS).join(logins.select("user_id").distinct(), "user_id", "left_semi")
+        earlier = store.read(LANDMARKS, matching=logins.select("user_id").distinct())
 
     run_no = store.note("run_no", -1) + 1
     with temporary_scratch():
         scores = score_after(warehouse.with_logins(logins), earlier, settings)
-        novelty = ["device_seen_before", "location_seen_before"]
-        scores = materialize(scores.select("user_id", *LOGIN_FACTS, "login_date", *SCORE_COLUMNS, *novelty))
+        scores = materialize(scores.select("user_id", *LOGIN_FACTS, "login_date", *SCORE_COLUMNS, *NOVELTY_COLUMNS))
         store.commit(
             DAILY_SCORES.append(scores.select("event_id", "login_date", F.lit(run_no).alias("run_no"), *SCORE_COLUMNS)),
             LANDMARKS.upsert(landmarks(scores)),

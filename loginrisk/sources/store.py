@@ -100,19 +100,25 @@ class Store:
         """A value that was committed along with the tables, such as the last day scored."""
         return self._state["notes"].get(name, default)
 
-    def read(self, table: StoredTable) -> DataFrame:
+    def read(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of ``matching``, which has some of the key columns.
+
+        That restriction comes before the changes are applied, so the other keys are never shuffled.
+        """
         if not self.has(table):
             raise LookupError(f"{self.root} holds no table {table.name}")
-        entry = self._state["tables"][table.name]
-        columns = StructType.fromJson(entry["schema"]).names
-        if not entry["changes"]:
-            return self._scan(table, "rows").select(*columns)
-        changes = self._scan(table, "changes")
-        if not entry["rows"]:
-            return _winners(table, changes).select(*columns)
-        rows, key = self._scan(table, "rows"), list(table.key)
-        versions = changes.unionByName(rows.join(changes, key, "left_semi")) if table.newest_by else changes
-        return rows.join(changes, key, "left_anti").unionByName(_winners(table, versions)).select(*columns)
+        entry, key = self._state["tables"][table.name], list(table.key)
+
+        def scan(area: str) -> DataFrame:
+            found = self._scan(table, area)
+            return found if matching is None else found.join(matching, matching.columns, "left_semi")
+
+        rows = scan("rows")
+        if entry["changes"]:
+            changes = scan("changes")
+            versions = changes.unionByName(rows.join(changes, key, "left_semi")) if table.newest_by else changes
+            rows = rows.join(changes, key, "left_anti").unionByName(_winners(table, versions))
+        return rows.select(*StructType.fromJson(entry["schema"]).names)
 
     def commit(self, *writes: Write, notes: dict | None = None, drop_others: bool = False) -> None:
         """Apply all the writes and notes as one step. ``drop_others`` forgets every other table and note."""

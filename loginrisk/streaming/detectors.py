@@ -57,10 +57,8 @@ def start_new_device_alerts(logins: DataFrame, target: str, every: str | None =
         uses = batch.rows.select("user_id", "first")
         if batch.store.has(FIRST_DEVICES):
             # A late login can displace a user's first device, which then becomes an alert itself.
-            former = batch.store.read(FIRST_DEVICES).withColumn("device_id", F.col("first.device_id"))
-            untouched = former.join(uses.select("user_id").distinct(), "user_id", "left_semi").join(
-                batch.rows, ["user_id", "device_id"], "left_anti"
-            )
+            former = batch.store.read(FIRST_DEVICES, matching=uses.select("user_id").distinct())
+            untouched = former.select("*", "first.device_id").join(batch.rows, ["user_id", "device_id"], "left_anti")
             uses = materialize(uses.union(untouched.select(*uses.columns)))
         firsts = materialize(uses.groupBy("user_id").agg(F.min("first").alias("first")))
         exempt = firsts.select("user_id", "first.device_id")

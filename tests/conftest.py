@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from loginrisk.operators.slices import SLICE_ROWS_SETTING
+from loginrisk.operators.hot_keys import SLICE_ROWS_SETTING
 from loginrisk.session import build_session
 from loginrisk.sources.tables import Warehouse, read_warehouse
 from tests.awkward import awkward_tables

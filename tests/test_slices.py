@@ -11,18 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from loginrisk.operators.hot_keys import MAX_PARTS, SLICE_ROWS_SETTING
 from loginrisk.operators.joins import look_up
 from loginrisk.operators.ranking import assign_keys, top_per_group, with_rank
-from loginrisk.operators.slices import (
-    MAX_CUTS,
-    SLICE_ROWS_SETTING,
-    Slices,
-    before,
-    over_groups,
-    position,
-    through,
-    whole,
-)
+from loginrisk.operators.slices import Slices, before, over_groups, position, through, whole
 from tests.support import assert_same_rows, final_plan, rows_of, session_conf
 
 ROWS = st.lists(
@@ -85,21 +77,34 @@ def test_ordinary_groups_are_not_cut(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_in_a_table_too_large_to_broadcast_is_sliced_and_exact(spark, hot_keys, how):
+def test_a_lookup_in_a_table_too_large_to_broadcast_is_salted_and_exact(spark, hot_keys, how):
     rows = spark.range(400).selectExpr("id", "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key")
     table = spark.range(50).selectExpr("CAST(id AS INT) AS key", "-id AS detail")
     assert "BroadcastHashJoin" in final_plan(look_up(rows, table, ["key"], how, spread_by="id"))
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         joined = look_up(rows, table, ["key"], how, spread_by="id")
-        assert re.search(r"SortMergeJoin \[key#\w+, slice_", final_plan(joined))
+        assert re.search(r"SortMergeJoin \[key#\w+, join_salt", final_plan(joined))
     assert_same_rows(joined, rows.join(table, "key", how))
 
 
+def test_a_lookup_spreads_a_hot_key_over_all_tasks(spark):
+    rows = spark.range(240_000).selectExpr("id", "IF(id % 3 = 0, 7, id % 5000) AS key")
+    conf = {
+        SLICE_ROWS_SETTING: "2000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session_conf(spark, conf):
+        joined = look_up(rows, spark.range(5000).toDF("key"), ["key"], spread_by="id")
+        loads = [load for _, load in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 240_000 and max(loads) < 1.5 * 240_000 / 8
+
+
 def test_the_number_of_cuts_is_bounded(spark):
-    rows = spark.range(5 * MAX_CUTS - 1)
+    rows = spark.range(5 * MAX_PARTS - 1)
     with session_conf(spark, {SLICE_ROWS_SETTING: "1"}):
         slices = Slices.plan(rows, [], ["id"])
-    assert MAX_CUTS / 2 < len(slices.cuts) <= MAX_CUTS
+    assert MAX_PARTS / 2 < len(slices.cuts) <= MAX_PARTS
     assert slices.window(rows, {"number": position()}).where("number <> id + 1").isEmpty()
 
 

@@ -38,6 +38,7 @@ def test_appends_upserts_and_deletions(spark, store, table):
     assert content(store, table) == [(1, 11), (3, 30), (4, 40), (5, 50)]
     store.commit(table.upsert(pairs(spark, (2, 22)), delete=pairs(spark, (4, 0))))
     assert content(store, table) == [(1, 11), (2, 22), (3, 30), (5, 50)]
+    assert sorted(rows_of(store.read(table, matching=spark.range(2, 5)))) == [(2, 22), (3, 30)]
 
 
 def test_the_highest_version_wins_also_after_compaction(spark, store, monkeypatch):
