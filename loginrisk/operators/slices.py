@@ -26,7 +26,7 @@ _GROUP = "group_hash"
 _PLACE = "place_among_cuts"
 _CARRY = "carry"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_slice_columns = (f"slice_{number}" for number in itertools.count())
+_plan_numbers = itertools.count()
 
 Combine = Callable[[Column], Column]
 
@@ -76,7 +76,7 @@ class Slices:
     order: StructType
     hot_groups: dict[int, list[int]] = field(default_factory=dict)
     cuts: tuple[str, ...] = ()
-    column: str = field(default_factory=lambda: next(_slice_columns))
+    column: str = field(default_factory=lambda: f"slice_{next(_plan_numbers)}")
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
@@ -163,7 +163,11 @@ class Slices:
         return columns
 
     def _carries(self, hot_rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-        """One row per slice and narrowed group, with what the other slices add to each measure."""
+        """One row per slice and narrowed group, with what the other slices add to each measure.
+
+        A *scope* is one way of narrowing, such as by device or by date. The rows are aggregated once, by all
+        narrowing columns together, and that smaller result is rolled up per scope, as grouping sets would do.
+        """
         scopes = list(dict.fromkeys(measure.within for measure in measures.values()))
         narrowing = list(dict.fromkeys(itertools.chain(*scopes)))
         keys, scope = self.keys.names, F.col("scope")

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from copy import deepcopy
 from dataclasses import dataclass
 from typing import Any, Literal
 
@@ -25,8 +26,9 @@ from pyspark.sql.types import StructType
 from loginrisk.sources.files import Folder
 from loginrisk.sources.scratch import scratch_folder
 
-# A table that has gathered this many segments is rewritten as one, which keeps its listing short.
-MAX_SEGMENTS = 256
+# Frequent commits leave many small segments. This many of one level are merged into one of the next level, so the
+# listing stays short and a row is rewritten only a few times. A table's first segment is never merged.
+MERGE_COUNT = 16
 
 _SEGMENT = "segment_id"
 _DELETED = "is_deleted"
@@ -78,7 +80,8 @@ class Write:
 
     def as_first(self) -> Write:
         """The same write for a table that does not exist yet, where there is nothing to change."""
-        return self.table.replace(self.rows.where(~F.col(_DELETED)).drop(_DELETED)) if self.mode == "upsert" else self
+        rows = self.rows.where(~F.col(_DELETED)).drop(_DELETED) if self.mode == "upsert" else self.rows
+        return self.table.replace(rows)
 
 
 class Store:
@@ -110,39 +113,35 @@ class Store:
         entry, key = self._state["tables"][table.name], list(table.key)
 
         def scan(area: str) -> DataFrame:
-            found = self._scan(table, area)
+            found = self._scan(table, area, entry[area])
             return found if matching is None else found.join(matching, matching.columns, "left_semi")
 
         rows = scan("rows")
         if entry["changes"]:
             changes = scan("changes")
             versions = changes.unionByName(rows.join(changes, key, "left_semi")) if table.newest_by else changes
-            rows = rows.join(changes, key, "left_anti").unionByName(_winners(table, versions))
+            surviving = _newest(table, versions).where(~F.col(_DELETED).eqNullSafe(True))
+            rows = rows.join(changes, key, "left_anti").unionByName(surviving)
         return rows.select(*StructType.fromJson(entry["schema"]).names)
 
     def commit(self, *writes: Write, notes: dict | None = None, drop_others: bool = False) -> None:
         """Apply all the writes and notes as one step. ``drop_others`` forgets every other table and note."""
+        state = {"tables": {}, "notes": {}} if drop_others else deepcopy(self._state)
+        writes = [write if write.table.name in state["tables"] else write.as_first() for write in writes]
         segment = self._new_name()
-        writes = [write if self.has(write.table) and not drop_others else write.as_first() for write in writes]
         with ThreadPoolExecutor() as pool:
             running = [pool.submit(inheritable_thread_target(self.spark)(self._write), w, segment) for w in writes]
         for future in running:
             future.result()
 
-        kept = {"tables": {}, "notes": {}} if drop_others else self._state
-        tables = dict(kept["tables"])
         for write in writes:
-            entry = tables.get(write.table.name) if write.mode != "replace" else None
-            entry = entry or {"schema": write.rows.schema.jsonValue(), "rows": [], "changes": []}
-            tables[write.table.name] = {**entry, write.area: [*entry[write.area], segment]}
-        state = {"tables": tables, "notes": {**kept["notes"], **(notes or {})}}
-        self._commits.publish_text(_commit_file(self.version + 1), json.dumps(state), f"{segment}.draft")
-        self._state, self.version = state, self.version + 1
-
+            if write.mode == "replace":
+                state["tables"][write.table.name] = {"schema": write.rows.schema.jsonValue(), "rows": [], "changes": []}
+            state["tables"][write.table.name][write.area].append(segment)
+        state["notes"].update(notes or {})
+        self._publish(state)
         for write in writes:
-            entry = tables[write.table.name]
-            if len(entry["rows"]) + len(entry["changes"]) >= MAX_SEGMENTS:
-                self.compact(write.table)
+            self._merge_latest(write.table, write.area)
 
     def compact(self, table: StoredTable) -> None:
         """Rewrite a table with all its changes applied."""
@@ -169,8 +168,27 @@ class Store:
         finished = [name for name in written if name.rpartition("=")[2] < f"v{self.version + 1:010d}"]
         return [f"{self.root}/{name}" for name in finished if name not in current]
 
-    def _new_name(self) -> str:
-        return f"v{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _new_name(self, level: int = 0) -> str:
+        return f"v{self.version + 1:010d}-{uuid.uuid4().hex[:12]}-{level}"
+
+    def _publish(self, state: dict) -> None:
+        self._commits.publish_text(_commit_file(self.version + 1), json.dumps(state), f"{self._new_name()}.draft")
+        self._state, self.version = state, self.version + 1
+
+    def _merge_latest(self, table: StoredTable, area: str, level: int = 0) -> None:
+        state = deepcopy(self._state)
+        segments = state["tables"][table.name][area]
+        latest = (segments[1:] if area == "rows" else segments)[-MERGE_COUNT:]
+        if sum(name.endswith(f"-{level}") for name in latest) < MERGE_COUNT:
+            return
+        rows, merged = self._scan(table, area, latest), self._new_name(level + 1)
+        if area == "rows":
+            self._write(table.append(rows.drop(_SEGMENT, _DELETED)), merged)
+        else:
+            self._write(Write(table, "upsert", _newest(table, rows).drop(_SEGMENT)), merged)
+        segments[-MERGE_COUNT:] = [merged]
+        self._publish(state)
+        self._merge_latest(table, area, level + 1)
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last one however many there are."""
@@ -182,12 +200,12 @@ class Store:
                 step //= 2
         return found
 
-    def _scan(self, table: StoredTable, area: str) -> DataFrame:
+    def _scan(self, table: StoredTable, area: str, segments: list[str]) -> DataFrame:
         entry = self._state["tables"][table.name]
         schema = StructType.fromJson(entry["schema"]).add(_DELETED, "boolean").add(_SEGMENT, "string")
         folder = f"{self.root}/{table.name}/{area}"
-        segments = [f"{folder}/{_SEGMENT}={segment}" for segment in entry[area]]
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(*segments)
+        paths = [f"{folder}/{_SEGMENT}={segment}" for segment in segments]
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
 
     def _write(self, write: Write, segment: str) -> None:
         table, rows = write.table, write.rows
@@ -203,11 +221,11 @@ def open_store(spark: SparkSession, target: str | None = None) -> Store:
     return Store(spark, target or scratch_folder(spark, "store"))
 
 
-def _winners(table: StoredTable, versions: DataFrame) -> DataFrame:
-    """The newest version of each key, unless that is a deletion."""
+def _newest(table: StoredTable, versions: DataFrame) -> DataFrame:
+    """The newest version of each key, which may be a deletion. A segment holds at most two versions of a key."""
     newest_first = Window.partitionBy(*table.key).orderBy(F.desc(table.newest_by or _SEGMENT), _DELETED)
     ranked = versions.withColumn("version_age", F.row_number().over(newest_first))
-    return ranked.where((F.col("version_age") == 1) & ~F.col(_DELETED).eqNullSafe(True)).drop("version_age")
+    return ranked.where(F.col("version_age") == 1).drop("version_age")
 
 
 def _commit_file(version: int) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loginrisk import Points, Rule, ScoringSettings, build_queue, publish_scores, score_logins, standard_rules
 from loginrisk.functions.geo import distance_km
+from loginrisk.operators.backtest import diff_runs
 from loginrisk.operators.slices import before
 from loginrisk.plans import scoring, scoring_sql, tuning, tuning_sql
 from loginrisk.schema import LOGINS
@@ -91,6 +92,14 @@ def test_a_custom_rule_adds_points_and_a_reason(golden):
     assert top.reasons.endswith("in 1.3 hours, First use of this application")
 
 
+def test_a_diff_shows_changed_logins_and_those_of_one_run_only(spark):
+    one = spark.sql("SELECT * FROM VALUES (1, NULL), (2, 'a'), (3, 'a') AS run(event_id, city)")
+    other = spark.sql("SELECT * FROM VALUES (1, NULL), (2, 'A'), (4, NULL) AS run(event_id, city)")
+    expected = [("after", 2, "A"), ("after", 4, None), ("before", 2, "a"), ("before", 3, "a")]
+    assert sorted(rows_of(diff_runs(one, other))) == expected
+    assert diff_runs(one, one).isEmpty()
+
+
 def test_default_settings_give_the_standard_scores(spark, golden_data):
     scores = scoring.configured_scores(spark, golden_data).select("event_id", "composite_score")
     assert dict(rows_of(scores)) == EXPECTED_SCORES

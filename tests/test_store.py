@@ -30,6 +30,10 @@ def content(store: Store, table: StoredTable) -> list[tuple]:
     return sorted(rows_of(Store(store.spark, store.root).read(table)))
 
 
+def folders_of(store: Store, table: StoredTable) -> set[Path]:
+    return {Path(file).parent for file in store.read(table).inputFiles()}
+
+
 @pytest.mark.parametrize("table", [PLAIN, SPLIT], ids=lambda table: table.name)
 def test_appends_upserts_and_deletions(spark, store, table):
     store.commit(table.replace(pairs(spark, (1, 10), (2, 20), (3, 30))))
@@ -41,12 +45,23 @@ def test_appends_upserts_and_deletions(spark, store, table):
     assert sorted(rows_of(store.read(table, matching=spark.range(2, 5)))) == [(2, 22), (3, 30)]
 
 
-def test_the_highest_version_wins_also_after_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_SEGMENTS", 3)
-    for versions in [(5, 1), (9, 2), (7, 3), (8, 4)]:
+def test_the_highest_version_wins_also_after_compaction(spark, store):
+    for versions in [(5, 1), (9, 2), (7, 3)]:
         store.commit(VERSIONED.upsert(pairs(spark, *enumerate(versions))))
+    store.compact(VERSIONED)
+    store.commit(VERSIONED.upsert(pairs(spark, (0, 8), (1, 4))))
     assert content(store, VERSIONED) == [(0, 9), (1, 4)]
-    assert len({Path(file).parent for file in store.read(VERSIONED).inputFiles()}) == 2
+    assert len(folders_of(store, VERSIONED)) == 2
+
+
+def test_small_segments_are_merged_without_rewriting_the_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_COUNT", 2)
+    store.commit(PLAIN.replace(pairs(spark, *[(key, 0) for key in range(6)])))
+    first = folders_of(store, PLAIN)
+    for n in range(1, 5):
+        store.commit(PLAIN.append(pairs(spark, (10 + n, n))), PLAIN.upsert(pairs(spark, (0, n)), pairs(spark, (n, 0))))
+    assert content(store, PLAIN) == [(0, 4), (5, 0), (11, 1), (12, 2), (13, 3), (14, 4)]
+    assert first < folders_of(store, PLAIN) and len(folders_of(store, PLAIN)) == 3
 
 
 def test_a_failed_or_stopped_commit_changes_no_table(spark, store):
