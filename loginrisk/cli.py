@@ -25,12 +25,30 @@ from loginrisk.plans import (
     scoring,
     tuning,
 )
+from loginrisk.schema import LOGIN_FEED, LOGINS, VERDICTS
 from loginrisk.session import build_session
 from loginrisk.settings import ScoringSettings
 from loginrisk.sources.database import Database
+from loginrisk.sources.stored_warehouse import open_warehouse
+from loginrisk.streaming import detectors, ingest, scores
+from loginrisk.streaming.runner import read_arrivals
 
 _PLANS = (scoring, loading, feeds, daily, backtesting, behavior, investigation, tuning, estimates, learning, replays)
 
+# Each stream's start function, and the tables that arrive in its inboxes.
+_STREAMS = {
+    "scores": (scores.start_scoring, LOGINS),
+    "queue": (scores.start_queue, LOGINS),
+    "travel_alerts": (scores.start_travel_alerts, LOGINS),
+    "notifications": (scores.start_notifications, LOGINS),
+    "failure_days": (detectors.start_failure_days, LOGINS),
+    "new_device_alerts": (detectors.start_new_device_alerts, LOGINS),
+    "sessions": (detectors.start_sessions, LOGINS),
+    "spray_alerts": (detectors.start_spray_alerts, LOGINS),
+    "feed_ingest": (ingest.start_feed_ingest, LOGIN_FEED),
+    "verdict_match": (ingest.start_verdict_match, LOGINS, VERDICTS),
+}
+
 
 def _settings_file(path: str) -> ScoringSettings:
     return ScoringSettings.from_dict(json.loads(Path(path).read_text()))
@@ -65,30 +83,57 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _run_job(spark: SparkSession, job: Callable[..., DataFrame], output: str | None, show: int, **options) -> None:
+    result = job(spark, **options)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(show, truncate=False)
+
+
+def _watch(spark: SparkSession, stream: str, inboxes: list[str], target: str, warehouse: str | None, **options) -> None:
+    start, *tables = _STREAMS[stream]
+    accepted = inspect.signature(start).parameters
+    if len(inboxes) != len(tables):
+        raise SystemExit(f"{stream} needs one inbox for each of: {', '.join(table.name for table in tables)}")
+    if "settings" in options and "settings" not in accepted:
+        raise SystemExit(f"{stream} takes no --settings")
+    if "dimensions" in accepted:
+        if not warehouse:
+            raise SystemExit(f"{stream} needs --warehouse for its dimensions")
+        options["dimensions"] = open_warehouse(spark, warehouse)
+    arrivals = [read_arrivals(spark, inbox, table) for inbox, table in zip(inboxes, tables)]
+    start(*arrivals, target, **options).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loginrisk", description="Behavioral risk scoring of login events.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job)
+        command.set_defaults(run=_run_job, job=job)
         command.add_argument("data_dir", help="the folder of input tables, or of CSV files for the loading jobs")
         command.add_argument("--output", metavar="FOLDER", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print without --output")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option = _OPTIONS[parameter.annotation.removesuffix(" | None")]
             command.add_argument(f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, **option)
+
+    watch = commands.add_parser("watch", help="Run a streaming job on the Parquet files that arrive in a folder.")
+    watch.set_defaults(run=_watch)
+    watch.add_argument("stream", choices=_STREAMS)
+    watch.add_argument("inboxes", nargs="+", metavar="INBOX")
+    watch.add_argument("--target", required=True, metavar="FOLDER", help="the store and checkpoint of this stream")
+    watch.add_argument("--warehouse", metavar="FOLDER", help="where the dimensions are read from, once, at the start")
+    watch.add_argument("--every", metavar="INTERVAL", help="such as '10 seconds'; without it, drain the inbox and stop")
+    watch.add_argument("--settings", default=argparse.SUPPRESS, **_OPTIONS["ScoringSettings"])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job, output, show = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("loginrisk").setLevel(logging.INFO)
-
-    result = job(SparkSession.getActiveSession() or build_session(), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(show, truncate=False)
+    run = options.pop("run")
+    run(SparkSession.getActiveSession() or build_session(), **options)

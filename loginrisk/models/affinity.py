@@ -50,30 +50,38 @@ def memberships(usage: DataFrame, logins: str = "logins") -> DataFrame:
     )
 
 
-def learn_affinities(members: DataFrame, prior_users: int = 10) -> DataFrame:
-    """Per peer group, its size and the ``items`` in use anywhere, from the highest affinity down."""
-    uses = members.select(*_GROUP, F.explode("used").alias("item_id"))
-    overall = (
-        uses.groupBy("kind", "item_id")
+def _adoption(members: DataFrame, keys: list[str], size: str, counts: str) -> DataFrame:
+    """Per value of ``keys``, the number of members and a map from each item to the number who use it."""
+    users_by_item = (
+        members.select(*keys, F.explode("used").alias("item_id"))
+        .groupBy(*keys, "item_id")
         .count()
-        .join(members.groupBy("kind").agg(F.count("*").alias("everyone")), "kind")
-        .select("kind", "item_id", (F.col("count") / F.col("everyone")).alias("overall"))
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("item_id", "count"))).alias(counts))
     )
-    affinity = (F.coalesce("count", F.lit(0)) + prior_users * F.col("overall")) / (F.col("peers") + prior_users)
-    entry = F.struct((-affinity).alias("order"), "item_id", affinity.alias("affinity"))
+    return members.groupBy(*keys).agg(F.count("*").alias(size)).join(users_by_item, keys)
+
+
+def learn_affinities(members: DataFrame, prior_users: int = 10) -> DataFrame:
+    """Per peer group, its size and the ``items`` in use anywhere, from the highest affinity down."""
+
+    def rated(item: Column) -> Column:
+        peers_using = F.coalesce(F.try_element_at("among_peers", item["key"]), F.lit(0))
+        affinity = (peers_using + prior_users * item["value"] / F.col("everyone")) / (F.col("peers") + prior_users)
+        return F.struct((-affinity).alias("order"), item["key"].alias("item_id"), affinity.alias("affinity"))
+
+    overall = as_catalog(materialize(_adoption(members, ["kind"], "everyone", "overall")))
     return (
-        members.groupBy(*_GROUP)
-        .agg(F.count("*").alias("peers"))
-        .join(as_catalog(materialize(overall)), "kind")
-        .join(uses.groupBy(*_GROUP, "item_id").count(), [*_GROUP, "item_id"], "left")
-        .groupBy(*_GROUP, "peers")
-        .agg(F.sort_array(F.collect_list(entry)).alias("items"))
+        _adoption(members, _GROUP, "peers", "among_peers")
+        .join(overall, "kind")
+        .select(*_GROUP, "peers", F.sort_array(F.transform(F.map_entries("overall"), rated)).alias("items"))
     )
 
 
 def suggest(members: DataFrame, affinities: DataFrame, count: int = 5) -> DataFrame:
     """For each user and kind, the ``count`` unused items with the highest affinity."""
-    unused = F.filter("items", lambda item: ~F.array_contains("used", item["item_id"]))
+    within_reach = F.slice("items", 1, F.size("used") + count)
+    unused = F.filter(within_reach, lambda item: ~F.array_contains("used", item["item_id"]))
     return (
         look_up(members, affinities, _GROUP, spread_by="user_id")
         .select("user_id", "kind", "peers", F.posexplode(F.slice(unused, 1, count)).alias("index", "item"))

@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from loginrisk import cli
+from loginrisk import Store, cli
+from loginrisk.streaming.scores import TRAVEL_ALERTS
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -27,6 +28,16 @@ def test_a_strict_run_fails_on_a_rejected_load(spark, tmp_path):
         cli.main(["csv_to_queue_run", str(tmp_path), "--strict"])
 
 
+def test_watch_drains_an_inbox(spark, golden, golden_data, tmp_path):
+    inbox, target = str(tmp_path / "inbox"), str(tmp_path / "live")
+    golden.logins.write.parquet(inbox)
+    command = ["watch", "travel_alerts", inbox, "--target", target]
+    with pytest.raises(SystemExit, match="--warehouse"):
+        cli.main(command)
+    cli.main([*command, "--warehouse", golden_data])
+    assert sorted(row.event_id for row in Store(spark, target).read(TRAVEL_ALERTS).collect()) == [12, 25, 29]
+
+
 def test_settings_come_from_a_file_and_results_go_to_parquet(spark, golden_data, tmp_path):
     settings, output = tmp_path / "settings.json", str(tmp_path / "scores")
     settings.write_text(json.dumps({"points": {"dormant_reactivation": 500}, "dormant_days": 90}))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from loginrisk import open_warehouse, score_logins
 from loginrisk.operators import sketches, triage
 from loginrisk.plans import estimates, scoring_sql, tuning
-from tests.support import assert_same_rows, rows_of, sql_rows
+from loginrisk.schema import LOGINS
+from tests.support import assert_same_rows, login, rows_of, sql_rows, write_tables
 
 
 @pytest.fixture(params=["awkward_data", "medium_data", "empty_data"])
@@ -29,6 +31,12 @@ def test_weekly_distinct_counts(spark, data):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05)
 
 
+def test_a_week_of_nulls_has_no_distinct_values_but_empty_text_is_one(spark, tmp_path):
+    logins = [login(1, "2025-03-09 23:59:59", user=None, device=None, address="")]
+    weeks = estimates.approx_active_users(spark, write_tables(tmp_path, {LOGINS: logins}))
+    assert rows_of(weeks) == [(1, date(2025, 3, 3), 1, 0, 0, 1)]
+
+
 def test_gap_quantiles(spark, data):
     statement = """
         SELECT department, list(gap ORDER BY gap) FROM (
