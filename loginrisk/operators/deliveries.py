@@ -29,7 +29,7 @@ def validate_logins(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
         .when(F.size("unmatched") > 0, "unknown_reference")
         .when(F.isnull("event_id"), "no_key")
     )
-    deliveries = with_unmatched(warehouse.with_logins(feed.distinct()), null_is_unmatched=False)
+    deliveries = with_unmatched(warehouse.with_logins(materialize(feed.distinct())), null_is_unmatched=False)
     return deliveries.select(*feed.columns, problem.alias("problem"))
 
 

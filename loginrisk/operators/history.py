@@ -23,9 +23,10 @@ _HISTORY_ORDER = ("login_date", *LOGIN_ORDER)
 def along_history(warehouse: Warehouse, *passes: Mapping[str, Measure]) -> DataFrame:
     """The logins that match all four dimensions, with their attributes and measures of their user's history.
 
-    A measure may use the login's own columns, its ``login_date`` and the results of an earlier pass. All passes
-    and the join with the users share one shuffle; that join can wait because an unknown user's logins are in
-    nobody else's history. Locations and applications only filter at first, which keeps the sorted rows narrow.
+    A measure may use the login's own columns, its ``login_date`` and the results of an earlier pass. The windows
+    and the join with the users share one shuffle; only if some user is hot does each further pass add another.
+    That join can wait because an unknown user's logins are in nobody else's history. Locations and applications
+    only filter at first, which keeps the sorted rows narrow.
     """
     logins = warehouse.logins.withColumn("login_date", login_date())
     slices = Slices.plan(logins, ["user_id"], _HISTORY_ORDER)

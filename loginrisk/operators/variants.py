@@ -1,4 +1,4 @@
-"""Alternative scores, each set beside the standard one and computed in the same shuffle."""
+"""Alternative scores, each computed along with the standard one and set beside it."""
 
 from __future__ import annotations
 
