@@ -89,6 +89,15 @@ def test_compromise_reach(spark, tmp_path, hot_keys, seed):
     assert_same_rows(investigation.compromise_reach(spark, data), expected)
 
 
+def test_taint_follows_a_chain_until_it_would_run_backward_in_time(spark):
+    moments = [START + timedelta(minutes=n // 3 if n < 30 else -1) for n in range(40)]
+    logins = [login(n, moment, user=n // 2, device=(n + 1) // 2) for n, moment in enumerate(moments)]
+    expected = reach_by_brute_force(logins, {0})
+    assert len(expected) == 15
+    reached = graph.trace_compromise(frame(spark, LOGINS, logins), frame(spark, VERDICTS, confirming([0])))
+    assert_same_rows(reached, expected)
+
+
 def test_graphs_without_logins(spark, empty_data):
     assert investigation.shared_device_groups(spark, empty_data).isEmpty()
     assert investigation.compromise_reach(spark, empty_data).isEmpty()
