@@ -126,18 +126,43 @@ def start_sessions(
     return run_into_store(single_logins, target, step, every)
 
 
+def _four_quarters(start: str, direction: int) -> Column:
+    return F.explode(F.array(*[F.col(start) + direction * count * _QUARTER for count in range(4)]))
+
+
+def _suspect_hours(tallies: DataFrame, arrived: DataFrame, min_users: int) -> DataFrame:
+    """The totals of the hours that ``arrived`` touches and in which an address failed against enough accounts.
+
+    Only failures are spread over the overlapping hours; all logins are then counted for just those few hours.
+    """
+    slot, hour = ["ip_address", "quarter"], list(SPRAY_ALERTS.key)
+    suspect_quarters = materialize(
+        tallies.where(present("failed_user"))
+        .withColumn("window_start", _four_quarters("quarter", -1))
+        .groupBy(*hour)
+        .agg(F.count_distinct("failed_user").alias("failed_users"))
+        .where(F.col("failed_users") >= min_users)
+        .withColumn("quarter", _four_quarters("window_start", 1))
+    )
+    touched = suspect_quarters.join(arrived.select(*slot).distinct(), slot, "left_semi")
+    return (
+        look_up(tallies, suspect_quarters, slot, spread_by="failed_user")
+        .groupBy(*hour, "failed_users")
+        .agg(F.sum("logins").alias("logins"), F.sum("failures").alias("failures"))
+        .join(touched, hour, "left_semi")
+        .select(*hour, "logins", "failures", "failed_users")
+    )
+
+
 def start_spray_alerts(logins: DataFrame, target: str, min_users: int = 10, every: str | None = None) -> StreamingQuery:
     """Keep in ``SPRAY_ALERTS`` each hour in which an address mostly failed, and against ``min_users`` accounts.
 
     An hour starts at every quarter. Tallies per quarter are kept in a table, from which each batch reads only
     the dates that it touches. Late successes can withdraw an alert.
     """
-
-    def quarters_from(start: str, direction: int) -> Column:
-        return F.explode(F.array(*[F.col(start) + direction * count * _QUARTER for count in range(4)]))
+    quarter, mostly_failed = F.col("quarter"), F.col("failures") * 2 > F.col("logins")
 
     def step(batch: Batch) -> list[Write]:
-        quarter, slot, window = F.col("quarter"), ["ip_address", "quarter"], list(SPRAY_ALERTS.key)
         tallies = arrived = materialize(
             batch.rows.groupBy("ip_address", quarter, F.when(failed(), F.col("user_id")).alias("failed_user"))
             .agg(F.count("*").alias("logins"), F.count_if(failed()).alias("failures"))
@@ -146,29 +171,10 @@ def start_spray_alerts(logins: DataFrame, target: str, min_users: int = 10, ever
         if batch.store.has(ADDRESS_TALLIES):
             nearby = dates_near(F.col("login_date"), arrived, quarter - HOUR, quarter + HOUR)
             tallies = arrived.unionByName(batch.store.read(ADDRESS_TALLIES).where(nearby))
-        suspect_quarters = materialize(
-            tallies.where(present("failed_user"))
-            .withColumn("window_start", quarters_from("quarter", -1))
-            .groupBy(*window)
-            .agg(F.count_distinct("failed_user").alias("failed_users"))
-            .where(F.col("failed_users") >= min_users)
-            .withColumn("quarter", quarters_from("window_start", 1))
-        )
-        touched = suspect_quarters.join(arrived.select(*slot).distinct(), slot, "left_semi")
-        windows = materialize(
-            look_up(tallies.fillna(0, "failed_user"), suspect_quarters, slot, spread_by="failed_user")
-            .groupBy(*window)
-            .agg(
-                F.sum("logins").alias("logins"),
-                F.sum("failures").alias("failures"),
-                F.max("failed_users").alias("failed_users"),
-            )
-            .join(touched, window, "left_semi")
-        )
-        mostly_failed = F.col("failures") * 2 > F.col("logins")
+        hours = materialize(_suspect_hours(tallies, arrived, min_users))
         return [
             ADDRESS_TALLIES.append(arrived),
-            SPRAY_ALERTS.upsert(windows.where(mostly_failed), delete=windows.where(~mostly_failed)),
+            SPRAY_ALERTS.upsert(hours.where(mostly_failed), delete=hours.where(~mostly_failed)),
         ]
 
     with_quarter = logins.where(has_address()).withColumn("quarter", floor_time(login_time(), _QUARTER))
