@@ -13,7 +13,7 @@ from loginrisk.functions.logins import login_time, succeeded
 from loginrisk.operators.feedback import labels
 from loginrisk.operators.joins import look_up
 from loginrisk.operators.slices import Slices, over_groups, whole
-from loginrisk.sources.scratch import materialize
+from loginrisk.sources.scratch import materialize, release
 
 
 def _successes_on_devices(logins: DataFrame) -> DataFrame:
@@ -29,8 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.col("lowest")
     scattered = F.xxhash64(neighbour)
     lowest_neighbour = {"lowest": whole(F.min, neighbour)}
+    previous_pass: list[DataFrame] = []
     while True:
         edges = materialize(edges.select(node, neighbour).where(node != neighbour).distinct())
+        release(*previous_pass)
+        previous_pass = [edges]
         both_ways = edges.union(edges.select(neighbour, node)).withColumn("scatter", scattered)
         degrees = both_ways.groupBy(node).agg(F.count("*").alias("degree"), F.min(neighbour).alias("lowest"))
         if degrees.where((lowest < node) & (F.col("degree") > 1)).isEmpty():

@@ -1,8 +1,9 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and temporary changes to a session's settings."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """A session with the recommended settings; ``conf`` overrides them."""
     builder = SparkSession.builder.appName("loginrisk").config(map={**RECOMMENDED_CONF, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``conf`` inside the block, and put the earlier values back after it."""
+    earlier = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,6 +1,6 @@
 """Working folders under the cluster's shared ``spark.checkpoint.dir``.
 
-Every folder handed out here is new, and only such folders are ever removed: when the enclosing
+Every folder handed out here is new, and only such folders are ever removed: by ``release``, when the enclosing
 ``temporary_scratch`` block ends, or else when the application exits.
 """
 
@@ -11,11 +11,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loginrisk.session import session_conf
 from loginrisk.sources.files import Folder
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folder_of_table: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 _folders_of_block: ContextVar[list[Folder] | None] = ContextVar("folders_of_block", default=None)
 
 
@@ -45,16 +50,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table, and return that table.
 
-    The result survives the loss of executors and has no lineage. Spark also knows its true size, so a join
-    broadcasts it only if it is under the broadcast threshold, and otherwise can split skewed partitions.
+    The result survives the loss of executors and has no lineage, so the shuffle files behind it are freed at once.
+    Spark also knows its true size, so a join broadcasts it only if it is under the broadcast threshold, and
+    otherwise can split skewed partitions.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with session_conf(spark, _FREE_SHUFFLE_FILES):
+        rows.write.mode("append").options(**write_options).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folder_of_table[table] = Folder(spark, path)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again. Other DataFrames are ignored."""
+    for table in tables:
+        folder = _folder_of_table.pop(table, None)
+        if folder:
+            folder.file_system.delete(folder.hadoop_path(), True)
 
 
 @contextmanager
