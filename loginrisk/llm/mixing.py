@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loginrisk.llm.tables import word_count
-from loginrisk.llm.tasks import ship_package
+from loginrisk.llm.tasks import prepare_workers
 from loginrisk.operators.joins import as_catalog
 from loginrisk.sources.scratch import materialize
 
@@ -104,7 +104,7 @@ def plan_mix(docs: DataFrame, weights: Weights, volume: float = 1.0, max_epochs:
     sources = materialize(spark.createDataFrame(planned, _SOURCES).coalesce(1))
     sources = materialize(sources.join(_last_slices(_with_draws(sizes, sources, seed)), "source_no", "left"))
 
-    ship_package(spark)
+    prepare_workers(spark)
     picks = materialize(
         _with_draws(sizes, sources, seed)
         .where(F.col("slice") == F.col("last_slice"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loginrisk.llm.arrays import changes, list_array, offsets_of, ranges, runs
 from loginrisk.llm.proximity_graph import ProximityGraph
-from loginrisk.llm.tasks import per_bucket, ship_package
+from loginrisk.llm.tasks import per_bucket, prepare_workers
 from loginrisk.sources.scratch import materialize
 
 _QUERIES_AT_ONCE = 256
@@ -66,7 +66,7 @@ def search_index(
     with zeros. Ties go to the lower id. An id that is repeated, among the queries or in the index, appears once
     with its best score. Queries that ``build_index`` would leave out get no rows, and so does an empty index.
     """
-    ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     queries = usable_vectors(queries)
     shards, blocks = (index.agg(F.max("shard")).first()[0] or 0) + 1, queries.count() // block_rows + 1
     graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

@@ -30,16 +30,26 @@ CHUNK_BYTES = 1 << 20
 # The most parcels that one batch of records is split into.
 FAN_OUT = 16_384
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64
 _MAX_TASKS = 1 << 17
 _PARCELS = "bucket int, parcel binary"
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, once per application."""
-    if spark.sparkContext in _contexts_with_package:
-        return
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the executors' Python workers, and keep the batches sent to them small.
+
+    A batch is held several times over outside the JVM's heap, so unless the session has its own limit it gets one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+    if spark.sparkContext not in _contexts_with_package:
+        _ship_package(spark)
+        _contexts_with_package.add(spark.sparkContext)
+
+
+def _ship_package(spark: SparkSession) -> None:
     package, archive = Path(__file__).resolve().parents[1], io.BytesIO()
     with zipfile.ZipFile(archive, "w") as zipped:
         for module in sorted(package.rglob("*.py")):
@@ -51,7 +61,6 @@ def ship_package(spark: SparkSession) -> None:
     finally:
         stream.close()
     spark.sparkContext.addPyFile(folder.file_system.makeQualified(folder.hadoop_path(name)).toString())
-    _contexts_with_package.add(spark.sparkContext)
 
 
 def in_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -85,8 +94,13 @@ def at_least(rows: int, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: iter(work(batches)), schema)
+    prepare_workers(rows.sparkSession)
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(task, schema)
 
 
 def map_chunks(
@@ -98,7 +112,7 @@ def map_chunks(
 
 def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], result_type: str | DataType) -> Column:
     """A column that ``work`` computes from chunks of ``text``; the other columns never leave the JVM."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def by_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(chunk["text"]) for chunk in in_chunks([pa.record_batch({"text": texts})])])
@@ -115,9 +129,14 @@ def per_bucket(
     rows: DataFrame, buckets: int, work: Callable[[pa.Table], pa.Table], schema: str | StructType
 ) -> DataFrame:
     """Apply ``work`` to the rows of each value of the int column ``bucket``, dealing the buckets out evenly."""
-    ship_package(rows.sparkSession)
-    dealt = rows.repartitionById(min(buckets, _MAX_TASKS), "bucket")
-    return dealt.groupBy("bucket").applyInArrow(lambda table: work(table), schema)
+    prepare_workers(rows.sparkSession)
+
+    def task(bucket: pa.Table) -> pa.Table:
+        # Workers are reused, and Arrow's allocator would otherwise keep what the last bucket needed.
+        pa.default_memory_pool().release_unused()
+        return work(bucket)
+
+    return rows.repartitionById(min(buckets, _MAX_TASKS), "bucket").groupBy("bucket").applyInArrow(task, schema)
 
 
 def shuffle_packed(
