@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loginrisk.llm.arrays import HashIndex, changes, extend_hashes, offsets_of, ranges, runs
+from loginrisk.llm.arrays import HashIndex, changes, extend_hashes, offsets_of, ranges
 from loginrisk.llm.words import Words
 
 MATCH_POINTS, MISMATCH_POINTS, GAP_POINTS = 2, -1, -1
