@@ -3,6 +3,7 @@
 from loginrisk.operators.rules import Rule, standard_rules
 from loginrisk.operators.scoring import publish_scores, score_logins
 from loginrisk.operators.triage import build_queue
+from loginrisk.plans.views import publish_view, query_warehouse
 from loginrisk.session import build_session
 from loginrisk.settings import Points, ScoringSettings
 from loginrisk.sources.store import Store
@@ -19,6 +20,8 @@ __all__ = [
     "build_session",
     "open_warehouse",
     "publish_scores",
+    "publish_view",
+    "query_warehouse",
     "score_logins",
     "standard_rules",
 ]

@@ -18,13 +18,16 @@ from loginrisk.plans import (
     daily,
     estimates,
     feeds,
+    importing,
     investigation,
     learning,
     loading,
     replays,
     scoring,
     tuning,
+    upkeep,
 )
+from loginrisk.plans.views import query_warehouse
 from loginrisk.schema import LOGIN_FEED, LOGINS, VERDICTS
 from loginrisk.session import build_session
 from loginrisk.settings import ScoringSettings
@@ -33,7 +36,21 @@ from loginrisk.sources.stored_warehouse import open_warehouse
 from loginrisk.streaming import detectors, ingest, scores
 from loginrisk.streaming.runner import read_arrivals
 
-_PLANS = (scoring, loading, feeds, daily, backtesting, behavior, investigation, tuning, estimates, learning, replays)
+_PLANS = (
+    scoring,
+    loading,
+    feeds,
+    importing,
+    upkeep,
+    daily,
+    backtesting,
+    behavior,
+    investigation,
+    tuning,
+    estimates,
+    learning,
+    replays,
+)
 
 # Each stream's start function, and the tables that arrive in its inboxes.
 _STREAMS = {
@@ -61,7 +78,7 @@ def _database_file(path: str) -> Database:
 # How an option is read, by the annotation of the job's parameter.
 _OPTIONS = {
     "bool": {"action": "store_true"},
-    "str": {"metavar": "FOLDER"},
+    "str": {},
     "int": {"type": int, "metavar": "N"},
     "float": {"type": float, "metavar": "X"},
     "datetime": {"type": datetime.fromisoformat, "metavar": "TIME"},
@@ -78,7 +95,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
-        and not name.startswith("_")
+        and not name.startswith(("_", "rehearse_"))
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
@@ -106,20 +123,29 @@ def _watch(spark: SparkSession, stream: str, inboxes: list[str], target: str, wa
     start(*arrivals, target, **options).awaitTermination()
 
 
+def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+    description = inspect.getdoc(job)
+    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    command.set_defaults(run=_run_job, job=job)
+    command.add_argument("--output", metavar="FOLDER", help="write the result as Parquet to this new folder")
+    command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print without --output")
+    return command
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loginrisk", description="Behavioral risk scoring of login events.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(run=_run_job, job=job)
+        command = _add_command(commands, name, job)
         command.add_argument("data_dir", help="the folder of input tables, or of CSV files for the loading jobs")
-        command.add_argument("--output", metavar="FOLDER", help="write the result as Parquet to this new folder")
-        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print without --output")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option = _OPTIONS[parameter.annotation.removesuffix(" | None")]
             command.add_argument(f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, **option)
 
+    sql = _add_command(commands, "sql", query_warehouse)
+    sql.add_argument("folder", help="the folder of a stored warehouse")
+    sql.add_argument("statement")
+
     watch = commands.add_parser("watch", help="Run a streaming job on the Parquet files that arrive in a folder.")
     watch.set_defaults(run=_watch)
     watch.add_argument("stream", choices=_STREAMS)

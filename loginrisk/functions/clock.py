@@ -41,6 +41,12 @@ def floor_time(moment: Column, step: timedelta) -> Column:
     return midnight + F.lit(step) * whole_units_between(midnight, moment, step)
 
 
+def dates_through(first: Column, last: Column) -> Column:
+    """An array of the dates from that of ``first`` through that of ``last``."""
+    days = F.sequence(F.unix_date(first.cast("date")), F.unix_date(last.cast("date")))
+    return F.transform(days, lambda day: F.date_from_unix_date(day))
+
+
 def day_of_week(moment: Column) -> Column:
     """0 for Sunday to 6 for Saturday."""
     return F.dayofweek(moment.cast("date")) - 1

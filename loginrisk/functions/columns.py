@@ -15,7 +15,7 @@ def total(columns: Iterable[Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -39,6 +39,18 @@ def unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
+def as_field_text(value: Column, type_name: str) -> Column:
+    """A value as a field holds it, with times cut to the second; null for an empty field."""
+    text = value.cast("string")
+    return F.substring_index(text, ".", 1) if type_name == TIME else F.when(text != "", text)
+
+
+def quote(text: Column) -> Column:
+    """The reverse of ``unquote``, with quotes only where they are needed."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'[,"\r\n]'), quoted), text, F.lit(""))
+
+
 def is_malformed(value: Column, type_name: str) -> Column:
     """True if ``value`` is not written as its type requires; null for a null value."""
     if type_name not in _FORMS:

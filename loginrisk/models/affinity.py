@@ -1,103 +1,159 @@
-"""Which applications and locations a user would plausibly take up next, going by their peers.
+"""How plausible a user's first use of an application or a location is, going by their peers.
 
-Peers for applications are the user's department; peers for locations are the users with the same usual place.
-An item's affinity is the share of those peers who use it, pulled towards its overall share in small groups.
-Every array here is bounded by the list of applications or of locations.
+Peers for applications are the user's department. Peers for locations are the users with the same home country,
+that of the place with most successes in a user's first month; single places have too few users to learn from. An
+item's affinity is the share of those peers who have used it successfully, pulled towards its share among all users
+in small groups. A month is rated on earlier months only.
+
+Only the first uses that did happen are rated, so no table of all users by all items is ever made.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loginrisk.functions.logins import login_date, succeeded
-from loginrisk.operators.joins import as_catalog, look_up
+from loginrisk.functions.clock import month_start
+from loginrisk.functions.columns import present
+from loginrisk.functions.logins import login_time, succeeded
+from loginrisk.operators.history import along_history
+from loginrisk.operators.joins import look_up
+from loginrisk.operators.rules import risk_tier
+from loginrisk.operators.scoring import score_logins
+from loginrisk.operators.slices import whole
+from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
 from loginrisk.sources.scratch import materialize
 from loginrisk.sources.tables import Warehouse
 
-_GROUP = ["kind", "peer_group"]
+# The affinity from which a first use is plausible. Peers spread over far more places than applications.
+PLAUSIBLE_FROM = {"application": 0.1, "location": 0.03}
 
+_QUESTION = ["month_start", "kind", "peer_group", "item_id"]
+_NO_PEERS = "none"
 
-def catalog(warehouse: Warehouse) -> DataFrame:
-    """All applications and locations, as ``kind``, ``item_id`` and ``item_name``."""
-    applications = warehouse.applications.select(F.lit("application"), "application_id", "app_name")
-    locations = warehouse.locations.select(F.lit("location"), "location_id", F.concat_ws(", ", "city", "country"))
-    return as_catalog(applications.union(locations).toDF("kind", "item_id", "item_name"))
 
+def usage(warehouse: Warehouse) -> DataFrame:
+    """Per user, ``kind`` and item of the scored logins: the months of first use and first success, and the peers.
 
-def usage(warehouse: Warehouse, early: Column) -> DataFrame:
-    """Per known user and item, the number of successes, and of those on dates that count as ``early``."""
+    ``member_since`` is the month of the user's first success of all.
+    """
+    month, success_month = F.col("month_start"), F.when(F.col("successes") > 0, F.col("month_start"))
     items = F.create_map(F.lit("application"), "application_id", F.lit("location"), "location_id")
-    return (
-        warehouse.logins.where(succeeded())
-        .select("user_id", login_date(), F.explode(items).alias("kind", "item_id"))
-        .groupBy("user_id", "kind", "item_id")
-        .agg(F.count("*").alias("logins"), F.count_if(early).alias("early_logins"))
-        .join(catalog(warehouse), ["kind", "item_id"], "left_semi")
-        .join(warehouse.users.select("user_id", "department"), "user_id")
+    per_item = materialize(
+        along_history(warehouse)
+        .select("*", month_start(login_time()).alias("month_start"), F.explode(items).alias("kind", "item_id"))
+        .groupBy("user_id", "department", "kind", "item_id", month)
+        .agg(F.count_if(succeeded()).alias("successes"), F.min("country").alias("country"))
+        .groupBy("user_id", "department", "kind", "item_id")
+        .agg(
+            F.min(month).alias("month_start"),
+            F.min(success_month).alias("adopted_in"),
+            F.min_by("successes", success_month).alias("first_successes"),
+            F.min("country").alias("country"),
+        )
     )
-
-
-def memberships(usage: DataFrame, logins: str = "logins") -> DataFrame:
-    """Per user and kind, the peer group and the items ``used``, going by the count in the column ``logins``."""
-    usual_place = F.min_by("item_id", F.struct(-F.col(logins), "item_id")).cast("string")
-    peer_group = F.when(F.col("kind") == "location", usual_place).otherwise(F.coalesce("department", F.lit("")))
-    return (
-        usage.where(F.col(logins) > 0)
-        .groupBy("user_id", "kind", "department")
-        .agg(peer_group.alias("peer_group"), F.collect_list("item_id").alias("used"))
-        .drop("department")
+    homes = (
+        per_item.where((F.col("kind") == "location") & present("adopted_in"))
+        .groupBy("user_id")
+        .agg(
+            F.min("adopted_in").alias("member_since"),
+            F.min_by("country", F.struct("adopted_in", -F.col("first_successes"), "item_id")).alias("home"),
+        )
     )
-
-
-def _adoption(members: DataFrame, keys: list[str], size: str, counts: str) -> DataFrame:
-    """Per value of ``keys``, the number of members and a map from each item to the number who use it."""
-    users_by_item = (
-        members.select(*keys, F.explode("used").alias("item_id"))
-        .groupBy(*keys, "item_id")
-        .count()
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("item_id", "count"))).alias(counts))
+    trait = F.when(F.col("kind") == "location", F.col("home")).otherwise(F.col("department"))
+    peer_group = F.coalesce(F.concat(F.lit("with "), trait), F.lit(_NO_PEERS))
+    return per_item.join(homes, "user_id", "left").select(
+        "user_id", "kind", "item_id", month, "adopted_in", "member_since", peer_group.alias("peer_group")
     )
-    return members.groupBy(*keys).agg(F.count("*").alias(size)).join(users_by_item, keys)
-
 
-def learn_affinities(members: DataFrame, prior_users: int = 10) -> DataFrame:
-    """Per peer group, its size and the ``items`` in use anywhere, from the highest affinity down."""
 
-    def rated(item: Column) -> Column:
-        peers_using = F.coalesce(F.try_element_at("among_peers", item["key"]), F.lit(0))
-        affinity = (peers_using + prior_users * item["value"] / F.col("everyone")) / (F.col("peers") + prior_users)
-        return F.struct((-affinity).alias("order"), item["key"].alias("item_id"), affinity.alias("affinity"))
-
-    overall = as_catalog(materialize(_adoption(members, ["kind"], "everyone", "overall")))
-    return (
-        _adoption(members, _GROUP, "peers", "among_peers")
-        .join(overall, "kind")
-        .select(*_GROUP, "peers", F.sort_array(F.transform(F.map_entries("overall"), rated)).alias("items"))
+def _first_uses(usage: DataFrame) -> DataFrame:
+    """A home is not known until its month is over."""
+    known = (F.col("kind") != "location") | (F.col("member_since") < F.col("month_start"))
+    return usage.withColumn("peer_group", F.when(known, F.col("peer_group")).otherwise(_NO_PEERS))
+
+
+def learn_affinities(usage: DataFrame, prior_users: int = 10) -> DataFrame:
+    """``affinity`` and overall ``popularity`` for each month, peer group and item that some first use asks about."""
+
+    def with_earlier(questions: DataFrame, name: str, rows: DataFrame, month: str, *keys: str) -> DataFrame:
+        monthly = rows.groupBy(*keys, F.col(month).alias("month")).count()
+        tallies = materialize(monthly.groupBy(*keys).agg(F.collect_list(F.struct("month", "count")).alias(name)))
+        earlier = F.filter(name, lambda tally: tally["month"] < F.col("month_start"))
+        total = F.aggregate(earlier, F.lit(0).cast("bigint"), lambda so_far, tally: so_far + tally["count"])
+        return questions.join(tallies, list(keys), "left").withColumn(name, F.coalesce(total, F.lit(0)))
+
+    members = usage.select("user_id", "kind", "peer_group", "member_since").distinct()
+    has_peers = F.col("peer_group") != _NO_PEERS
+    counted = (
+        _first_uses(usage)
+        .select(*_QUESTION)
+        .distinct()
+        .transform(with_earlier, "peers_using", usage.where(has_peers), "adopted_in", "kind", "peer_group", "item_id")
+        .transform(with_earlier, "peers", members.where(has_peers), "member_since", "kind", "peer_group")
+        .transform(with_earlier, "all_using", usage, "adopted_in", "kind", "item_id")
+        .transform(with_earlier, "everyone", members, "member_since", "kind")
+    )
+    popularity = F.col("all_using") / F.greatest("everyone", F.lit(1))
+    affinity = (F.col("peers_using") + prior_users * popularity) / (F.col("peers") + prior_users)
+    rates = [popularity.alias("popularity"), affinity.alias("affinity")]
+    return counted.select(*_QUESTION, "peers", "peers_using", *rates)
+
+
+def rate_first_uses(
+    usage: DataFrame, affinities: DataFrame, plausible_from: Mapping[str, float] = PLAUSIBLE_FROM, min_peers: int = 2
+) -> DataFrame:
+    """Every first use with its affinity. It is ``plausible`` only if ``min_peers`` peers have gone before."""
+    limit = F.coalesce(*[F.when(F.col("kind") == kind, share) for kind, share in plausible_from.items()])
+    plausible = (F.col("affinity") >= limit) & (F.col("peers_using") >= min_peers)
+    rated = look_up(_first_uses(usage), affinities, _QUESTION, spread_by="user_id").withColumn("plausible", plausible)
+    return rated.select(
+        "month_start", "user_id", "kind", "item_id", "peers", "peers_using", "popularity", "affinity", "plausible"
     )
 
 
-def suggest(members: DataFrame, affinities: DataFrame, count: int = 5) -> DataFrame:
-    """For each user and kind, the ``count`` unused items with the highest affinity."""
-    within_reach = F.slice("items", 1, F.size("used") + count)
-    unused = F.filter(within_reach, lambda item: ~F.array_contains("used", item["item_id"]))
+def foresight(rated: DataFrame) -> DataFrame:
+    """Per kind, how strongly the first uses of users with peers were expected: by peers, and by popularity alone."""
     return (
-        look_up(members, affinities, _GROUP, spread_by="user_id")
-        .select("user_id", "kind", "peers", F.posexplode(F.slice(unused, 1, count)).alias("index", "item"))
-        .withColumn("affinity_rank", F.col("index") + 1)
-        .select("user_id", "kind", "affinity_rank", "item.item_id", "item.affinity", "peers")
+        rated.where(F.col("peers") > 0)
+        .groupBy("kind")
+        .agg(
+            F.count("*").alias("first_uses"),
+            F.avg(F.col("plausible").cast("int")).alias("plausible_share"),
+            F.avg("affinity").alias("foreseen_by_peers"),
+            F.avg("popularity").alias("foreseen_by_popularity"),
+        )
     )
 
 
-def hit_rates(usage: DataFrame, count: int = 5) -> DataFrame:
-    """Per kind, the share of later first uses foreseen from the early logins: by peers, and by popularity alone."""
-    members = materialize(memberships(usage, "early_logins"))
-    first_uses = usage.where(F.col("early_logins") == 0).join(members, ["user_id", "kind"], "left_semi")
-    groupings = {"peers": members, "popularity": members.withColumn("peer_group", F.lit(""))}
-    for name, grouping in groupings.items():
-        suggested = suggest(grouping, materialize(learn_affinities(grouping)), count)
-        foreseen = suggested.select("user_id", "kind", "item_id", F.lit(True).alias(f"by_{name}"))
-        first_uses = first_uses.join(foreseen, ["user_id", "kind", "item_id"], "left")
-    rates = [(F.count(f"by_{name}") / F.count("*")).alias(f"foreseen_by_{name}") for name in groupings]
-    return first_uses.groupBy("kind").agg(F.count("*").alias("first_uses"), *rates)
+def discount_first_uses(
+    warehouse: Warehouse, rated: DataFrame, settings: ScoringSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Scores in which a plausible new location earns no points, and on its own makes no application risky."""
+    scores = score_logins(warehouse, settings, application_first_at=whole(F.min, login_time(), "application_id"))
+    for kind in ("location", "application"):
+        # All other logins take a key of their own, so a busy user's usual place is no hot key.
+        unless_first = F.when(F.col(f"{kind}_first_at") < login_time(), F.col("event_id"))
+        ratings = rated.where(F.col("kind") == kind).select(
+            F.array("user_id", "item_id", F.lit(None)).alias("first_use"), F.col("plausible").alias(f"{kind}_plausible")
+        )
+        keyed = scores.withColumn("first_use", F.array("user_id", f"{kind}_id", unless_first))
+        scores = keyed.join(ratings, "first_use", "left")
+
+    still_risky = (
+        ~F.col("device_seen_before")
+        | (F.col("days_since_last_login") >= settings.dormant_days)
+        | ~F.col("application_plausible")
+    )
+    excused = F.col("pts_unusual_location") + F.when(still_risky, 0).otherwise(F.col("pts_sensitive_app_risky_context"))
+    adjusted = F.col("composite_score") - F.when(F.col("location_plausible"), excused).otherwise(0)
+    return scores.select(
+        "event_id",
+        "composite_score",
+        "location_plausible",
+        "application_plausible",
+        adjusted.alias("adjusted_score"),
+        risk_tier(adjusted, settings).alias("adjusted_tier"),
+    )

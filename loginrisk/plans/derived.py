@@ -6,6 +6,7 @@ A change to the logins and the repairs that it calls for go into one commit, so
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +18,22 @@ from loginrisk.operators.deliveries import differences
 from loginrisk.operators.joins import look_up
 from loginrisk.operators.rules import POINT_COLUMNS
 from loginrisk.operators.scoring import SCORE_COLUMNS, score_logins
-from loginrisk.schema import LOGINS
+from loginrisk.schema import LOGINS, Table
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
 from loginrisk.sources.scratch import materialize
-from loginrisk.sources.store import Store, StoredTable, Write
+from loginrisk.sources.store import Store, StoredTable, Write, range_of
 from loginrisk.sources.stored_warehouse import stored, stored_warehouse
 from loginrisk.sources.tables import Warehouse
 
-SCORES = StoredTable("scores", key=("event_id",))
+SCORES = StoredTable("scores", key=("event_id",), partition_by=range_of("event_id"))
 BASELINES = StoredTable("daily_baselines", key=("user_id", "login_date"), partition_by="login_date")
 
-# What the latest change to the logins did to the two tables above.
-SCORE_MOVES = StoredTable("score_moves")
-BASELINE_ACTIONS = StoredTable("baseline_actions")
+# What each change to the logins did to the two tables above. ``run_no`` is the number of its commit.
+SCORE_MOVES = StoredTable("score_moves", partition_by="run_no")
+BASELINE_ACTIONS = StoredTable("baseline_actions", partition_by="run_no")
+
+# The logins added, removed and changed per date since the login table was last compacted.
+DATE_CHANGES = StoredTable("date_changes")
 
 _SCORE_ROW = ("event_id", "user_id", *SCORE_COLUMNS)
 
@@ -42,28 +46,51 @@ def store_scores(store: Store, settings: ScoringSettings = DEFAULT_SETTINGS) ->
 
 def replace_baseline_date(store: Store, logins: DataFrame, day: date) -> None:
     """Recompute the stored baselines of one date, reading and writing none of the other dates."""
-    outdated = store.read(BASELINES).where(F.col("login_date") == day)
+    outdated = store.read_dates(BASELINES, day, day)
     store.commit(BASELINES.upsert(daily_baselines(logins.where(login_date() == day)), delete=outdated))
 
 
 def commit_logins(store: Store, rows: DataFrame, *other_writes: Write, replaced: DataFrame | None = None) -> None:
     """Write logins to the stored warehouse, and repair whichever derived tables the store holds.
 
-    ``replaced`` has the stored logins that ``rows`` overwrite; leave it out if all of them are new.
+    ``replaced`` has the stored logins that ``rows`` overwrite; leave it out if all of them are new. Only their dates
+    are rewritten. ``other_writes`` may append the dimension rows that the logins need.
     """
-    warehouse, table = stored_warehouse(store), stored(LOGINS)
-    rows = rows.select(*LOGINS.columns)
-    if replaced is None:
-        writes, touched, kept = [table.append(rows)], rows, warehouse.logins
-    else:
-        writes, touched = [table.upsert(rows)], rows.unionByName(replaced)
-        kept = warehouse.logins.join(replaced, "event_id", "left_anti")
-    after = warehouse.with_logins(kept.unionByName(rows))
+    rows, table = rows.select(*LOGINS.columns), stored(LOGINS)
+    writes = [table.append(rows) if replaced is None else table.upsert(rows), *other_writes]
+    replaced = rows.limit(0) if replaced is None else replaced
+
+    def afterwards(declared: Table) -> DataFrame:
+        kept = store.read(stored(declared))
+        kept = kept.join(replaced, "event_id", "left_anti") if declared == LOGINS else kept
+        return reduce(DataFrame.unionByName, [write.rows for write in writes if write.table == stored(declared)], kept)
+
+    touched, repairs = rows.unionByName(replaced), [DATE_CHANGES.append(changes_per_date(rows, replaced))]
     if store.has(SCORES):
-        writes += _score_repairs(store, after, touched)
+        repairs += _score_repairs(store, Warehouse.of(afterwards), touched)
     if store.has(BASELINES):
-        writes += _baseline_repairs(store, after.logins, touched)
-    store.commit(*writes, *other_writes)
+        repairs += _baseline_repairs(store, afterwards(LOGINS), touched)
+    store.commit(*writes, *repairs)
+
+
+def changes_per_date(written: DataFrame, replaced: DataFrame) -> DataFrame:
+    """How many logins each date gains, loses and has changed when the ``replaced`` ones give way to the ``written``."""
+    new, old, same_place = F.isnotnull("is_new"), F.isnotnull("is_old"), ["event_id", "login_date"]
+    return (
+        written.select("event_id", login_date(), F.lit(True).alias("is_new"))
+        .join(replaced.select("event_id", login_date(), F.lit(True).alias("is_old")), same_place, "full")
+        .groupBy("login_date")
+        .agg(F.count_if(~old).alias("added"), F.count_if(~new).alias("removed"), F.count_if(old & new).alias("changed"))
+    )
+
+
+def of_latest_run(store: Store, log: StoredTable) -> DataFrame:
+    """What the store's latest commit added to ``SCORE_MOVES`` or ``BASELINE_ACTIONS``; earlier runs stay stored."""
+    return store.read_near(log, store.spark.range(1).select(F.lit(store.version).alias("run_no"))).drop("run_no")
+
+
+def _log_run(store: Store, log: StoredTable, rows: DataFrame) -> Write:
+    return log.append(rows.withColumn("run_no", F.lit(store.version + 1)))
 
 
 def _score_repairs(store: Store, warehouse: Warehouse, touched: DataFrame) -> list[Write]:
@@ -90,7 +117,7 @@ def _score_repairs(store: Store, warehouse: Warehouse, touched: DataFrame) -> li
     )
     return [
         SCORES.upsert(moved.where(new.isNotNull()).select("new.*"), delete=moved.where(new.isNull())),
-        SCORE_MOVES.replace(moves.where(present("change_kind"))),
+        _log_run(store, SCORE_MOVES, moves.where(present("change_kind"))),
     ]
 
 
@@ -99,8 +126,8 @@ def _baseline_repairs(store: Store, logins: DataFrame, touched: DataFrame) -> li
     key = list(BASELINES.key)
     days = materialize(touched.where(present("user_id")).select("user_id", login_date()).distinct())
     fresh = materialize(daily_baselines(look_up(logins.select("*", login_date()), days, key, "left_semi")))
-    changed = materialize(differences(fresh, store.read(BASELINES), key).drop("old"))
+    changed = materialize(differences(fresh, store.read_near(BASELINES, days), key).drop("old"))
     return [
         BASELINES.upsert(changed.drop("action"), delete=days.join(fresh, key, "left_anti")),
-        BASELINE_ACTIONS.replace(changed.select(*key, "action")),
+        _log_run(store, BASELINE_ACTIONS, changed.select(*key, "action")),
     ]

@@ -1,7 +1,7 @@
 """Keeping a stored warehouse, and what is derived from it, current from at-least-once feeds.
 
 A ``target`` that has no warehouse yet starts as a copy of the one in the data folder. Each job then makes one
-commit that holds only the changes, so a rerun or a restart ends with the same tables.
+commit that touches only the affected dates, so a rerun or a restart ends with the same tables.
 """
 
 from __future__ import annotations
@@ -17,26 +17,18 @@ from loginrisk.operators.baselines import daily_baselines
 from loginrisk.operators.ranking import assign_keys, highest_key
 from loginrisk.plans import derived
 from loginrisk.plans.loading import REHEARSAL_LOAD_TIME
-from loginrisk.schema import LOGIN_FEED, LOGINS, USER_FEED, USERS, WAREHOUSE_TABLES, Table
+from loginrisk.schema import LOGIN_FEED, LOGINS, USER_FEED, USERS, WAREHOUSE_TABLES
 from loginrisk.sources.scratch import materialize
-from loginrisk.sources.store import Store, StoredTable, open_store
-from loginrisk.sources.stored_warehouse import open_table, stored, stored_warehouse
+from loginrisk.sources.store import Store, StoredTable, range_of
+from loginrisk.sources.stored_warehouse import open_table, stored, stored_warehouse, working_copy
 
-INVALID_DELIVERIES = StoredTable("invalid_deliveries", key=("delivery_id",))
+INVALID_DELIVERIES = StoredTable("invalid_deliveries", key=("delivery_id",), partition_by=range_of("delivery_id"))
 INVALID_USER_CHANGES = StoredTable("invalid_user_changes", key=("change_id",))
-DELIVERY_OUTCOMES = StoredTable("delivery_outcomes", key=("delivery_id",))
+DELIVERY_OUTCOMES = StoredTable("delivery_outcomes", key=("delivery_id",), partition_by=range_of("delivery_id"))
 KEYED_DELIVERIES = StoredTable("keyed_deliveries")
 
 
-def _working_copy(spark: SparkSession, data_dir: str, target: str | None, *tables: Table) -> Store:
-    store = open_store(spark, target)
-    missing = [table for table in tables if not store.has(stored(table))]
-    if missing:
-        store.commit(*[stored(table).replace(open_table(spark, data_dir, table)) for table in missing])
-    return store
-
-
-def _merge(store: Store, feed: DataFrame) -> DataFrame:
+def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
     """Upsert the feed's newest valid deliveries; returns the logins that this inserted or updated."""
     warehouse = stored_warehouse(store)
     checked = materialize(deliveries.validate_logins(feed, warehouse))
@@ -48,7 +40,7 @@ def _merge(store: Store, feed: DataFrame) -> DataFrame:
 
 def feed_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the feed's new, valid logins, and account for every delivery. Stored logins never change."""
-    store = _working_copy(spark, data_dir, target, *WAREHOUSE_TABLES)
+    store = working_copy(spark, data_dir, target, *WAREHOUSE_TABLES)
     warehouse, feed = stored_warehouse(store), open_table(spark, data_dir, LOGIN_FEED)
     is_appended, pending = F.col("outcome") == "appended", feed
     if store.has(DELIVERY_OUTCOMES):
@@ -66,14 +58,14 @@ def feed_append(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def feed_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert new, late and corrected logins, and return the merged table with what happened to each row."""
-    store = _working_copy(spark, data_dir, target, *WAREHOUSE_TABLES)
-    changes = _merge(store, open_table(spark, data_dir, LOGIN_FEED))
+    store = working_copy(spark, data_dir, target, *WAREHOUSE_TABLES)
+    changes = merge_feed(store, open_table(spark, data_dir, LOGIN_FEED))
     return deliveries.with_action(store.read(stored(LOGINS)), changes, ["event_id"])
 
 
 def assign_event_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the sound logins that lack only a key, numbered on from the highest key stored or delivered."""
-    store = _working_copy(spark, data_dir, target, *WAREHOUSE_TABLES)
+    store = working_copy(spark, data_dir, target, *WAREHOUSE_TABLES)
     warehouse, feed = stored_warehouse(store), open_table(spark, data_dir, LOGIN_FEED)
     keyless = deliveries.validate_logins(feed.where(F.isnull("event_id")), warehouse).where("problem = 'no_key'")
     pending = keyless = materialize(keyless.select("delivery_id", *LOGINS.columns))
@@ -89,7 +81,7 @@ def user_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Apply directory changes by username, giving new accounts a key and the load time; returns all users."""
-    store, users = _working_copy(spark, data_dir, target, USERS), stored(USERS)
+    store, users = working_copy(spark, data_dir, target, USERS), stored(USERS)
     checked = deliveries.validate_user_changes(open_table(spark, data_dir, USER_FEED))
     changes = materialize(deliveries.user_changes(checked, store.read(users), load_time))
     store.commit(users.upsert(changes.drop("action")), INVALID_USER_CHANGES.upsert(deliveries.invalid(checked)))
@@ -103,18 +95,18 @@ def rehearse_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_rescore(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the feed, repair the stored scores of the users that it touches, and list every score that moved."""
-    store = _working_copy(spark, data_dir, target, *WAREHOUSE_TABLES)
+    store = working_copy(spark, data_dir, target, *WAREHOUSE_TABLES)
     if not store.has(derived.SCORES):
         derived.store_scores(store)
-    _merge(store, open_table(spark, data_dir, LOGIN_FEED))
-    return store.read(derived.SCORE_MOVES)
+    merge_feed(store, open_table(spark, data_dir, LOGIN_FEED))
+    return derived.of_latest_run(store, derived.SCORE_MOVES)
 
 
 def daily_baseline_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the feed, recompute only the stored baselines that it touches, and return the refreshed table."""
-    store = _working_copy(spark, data_dir, target, *WAREHOUSE_TABLES)
+    store = working_copy(spark, data_dir, target, *WAREHOUSE_TABLES)
     if not store.has(derived.BASELINES):
         store.commit(derived.BASELINES.replace(daily_baselines(store.read(stored(LOGINS)))))
-    _merge(store, open_table(spark, data_dir, LOGIN_FEED))
-    actions = store.read(derived.BASELINE_ACTIONS)
+    merge_feed(store, open_table(spark, data_dir, LOGIN_FEED))
+    actions = derived.of_latest_run(store, derived.BASELINE_ACTIONS)
     return deliveries.with_action(store.read(derived.BASELINES), actions, derived.BASELINES.key)

@@ -16,6 +16,7 @@ from loginrisk.operators.feedback import labels
 from loginrisk.operators.scoring import score_logins
 from loginrisk.plans.backtesting import incident_overlay
 from loginrisk.schema import LOGINS, VERDICTS
+from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
 from loginrisk.sources.scratch import materialize
 from loginrisk.sources.store import Store, StoredTable, open_store
 from loginrisk.sources.stored_warehouse import open_table, open_warehouse
@@ -111,15 +112,21 @@ def login_anomaly_model(spark: SparkSession, data_dir: str, target: str | None =
     return rated
 
 
-def access_affinity_model(spark: SparkSession, data_dir: str, target: str | None = None, count: int = 5) -> DataFrame:
-    """The applications and locations that each user would most plausibly use next, to discount harmless first uses.
+def access_affinity_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rate every first use of an application or a location by how many of the user's peers had used it before.
 
-    The stored quality figures come from a model that saw none of the last 30 days.
+    Each month is rated by a model of the months before it, so the stored quality figures are all held out.
     """
-    store, warehouse = open_store(spark, target), open_warehouse(spark, data_dir)
-    usage = materialize(affinity.usage(warehouse, early=F.col("login_date") < held_out_from(warehouse.logins)))
-    _report(store, AFFINITY_QUALITY, affinity.hit_rates(usage, count))
+    store, usage = open_store(spark, target), materialize(affinity.usage(open_warehouse(spark, data_dir)))
+    affinities = store.save(PEER_AFFINITIES, affinity.learn_affinities(usage))
+    rated = materialize(affinity.rate_first_uses(usage, affinities))
+    _report(store, AFFINITY_QUALITY, affinity.foresight(rated))
+    return rated
+
 
-    members = materialize(affinity.memberships(usage))
-    suggestions = affinity.suggest(members, store.save(PEER_AFFINITIES, affinity.learn_affinities(members)), count)
-    return suggestions.join(affinity.catalog(warehouse), ["kind", "item_id"]).select(*suggestions.columns, "item_name")
+def affinity_discounted_scores(
+    spark: SparkSession, data_dir: str, target: str | None = None, settings: ScoringSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Scores without the points for a new location that the user's peers make plausible."""
+    rated = access_affinity_model(spark, data_dir, target)
+    return affinity.discount_first_uses(open_warehouse(spark, data_dir), rated, settings)

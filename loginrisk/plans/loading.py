@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loginrisk.operators import quality
-from loginrisk.operators.rules import standard_rules
-from loginrisk.operators.scoring import publish_scores
+from loginrisk.operators.rules import reasons, standard_rules
+from loginrisk.operators.scoring import VIEW_COLUMNS, score_logins
 from loginrisk.operators.triage import QUEUE_LENGTH, build_queue
-from loginrisk.schema import LANDING_LINES, LOGINS
+from loginrisk.plans.views import publish_view, query_warehouse
+from loginrisk.schema import LANDING_LINES, LOGINS, WAREHOUSE_TABLES, Field, Table
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
 from loginrisk.sources import landing
 from loginrisk.sources.database import Database, configured_database
-from loginrisk.sources.export import export_csv, read_exported_records
+from loginrisk.sources.export import current_export, export_csv, read_exported_records
 from loginrisk.sources.files import Folder
-from loginrisk.sources.scratch import materialize, scratch_folder, temporary_scratch
+from loginrisk.sources.scratch import materialize, temporary_scratch
 from loginrisk.sources.store import Store, StoredTable, open_store
 from loginrisk.sources.stored_warehouse import create_warehouse, open_warehouse, replace_warehouse, stored_warehouse
 from loginrisk.sources.tables import Warehouse, read_table
@@ -50,28 +51,46 @@ class LoadReport:
 
 
 def reload_from_csv(
-    spark: SparkSession, csv_folder: str, target: str, load_no: int = 1, load_time: datetime | None = None
+    spark: SparkSession,
+    csv_folder: str,
+    target: str,
+    load_no: int = 1,
+    load_time: datetime | None = None,
+    ignore_other_files: bool = False,
 ) -> LoadReport:
     """Replace the five tables at ``target`` with a CSV extract, but only if all of it is sound.
 
-    A rejected or interrupted load leaves the stored tables as they were. The store ``<target>/last_load`` keeps
-    the load's unreadable records, its violations and its counts.
+    Every table needs a file, and every CSV file a table, unless ``ignore_other_files``. A rejected or interrupted
+    load leaves the stored tables as they were. The store ``<target>/last_load`` keeps the load's unreadable
+    records, its violations and its counts.
     """
-    store, journal = Store(spark, target), Store(spark, f"{target}/last_load")
+    folder = current_export(spark, csv_folder) or csv_folder
+    tables, strays = landing.list_files(spark, folder)
+    with temporary_scratch():
+        records = landing.read_csv_folder(spark, folder, load_no)
+        return _reload(Store(spark, target), records, tables, [] if ignore_other_files else strays, load_no, load_time)
+
+
+def _reload(
+    store: Store, records: DataFrame, tables: set[str], strays: list[str], load_no: int, load_time: datetime | None
+) -> LoadReport:
+    """``tables`` are those that have a file. A stray file is reported under its own path in place of a table."""
+    spark, journal = store.spark, Store(store.spark, f"{store.root}/last_load")
     create_warehouse(store)
     with temporary_scratch():
-        line_if_unreadable = F.when(F.isnotnull("reason"), F.col("line"))
-        records = landing.read_csv_folder(spark, csv_folder, load_no)
-        records = materialize(records.withColumn("line", line_if_unreadable))
+        records = materialize(records.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+        violations = quality.violations(records)
+        file_problems = [(load_no, table.name, "no_file", 0) for table in WAREHOUSE_TABLES if table.name not in tables]
+        file_problems += [(load_no, path, "unmatched_file", 0) for path in strays]
+        if file_problems:
+            violations = violations.union(spark.createDataFrame(file_problems, violations.schema))
         journal.commit(
-            UNREADABLE_RECORDS.replace(landing.unreadable(records)),
-            VIOLATIONS.replace(quality.violations(records)),
-            drop_others=True,
+            UNREADABLE_RECORDS.replace(landing.unreadable(records)), VIOLATIONS.replace(violations), drop_others=True
         )
         problems = sorted(journal.read(VIOLATIONS).collect())
         if problems:
             summary = ", ".join(f"{row.table_name}: {row.problem} ({row.records})" for row in problems)
-            log.warning("Load %s from %s is rejected. %s", load_no, csv_folder, summary)
+            log.warning("Load %s into %s is rejected. %s", load_no, store.root, summary)
         else:
             load_time = load_time or datetime.now()
             replace_warehouse(store, Warehouse.of(lambda table: landing.typed_rows(records, table, load_time)))
@@ -94,19 +113,15 @@ def _holds_landing_lines(spark: SparkSession, data_dir: str) -> bool:
     return Folder(spark, data_dir).exists(f"{LANDING_LINES.name}.parquet")
 
 
-def _csv_folders(spark: SparkSession, data_dir: str) -> dict[int, str]:
-    """The loads in ``data_dir``: those of its table of landing lines, or else its own CSV files as load 1."""
-    if _holds_landing_lines(spark, data_dir):
-        return landing.write_csv_folders(read_table(spark, data_dir, LANDING_LINES), scratch_folder(spark, "landing"))
-    if not landing.has_table_files(spark, data_dir):
-        raise FileNotFoundError(f"{data_dir} has no CSV file of any warehouse table; loading it would empty them all")
-    return {1: data_dir}
-
-
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    if not _holds_landing_lines(spark, data_dir):
-        return landing.read_csv_folder(spark, data_dir)
-    return landing.read_landing_lines(read_table(spark, data_dir, LANDING_LINES))
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of a folder's table of landing lines, or else of its CSV files, all of which must have a table."""
+    if _holds_landing_lines(spark, folder):
+        return landing.read_landing_lines(read_table(spark, folder, LANDING_LINES))
+    folder = current_export(spark, folder) or folder
+    _, strays = landing.list_files(spark, folder)
+    if strays:
+        raise ValueError(f"these files are named after no warehouse table: {', '.join(strays)}")
+    return landing.read_csv_folder(spark, folder)
 
 
 def warehouse_reload(
@@ -115,18 +130,26 @@ def warehouse_reload(
     target: str | None = None,
     load_time: datetime | None = None,
     strict: bool = False,
+    ignore_other_files: bool = False,
 ) -> DataFrame:
     """Apply each load in turn, all or nothing, and report the rows offered and stored per table.
 
-    With ``strict``, the job fails if the last load is rejected, so that a scheduler notices stale tables.
+    The loads are those of the folder's table of landing lines, or else its own CSV files. With ``strict``, the job
+    fails if the last load is rejected, so that a scheduler notices stale tables.
     """
     store = open_store(spark, target)
-    folders = _csv_folders(spark, data_dir)
-    if not folders:
+    if _holds_landing_lines(spark, data_dir):
+        records = read_records(spark, data_dir)
+        reports = [
+            _reload(store, records.where(F.col("load_no") == load_no), tables, [], load_no, load_time)
+            for load_no, tables in landing.tables_by_load(read_table(spark, data_dir, LANDING_LINES)).items()
+        ]
+    else:
+        reports = [reload_from_csv(spark, data_dir, store.root, 1, load_time, ignore_other_files)]
+    if not reports:
         create_warehouse(store)
         columns = "load_no int, table_name string, offered_rows bigint, accepted boolean, stored_rows bigint"
         return spark.createDataFrame([], columns)
-    reports = [reload_from_csv(spark, folder, store.root, load_no, load_time) for load_no, folder in folders.items()]
     if strict and not reports[-1].accepted:
         raise ValueError(f"the last load is rejected: {reports[-1].problems}")
     return reduce(DataFrame.unionByName, [report.counts for report in reports])
@@ -139,29 +162,30 @@ def csv_to_queue_run(
     length: int = QUEUE_LENGTH,
     settings: ScoringSettings = DEFAULT_SETTINGS,
     strict: bool = False,
+    ignore_other_files: bool = False,
 ) -> DataFrame:
     """The whole chain: CSV extracts to a validated warehouse, to the scoring view, to a stored queue."""
     target = open_store(spark, target).root
-    warehouse_reload(spark, data_dir, target, strict=strict)
-    store = Store(spark, target)
-    scores = publish_scores(stored_warehouse(store), settings)
-    queue = store.save(QUEUE, build_queue(scores, length, standard_rules(settings)))
+    warehouse_reload(spark, data_dir, target, strict=strict, ignore_other_files=ignore_other_files)
+    publish_view(spark, target, settings=settings)
+    scores = query_warehouse(spark, target, "SELECT * FROM risk_scores")
+    queue = Store(spark, target).save(QUEUE, build_queue(scores, length, standard_rules(settings)))
     return queue.orderBy("priority_rank", "event_id").drop("event_id")
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine every CSV record that cannot be read, with the reason: its header, its shape or a type."""
-    return open_store(spark, target).save(UNREADABLE_RECORDS, landing.unreadable(_records(spark, data_dir)))
+    return open_store(spark, target).save(UNREADABLE_RECORDS, landing.unreadable(read_records(spark, data_dir)))
 
 
 def csv_typed_logins(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage the readable login records with their declared types, whatever each file's column order."""
-    return open_store(spark, target).save(STAGED_LOGINS, landing.typed_rows(_records(spark, data_dir), LOGINS))
+    return open_store(spark, target).save(STAGED_LOGINS, landing.typed_rows(read_records(spark, data_dir), LOGINS))
 
 
 def load_defaults(spark: SparkSession, data_dir: str, load_time: datetime | None = None) -> DataFrame:
     """When each user and device counts as registered: the load time if its file omits that column."""
-    return landing.registration_times(_records(spark, data_dir), load_time or datetime.now())
+    return landing.registration_times(read_records(spark, data_dir), load_time or datetime.now())
 
 
 def rehearse_load_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,29 +195,29 @@ def rehearse_load_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated and missing primary keys in each table of each load."""
-    return quality.broken_primary_keys(_records(spark, data_dir))
+    return quality.broken_primary_keys(read_records(spark, data_dir))
 
 
 def check_unique_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usernames, device fingerprints and application names that occur more than once in a load."""
-    return quality.repeated_names(_records(spark, data_dir))
+    return quality.repeated_names(read_records(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each load lacks in each required column."""
-    records = _records(spark, data_dir)
+    records = read_records(spark, data_dir)
     loads = read_table(spark, data_dir, LANDING_LINES) if _holds_landing_lines(spark, data_dir) else records
     return quality.missing_values(records, loads)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that a load's logins use but its dimensions lack."""
-    return quality.unknown_ids(_records(spark, data_dir))
+    return quality.unknown_ids(read_records(spark, data_dir))
 
 
 def check_value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text that is too long for its column and coordinates that overflow their type."""
-    return quality.values_out_of_bounds(_records(spark, data_dir))
+    return quality.values_out_of_bounds(read_records(spark, data_dir))
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,9 +231,10 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Export the warehouse as CSV files that a reload can read, and return the records as written."""
-    folder = export_csv(open_warehouse(spark, data_dir), open_store(spark, target).root)
-    return read_exported_records(spark, folder)
+    """Export the warehouse as CSV files that a reload accepts, and return the records as written or set aside."""
+    target = open_store(spark, target).root
+    log.info("The current export of %s is %s", target, export_csv(open_warehouse(spark, data_dir), target))
+    return read_exported_records(spark, target)
 
 
 def database_round_trip(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -217,3 +242,36 @@ def database_round_trip(spark: SparkSession, data_dir: str, database: Database |
     database = database or configured_database(spark)
     database.load(open_warehouse(spark, data_dir))
     return database.read(spark, LOGINS)
+
+
+def score_database(
+    spark: SparkSession, database: Database, length: int = QUEUE_LENGTH, settings: ScoringSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Score the warehouse that a database holds, and replace its tables ``risk_scores`` and ``priority_queue``.
+
+    Each source table is read once. Returns the scores as the database then has them, with their rank in the queue.
+    """
+    rules = standard_rules(settings)
+    with temporary_scratch():
+        warehouse = Warehouse.of(lambda table: materialize(database.read(spark, table)))
+        scores = materialize(score_logins(warehouse, settings).select(*VIEW_COLUMNS))
+        queue = build_queue(scores, length, rules)
+        results = {
+            "risk_scores": scores.select("*", reasons(rules)),
+            "priority_queue": queue.select("event_id", *queue.drop("event_id").columns),
+        }
+        tables = [Table(name, tuple(Field(*column) for column in rows.dtypes)) for name, rows in results.items()]
+        database.replace(list(zip(tables, results.values())))
+    stored_scores, stored_queue = (database.read(spark, table) for table in tables)
+    return stored_scores.join(stored_queue.select("event_id", "priority_rank"), "event_id", "left").select(
+        "event_id", "username", "event_timestamp", "composite_score", "risk_tier", "reasons", "priority_rank"
+    )
+
+
+def database_scoring_run(
+    spark: SparkSession, data_dir: str, database: Database | None = None, length: int = QUEUE_LENGTH
+) -> DataFrame:
+    """Load the warehouse into a relational database, score it there, and deliver the scores and the queue into it."""
+    database = database or configured_database(spark)
+    database.load(open_warehouse(spark, data_dir))
+    return score_database(spark, database, length)

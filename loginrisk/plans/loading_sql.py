@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from loginrisk.plans.scoring_sql import matched, queue_of, scored
-from loginrisk.schema import LOGINS, TEXT, TIME, WAREHOUSE_TABLES, Field, Table
+from loginrisk.plans.scoring_sql import REASONS, SCORED, matched, queue_of, scored
+from loginrisk.schema import DIMENSIONS, ID, LOGINS, TEXT, TIME, WAREHOUSE_TABLES, Field, Table
 
 _DECLARED = ", ".join(
     f"('{t.name}', '{f.name}', '{f.type}', {f.max_length or 'NULL'}, {f.name == t.key}, {f.required}, {f.unique})"
@@ -12,7 +12,7 @@ _DECLARED = ", ".join(
 )
 
 # ``judged`` has a row per record with the reason why it is unreadable; ``cells`` one per readable record and column.
-_PARSED = f"""
+PARSED = f"""
     declared(table_name, column_name, kind, max_length, is_key, is_required, is_unique) AS (VALUES {_DECLARED}),
     split AS (
         SELECT *, if(
@@ -80,31 +80,31 @@ _ORPHANS = """
     )
     GROUP BY 1, 2, 3"""
 
-_BOUNDS = """
+OUT_OF_BOUNDS = """
     SELECT line_id, column_name, load_no, table_name, if(kind = 'string', 'too_long', 'overflow') AS problem, field_text
     FROM cells
     WHERE length(field_text) > max_length
         OR (kind = 'decimal(9,6)' AND abs(TRY_CAST(field_text AS DECIMAL(30, 6))) >= 1000)"""
 
 
-def _typed(table: Table) -> str:
+def typed(table: Table) -> str:
     columns = ", ".join(
-        f"max(field_text) FILTER (column_name = '{f.name}')::{f.type.removesuffix('_ntz')} AS {f.name}"
+        f"TRY_CAST(max(field_text) FILTER (column_name = '{f.name}') AS {f.type.removesuffix('_ntz')}) AS {f.name}"
         for f in table.fields
     )
     return f"SELECT line_id, load_no, {columns} FROM cells WHERE table_name = '{table.name}' GROUP BY 1, 2"
 
 
-UNREADABLE_RECORDS = f"WITH {_PARSED} FROM judged WHERE reason IS NOT NULL"
-TYPED_LOGINS = f"WITH {_PARSED} {_typed(LOGINS)}"
-BROKEN_PRIMARY_KEYS = f"WITH {_PARSED} {_KEYS}"
-REPEATED_NAMES = f"WITH {_PARSED} {_NAMES}"
-MISSING_VALUES = f"WITH {_PARSED} {_NULLS}"
-UNKNOWN_IDS = f"WITH {_PARSED} {_ORPHANS}"
-VALUES_OUT_OF_BOUNDS = f"WITH {_PARSED} {_BOUNDS}"
+UNREADABLE_RECORDS = f"WITH {PARSED} FROM judged WHERE reason IS NOT NULL"
+TYPED_LOGINS = f"WITH {PARSED} {typed(LOGINS)}"
+BROKEN_PRIMARY_KEYS = f"WITH {PARSED} {_KEYS}"
+REPEATED_NAMES = f"WITH {PARSED} {_NAMES}"
+MISSING_VALUES = f"WITH {PARSED} {_NULLS}"
+UNKNOWN_IDS = f"WITH {PARSED} {_ORPHANS}"
+VALUES_OUT_OF_BOUNDS = f"WITH {PARSED} {OUT_OF_BOUNDS}"
 
 REGISTRATION_TIMES = f"""
-    WITH {_PARSED}
+    WITH {PARSED}
     SELECT line_id, t.load_no, t.table_name, TRY_CAST(k.field_text AS BIGINT) AS row_id,
         TRY_CAST(if(list_contains(t.names, t.column_name), t.field_text, '2025-06-15 00:00:00') AS TIMESTAMP)
             AS registered_at,
@@ -113,14 +113,15 @@ REGISTRATION_TIMES = f"""
 
 _ACCEPTED = f"""
     accepted_loads AS (
-        SELECT load_no FROM landing_lines
+        SELECT load_no FROM landing_lines SEMI JOIN declared USING (table_name)
+        GROUP BY load_no HAVING count(DISTINCT table_name) = {len(WAREHOUSE_TABLES)}
         EXCEPT SELECT load_no FROM judged WHERE reason IS NOT NULL
         EXCEPT SELECT load_no FROM ({_NULLS}) WHERE null_records > 0
-        {" ".join(f"EXCEPT SELECT load_no FROM ({check})" for check in (_KEYS, _NAMES, _ORPHANS, _BOUNDS))}
+        {" ".join(f"EXCEPT SELECT load_no FROM ({check})" for check in (_KEYS, _NAMES, _ORPHANS, OUT_OF_BOUNDS))}
     )"""
 
 RELOAD_COUNTS = f"""
-    WITH {_PARSED}, {_ACCEPTED},
+    WITH {PARSED}, {_ACCEPTED},
     offers AS (
         SELECT load_no, table_name, count(line_id) AS offered_rows, load_no IN (FROM accepted_loads) AS accepted
         FROM (
@@ -135,12 +136,12 @@ RELOAD_COUNTS = f"""
     FROM offers"""
 
 _LOADED = ", ".join(
-    f"loaded_{table.name} AS ({_typed(table)} HAVING load_no = (SELECT max(load_no) FROM accepted_loads))"
+    f"loaded_{table.name} AS ({typed(table)} HAVING load_no = (SELECT max(load_no) FROM accepted_loads))"
     for table in WAREHOUSE_TABLES
 )
 
 QUEUE_OF_LAST_LOAD = f"""
-    WITH {_PARSED}, {_ACCEPTED}, {_LOADED}
+    WITH {PARSED}, {_ACCEPTED}, {_LOADED}
     SELECT * EXCLUDE (event_id) FROM ({queue_of(scored(matched("loaded_fact_login_events", "loaded_")))})"""
 
 ROW_COUNTS = " UNION ALL ".join(
@@ -162,10 +163,37 @@ def _csv_field(field: Field) -> str:
     return f"coalesce({text}, '')"
 
 
+def _set_aside(table: Table) -> str:
+    unreadable = {
+        TEXT: "regexp_matches({}, '[\\r\\n]')",
+        ID: "{} NOT BETWEEN -999999999999999999 AND 999999999999999999",
+        TIME: "year({}) NOT BETWEEN 1 AND 9999",
+    }
+    repeated = "{0} IN (SELECT {0} FROM {1} GROUP BY 1 HAVING count(*) > 1)"
+    broken = [f"coalesce({f.name}::VARCHAR, '') = ''" for f in table.fields if f.required]
+    broken += [f"length({f.name}) > {f.max_length}" for f in table.fields if f.max_length]
+    broken += [repeated.format(f.name, table.name) for f in table.fields if f.unique]
+    dangling = [
+        f"{d.key} IS NOT NULL AND {d.key} NOT IN (SELECT {d.key} FROM {d.name} WHERE {_set_aside(d)} IS NULL)"
+        for d in DIMENSIONS
+        if table == LOGINS
+    ]
+    return f"""CASE
+        WHEN {" OR ".join(unreadable.get(f.type, "false").format(f.name) for f in table.fields)} THEN 'unreadable'
+        WHEN {" OR ".join(broken)} THEN 'constraint'
+        WHEN {" OR ".join(dangling) or "false"} THEN 'reference' END"""
+
+
 EXPORTED_RECORDS = " UNION ALL ".join(
     f"""SELECT '{table.name}' AS table_name, {table.key} AS row_id,
-        concat_ws(',', {", ".join(map(_csv_field, table.fields))}) AS record FROM {table.name}"""
+        concat_ws(',', {", ".join(map(_csv_field, table.fields))}) AS record, {_set_aside(table)} AS set_aside
+    FROM {table.name}"""
     for table in WAREHOUSE_TABLES
 )
 
+DELIVERED_SCORES = f"""
+    SELECT event_id, username, event_timestamp, composite_score, risk_tier, coalesce({REASONS}, '') AS reasons,
+        priority_rank
+    FROM {SCORED} LEFT JOIN (SELECT event_id, priority_rank FROM ({queue_of(SCORED)})) USING (event_id)"""
+
 ALL_LOGINS = f"SELECT {', '.join(LOGINS.columns)} FROM fact_login_events"

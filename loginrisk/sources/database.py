@@ -1,15 +1,20 @@
-"""The warehouse in a relational database, written and read in parallel over JDBC."""
+"""The warehouse in a relational database, written and read in parallel over JDBC.
+
+JDBC converts timestamps through the JVM's time zone, which garbles wall clocks around a change of daylight saving.
+So timestamp columns are used only by a JVM that runs in UTC. Any other carries times as text, and refuses a table
+that has timestamp columns. Executors are taken to have the same zone as the process that starts the job.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginrisk.schema import WAREHOUSE_TABLES, Table
+from loginrisk.schema import TIME, Table
 from loginrisk.sources.scratch import runs_in_one_process, scratch_folder
 from loginrisk.sources.tables import Warehouse, conform
 
@@ -24,23 +29,27 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def load(self, warehouse: Warehouse, attempts: int = 3) -> dict[str, int]:
-        """Replace the rows of the five tables, creating missing ones, and return the verified row counts.
+    def load(self, warehouse: Warehouse) -> dict[str, int]:
+        """Replace the rows of the five tables, and return the verified row counts."""
+        return self.replace(warehouse.tables())
+
+    def replace(self, tables: Sequence[tuple[Table, DataFrame]], attempts: int = 3) -> dict[str, int]:
+        """Replace the rows of these tables, creating missing ones, and return the verified row counts.
 
         An executor that is lost just after its commit has its rows written twice. The counts show that, and the
         load is then repeated.
         """
-        offered = {table.name: rows.count() for table, rows in warehouse.tables()}
+        offered = {table.name: rows.count() for table, rows in tables}
         for _ in range(attempts):
-            self._replace_rows(warehouse)
-            stored = {t.name: self._ask(warehouse.spark, "COUNT(*) AS row_count", t)[0] for t in WAREHOUSE_TABLES}
+            self._replace_rows(tables)
+            stored = {t.name: self._ask(rows.sparkSession, "COUNT(*) AS row_count", t)[0] for t, rows in tables}
             if stored == offered:
                 return stored
         raise RuntimeError(f"the database holds {stored} rows after a load of {offered}")
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """A table with its declared types, each connection reading one range of its keys."""
-        whole_table = spark.read.jdbc(self.url, table.name, properties=self._options())
+        whole_table = self._open(spark, table)
         key = next(name for name in whole_table.columns if name.lower() == table.key)
         quoted = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(key)
         low, high = self._ask(spark, f"MIN({quoted}) AS low_key, MAX({quoted}) AS high_key", table)
@@ -52,9 +61,33 @@ class Database:
     def read_warehouse(self, spark: SparkSession) -> Warehouse:
         return Warehouse.of(lambda table: self.read(spark, table))
 
-    def _replace_rows(self, warehouse: Warehouse) -> None:
-        """Logins are emptied first and filled last, so they never point at dimension rows that are not there."""
-        tables = [(table, conform(rows, table)) for table, rows in warehouse.tables()]
+    def _open(self, spark: SparkSession, table: Table) -> DataFrame:
+        rows = spark.read.jdbc(self.url, table.name, properties=self._options())
+        if not _jvm_runs_in_utc(spark) and any(kind.startswith("timestamp") for _, kind in rows.dtypes):
+            raise RuntimeError(f"table {table.name} has timestamp columns; run Spark with -Duser.timezone=UTC")
+        return rows
+
+    def _exists(self, spark: SparkSession, table: Table) -> bool:
+        jvm = spark.sparkContext._jvm
+        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JdbcOptionsInWrite(self.url, table.name, jvm.PythonUtils.toScalaMap(self._options()))
+        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            return jdbc.JdbcUtils.tableExists(connection, options)
+        finally:
+            connection.close()
+
+    def _outgoing(self, rows: DataFrame, table: Table) -> DataFrame:
+        spark, rows = rows.sparkSession, conform(rows, table)
+        if _jvm_runs_in_utc(spark):
+            return rows
+        if self._exists(spark, table):
+            self._open(spark, table)
+        return rows.withColumns({name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == TIME})
+
+    def _replace_rows(self, tables: Sequence[tuple[Table, DataFrame]]) -> None:
+        """The last table is emptied first and filled last, so its rows never point at rows that are not there."""
+        tables = [(table, self._outgoing(rows, table)) for table, rows in tables]
         for table, rows in reversed(tables):
             no_rows = rows.where(F.lit(False))
             no_rows.write.jdbc(self.url, table.name, "overwrite", {"truncate": "true", **self._options()})
@@ -69,6 +102,10 @@ class Database:
         return tuple(spark.read.jdbc(self.url, question, properties=self._options()).first())
 
 
+def _jvm_runs_in_utc(spark: SparkSession) -> bool:
+    return spark.sparkContext._jvm.java.time.ZoneId.systemDefault().normalized().getId() == "Z"
+
+
 def configured_database(spark: SparkSession) -> Database:
     """The database that the session names, or else a throw-away embedded one.
 

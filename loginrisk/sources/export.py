@@ -1,16 +1,24 @@
-"""The warehouse as headed UTF-8 CSV files."""
+"""The warehouse as headed UTF-8 CSV files that a reload accepts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginrisk.operators.slices import before, over_groups, through
+from loginrisk.functions.columns import any_of, present
+from loginrisk.functions.csv_text import as_field_text, is_malformed, quote
+from loginrisk.operators.enrich import with_unmatched
+from loginrisk.operators.joins import look_up
+from loginrisk.schema import LOGINS, Table
 from loginrisk.sources.landing import read_numbered_lines
-from loginrisk.sources.scratch import materialize
-from loginrisk.sources.store import Store
+from loginrisk.sources.scratch import materialize, temporary_scratch
+from loginrisk.sources.store import Store, StoredTable
 from loginrisk.sources.tables import Warehouse
 
+SET_ASIDE = StoredTable("set_aside")
+
 # Quotes only where needed, inner quotes doubled, white space kept, times to the second.
 _CSV_OPTIONS = {
     "header": True,
@@ -27,40 +35,61 @@ _CSV_OPTIONS = {
 
 
 def export_csv(warehouse: Warehouse, target: str) -> str:
-    """Write one folder of CSV files per table and return their parent folder, which a reload accepts.
+    """Write one folder of CSV files per table, and return their parent folder.
 
-    The export replaces the earlier one as the ``current_export`` of ``target`` once all five tables are complete.
+    Rows that a reload would refuse go to the table ``SET_ASIDE`` of ``target`` instead, with the reason. Once all is
+    written, the export replaces the earlier one: a reload from ``target`` reads only the ``current_export``.
     """
     store = Store(warehouse.spark, target)
     folder = store.new_folder("exports")
-    for table, rows in warehouse.tables():
-        rows.select(*table.columns).write.options(**_CSV_OPTIONS).csv(f"{folder}/{table.name}")
-    store.commit(notes={"export": folder})
+    with temporary_scratch():
+        judged = {table: materialize(_with_reason(rows, table)) for table, rows in warehouse.dimensions()}
+        exported = Warehouse(*[rows.where(F.isnull("set_aside")) for rows in judged.values()], warehouse.logins)
+        dangling = F.when(F.size("unmatched") > 0, "reference")
+        judged[LOGINS] = materialize(
+            _with_reason(with_unmatched(exported, null_is_unmatched=False), LOGINS).withColumn(
+                "set_aside", F.coalesce("set_aside", dangling)
+            )
+        )
+        refused = []
+        for table, rows in judged.items():
+            sound = rows.where(F.isnull("set_aside")).select(*table.columns)
+            sound.write.options(**_CSV_OPTIONS).csv(f"{folder}/{table.name}")
+            described = [F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), _record(table)]
+            refused.append(rows.where(present("set_aside")).select(*described, "set_aside"))
+        published = {"export": folder.removeprefix(f"{store.root}/")}
+        store.commit(SET_ASIDE.replace(reduce(DataFrame.unionByName, refused)), notes=published)
+    store.free_unused()
     return folder
 
 
 def current_export(spark: SparkSession, target: str) -> str | None:
-    """The folder of the latest complete export to ``target``."""
-    return Store(spark, target).note("export")
+    """The folder of the latest complete export to ``target``; None if there has been none."""
+    store = Store(spark, target)
+    return store.note("export") and f"{store.root}/{store.note('export')}"
 
 
-def read_exported_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact text of every record of an export, with its table and its id."""
-    lines = read_numbered_lines(spark, folder).where(F.col("line_id") > 1).drop("places", "width")
-    lines = lines.withColumn("quotes", F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"'))))
-    if not lines.where(F.col("quotes") % 2 == 1).isEmpty():
-        lines = _rejoin_broken_lines(materialize(lines))
+def read_exported_records(spark: SparkSession, target: str) -> DataFrame:
+    """The exact text of every record of the current export, with its table, its id and why it was set aside."""
+    lines = read_numbered_lines(spark, current_export(spark, target)).where(F.col("line_id") > 1)
     row_id = F.substring_index("line", ",", 1).try_cast("bigint")
-    return lines.select("table_name", row_id.alias("row_id"), F.col("line").alias("record"))
-
-
-def _rejoin_broken_lines(lines: DataFrame) -> DataFrame:
-    """A line feed inside quotes spreads a record over lines; a record starts where all quotes so far are closed."""
-    counted = materialize(over_groups(lines, ["file_name"], ["line_id"], earlier=before(F.sum, F.col("quotes"))))
-    opening_line = F.when(F.coalesce("earlier", F.lit(0)) % 2 == 0, F.col("line_id"))
-    parts = F.sort_array(F.collect_list(F.struct("line_id", "line")))
-    return (
-        over_groups(counted, ["file_name"], ["line_id"], start=through(F.max, opening_line))
-        .groupBy("table_name", "file_name", "start")
-        .agg(F.array_join(parts["line"], "\n").alias("line"))
-    )
+    written = lines.select("table_name", row_id.alias("row_id"), F.col("line").alias("record"))
+    return written.unionByName(Store(spark, target).read(SET_ASIDE), allowMissingColumns=True)
+
+
+def _record(table: Table) -> Column:
+    fields = [quote(as_field_text(F.col(field.name), field.type)) for field in table.fields]
+    return F.concat_ws(",", *fields).alias("record")
+
+
+def _with_reason(rows: DataFrame, table: Table) -> DataFrame:
+    """Add ``set_aside`` for the faults that a table has on its own."""
+    texts = {field: as_field_text(F.col(field.name), field.type) for field in table.fields}
+    unreadable = any_of(text.rlike(r"[\r\n]") | is_malformed(text, field.type) for field, text in texts.items())
+    broken = [text.isNull() for field, text in texts.items() if field.required]
+    broken += [F.length(text) > field.max_length for field, text in texts.items() if field.max_length]
+    for name in (field.name for field in table.fields if field.unique):
+        repeated = rows.groupBy(name).agg(F.count("*").alias(f"{name}_uses")).where(F.col(f"{name}_uses") > 1)
+        rows = look_up(rows, materialize(repeated), [name], "left", spread_by=table.key)
+        broken.append(present(f"{name}_uses"))
+    return rows.withColumn("set_aside", F.when(unreadable, "unreadable").when(any_of(broken), "constraint"))

@@ -27,6 +27,10 @@ class Folder:
     def create(self) -> None:
         self.file_system.mkdirs(self.hadoop_path())
 
+    def remove(self) -> None:
+        """Delete the folder and its content. This is only for folders that the running process has made."""
+        self.file_system.delete(self.hadoop_path(), True)
+
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self.hadoop_path(name))
         try:

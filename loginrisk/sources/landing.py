@@ -24,7 +24,7 @@ from loginrisk.sources.scratch import materialize
 _TABLE_NAMES = [table.name for table in WAREHOUSE_TABLES]
 _FILE = ["load_no", "table_name", "file_name"]
 _TABLE_IN_PATH = rf".*/(?:table_name=(?=\w+/))?({'|'.join(_TABLE_NAMES)})(?:/|[-.][^/]*$)"
-_BYTE_ORDER_MARK = "\ufeff"
+_LOOKS_LIKE_CSV = r"(?i)\.csv[^/]*$"
 
 
 def by_table(value: Callable[[Table], Column], tables: Sequence[Table] = WAREHOUSE_TABLES) -> Column:
@@ -32,15 +32,19 @@ def by_table(value: Callable[[Table], Column], tables: Sequence[Table] = WAREHOU
     return F.coalesce(*[F.when(F.col("table_name") == table.name, value(table)) for table in tables])
 
 
-def has_table_files(spark: SparkSession, folder: str) -> bool:
-    return any(re.match(_TABLE_IN_PATH, path) for path in _read_text(spark, folder).inputFiles())
+def list_files(spark: SparkSession, folder: str) -> tuple[set[str], list[str]]:
+    """The tables that have a file under ``folder``, and the files there that look like CSV but belong to no table."""
+    matches = {path: re.match(_TABLE_IN_PATH, path) for path in _read_text(spark, folder).inputFiles()}
+    everything = spark.read.text(str(folder), recursiveFileLookup=True).inputFiles()
+    strays = [path for path in everything if not matches.get(path) and re.search(_LOOKS_LIKE_CSV, path)]
+    return {match[1] for match in matches.values() if match}, sorted(strays)
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the warehouse tables' files under ``folder``, with their numbers and their file's layout.
 
     A file belongs to a table if it is called ``<table>.csv`` or ``<table>-<anything>.csv``, or lies under a folder
-    called ``<table>`` or ``table_name=<table>``. Other files are ignored.
+    called ``<table>`` or ``table_name=<table>``. ``list_files`` names those that this leaves out.
     """
     # Within one split of a file, the generated ids are consecutive and follow the lines. They are written down,
     # because a second scan would split the files elsewhere if executors had come or gone in the meantime.
@@ -83,29 +87,11 @@ def read_landing_lines(lines: DataFrame) -> DataFrame:
     return _parse(look_up(known, layouts, _FILE, spread_by="line_id").where(F.col("line_id") > F.col("header_id")))
 
 
-def write_csv_folders(lines: DataFrame, folder: str, lines_per_piece: int = 1_000_000) -> dict[int, str]:
-    """Turn a table of lines back into files; returns the folder of each load, in ascending order.
-
-    A long file is written as several pieces, each under the file's header, so that no task writes it alone.
-    Reading drops one byte order mark and each line's last carriage return, so both are added: lines come back exactly.
-    """
-    files = materialize(_headers(lines).withColumn("pieces", F.ceil(F.col("lines") / lines_per_piece)))
-    every_piece = F.sequence(F.lit(0), F.col("pieces") - 1)
-    one_piece = F.array(F.pmod(F.xxhash64("line_id"), "pieces"))
-    is_header, piece = F.col("line_id") == F.col("header_id"), [*_FILE, "piece"]
-    (
-        look_up(lines, files, _FILE, spread_by="line_id")
-        .withColumn("piece", F.explode(F.when(is_header, every_piece).otherwise(one_piece)))
-        .withColumns({name: F.url_encode(name) for name in ("table_name", "file_name")})
-        .repartition(*piece)
-        .sortWithinPartitions(*piece, "line_id")
-        .select(*piece, F.concat(F.when(is_header, _BYTE_ORDER_MARK).otherwise(""), "line").alias("line"))
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*piece)
-        .text(f"{folder}/loads", lineSep="\r\n")
-    )
-    loads = files.select("load_no").distinct().collect()
-    return {load_no: f"{folder}/loads/load_no={load_no}" for (load_no,) in sorted(loads)}
+def tables_by_load(lines: DataFrame) -> dict[int, set[str]]:
+    """For each load of a table of lines, in ascending order, the warehouse tables that it has a file for."""
+    known = F.when(F.col("table_name").isin(_TABLE_NAMES), F.col("table_name"))
+    loads = lines.groupBy("load_no").agg(F.collect_set(known)).collect()
+    return {load_no: set(tables) for load_no, tables in sorted(loads)}
 
 
 def readable(records: DataFrame) -> DataFrame:
@@ -166,9 +152,7 @@ def _without_return(line: Column) -> Column:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*_FILE).agg(
-        F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"), F.count("*").alias("lines")
-    )
+    return lines.groupBy(*_FILE).agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"))
 
 
 def _with_layout(files: DataFrame) -> DataFrame:

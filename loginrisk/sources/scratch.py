@@ -71,7 +71,7 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         folder = _folder_of_table.pop(table, None)
         if folder:
-            folder.file_system.delete(folder.hadoop_path(), True)
+            folder.remove()
 
 
 @contextmanager
@@ -84,4 +84,4 @@ def temporary_scratch() -> Iterator[None]:
     finally:
         _folders_of_block.reset(token)
         for folder in made:
-            folder.file_system.delete(folder.hadoop_path(), True)
+            folder.remove()

@@ -1,87 +1,110 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of partitioned Parquet tables that change together or not at all.
 
-Spark writes the rows of each commit to new folders. One small JSON file, published last, lists the folders
-that make up every table, so a job that stops half-way leaves nothing that a reader can see. Nothing is ever
-overwritten or removed. A store takes one writer at a time and any number of readers::
+Spark writes the rows of each commit to a new folder, a *segment*. One small JSON file, published last, lists the
+segments that make up each partition, so a job that stops half-way leaves nothing that a reader can see::
 
     <root>/_commits/0000000007.json
-    <root>/<table>/rows/segment_id=.../       whole tables and appended rows
-    <root>/<table>/changes/segment_id=.../    upserts and deletions, applied when the table is read
+    <root>/<table>/segment_id=.../login_date=2025-03-09/
+
+Reading is a plain scan of the listed folders. An append adds folders, and an upsert rewrites just the partitions
+that it touches. A store takes one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from copy import deepcopy
 from dataclasses import dataclass
+from datetime import date
 from typing import Any, Literal
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loginrisk.sources.files import Folder
 from loginrisk.sources.scratch import scratch_folder
 
-# Frequent commits leave many small segments. This many of one level are merged into one of the next level, so the
-# listing stays short and a row is rewritten only a few times. A table's first segment is never merged.
-MERGE_COUNT = 16
+# The number of hash buckets in a new store's tables. Unless set, there is one for every 200 shuffle partitions.
+KEY_BUCKETS_SETTING = "spark.loginrisk.keyBuckets"
 
 _SEGMENT = "segment_id"
-_DELETED = "is_deleted"
+_BUCKET = "key_bucket"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+# The folders that this process has made. No others are ever removed.
+_own_folders: set[str] = set()
+
+
+@dataclass(frozen=True)
+class Derived:
+    """A partition column that is not stored in the rows: the value of ``sql`` over their ``columns``."""
+
+    name: str
+    sql: str
+    columns: tuple[str, ...]
+
+
+def date_of(column: str, name: str) -> Derived:
+    return Derived(name, f"CAST({column} AS DATE)", (column,))
+
+
+def range_of(column: str) -> Derived:
+    """For ids that are issued in order, so that recent rows share few partitions. Any ids give at most 1,024."""
+    return Derived("id_range", f"pmod(shiftright(CAST({column} AS BIGINT), 26), 1024)", (column,))
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """How a table is laid out.
 
-    ``key`` identifies the row that an upsert replaces. The latest upsert wins, unless ``newest_by`` names a
-    column whose highest value wins. ``partition_by`` gives each of its values a folder that can be read alone.
+    ``key`` identifies the rows that an upsert replaces. Each value of ``partition_by``, a date or an integer, gets
+    a folder, which a hash of the column ``bucket_by`` divides further.
     """
 
     name: str
     key: tuple[str, ...] = ()
-    newest_by: str | None = None
-    partition_by: str | None = None
+    partition_by: str | Derived | None = None
+    bucket_by: str | None = None
     sort_by: tuple[str, ...] = ()
 
+    @property
+    def layout_columns(self) -> set[str]:
+        """The columns that decide a row's partition."""
+        by = self.partition_by
+        return {*(by.columns if isinstance(by, Derived) else [by]), self.bucket_by} - {None}
+
     def replace(self, rows: DataFrame) -> Write:
         return Write(self, "replace", rows)
 
     def append(self, rows: DataFrame) -> Write:
-        """Add rows whose keys the table has never held."""
+        """Add rows whose keys the table does not hold."""
         return Write(self, "append", rows)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> Write:
-        """Delete the keys in ``delete``, then insert or replace ``rows``; only these changes are written."""
+        """Delete the keys in ``delete``, then insert or replace ``rows``. Both are read more than once."""
         if not self.key:
             raise ValueError(f"table {self.name} has no key to upsert by")
-        changes = rows.withColumn(_DELETED, F.lit(False))
-        if delete is not None:
-            deletions = delete.select(*self.key, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        return Write(self, "upsert", changes)
+        keys = rows.select(*self.key)
+        return Write(self, "upsert", rows, keys if delete is None else keys.union(delete.select(*self.key)))
+
+    def delete(self, rows: DataFrame) -> Write:
+        """Delete the keys of these rows of the table."""
+        return self.upsert(rows.limit(0), delete=rows)
 
 
 @dataclass(frozen=True)
 class Write:
-    """One table's part of a commit."""
+    """One table's part of a commit. An upsert removes the stored rows that have its ``keys``."""
 
     table: StoredTable
     mode: Literal["replace", "append", "upsert"]
     rows: DataFrame
-
-    @property
-    def area(self) -> str:
-        return "changes" if self.mode == "upsert" else "rows"
-
-    def as_first(self) -> Write:
-        """The same write for a table that does not exist yet, where there is nothing to change."""
-        rows = self.rows.where(~F.col(_DELETED)).drop(_DELETED) if self.mode == "upsert" else self.rows
-        return self.table.replace(rows)
+    keys: DataFrame | None = None
 
 
 class Store:
@@ -92,9 +115,11 @@ class Store:
         self.root = str(root).rstrip("/")
         self._commits = Folder(spark, f"{self.root}/_commits")
         self.version = self._latest_version()
-        self._state = {"tables": {}, "notes": {}}
         if self.version:
             self._state = json.loads(self._commits.read_text(_commit_file(self.version)))
+        else:
+            default = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 200, 1)
+            self._state = {"buckets": int(spark.conf.get(KEY_BUCKETS_SETTING, str(default))), "tables": {}, "notes": {}}
 
     def has(self, table: StoredTable) -> bool:
         return table.name in self._state["tables"]
@@ -103,49 +128,53 @@ class Store:
         """A value that was committed along with the tables, such as the last day scored."""
         return self._state["notes"].get(name, default)
 
-    def read(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, which has some of the key columns.
-
-        That restriction comes before the changes are applied, so the other keys are never shuffled.
-        """
+    def partitions(self, table: StoredTable) -> dict[str, list[str]]:
+        """The segments of each partition, by its folder name. An unpartitioned table has one, named ''."""
         if not self.has(table):
             raise LookupError(f"{self.root} holds no table {table.name}")
-        entry, key = self._state["tables"][table.name], list(table.key)
+        return self._state["tables"][table.name]["partitions"]
 
-        def scan(area: str) -> DataFrame:
-            found = self._scan(table, area, entry[area])
-            return found if matching is None else found.join(matching, matching.columns, "left_semi")
-
-        rows = scan("rows")
-        if entry["changes"]:
-            changes = scan("changes")
-            versions = changes.unionByName(rows.join(changes, key, "left_semi")) if table.newest_by else changes
-            surviving = _newest(table, versions).where(~F.col(_DELETED).eqNullSafe(True))
-            rows = rows.join(changes, key, "left_anti").unionByName(surviving)
-        return rows.select(*StructType.fromJson(entry["schema"]).names)
+    def read(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of ``matching`` in all its columns."""
+        if matching is None:
+            return self._scan(table, self.partitions(table))
+        near = self.read_near(table, matching)
+        return near.join(matching, matching.columns, "left_semi").select(*near.columns)
+
+    def read_near(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` would fall in; the others are not even listed. All, if that is unknown."""
+        if not table.layout_columns <= set(rows.columns):
+            return self.read(table)
+        return self._scan(table, self._partitions_of(table, rows))
+
+    def read_dates(self, table: StoredTable, first: date, last: date) -> DataFrame:
+        """The partitions from ``first`` through ``last`` of a table that is partitioned by date."""
+        dates = {name: name.split("/")[0].partition("=")[2] for name in self.partitions(table)}
+        return self._scan(table, [name for name, day in dates.items() if first.isoformat() <= day <= last.isoformat()])
 
     def commit(self, *writes: Write, notes: dict | None = None, drop_others: bool = False) -> None:
-        """Apply all the writes and notes as one step. ``drop_others`` forgets every other table and note."""
-        state = {"tables": {}, "notes": {}} if drop_others else deepcopy(self._state)
-        writes = [write if write.table.name in state["tables"] else write.as_first() for write in writes]
-        segment = self._new_name()
+        """Apply all the writes and notes as one step. ``drop_others`` forgets every other table and note.
+
+        Each write sees its table as it was before the commit, so a table can have only one upsert in it.
+        """
+        state = {**self._state, "tables": {}, "notes": {}} if drop_others else deepcopy(self._state)
         with ThreadPoolExecutor() as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(self._write), w, segment) for w in writes]
-        for future in running:
-            future.result()
-
-        for write in writes:
-            if write.mode == "replace":
-                state["tables"][write.table.name] = {"schema": write.rows.schema.jsonValue(), "rows": [], "changes": []}
-            state["tables"][write.table.name][write.area].append(segment)
+            running = [pool.submit(inheritable_thread_target(self.spark)(self._carry_out), write) for write in writes]
+        for write, future in zip(writes, running):
+            if write.mode == "replace" or write.table.name not in state["tables"]:
+                state["tables"][write.table.name] = {"schema": write.rows.schema.jsonValue(), "partitions": {}}
+            self._record(state, write.table, *future.result())
         state["notes"].update(notes or {})
         self._publish(state)
-        for write in writes:
-            self._merge_latest(write.table, write.area)
 
-    def compact(self, table: StoredTable) -> None:
-        """Rewrite a table with all its changes applied."""
-        self.commit(table.replace(self.read(table)))
+    def compact(self, table: StoredTable, min_segments: int = 2) -> list[str]:
+        """Rewrite as one segment each partition that appends have spread over so many; returns those partitions."""
+        scattered = [name for name, segments in self.partitions(table).items() if len(segments) >= min_segments]
+        if scattered:
+            state = deepcopy(self._state)
+            self._record(state, table, self._write(table, self._scan(table, scattered)), scattered)
+            self._publish(state)
+        return scattered
 
     def save(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Replace one table and return its rows as stored."""
@@ -153,43 +182,45 @@ class Store:
         return self.read(table)
 
     def new_folder(self, purpose: str) -> str:
-        """An unused path under the root, for output that is no table; publish it by committing a note."""
-        return f"{self.root}/{purpose}/{self._new_name()}"
+        """An unused path under the root. For output that is no table, publish the path by committing it as a note."""
+        path = f"{self.root}/{purpose}/{_SEGMENT}={self._new_name()}"
+        _own_folders.add(path)
+        return path
 
     def unused_folders(self) -> list[str]:
-        """Table folders that have been superseded or were never committed; only older readers can still need them."""
-        current = {
-            f"{name}/{area}/{_SEGMENT}={segment}"
-            for name, entry in self._state["tables"].items()
-            for area in ("rows", "changes")
-            for segment in entry[area]
-        }
-        written = Folder(self.spark, self.root).glob(f"*/*/{_SEGMENT}=*")
-        finished = [name for name in written if name.rpartition("=")[2] < f"v{self.version + 1:010d}"]
-        return [f"{self.root}/{name}" for name in finished if name not in current]
-
-    def _new_name(self, level: int = 0) -> str:
-        return f"v{self.version + 1:010d}-{uuid.uuid4().hex[:12]}-{level}"
+        """Folders that have been superseded or were never committed; only older readers can still need them."""
+        root, current = Folder(self.spark, self.root), {}
+        for name, entry in self._state["tables"].items():
+            for partition, segments in entry["partitions"].items():
+                for segment in segments:
+                    current.setdefault(f"{name}/{segment}", set()).add(f"{name}/{segment}/{partition}".rstrip("/"))
+        noted, unused = json.dumps(self._state["notes"]), []
+        for segment in root.glob(f"*/{_SEGMENT}=*"):
+            if segment in current:
+                depth = min(current[segment]).count("/") - 1
+                unused += [folder for folder in root.glob(segment + "/*=*" * depth) if folder not in current[segment]]
+            elif segment.rpartition("=")[2] < f"v{self.version + 1:010d}" and segment not in noted:
+                unused.append(segment)
+        return [f"{self.root}/{name}" for name in unused]
+
+    def free_unused(self) -> list[str]:
+        """Remove the ``unused_folders`` that this process wrote, and return those that earlier runs left."""
+        left = []
+        for path in self.unused_folders():
+            segment = "/".join([self.root, *path.removeprefix(f"{self.root}/").split("/")[:2]])
+            if segment in _own_folders:
+                Folder(self.spark, path).remove()
+            else:
+                left.append(path)
+        return left
+
+    def _new_name(self) -> str:
+        return f"v{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
     def _publish(self, state: dict) -> None:
         self._commits.publish_text(_commit_file(self.version + 1), json.dumps(state), f"{self._new_name()}.draft")
         self._state, self.version = state, self.version + 1
 
-    def _merge_latest(self, table: StoredTable, area: str, level: int = 0) -> None:
-        state = deepcopy(self._state)
-        segments = state["tables"][table.name][area]
-        latest = (segments[1:] if area == "rows" else segments)[-MERGE_COUNT:]
-        if sum(name.endswith(f"-{level}") for name in latest) < MERGE_COUNT:
-            return
-        rows, merged = self._scan(table, area, latest), self._new_name(level + 1)
-        if area == "rows":
-            self._write(table.append(rows.drop(_SEGMENT, _DELETED)), merged)
-        else:
-            self._write(Write(table, "upsert", _newest(table, rows).drop(_SEGMENT)), merged)
-        segments[-MERGE_COUNT:] = [merged]
-        self._publish(state)
-        self._merge_latest(table, area, level + 1)
-
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last one however many there are."""
         found, step = 0, 1
@@ -200,20 +231,64 @@ class Store:
                 step //= 2
         return found
 
-    def _scan(self, table: StoredTable, area: str, segments: list[str]) -> DataFrame:
-        entry = self._state["tables"][table.name]
-        schema = StructType.fromJson(entry["schema"]).add(_DELETED, "boolean").add(_SEGMENT, "string")
-        folder = f"{self.root}/{table.name}/{area}"
-        paths = [f"{folder}/{_SEGMENT}={segment}" for segment in segments]
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
-
-    def _write(self, write: Write, segment: str) -> None:
-        table, rows = write.table, write.rows
-        folders = [table.partition_by] if table.partition_by and write.area == "rows" else []
-        if folders:
+    def _layout(self, table: StoredTable) -> dict[str, Column]:
+        """The value behind each level of a table's folders."""
+        by, levels = table.partition_by, {}
+        if by:
+            levels.update({by.name: F.expr(by.sql)} if isinstance(by, Derived) else {by: F.col(by)})
+        if table.bucket_by and self._state["buckets"] > 1:
+            levels[_BUCKET] = F.pmod(F.xxhash64(F.col(table.bucket_by).cast("string")), F.lit(self._state["buckets"]))
+        return levels
+
+    def _partitions_of(self, table: StoredTable, rows: DataFrame) -> set[str]:
+        """The stored partitions in which some of ``rows`` belong."""
+        stored, levels = set(self.partitions(table)), self._layout(table)
+        if not (stored and levels):
+            return stored
+        folders = [
+            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)))
+            for name, value in levels.items()
+        ]
+        return stored & {name for (name,) in rows.select(F.concat_ws("/", *folders)).distinct().collect()}
+
+    def _scan(self, table: StoredTable, partitions: Iterable[str]) -> DataFrame:
+        segments, folder = self.partitions(table), f"{self.root}/{table.name}"
+        schema = StructType.fromJson(self._state["tables"][table.name]["schema"]).toNullable()
+        paths = [f"{folder}/{segment}/{name}" for name in sorted(partitions) for segment in segments[name]]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names)
+
+    def _carry_out(self, write: Write) -> tuple[str, set[str]]:
+        """Write a segment, and return it with the partitions that it supersedes."""
+        table, rows, rewritten = write.table, write.rows, set()
+        if write.mode == "upsert" and self.has(table):
+            key = list(table.key)
+            located = write.keys
+            if not table.layout_columns <= set(key):
+                located = self.read(table).join(write.keys, key, "left_semi")
+            rewritten = self._partitions_of(table, located)
+            kept = self._scan(table, rewritten)
+            rows = kept.join(write.keys, key, "left_anti").unionByName(rows).select(*kept.columns)
+        return self._write(table, rows), rewritten
+
+    def _write(self, table: StoredTable, rows: DataFrame) -> str:
+        levels, path = self._layout(table), self.new_folder(table.name)
+        if levels:
             # Rebalancing gives few files per folder, yet spreads a very large folder over many tasks.
-            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *table.sort_by)
-        rows.write.partitionBy(*folders).parquet(f"{self.root}/{table.name}/{write.area}/{_SEGMENT}={segment}")
+            rows = rows.withColumns(levels).hint("rebalance", *levels).sortWithinPartitions(*levels, *table.sort_by)
+        rows.write.partitionBy(*levels).parquet(path)
+        return path.rpartition("/")[2]
+
+    def _record(self, state: dict, table: StoredTable, segment: str, superseded: Iterable[str]) -> None:
+        partitions = state["tables"][table.name]["partitions"]
+        for name in superseded:
+            partitions[name] = [other for other in partitions[name] if other not in self.partitions(table)[name]]
+            if not partitions[name]:
+                del partitions[name]
+        pattern = "/".join(f"{level}=*" for level in self._layout(table))
+        for name in Folder(self.spark, f"{self.root}/{table.name}/{segment}").glob(pattern) if pattern else [""]:
+            partitions.setdefault(name, []).append(segment)
 
 
 def open_store(spark: SparkSession, target: str | None = None) -> Store:
@@ -221,12 +296,5 @@ def open_store(spark: SparkSession, target: str | None = None) -> Store:
     return Store(spark, target or scratch_folder(spark, "store"))
 
 
-def _newest(table: StoredTable, versions: DataFrame) -> DataFrame:
-    """The newest version of each key, which may be a deletion. A segment holds at most two versions of a key."""
-    newest_first = Window.partitionBy(*table.key).orderBy(F.desc(table.newest_by or _SEGMENT), _DELETED)
-    ranked = versions.withColumn("version_age", F.row_number().over(newest_first))
-    return ranked.where(F.col("version_age") == 1).drop("version_age")
-
-
 def _commit_file(version: int) -> str:
     return f"{version:010d}.json"

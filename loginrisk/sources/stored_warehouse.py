@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loginrisk.schema import LOGINS, Table
-from loginrisk.sources.store import Store, StoredTable
+from loginrisk.sources.store import Store, StoredTable, date_of, open_store
 from loginrisk.sources.tables import Warehouse, conform, read_table, read_warehouse
 
 
 def stored(table: Table) -> StoredTable:
-    return StoredTable(table.name, key=(table.key,))
+    by_date = date_of("event_timestamp", "login_date") if table == LOGINS else None
+    return StoredTable(table.name, key=(table.key,), partition_by=by_date)
 
 
 def stored_warehouse(store: Store) -> Warehouse:
@@ -39,3 +40,12 @@ def open_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """One table of ``folder``: the stored one if there is one, else ``<table>.parquet``."""
     store = Store(spark, folder)
     return store.read(stored(table)) if store.has(stored(table)) else read_table(spark, folder, table)
+
+
+def working_copy(spark: SparkSession, data_dir: str, target: str | None, *tables: Table) -> Store:
+    """The store at ``target``, with those of ``tables`` that it lacks copied from ``data_dir``."""
+    store = open_store(spark, target)
+    missing = [table for table in tables if not store.has(stored(table))]
+    if missing:
+        store.commit(*[stored(table).replace(open_table(spark, data_dir, table)) for table in missing])
+    return store

@@ -8,21 +8,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loginrisk.functions.clock import HOUR, floor_time
+from loginrisk.functions.clock import DAY, HOUR, dates_through, floor_time
 from loginrisk.functions.columns import present
 from loginrisk.functions.logins import failed, has_address, in_login_order, login_date, login_time, succeeded
 from loginrisk.operators.joins import look_up
 from loginrisk.settings import DEFAULT_SETTINGS
 from loginrisk.sources.scratch import materialize
-from loginrisk.sources.store import StoredTable, Write
-from loginrisk.streaming.runner import Batch, dates_near, run_into_store
-
-FAILURE_DAYS = StoredTable("failure_days", key=("user_id", "login_date"))
-FIRST_DEVICES = StoredTable("first_devices", key=("user_id",))
-NEW_DEVICE_ALERTS = StoredTable("new_device_alerts", key=("user_id", "device_id"))
-SESSIONS = StoredTable("sessions", key=("end_date", "user_id", "device_id", "started_at"))
-ADDRESS_TALLIES = StoredTable("address_tallies")
-SPRAY_ALERTS = StoredTable("spray_alerts", key=("ip_address", "window_start"))
+from loginrisk.sources.store import Derived, StoredTable, Write, date_of
+from loginrisk.streaming.runner import Batch, run_into_store
+
+# Sessions of over a day have no date here, so that all others can be found from the date of any login in them.
+_END_OF_SHORT_SESSION = Derived(
+    "end_date", "IF(ended_at <= started_at + INTERVAL 1 DAY, CAST(ended_at AS DATE), NULL)", ("started_at", "ended_at")
+)
+_USER_DAY = ("user_id", "login_date")
+
+FAILURE_TALLIES = StoredTable("failure_tallies", _USER_DAY, partition_by="login_date", bucket_by="user_id")
+FAILURE_DAYS = StoredTable("failure_days", _USER_DAY, partition_by="login_date")
+FIRST_DEVICES = StoredTable("first_devices", key=("user_id",), bucket_by="user_id")
+NEW_DEVICE_ALERTS = StoredTable("new_device_alerts", key=("user_id", "device_id"), bucket_by="user_id")
+SESSIONS = StoredTable(
+    "sessions", ("user_id", "device_id", "started_at", "ended_at"), _END_OF_SHORT_SESSION, bucket_by="user_id"
+)
+ADDRESS_TALLIES = StoredTable("address_tallies", partition_by=date_of("quarter", "login_date"), bucket_by="ip_address")
+SPRAY_ALERTS = StoredTable("spray_alerts", ("ip_address", "window_start"), date_of("window_start", "window_date"))
 
 _QUARTER = HOUR / 4
 
@@ -30,18 +39,27 @@ _QUARTER = HOUR / 4
 def start_failure_days(
     logins: DataFrame, target: str, min_failures: int = DEFAULT_SETTINGS.many_failures, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row in ``FAILURE_DAYS`` for each user and date that has reached ``min_failures``."""
-    days = (
-        logins.where(failed() & present("user_id"))
-        .groupBy("user_id", login_date())
-        .agg(
-            F.count("*").alias("failures"),
-            F.min("event_timestamp").alias("first_at"),
-            F.max("event_timestamp").alias("last_at"),
-        )
-        .where(F.col("failures") >= min_failures)
+    """Keep one row in ``FAILURE_DAYS`` for each user and date that has reached ``min_failures``.
+
+    The running counts rest in a table, not on the executors, so any late failure counts and no state piles up.
+    """
+    single_failures = logins.where(failed() & present("user_id")).select(
+        "user_id",
+        login_date(),
+        F.lit(1).cast("bigint").alias("failures"),
+        login_time().alias("first_at"),
+        login_time().alias("last_at"),
     )
-    return run_into_store(days, target, lambda batch: [FAILURE_DAYS.upsert(batch.rows)], every)
+    totals = [how(name).alias(name) for how, name in ((F.sum, "failures"), (F.min, "first_at"), (F.max, "last_at"))]
+
+    def step(batch: Batch) -> list[Write]:
+        counts = batch.rows
+        if batch.store.has(FAILURE_TALLIES):
+            counts = counts.union(batch.store.read(FAILURE_TALLIES, matching=counts.select(*_USER_DAY).distinct()))
+        days = materialize(counts.groupBy(*_USER_DAY).agg(*totals))
+        return [FAILURE_TALLIES.upsert(days), FAILURE_DAYS.upsert(days.where(F.col("failures") >= min_failures))]
+
+    return run_into_store(single_failures, target, step, every)
 
 
 def start_new_device_alerts(logins: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -93,6 +111,14 @@ def merge_sessions(sessions: DataFrame, pause: timedelta) -> DataFrame:
     )
 
 
+def _possible_neighbours(logins: DataFrame, pause: timedelta) -> DataFrame:
+    """A short and a long session for each date on which a short one within ``pause`` of a login can end."""
+    end_dates = dates_through(F.col("started_at") - pause, F.col("ended_at") + pause + DAY)
+    ends = logins.select("user_id", end_dates.alias("dates")).distinct().withColumn("day", F.explode("dates"))
+    end = F.col("day").cast("timestamp_ntz")
+    return ends.select("user_id", end.alias("ended_at"), F.explode(F.array(end, end - 2 * DAY)).alias("started_at"))
+
+
 def start_sessions(
     logins: DataFrame, target: str, pause: timedelta = timedelta(minutes=30), every: str | None = None
 ) -> StreamingQuery:
@@ -114,14 +140,12 @@ def start_sessions(
                 (F.min("started_at") - pause).alias("reach_from"), (F.max("ended_at") + pause).alias("reach_to")
             )
             reopened = materialize(
-                batch.store.read(SESSIONS)
-                .where(dates_near(F.col("end_date"), sessions, F.col("started_at") - pause))
+                batch.store.read_near(SESSIONS, _possible_neighbours(sessions, pause))
                 .join(reach, ["user_id", "device_id"])
                 .where((F.col("ended_at") >= F.col("reach_from")) & (F.col("started_at") <= F.col("reach_to")))
             )
             sessions = sessions.union(reopened.select(*sessions.columns))
-        merged = merge_sessions(sessions, pause).withColumn("end_date", F.col("ended_at").cast("date"))
-        return [SESSIONS.upsert(merged, delete=reopened)]
+        return [SESSIONS.upsert(materialize(merge_sessions(sessions, pause)), delete=reopened)]
 
     return run_into_store(single_logins, target, step, every)
 
@@ -158,19 +182,20 @@ def start_spray_alerts(logins: DataFrame, target: str, min_users: int = 10, ever
     """Keep in ``SPRAY_ALERTS`` each hour in which an address mostly failed, and against ``min_users`` accounts.
 
     An hour starts at every quarter. Tallies per quarter are kept in a table, from which each batch reads only
-    the dates that it touches. Late successes can withdraw an alert.
+    the addresses and hours that it touches. Late successes can withdraw an alert.
     """
     quarter, mostly_failed = F.col("quarter"), F.col("failures") * 2 > F.col("logins")
 
     def step(batch: Batch) -> list[Write]:
         tallies = arrived = materialize(
-            batch.rows.groupBy("ip_address", quarter, F.when(failed(), F.col("user_id")).alias("failed_user"))
-            .agg(F.count("*").alias("logins"), F.count_if(failed()).alias("failures"))
-            .withColumn("login_date", quarter.cast("date"))
+            batch.rows.groupBy("ip_address", quarter, F.when(failed(), F.col("user_id")).alias("failed_user")).agg(
+                F.count("*").alias("logins"), F.count_if(failed()).alias("failures")
+            )
         )
         if batch.store.has(ADDRESS_TALLIES):
-            nearby = dates_near(F.col("login_date"), arrived, quarter - HOUR, quarter + HOUR)
-            tallies = arrived.unionByName(batch.store.read(ADDRESS_TALLIES).where(nearby))
+            sharing_an_hour = F.explode(F.array(*[quarter + count * _QUARTER for count in range(-3, 4)]))
+            nearby = arrived.select("ip_address", sharing_an_hour.alias("quarter")).distinct()
+            tallies = arrived.unionByName(materialize(batch.store.read(ADDRESS_TALLIES, matching=nearby)))
         hours = materialize(_suspect_hours(tallies, arrived, min_users))
         return [
             ADDRESS_TALLIES.append(arrived),

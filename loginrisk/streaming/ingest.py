@@ -9,22 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loginrisk.functions.clock import DAY, hours_between
+from loginrisk.functions.clock import DAY, dates_through, hours_between
 from loginrisk.functions.columns import present
 from loginrisk.functions.logins import login_date, login_time
 from loginrisk.operators import deliveries
 from loginrisk.operators.joins import look_up
 from loginrisk.schema import LOGINS
 from loginrisk.sources.scratch import materialize
-from loginrisk.sources.store import StoredTable, Write
+from loginrisk.sources.store import StoredTable, Write, range_of
 from loginrisk.sources.tables import Warehouse
-from loginrisk.streaming.runner import Batch, dates_near, run_into_store
+from loginrisk.streaming.runner import Batch, run_into_store
 
-CURRENT_LOGINS = StoredTable("current_logins", key=("event_id",), newest_by="delivery_id")
-QUARANTINE = StoredTable("invalid_deliveries", key=("delivery_id",))
-SEEN_LOGINS = StoredTable("seen_logins")
-SEEN_VERDICTS = StoredTable("seen_verdicts")
-VERDICT_MATCHES = StoredTable("verdict_matches")
+CURRENT_LOGINS = StoredTable("current_logins", key=("event_id",), partition_by=range_of("event_id"))
+QUARANTINE = StoredTable("invalid_deliveries", key=("delivery_id",), partition_by=range_of("delivery_id"))
+SEEN_LOGINS = StoredTable("seen_logins", partition_by="login_date", bucket_by="event_id")
+SEEN_VERDICTS = StoredTable("seen_verdicts", partition_by="decided_date")
+VERDICT_MATCHES = StoredTable("verdict_matches", partition_by=range_of("verdict_id"))
 
 
 def start_feed_ingest(
@@ -32,17 +32,22 @@ def start_feed_ingest(
 ) -> StreamingQuery:
     """Keep the newest valid delivery of each login in ``CURRENT_LOGINS``, and invalid ones in ``QUARANTINE``.
 
-    The table settles which delivery is newest when it is read, so a batch writes without reading it.
+    New logins are appended. Only a correction rewrites anything, and then only the range of ids that it lies in.
     """
 
     def step(batch: Batch) -> list[Write]:
         checked = materialize(deliveries.validate_logins(batch.rows, dimensions))
         late = (F.col("received_at") > login_time() + late_after).alias("late")
         newest = deliveries.newest(deliveries.valid(checked), "event_id", ["delivery_id"])
-        return [
-            CURRENT_LOGINS.upsert(newest.select(*LOGINS.columns, "delivery_id", "received_at", late)),
-            QUARANTINE.upsert(deliveries.invalid(checked)),
-        ]
+        offered = materialize(newest.select(*LOGINS.columns, "delivery_id", "received_at", late))
+        quarantine = QUARANTINE.upsert(deliveries.invalid(checked))
+        if not batch.store.has(CURRENT_LOGINS):
+            return [CURRENT_LOGINS.append(offered), quarantine]
+        held = batch.store.read(CURRENT_LOGINS, matching=offered.select("event_id"))
+        held = materialize(held.select("event_id", F.col("delivery_id").alias("held_delivery")))
+        corrections = offered.join(held, "event_id").where("delivery_id > held_delivery").drop("held_delivery")
+        new_logins = offered.join(held, "event_id", "left_anti")
+        return [CURRENT_LOGINS.append(new_logins), CURRENT_LOGINS.upsert(corrections), quarantine]
 
     return run_into_store(feed, target, step, every)
 
@@ -67,10 +72,10 @@ def start_verdict_match(
         new_verdicts = batch.rows.where(present("verdict_id")).select(*verdict_side.columns)
         sides = [(new_verdicts, new_logins)]
         if store.has(SEEN_LOGINS):
-            judged = dates_near(F.col("login_date"), new_verdicts, decided_at - within, decided_at)
-            judging = dates_near(F.col("decided_date"), new_logins, login_time(), login_time() + within)
-            sides.append((new_verdicts, store.read(SEEN_LOGINS).where(judged)))
-            sides.append((store.read(SEEN_VERDICTS).where(judging), new_logins))
+            judged = F.explode(dates_through(decided_at - within, decided_at)).alias("login_date")
+            judging = F.explode(dates_through(login_time(), login_time() + within)).alias("decided_date")
+            sides.append((new_verdicts, store.read(SEEN_LOGINS, matching=new_verdicts.select("event_id", judged))))
+            sides.append((store.read_near(SEEN_VERDICTS, new_logins.select(judging)), new_logins))
         pairs = [look_up(*pair, ["event_id"], spread_by="verdict_id") for pair in sides]
         matches = (
             reduce(DataFrame.unionByName, pairs)

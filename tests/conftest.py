@@ -5,11 +5,11 @@ import os
 import pytest
 
 from loginrisk.operators.hot_keys import SLICE_ROWS_SETTING
-from loginrisk.session import build_session
+from loginrisk.session import build_session, session_conf
 from loginrisk.sources.tables import Warehouse, read_warehouse
 from tests.awkward import awkward_tables
 from tests.golden import TABLES
-from tests.support import session_conf, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,14 +29,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {scale}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

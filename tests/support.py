@@ -103,23 +103,17 @@ def final_plan(result) -> str:
 
 
 @contextmanager
-def stopped_before_commit():
-    """Let the job in the block write all its files, and stop it just before it would publish them."""
-    with mock.patch.object(Folder, "publish_text", side_effect=RuntimeError("stopped by the test")):
-        with pytest.raises(Exception, match="stopped by the test"):
-            yield
+def stopped_before_commit(root: str | None = None):
+    """Let the job in the block write all its files, and stop it just before it would publish them.
 
+    With ``root``, only a commit to that store stops the job.
+    """
+    publish = Folder.publish_text
 
-@contextmanager
-def session_conf(spark, conf: dict[str, str]):
-    previous = {name: spark.conf.get(name, None) for name in conf}
-    for name, value in conf.items():
-        spark.conf.set(name, value)
-    try:
+    def stop(folder: Folder, *arguments) -> None:
+        if root is None or folder.path == f"{root}/_commits":
+            raise RuntimeError("stopped by the test")
+        publish(folder, *arguments)
+
+    with mock.patch.object(Folder, "publish_text", stop), pytest.raises(Exception, match="stopped by the test"):
         yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

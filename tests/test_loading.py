@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -11,18 +12,21 @@ from pyspark.sql import functions as F
 from loginrisk import open_warehouse, schema, score_logins
 from loginrisk.operators import quality
 from loginrisk.plans import loading
+from loginrisk.session import session_conf
 from loginrisk.sources import landing
 from loginrisk.sources.database import Database, configured_database
-from loginrisk.sources.export import current_export, export_csv
+from loginrisk.sources.export import export_csv
 from loginrisk.sources.store import Store
 from loginrisk.sources.tables import conform
 from tests.golden import EXPECTED_SCORES, TABLES
-from tests.support import assert_same_rows, at, frame, rows_of, session_conf, stopped_before_commit
+from tests.support import assert_same_rows, at, frame, login, rows_of, stopped_before_commit, write_tables
 
 LOGIN_HEADER = "event_id,user_id,event_timestamp,login_status"
 EXTRACT = {
     "dim_user": ["user_id,username", "1,ann"],
+    "dim_device": ["device_id,device_fingerprint"],
     "dim_location": ["location_id,latitude", "1,10"],
+    "dim_application": ["application_id,app_name"],
     "fact_login_events": [LOGIN_HEADER, "1,1,2025-01-01 09:00:00,success", "2,,2025-01-01 10:00:00,failure"],
 }
 FAULTS = {
@@ -69,18 +73,35 @@ def test_only_a_sound_and_finished_load_replaces_the_tables(spark, tmp_path):
     assert rows_of(quarantined.select("line_id", "line", "reason")) == [(3, '2,"open', "shape")]
 
     second = write_extract(tmp_path / "second", dim_user="2,bob")
-    with stopped_before_commit():
+    with stopped_before_commit(target):
         loading.reload_from_csv(spark, second, target)
+    assert len(list(Path(target).glob("dim_user/segment_id=*"))) == 3, "the stop came after the tables were written"
     assert users() == [("ann", load_time)]
     loading.reload_from_csv(spark, second, target, load_time=load_time)
     assert users() == [("ann", load_time), ("bob", load_time)]
     assert open_warehouse(spark, target).logins.count() == 2
 
 
+def test_a_misnamed_file_rejects_the_load_and_empties_nothing(spark, tmp_path):
+    target, extract = str(tmp_path / "warehouse"), Path(write_extract(tmp_path / "extract"))
+    (extract / "NOTES.CSV").write_text("subject\nnothing to load\n")
+    assert loading.reload_from_csv(spark, str(extract), target, ignore_other_files=True).accepted
+    (extract / "fact_login_events.csv").rename(extract / "fact_login_events_2025.csv")
+    problems = loading.reload_from_csv(spark, str(extract), target).problems
+    assert [(Path(row.table_name).name, row.problem) for row in problems] == [
+        ("fact_login_events", "no_file"),
+        ("NOTES.CSV", "unmatched_file"),
+        ("fact_login_events_2025.csv", "unmatched_file"),
+    ]
+    assert open_warehouse(spark, target).logins.count() == 2
+    with pytest.raises(ValueError, match="fact_login_events_2025.csv"):
+        loading.check_primary_keys(spark, str(extract))
+
+
 def test_a_folder_without_table_files_is_refused(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("subject\nnothing to load\n")
-    with pytest.raises(FileNotFoundError):
-        loading.warehouse_reload(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="no_file"):
+        loading.warehouse_reload(spark, str(tmp_path), strict=True)
 
 
 def test_files_are_found_by_name_and_numbered_across_splits(spark, tmp_path):
@@ -98,19 +119,21 @@ def test_files_are_found_by_name_and_numbered_across_splits(spark, tmp_path):
     assert all(row.line_id == row.user_id for row in users)
 
 
-def test_a_long_file_is_unpacked_in_headed_pieces(spark, tmp_path):
-    lines = [(n, 4, "dim_user", "a/b.csv", line) for n, line in enumerate(["user_id", *map(str, range(50))])]
-    folders = landing.write_csv_folders(frame(spark, schema.LANDING_LINES, lines), str(tmp_path), lines_per_piece=10)
-    pieces = [path.read_text("utf-8-sig").splitlines() for path in Path(folders[4]).rglob("*.txt")]
-    assert [piece[0] for piece in pieces] == ["user_id"] * 6
-    assert sorted(int(line) for piece in pieces for line in piece[1:]) == list(range(50))
+def test_a_quarantined_landing_line_keeps_its_own_file_and_line(spark, tmp_path):
+    texts = ["user_id,username", *[f"{n},u{n}" for n in range(40)], "broken"]
+    lines = [(1000 + 2 * n, 4, "dim_user", "a/b.csv", line) for n, line in enumerate(texts)]
+    loading.warehouse_reload(spark, write_tables(tmp_path / "data", {schema.LANDING_LINES: lines}), f"{tmp_path}/store")
+    quarantined = Store(spark, f"{tmp_path}/store/last_load").read(loading.UNREADABLE_RECORDS)
+    assert rows_of(quarantined) == [(*lines[-1], "shape")]
 
 
 def test_an_export_replaces_the_last_and_reloads_to_the_same_tables(spark, golden, tmp_path):
     exports, target = str(tmp_path / "exports"), str(tmp_path / "warehouse")
     export_csv(golden.with_logins(golden.logins.limit(1)), exports)
-    export_csv(golden, exports)
-    queue = loading.csv_to_queue_run(spark, current_export(spark, exports), target, length=3)
+    refused = frame(spark, schema.LOGINS, [login(98, "2026-01-01", status=""), login(99, "2026-01-01", user=404)])
+    export_csv(golden.with_logins(golden.logins.union(refused)), exports)
+    assert len(list(Path(exports).glob("exports/*"))) == 1
+    queue = loading.csv_to_queue_run(spark, exports, target, length=3)
     assert rows_of(queue.select("priority_rank", "username")) == [(1, "user6"), (2, "user33"), (3, "user16")]
     for table, rows in open_warehouse(spark, target).tables():
         assert rows.dtypes == [(field.name, field.type) for field in table.fields]
@@ -120,12 +143,41 @@ def test_an_export_replaces_the_last_and_reloads_to_the_same_tables(spark, golde
 def test_a_database_load_is_repeated_if_rows_were_doubled_and_can_be_scored(spark, golden, monkeypatch):
     database, replace_rows = configured_database(spark), Database._replace_rows
     written = iter([golden.with_logins(golden.logins.union(golden.logins)), golden])
-    monkeypatch.setattr(Database, "_replace_rows", lambda self, _: replace_rows(self, next(written)))
+    monkeypatch.setattr(Database, "_replace_rows", lambda self, _: replace_rows(self, next(written).tables()))
     assert database.load(golden) == {table.name: len(rows) for table, rows in TABLES.items()}
     scores = score_logins(database.read_warehouse(spark)).select("event_id", "composite_score")
     assert sorted(rows_of(scores)) == sorted(EXPECTED_SCORES.items())
 
 
+@contextmanager
+def jvm_zone(spark, name: str):
+    zones = spark.sparkContext._jvm.java.util.TimeZone
+    earlier = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(name))
+    try:
+        yield
+    finally:
+        zones.setDefault(earlier)
+
+
+def test_skipped_and_repeated_hours_survive_a_jvm_outside_utc_or_the_job_refuses(spark, golden):
+    moments = ["2025-03-09 02:30:00.000001", "2025-11-02 01:30:00", "2025-11-02 05:30:00", "2025-11-02 06:30:00"]
+    logins = [login(event_id, moment) for event_id, moment in enumerate(moments)]
+    warehouse = golden.with_logins(frame(spark, schema.LOGINS, logins))
+    with_timestamps, with_text = configured_database(spark), configured_database(spark)
+    with jvm_zone(spark, "UTC"):
+        with_timestamps.load(warehouse)
+    with jvm_zone(spark, "America/New_York"):
+        with_text.load(warehouse)
+        assert_same_rows(with_text.read(spark, schema.LOGINS), logins)
+        with pytest.raises(RuntimeError, match="user.timezone=UTC"):
+            with_timestamps.read(spark, schema.LOGINS)
+        with pytest.raises(RuntimeError, match="user.timezone=UTC"):
+            with_timestamps.load(golden)
+    with jvm_zone(spark, "UTC"):
+        assert_same_rows(with_timestamps.read(spark, schema.LOGINS), logins)
+
+
 @pytest.mark.parametrize("supplied", [True, False])
 def test_only_an_omitted_column_takes_the_load_time(spark, supplied):
     load_time, users = at("2025-06-15 00:00:00"), spark.sql("SELECT 'ann' AS username, '7' AS user_id")

@@ -11,7 +11,8 @@ from loginrisk.models import anomaly, segments
 from loginrisk.operators.rules import POINT_COLUMNS
 from loginrisk.plans import backtesting_sql, learning, scoring_sql, tuning_sql
 from loginrisk.schema import LOGINS
-from tests.support import assert_same_rows, frame, login, rows_of, session_conf, sql_rows
+from loginrisk.session import session_conf
+from tests.support import assert_same_rows, frame, login, rows_of, sql_rows
 
 
 def roc_area(positives, negatives) -> float:
@@ -104,11 +105,15 @@ def test_anomaly_traits_ignore_the_ids(spark, awkward_data):
     assert_same_rows(*[anomaly.with_traits(warehouse.with_logins(rows), "identity") for rows in (logins, renumbered)])
 
 
-def test_peers_foresee_first_uses_better_than_popularity(spark, medium_data, tmp_path):
-    suggestions = learning.access_affinity_model(spark, medium_data, str(tmp_path)).collect()
-    used = sql_rows(medium_data, "SELECT user_id, application_id FROM fact_login_events WHERE login_status = 'success'")
-    assert not {(row.user_id, row.item_id) for row in suggestions if row.kind == "application"} & set(used)
-    assert all(0 < row.affinity <= 1 and 1 <= row.affinity_rank <= 5 for row in suggestions)
+def test_every_first_use_is_rated_and_peers_foresee_them_better_than_popularity(spark, medium_data, tmp_path):
+    rated = learning.access_affinity_model(spark, medium_data, str(tmp_path)).collect()
+    first_uses = " UNION ALL ".join(
+        f"""SELECT date_trunc('month', min(event_timestamp))::DATE, user_id, '{kind}', {kind}_id
+        FROM {scoring_sql.matched()} GROUP BY user_id, {kind}_id"""
+        for kind in ("application", "location")
+    )
+    assert_same_rows([row[:4] for row in rated], sql_rows(medium_data, first_uses))
+    assert all(0 <= row.affinity <= 1 and row.plausible is not None for row in rated)
     quality = {row.kind: row for row in Store(spark, tmp_path).read(learning.AFFINITY_QUALITY).collect()}
     assert quality["application"].foreseen_by_peers > quality["application"].foreseen_by_popularity + 0.1
-    assert quality["location"].foreseen_by_peers >= quality["location"].foreseen_by_popularity
+    assert quality["location"].foreseen_by_peers > 1.2 * quality["location"].foreseen_by_popularity

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 from loginrisk import score_logins
+from loginrisk.operators import slices
 from loginrisk.plans import behavior, scoring
-from tests.support import final_plan, session_conf
+from loginrisk.session import session_conf
+from tests.support import final_plan
 
 
 def login_scans(plan: str) -> list[str]:
@@ -38,6 +41,13 @@ def test_no_window_holds_a_whole_hot_user(spark, awkward_data, hot_keys):
     assert ["user_id"] not in keys
 
 
+def test_a_table_is_probed_for_hot_keys_only_once(spark, awkward_data, hot_keys):
+    scoring.risk_scores(spark, awkward_data)
+    with mock.patch.object(slices, "draw_probes") as probed:
+        scoring.priority_queue(spark, awkward_data)
+    probed.assert_not_called()
+
+
 def test_the_queue_is_cut_before_it_is_ranked(spark, small_data):
     plan = final_plan(scoring.priority_queue(spark, small_data))
     assert plan.index("rank(") < plan.index("TakeOrderedAndProject(limit=20")

@@ -54,10 +54,11 @@ def test_derived_tables_follow_every_change_to_the_logins(spark, awkward_data, t
     behavior.daily_user_baseline(spark, target, target)
 
     feeds.feed_append(spark, awkward_data, target)
-    assert not feeds.late_event_rescore(spark, awkward_data, target).isEmpty()
-    assert feeds.late_event_rescore(spark, awkward_data, target).isEmpty()
+    moves, run_no = rows_of(feeds.late_event_rescore(spark, awkward_data, target)), Store(spark, target).version
+    assert moves and feeds.late_event_rescore(spark, awkward_data, target).isEmpty()
 
     store, warehouse = Store(spark, target), open_warehouse(spark, target)
+    assert_same_rows(store.read(derived.SCORE_MOVES).where(f"run_no = {run_no}").drop("run_no"), moves)
     scores = store.read(derived.SCORES)
     assert_same_rows(scores, score_logins(warehouse, scoring.WATCHFUL_SETTINGS).select(*scores.columns))
     assert_same_rows(store.read(derived.BASELINES), daily_baselines(warehouse.logins))

@@ -14,8 +14,9 @@ from loginrisk.operators.backtest import diff_runs
 from loginrisk.operators.slices import before
 from loginrisk.plans import scoring, scoring_sql, tuning, tuning_sql
 from loginrisk.schema import LOGINS
+from loginrisk.session import session_conf
 from tests.golden import EXPECTED_SCORES
-from tests.support import assert_matches_sql, frame, login, rows_of, session_conf
+from tests.support import assert_matches_sql, frame, login, rows_of
 
 
 def reasons_for(spark, golden, logins) -> dict[int, str]:

@@ -15,7 +15,8 @@ from loginrisk.operators.hot_keys import MAX_PARTS, SLICE_ROWS_SETTING
 from loginrisk.operators.joins import look_up
 from loginrisk.operators.ranking import assign_keys, top_per_group, with_rank
 from loginrisk.operators.slices import Slices, before, over_groups, position, through, whole
-from tests.support import assert_same_rows, final_plan, rows_of, session_conf
+from loginrisk.session import session_conf
+from tests.support import assert_same_rows, final_plan, rows_of
 
 ROWS = st.lists(
     st.tuples(st.sampled_from([1, 1, 1, 2, None]), st.sampled_from([1, 2, None]), st.none() | st.integers(-9, 9)),

@@ -6,20 +6,22 @@ from pathlib import Path
 
 import pytest
 
+from loginrisk.session import session_conf
 from loginrisk.sources import store as store_module
 from loginrisk.sources import user_history
 from loginrisk.sources.scratch import scratch_folder, temporary_scratch
-from loginrisk.sources.store import Store, StoredTable
+from loginrisk.sources.store import KEY_BUCKETS_SETTING, Store, StoredTable, range_of
 from tests.support import final_plan, rows_of, stopped_before_commit
 
 PLAIN = StoredTable("plain", key=("id",))
 SPLIT = StoredTable("split", key=("id",), partition_by="value")
-VERSIONED = StoredTable("versioned", key=("id",), newest_by="value")
+BUCKETED = StoredTable("bucketed", key=("id",), partition_by=range_of("id"), bucket_by="id")
 
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store(spark, tmp_path / "a store")
+    with session_conf(spark, {KEY_BUCKETS_SETTING: "3"}):
+        return Store(spark, tmp_path / "a store")
 
 
 def pairs(spark, *rows):
@@ -34,7 +36,7 @@ def folders_of(store: Store, table: StoredTable) -> set[Path]:
     return {Path(file).parent for file in store.read(table).inputFiles()}
 
 
-@pytest.mark.parametrize("table", [PLAIN, SPLIT], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [PLAIN, SPLIT, BUCKETED], ids=lambda table: table.name)
 def test_appends_upserts_and_deletions(spark, store, table):
     store.commit(table.replace(pairs(spark, (1, 10), (2, 20), (3, 30))))
     store.commit(table.upsert(pairs(spark, (1, 11), (4, 40)), delete=pairs(spark, (1, 0), (2, 0))))
@@ -45,23 +47,34 @@ def test_appends_upserts_and_deletions(spark, store, table):
     assert sorted(rows_of(store.read(table, matching=spark.range(2, 5)))) == [(2, 22), (3, 30)]
 
 
-def test_the_highest_version_wins_also_after_compaction(spark, store):
-    for versions in [(5, 1), (9, 2), (7, 3)]:
-        store.commit(VERSIONED.upsert(pairs(spark, *enumerate(versions))))
-    store.compact(VERSIONED)
-    store.commit(VERSIONED.upsert(pairs(spark, (0, 8), (1, 4))))
-    assert content(store, VERSIONED) == [(0, 9), (1, 4)]
-    assert len(folders_of(store, VERSIONED)) == 2
-
-
-def test_small_segments_are_merged_without_rewriting_the_table(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_COUNT", 2)
-    store.commit(PLAIN.replace(pairs(spark, *[(key, 0) for key in range(6)])))
-    first = folders_of(store, PLAIN)
-    for n in range(1, 5):
-        store.commit(PLAIN.append(pairs(spark, (10 + n, n))), PLAIN.upsert(pairs(spark, (0, n)), pairs(spark, (n, 0))))
-    assert content(store, PLAIN) == [(0, 4), (5, 0), (11, 1), (12, 2), (13, 3), (14, 4)]
-    assert first < folders_of(store, PLAIN) and len(folders_of(store, PLAIN)) == 3
+def test_an_upsert_rewrites_only_the_partitions_that_hold_its_keys(spark, store):
+    store.commit(SPLIT.replace(pairs(spark, (1, 10), (2, 20), (3, 20), "(4, NULL)", "(5, NULL)")))
+    first = store.partitions(SPLIT)
+    store.commit(SPLIT.upsert(pairs(spark, (2, 30)), delete=pairs(spark, (4, 0))), SPLIT.append(pairs(spark, (6, 20))))
+    assert content(store, SPLIT) == [(1, 10), (2, 30), (3, 20), (5, None), (6, 20)]
+    assert [name for name in first if store.partitions(SPLIT)[name] == first[name]] == ["value=10"]
+    assert "Join" not in final_plan(store.read(SPLIT))
+
+
+def test_compaction_rewrites_only_scattered_partitions(spark, store):
+    store.commit(SPLIT.replace(pairs(spark, (1, 10), (2, 20))))
+    first = store.partitions(SPLIT)
+    for key in (3, 4):
+        store.commit(SPLIT.append(pairs(spark, (key, 20))))
+    assert store.compact(SPLIT, min_segments=4) == [] and store.compact(SPLIT) == ["value=20"]
+    assert content(store, SPLIT) == [(1, 10), (2, 20), (3, 20), (4, 20)]
+    assert store.partitions(SPLIT)["value=10"] == first["value=10"] and len(folders_of(store, SPLIT)) == 2
+
+
+def test_only_superseded_folders_of_this_run_are_freed(spark, store, monkeypatch):
+    store.commit(SPLIT.replace(pairs(spark, (1, 10), (2, 20))))
+    monkeypatch.setattr(store_module, "_own_folders", set())
+    for value in (30, 40):
+        store.commit(SPLIT.upsert(pairs(spark, (2, value))))
+    of_earlier_run, of_this_run = sorted(store.unused_folders())
+    assert store.free_unused() == [of_earlier_run] and of_earlier_run.endswith("value=20")
+    assert Path(of_earlier_run).exists() and not Path(of_this_run).exists()
+    assert content(store, SPLIT) == [(1, 10), (2, 40)]
 
 
 def test_a_failed_or_stopped_commit_changes_no_table(spark, store):
