@@ -16,7 +16,7 @@ from loginrisk.operators.rules import POINT_COLUMNS
 from loginrisk.operators.slices import Slices, over_groups, through
 from loginrisk.schema import LOGIN_ORDER
 from loginrisk.settings import DEFAULT_SETTINGS
-from loginrisk.sources.scratch import materialize
+from loginrisk.sources.scratch import materialize, release
 
 ALERT_FROM = DEFAULT_SETTINGS.medium_from
 
@@ -111,10 +111,13 @@ def _sent_by_doubling(alerts: DataFrame, quiet: timedelta) -> DataFrame:
     while True:
         reached = materialize(sent.join(jumps, ["user_id", "alert"]).select("user_id", F.col("next").alias("alert")))
         if reached.isEmpty():
+            release(jumps, reached)
             return sent
         sent = sent.unionByName(reached)
         first_leg, second_leg = jumps.withColumnRenamed("next", "via"), jumps.withColumnRenamed("alert", "via")
-        jumps = materialize(look_up(first_leg, second_leg, ["user_id", "via"], spread_by="alert").drop("via"))
+        doubled = materialize(look_up(first_leg, second_leg, ["user_id", "via"], spread_by="alert").drop("via"))
+        release(jumps)
+        jumps = doubled
 
 
 def _next_due(alerts: DataFrame, quiet: timedelta) -> DataFrame:

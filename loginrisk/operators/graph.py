@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginrisk.functions.columns import present
-from loginrisk.functions.logins import login_time, succeeded
+from loginrisk.functions.logins import in_login_order, login_time, succeeded
 from loginrisk.operators.feedback import labels
 from loginrisk.operators.joins import look_up
-from loginrisk.operators.slices import Slices, over_groups, whole
+from loginrisk.operators.slices import Slices, before, over_groups, whole
+from loginrisk.schema import LOGIN_ORDER
 from loginrisk.sources.scratch import materialize, release
 
 
@@ -73,42 +74,56 @@ def device_groups(logins: DataFrame) -> DataFrame:
 def trace_compromise(logins: DataFrame, verdicts: DataFrame) -> DataFrame:
     """When each account could first have been reached from a confirmed break-in, moving only forward in time.
 
-    All of an account's or a device's logins from its first tainted one onward are tainted, so the state is one
-    time per account. Each pass spreads only from the accounts whose time has just moved earlier.
+    A pass taints all that follows a tainted login on its device, and then on its account. Each login also points
+    at one that would taint it, and every pass doubles the reach of those pointers, so a long chain takes a
+    logarithmic number of passes. Tainted logins leave the table once they have been passed on.
     """
     successes = _successes_on_devices(logins).select("event_id", "user_id", "device_id", "event_timestamp")
-    break_ins = materialize(
-        successes.join(labels(verdicts).where("confirmed"), "event_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.min("event_timestamp").alias("exposed_at"))
-    )
     shared_devices = materialize(
         successes.groupBy("device_id").agg((F.min("user_id") < F.max("user_id")).alias("shared")).where("shared")
     )
-    uses = materialize(look_up(successes, shared_devices, ["device_id"], "left_semi"))
-
-    def spread(tainted: DataFrame, source: str, target: str) -> DataFrame:
-        later_uses = look_up(uses, tainted, [source]).where(login_time() >= F.col("exposed_at"))
-        return later_uses.groupBy(target).agg(F.min("event_timestamp").alias("exposed_at"))
-
-    exposure = break_ins.withColumn("moved", F.lit(True))
-    while not exposure.where("moved").isEmpty():
-        devices = materialize(spread(exposure.where("moved"), "user_id", "device_id"))
-        offers = spread(devices, "device_id", "user_id").withColumn("moved", F.lit(True))
-        exposure = materialize(
-            exposure.withColumn("moved", F.lit(False))
-            .unionByName(offers)
-            .groupBy("user_id")
-            .agg(F.min(F.struct("exposed_at", "moved")).alias("earliest"))
-            .select("user_id", "earliest.*")
+    uses = materialize(
+        look_up(successes, shared_devices, ["device_id"], "left")
+        .join(labels(verdicts).where("confirmed").select("event_id", "confirmed"), "event_id", "left")
+        .where("shared OR confirmed")
+        .select(*successes.columns, present("confirmed").alias("confirmed"))
+    )
+    by_device, by_user = (Slices.plan(uses, [key], LOGIN_ORDER) for key in ("device_id", "user_id"))
+    previous, tainted = before(F.max, in_login_order()), F.col("tainted")
+    linked = by_user.window(by_device.window(uses, {"on_device": previous}), {"of_user": previous})
+    ancestor = F.greatest("on_device", "of_user")["event_id"]
+    state = materialize(linked.select(*uses.columns, F.col("confirmed").alias("tainted"), ancestor.alias("ancestor")))
+    release(shared_devices, uses)
+
+    def spread(slices: Slices, rows: DataFrame) -> DataFrame:
+        exposed = slices.window(rows, {"exposed_at": whole(F.min, F.when(tainted, login_time()))})
+        reached = (login_time() >= F.col("exposed_at")).eqNullSafe(True)
+        return exposed.withColumns({"passed_on": tainted, "tainted": reached})
+
+    clean, clean_before = state.where(~tainted).count(), None
+    while clean != clean_before:
+        ancestors = state.where(~tainted).select("event_id", "ancestor").toDF("clean_ancestor", "further")
+        # A login without a pointer looks itself up, so that null is no hot key.
+        pointed_at = F.coalesce("ancestor", "event_id") == F.col("clean_ancestor")
+        jumped = state.join(ancestors, pointed_at, "left").withColumns(
+            {"tainted": tainted | F.isnull("clean_ancestor"), "ancestor": F.col("further")}
         )
-
+        reached = spread(by_user, spread(by_device, jumped).select(*state.columns))
+        still_needed = ~F.col("passed_on") | F.col("confirmed") | (login_time() == F.col("exposed_at"))
+        earlier, state = state, materialize(reached.where(still_needed).select(*state.columns))
+        release(earlier)
+        clean, clean_before = state.where(~tainted).count(), clean
+
+    exposure = materialize(
+        state.where(tainted)
+        .groupBy("user_id")
+        .agg(F.min("event_timestamp").alias("exposed_at"), F.bool_or("confirmed").alias("confirmed"))
+    )
+    release(state)
     return (
         look_up(successes.withColumnRenamed("event_timestamp", "exposed_at"), exposure, ["user_id", "exposed_at"])
-        .groupBy("user_id")
-        .agg(F.min("exposed_at").alias("exposed_at"), F.min("event_id").alias("first_event_id"))
-        .join(break_ins.select("user_id", F.lit(True).alias("confirmed")), "user_id", "left")
-        .withColumn("confirmed", present("confirmed"))
+        .groupBy("user_id", "exposed_at")
+        .agg(F.min("event_id").alias("first_event_id"), F.bool_or("confirmed").alias("confirmed"))
     )
 
 
@@ -137,11 +152,14 @@ def spread_risk(scores: DataFrame, steps: int = 10) -> DataFrame:
     blended = (F.col("own_risk") + (F.col("shared_risk") + private_risk) / F.col("devices")) / 2
     # Sliced windows read their input twice, so with hot keys no step may be left to recomputation.
     steps_per_write = 1 if by_user.cuts or by_device.cuts else 5
+    written = links
     for step in range(1, steps + 1):
         device_totals = by_device.window(links, {"device_total": whole(F.sum, risk)})
         links = by_user.window(device_totals, over_shared_devices).select(*fixed, blended.alias("risk"))
         if step % steps_per_write == 0:
             links = materialize(links)
+            release(written)
+            written = links
 
     return users.join(links.groupBy("user_id").agg(F.max(risk).alias("risk")), "user_id", "left").select(
         "user_id", "own_risk", F.coalesce(risk, "own_risk").alias("spread_risk")

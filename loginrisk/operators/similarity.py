@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +13,42 @@ from loginrisk.operators.joins import look_up
 from loginrisk.operators.slices import over_groups, position, whole
 from loginrisk.sources.scratch import materialize
 
+# A band of a signature is this many min-hashes. There are enough bands that a pair right at the threshold is missed
+# with no more than this chance; more similar pairs are missed far less often.
+_HASHES_PER_BAND = 4
+_MISS_CHANCE = 0.005
+
 
 def similar_sources(logins: DataFrame, min_targets: int = 10, min_similarity: float = 0.5) -> DataFrame:
-    """Every pair of addresses whose sets of failed-against accounts reach a Jaccard similarity."""
+    """The pairs of addresses whose sets of failed-against accounts reach a Jaccard similarity, with exact values.
+
+    Addresses with equal sets are searched once, as the lowest of them.
+    """
     targets = ranked_targets(logins, min_targets)
-    candidates = materialize(candidate_pairs(targets, min_similarity))
-    return (
-        look_up(_as_side(targets, "small"), candidates, ["small"], spread_by="user_id")
-        .join(_as_side(targets, "large"), ["large", "user_id"])
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "user_id")).alias(f"half_{half}") for half in (0, 1)])
+    sets = materialize(targets.groupBy("ip_address", "size").agg(digest.alias("digest")))
+    classes = materialize(over_groups(sets, ["digest"], ["ip_address"], lowest=whole(F.min, F.col("ip_address"))))
+    lowest = classes.where("ip_address = lowest")
+    distinct_sets = materialize(look_up(targets, lowest, ["ip_address"], "left_semi", spread_by="user_id"))
+
+    candidates = materialize(candidate_pairs(distinct_sets, min_similarity))
+    similarity = _jaccard(F.col("shared_users"), F.col("small_size"), F.col("large_size"))
+    links = materialize(
+        look_up(_as_side(distinct_sets, "small"), candidates, ["small"], spread_by="user_id")
+        .join(_as_side(distinct_sets, "large"), ["large", "user_id"])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_users"))
-        .select(
-            F.least("small", "large").alias("ip_a"),
-            F.greatest("small", "large").alias("ip_b"),
-            "shared_users",
-            _jaccard(F.col("shared_users"), F.col("small_size"), F.col("large_size")).alias("similarity"),
-        )
+        .select("small", "large", "shared_users", similarity.alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
+        .union(lowest.select("ip_address", "lowest", "size", F.lit(1.0)))
+    )
+    members = classes.select("lowest", "ip_address")
+    halves = materialize(look_up(members.toDF("small", "one"), links, ["small"], spread_by="one"))
+    ends = [F.least("one", "other").alias("ip_a"), F.greatest("one", "other").alias("ip_b")]
+    return (
+        look_up(members.toDF("large", "other"), halves, ["large"], spread_by="other")
+        .where("small <> large OR one < other")
+        .select(*ends, "shared_users", "similarity")
     )
 
 
@@ -44,19 +65,33 @@ def ranked_targets(logins: DataFrame, min_targets: int) -> DataFrame:
 
 
 def candidate_pairs(targets: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of a smaller and a larger set that may be similar; no similar pair is missed.
+    """Pairs of a smaller and a larger set that agree in a whole band of their MinHash signatures.
 
-    These are the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection" (2008). Two sets can share no more than what is left of either from their first common target, so
-    only rare, leading targets are joined, and accounts that everybody attacks do not pair everybody up.
+    Sets that merely draw on one pool of accounts seldom do. Before that, an address is set aside if no other one has
+    any of its rarest targets among its own rarest (the prefix filter). That loses no pair, and it keeps accounts
+    that everybody attacks from pairing everybody up.
     """
-    left, size = F.col("left"), F.col("size")
-    small = _as_side(targets.where(_jaccard(left, size, size) >= min_similarity), "small", "size", "left")
-    large = _as_side(targets.where(_jaccard(left, left, size) >= min_similarity), "large", "size", "left")
-    at_best = _jaccard(F.least("small_left", "large_left"), F.col("small_size"), F.col("large_size"))
+    leading = targets.where(F.col("left") / F.col("size") >= min_similarity)
+    suits_smaller_set = _jaccard(F.col("left"), F.col("size"), F.col("size")) >= min_similarity
+    can_pair = (F.count("*") > 1) & F.bool_or(suits_smaller_set)
+    contested = materialize(leading.groupBy("user_id").agg(can_pair.alias("can_pair")).where("can_pair"))
+    promising = look_up(leading, contested, ["user_id"], "left_semi", spread_by="ip_address").select("ip_address")
+
+    band_fails = max(1 - min_similarity**_HASHES_PER_BAND, _MISS_CHANCE)
+    bands = F.sequence(F.lit(1), F.lit(math.ceil(math.log(_MISS_CHANCE, band_fails))))
+    min_hashes = [F.min(F.xxhash64(F.lit(row), "band", "user_id")) for row in range(_HASHES_PER_BAND)]
+    signatures = materialize(
+        look_up(targets, materialize(promising.distinct()), ["ip_address"], "left_semi", spread_by="user_id")
+        .withColumn("band", F.explode(bands))
+        .groupBy("ip_address", "size", "band")
+        .agg(F.xxhash64(*min_hashes).alias("signature"))
+        .drop("band")
+    )
+    small, large = (signatures.toDF(side, f"{side}_size", "signature") for side in ("small", "large"))
     return (
-        look_up(small, large, ["user_id"], spread_by="small")
-        .where(F.expr("(small_size, small) < (large_size, large)") & (at_best >= min_similarity))
+        look_up(small, large, ["signature"], spread_by="small")
+        .where(F.expr("(small_size, small) < (large_size, large)"))
+        .where(F.col("small_size") / F.col("large_size") >= min_similarity)
         .select("small", "large", "small_size", "large_size")
         .distinct()
     )

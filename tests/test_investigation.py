@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from datetime import timedelta
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -11,7 +14,7 @@ from loginrisk import open_warehouse, score_logins
 from loginrisk.operators import alerts, graph, similarity
 from loginrisk.plans import investigation, investigation_sql
 from loginrisk.schema import LOGINS, VERDICTS
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, login, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, login, rows_of, write_tables
 
 START = at("2025-03-09 00:00:00")
 
@@ -98,6 +101,19 @@ def test_taint_follows_a_chain_until_it_would_run_backward_in_time(spark):
     assert_same_rows(reached, expected)
 
 
+def test_a_long_chain_takes_few_passes_and_little_scratch_space(spark):
+    users = random.Random(5).sample(range(1000, 2000), 220)
+    logins = [login(n, START + timedelta(minutes=n), users[n // 2], device=(n + 1) // 2) for n in range(440)]
+    expected = reach_by_brute_force(logins, {41})
+    assert len(expected) == 200
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders_before = len(list(scratch.iterdir()))
+    with mock.patch.object(graph, "materialize", wraps=graph.materialize) as written:
+        reached = graph.trace_compromise(frame(spark, LOGINS, logins), frame(spark, VERDICTS, confirming([41])))
+    assert_same_rows(reached, expected)
+    assert written.call_count <= 16 and len(list(scratch.iterdir())) == folders_before + 1
+
+
 def test_graphs_without_logins(spark, empty_data):
     assert investigation.shared_device_groups(spark, empty_data).isEmpty()
     assert investigation.compromise_reach(spark, empty_data).isEmpty()
@@ -113,6 +129,24 @@ def test_accounts_that_every_address_attacks_make_no_candidates(spark):
     assert_same_rows(similarity.similar_sources(logins), [("accomplice", "address-0", 10, 0.5)])
 
 
+def test_a_spray_over_one_pool_makes_few_candidates_and_planted_pairs_are_found(spark):
+    draw = random.Random(6)
+    targets = {f"bot-{n:04d}": set(draw.sample(range(200), 20)) for n in range(2000)}
+    for n in range(200):
+        kept = draw.sample(sorted(targets[f"bot-{n:04d}"]), draw.choice([10, 12, 15, 20]))
+        targets[f"twin-{n:04d}"] = {*kept, *range(1000 + 10 * n, 1000 + 10 * n + len(kept) % 10 * 2)}
+    targets.update({f"clone-{n}": targets["bot-0000"] for n in range(5)})
+    attempts = [(address, user) for address, users in targets.items() for user in users]
+    rows = [login(n, START, user, status="failure", address=address) for n, (address, user) in enumerate(attempts)]
+    logins = frame(spark, LOGINS, rows)
+    assert similarity.candidate_pairs(similarity.ranked_targets(logins, 10), 0.5).count() < 0.01 * 2000 * 1999 / 2
+
+    overlaps = ((a, b, len(targets[a] & targets[b])) for a, b in itertools.combinations(sorted(targets), 2))
+    measured = ((a, b, shared, shared / len(targets[a] | targets[b])) for a, b, shared in overlaps if shared >= 5)
+    expected, found = {pair for pair in measured if pair[3] >= 0.5}, rows_of(similarity.similar_sources(logins))
+    assert set(found) <= expected and len(set(found)) == len(found) >= 0.97 * len(expected) > 200
+
+
 def test_throttling_by_joins_agrees_for_busy_users(spark, awkward_data, hot_keys):
     sent = alerts.throttle(score_logins(open_warehouse(spark, awkward_data)), fold_limit=20)
     assert_matches_sql(sent, awkward_data, investigation_sql.THROTTLED_ALERTS)
