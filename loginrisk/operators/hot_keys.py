@@ -6,7 +6,9 @@ work is spread: every row is processed, and a wrong estimate costs time but neve
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import lru_cache
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,25 @@ DEFAULT_SLICE_ROWS = 25_000
 MAX_PARTS = 32_768
 _PROBES_PER_PART = 64
 
+Finding = TypeVar("Finding")
+
+
+def probed_once(rows: DataFrame, probe: Callable[[DataFrame], Finding]) -> Finding:
+    """``probe(rows)``, remembered for the same query on the same files, as a database keeps statistics on a table.
+
+    A new version of a stored table has new files. A stale finding would cost time but change no result.
+    """
+    setting = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
+    found = _findings(probe, setting, rows.semanticHash(), rows.schema.simpleString(), hash(tuple(rows.inputFiles())))
+    if not found:
+        found.append(probe(rows))
+    return found[0]
+
+
+@lru_cache(maxsize=64)
+def _findings(*identity: object) -> list:
+    return []
+
 
 def draw_probes(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """Random probes of ``rows``, and how many of them stand for one part; None if no group can be hot."""

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loginrisk.operators.hot_keys import columns_of, draw_probes, group_hash, in_groups
+from loginrisk.operators.hot_keys import columns_of, draw_probes, group_hash, in_groups, probed_once
 
 # Lists that do not grow with the logins, such as locations or distinct scores, are broadcast up to this size.
 _CATALOG_BYTES = 32 << 20
@@ -52,12 +52,15 @@ def look_up(
 def _salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The number of salts for a row's key: a power of two if it is hot, else 1. None if no key is hot."""
     key_types = columns_of(rows, keys)
-    drawn = draw_probes(rows.select(group_hash(key_types).alias("group")))
-    if drawn is None:
-        return None
-    probes, per_part = drawn
-    groups_by_salts = defaultdict(list)
-    for group, count in sorted(probes.groupBy("group").count().where(F.col("count") >= 2 * per_part).collect()):
-        groups_by_salts[1 << (count // per_part).bit_length()].append(group)
+    groups_by_salts = probed_once(rows.select(group_hash(key_types).alias("group")), _hot_groups_by_salts)
     cases = [F.when(in_groups(key_types, groups), salts) for salts, groups in groups_by_salts.items()]
     return F.coalesce(*cases, F.lit(1)) if cases else None
+
+
+def _hot_groups_by_salts(groups: DataFrame) -> dict[int, list[int]]:
+    drawn, groups_by_salts = draw_probes(groups), defaultdict(list)
+    if drawn is not None:
+        probes, per_part = drawn
+        for group, count in sorted(probes.groupBy("group").count().where(F.col("count") >= 2 * per_part).collect()):
+            groups_by_salts[1 << (count // per_part).bit_length()].append(group)
+    return groups_by_salts

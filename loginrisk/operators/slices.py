@@ -16,11 +16,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from loginrisk.operators.hot_keys import columns_of, draw_probes, group_hash, in_groups
+from loginrisk.operators.hot_keys import columns_of, draw_probes, group_hash, in_groups, probed_once
 
 _GROUP = "group_hash"
 _PLACE = "place_among_cuts"
@@ -82,18 +82,8 @@ class Slices:
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Find the hot groups, and cut each after every so many of its probes."""
         key_types, order_types = columns_of(rows, keys), columns_of(rows, order)
-        drawn = draw_probes(rows.select(group_hash(key_types).alias(_GROUP), *order))
-        if drawn is None:
-            return cls(key_types, order_types)
-
-        probes, per_slice = drawn
-        group, probe = Window.partitionBy(_GROUP), F.col("probe")
-        cuts = (
-            probes.withColumns({"probe": F.row_number().over(group.orderBy(*order)), "all": F.count("*").over(group)})
-            .where((probe % per_slice == 0) & (F.col("all") - probe >= per_slice))
-            .select(_GROUP, probe, F.to_json(F.struct(_GROUP, *order), _JSON_OPTIONS))
-        )
-        found, hot_groups = sorted(cuts.collect()), {}
+        found = probed_once(rows.select(group_hash(key_types).alias(_GROUP), *order), _find_cuts)
+        hot_groups = {}
         for number, (hashed, _, _) in enumerate(found, 1):
             hot_groups.setdefault(hashed, [number]).append(number + 1)
         return cls(key_types, order_types, hot_groups, tuple(cut for _, _, cut in found))
@@ -193,6 +183,21 @@ class Slices:
         return per_slice.select(*keys, self.column, *narrowing, F.struct(*carried).alias(_CARRY))
 
 
+def _find_cuts(places: DataFrame) -> list[Row]:
+    """The cuts, in ascending order, among rows that hold a group's hash followed by the order columns."""
+    drawn, order = draw_probes(places), places.columns[1:]
+    if drawn is None:
+        return []
+    probes, per_slice = drawn
+    group, probe = Window.partitionBy(_GROUP), F.col("probe")
+    cuts = (
+        probes.withColumns({"probe": F.row_number().over(group.orderBy(*order)), "all": F.count("*").over(group)})
+        .where((probe % per_slice == 0) & (F.col("all") - probe >= per_slice))
+        .select(_GROUP, probe, F.to_json(F.struct(_GROUP, *order), _JSON_OPTIONS))
+    )
+    return sorted(cuts.collect())
+
+
 def over_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add window measures per group of ``keys``, or over all rows if there are no keys.
 
