@@ -6,9 +6,10 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,11 +88,11 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``loginrisk.plans`` that take a session and a data folder."""
+def jobs(modules: Sequence[ModuleType] = _PLANS) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of these modules that take a session and a data folder."""
     return {
         name: function
-        for module in _PLANS
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -132,16 +133,21 @@ def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> argparse
     return command
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="loginrisk", description="Behavioral risk scoring of login events.")
+def job_parser(program: str, purpose: str, offered: Mapping[str, Callable[..., DataFrame]]):
+    """A parser with a command for each job, whose options are its parameters, and its set of commands."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         command = _add_command(commands, name, job)
         command.add_argument("data_dir", help="the folder of input tables, or of CSV files for the loading jobs")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option = _OPTIONS[parameter.annotation.removesuffix(" | None")]
             command.add_argument(f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, **option)
+    return parser, commands
+
 
+def _parser() -> argparse.ArgumentParser:
+    parser, commands = job_parser("loginrisk", "Behavioral risk scoring of login events.", jobs())
     sql = _add_command(commands, "sql", query_warehouse)
     sql.add_argument("folder", help="the folder of a stored warehouse")
     sql.add_argument("statement")
@@ -157,9 +163,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("loginrisk").setLevel(logging.INFO)
     run = options.pop("run")
     run(SparkSession.getActiveSession() or build_session(), **options)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    run_command(_parser(), arguments)

@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from loginrisk import Store, cli
+from loginrisk import Store, cli, publish_view
+from loginrisk.sources.stored_warehouse import replace_warehouse
 from loginrisk.streaming.scores import TRAVEL_ALERTS
 
 
@@ -28,6 +29,13 @@ def test_a_strict_run_fails_on_a_rejected_load(spark, tmp_path):
         cli.main(["csv_to_queue_run", str(tmp_path), "--strict"])
 
 
+def test_sql_reads_a_published_view_by_name(spark, golden, tmp_path, capsys):
+    replace_warehouse(Store(spark, tmp_path), golden)
+    publish_view(spark, str(tmp_path), "alerts")
+    cli.main(["sql", str(tmp_path), "SELECT max(composite_score) AS top FROM alerts"])
+    assert "|85 |" in capsys.readouterr().out
+
+
 def test_watch_drains_an_inbox(spark, golden, golden_data, tmp_path):
     inbox, target = str(tmp_path / "inbox"), str(tmp_path / "live")
     golden.logins.write.parquet(inbox)

@@ -133,6 +133,8 @@ def test_an_export_replaces_the_last_and_reloads_to_the_same_tables(spark, golde
     refused = frame(spark, schema.LOGINS, [login(98, "2026-01-01", status=""), login(99, "2026-01-01", user=404)])
     export_csv(golden.with_logins(golden.logins.union(refused)), exports)
     assert len(list(Path(exports).glob("exports/*"))) == 1
+    with stopped_before_commit(f"{target}/views"):
+        loading.csv_to_queue_run(spark, exports, target)
     queue = loading.csv_to_queue_run(spark, exports, target, length=3)
     assert rows_of(queue.select("priority_rank", "username")) == [(1, "user6"), (2, "user33"), (3, "user16")]
     for table, rows in open_warehouse(spark, target).tables():
