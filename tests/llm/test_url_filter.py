@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 
 from loginrisk.llm import jobs
+from loginrisk.llm.__main__ import main
 from loginrisk.llm.url_filter import ALLOW, BLOCK, Propagation, UrlRule, judge_pages, propagate
-from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.llm.corpus import query_corpus, with_clashing_columns
+from tests.support import assert_same_rows, final_plan, rows_of
 
 COLUMNS = "page_id long, url string, html string"
 
@@ -76,6 +79,14 @@ def test_scores_solve_the_pagerank_equations_around_a_hub(spark, hot_keys):
         assert found == pytest.approx(np.linalg.solve(np.eye(count) - 0.4 * steps.T, start), abs=2e-4)
 
 
+def test_the_job_runs_from_the_command_line_without_python_on_the_executors(spark, small_data, tmp_path):
+    assert not re.search("Python|Arrow|Pandas", final_plan(jobs.url_verdicts(spark, small_data)))
+    main(["url_verdicts", small_data, "--output", f"{tmp_path}/verdicts"])
+    urls = query_corpus(small_data, "SELECT page_id, url FROM pages")
+    expected = [(page, urlsplit(url).netloc.lower(), urlsplit(url).path) for page, url in urls]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/verdicts").select("page_id", "host", "path"), expected)
+
+
 def test_no_pages_and_no_rules(spark):
     assert rows_of(judge_pages(spark.createDataFrame([], COLUMNS), jobs.URL_RULES)) == []
     judged = judge_pages(spark.createDataFrame([(1, "http://a.test/", None)], COLUMNS), [])
