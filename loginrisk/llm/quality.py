@@ -68,7 +68,10 @@ def fit_quality_model(
         [labeller.good for labeller in labellers], tally["pattern"].to_numpy(), tally["count"].to_numpy()
     )
 
-    chosen = F.broadcast(votes.orderBy("draw").limit(max_training_rows).distinct())
+    # Only draws low enough to have a chance are sorted, so the sort does not grow with the corpus.
+    share = 2 * max_training_rows / max(tally["count"].to_numpy().sum(), 1)
+    low_draws = votes.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct()
+    chosen = F.broadcast(low_draws.orderBy("draw").limit(max_training_rows))
     sample = drawn.join(chosen, "draw").distinct()
     schema = "draw long, pattern long, features array<int>, values array<float>"
     examples = map_chunks(sample, _examples, schema).toArrow().sort_by("draw")

@@ -8,7 +8,7 @@ from dataclasses import dataclass, fields
 import numpy as np
 import pyarrow as pa
 
-from loginrisk.llm.arrays import gram_hashes, mix, runs
+from loginrisk.llm.arrays import changes, gram_hashes, mix, runs
 from loginrisk.llm.words import Words
 
 FEATURE_COUNT = 1 << 16
@@ -32,12 +32,14 @@ class Measures:
     """One array per measurement, with a share from 0 to 1 for each text. Ordinary prose is low on all of them."""
 
     symbols: np.ndarray
-    non_letters: np.ndarray
+    punctuation: np.ndarray
+    digits: np.ndarray
     capitals: np.ndarray
     exclamations: np.ndarray
     non_words: np.ndarray
     commonest_word: np.ndarray
     missing_vocabulary: np.ndarray
+    stutter: np.ndarray
     repeated_phrases: np.ndarray
     repeated_lines: np.ndarray
     run_on: np.ndarray
@@ -76,13 +78,15 @@ class MeasuredTexts:
         padded_words = words.counts + _BENEFIT_WORDS
         self.measures = Measures(
             symbols=classes[:, _SYMBOL] / (visible + _BENEFIT_BYTES),
-            non_letters=(visible - letters) / (visible + _BENEFIT_BYTES),
+            punctuation=(visible - letters - classes[:, _DIGIT]) / (visible + _BENEFIT_BYTES),
+            digits=classes[:, _DIGIT] / (visible + _BENEFIT_BYTES),
             capitals=classes[:, _UPPER] / (letters + _BENEFIT_BYTES),
             exclamations=words_where(self._closing == _EXCLAMATION) / padded_words,
             non_words=words_where((self._opening == _SYMBOL) | (self._closing == _SYMBOL)) / padded_words,
             commonest_word=np.maximum(commonest - 1, 0) / padded_words,
             # By Heaps' law, prose has a vocabulary of about this power of its length.
             missing_vocabulary=np.maximum(1 - (vocabulary + 1) / (words.counts**0.85 + 1), 0),
+            stutter=words_where(~changes(words.hashes, words.owners)) / padded_words,
             repeated_phrases=(np.maximum(words.counts - 2, 0) - distinct_phrases) / padded_words,
             repeated_lines=(lines.counts - distinct_lines) / (lines.counts + 1),
             run_on=sentence_words / (sentence_words + 100),

@@ -26,12 +26,14 @@ def standard_labellers() -> list[Labeller]:
     """They overlap on purpose: it is their agreement that shows which of them are accurate."""
     return [
         Labeller("many_symbols", False, lambda m: m.symbols >= 0.05),
-        Labeller("few_letters", False, lambda m: m.non_letters >= 0.3),
+        Labeller("much_punctuation", False, lambda m: m.punctuation >= 0.3),
+        Labeller("mostly_digits", False, lambda m: m.digits >= 0.5),
         Labeller("many_non_words", False, lambda m: m.non_words >= 0.2),
         Labeller("shouting", False, lambda m: m.capitals >= 0.4),
         Labeller("exclaiming", False, lambda m: m.exclamations >= 0.3),
         Labeller("one_word_dominates", False, lambda m: m.commonest_word >= 0.2),
         Labeller("poor_vocabulary", False, lambda m: m.missing_vocabulary >= 0.3),
+        Labeller("stuttering", False, lambda m: m.stutter >= 0.2),
         Labeller("repeated_phrases", False, lambda m: m.repeated_phrases >= 0.4),
         Labeller("repeated_lines", False, lambda m: m.repeated_lines >= 0.4),
         Labeller("no_sentences", False, lambda m: m.run_on >= 0.5),
@@ -39,7 +41,7 @@ def standard_labellers() -> list[Labeller]:
         Labeller(
             "varied_words",
             True,
-            lambda m: (m.missing_vocabulary < 0.1) & (m.commonest_word < 0.15) & (m.non_letters < 0.2),
+            lambda m: (m.missing_vocabulary < 0.1) & (m.commonest_word < 0.15) & (m.punctuation + m.digits < 0.4),
         ),
         Labeller(
             "calm_typography",

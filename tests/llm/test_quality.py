@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, rows_of
 
 @pytest.fixture(scope="module")
 def model(spark, medium_data):
-    coin = Labeller("coin", False, lambda measures: (measures.non_letters * 1e6).astype(int) % 4 == 0)
+    coin = Labeller("coin", False, lambda measures: (measures.punctuation * 1e6).astype(int) % 4 == 0)
     training = read_table(spark, medium_data, DOCUMENTS).where("doc_id % 2 = 0")
     return fit_quality_model(training, [*standard_labellers(), coin], max_training_rows=400)
 
@@ -51,6 +51,7 @@ def test_a_corpus_without_junk_is_kept_whole(spark):
 def test_odd_rows_are_scored_and_kept_rows_are_unchanged(spark, model):
     rng = random.Random(12)
     good = [(1, prose(rng, 200)), (None, prose(rng, 90)), (2, prose(rng, 60_000))]
+    good.append((8, f"{prose(rng, 6)} Orders 20250309114 and 20250310227 came to 1480 and 96310."))
     # Made-up junk.
     bad = [(3, None), (4, ""), (5, " \n"), (6, "buy " * 500), (7, "### $$$ &&& *** " * 30)]
     docs = with_clashing_columns(documents(spark, [*good, good[0], *bad]), "score", "keep", "pattern")
