@@ -111,7 +111,13 @@ def common_shingles(docs: DataFrame, shingling: Shingling) -> CommonShingles:
         .groupBy("token")
         .agg(F.sum("seen").alias("seen"), F.min("holder").alias("holder"))
     )
-    table = totals.orderBy(F.desc("seen"), "token").limit(MAX_COMMON).toArrow().sort_by("token")
+    magnitude, room, left_out = F.floor(8 * F.log2("seen")), MAX_COMMON, -1
+    for step, count in sorted(totals.groupBy(magnitude).count().collect(), reverse=True):
+        room -= count
+        if room < 0:
+            left_out = step
+            break
+    table = totals.where(magnitude > left_out).toArrow().sort_by("token")
     release(totals)
     tokens, seen, holders = (table[name].to_numpy() for name in ("token", "seen", "holder"))
     return CommonShingles(HashIndex(tokens.astype(np.uint32)), frequency_level(seen), holders)

@@ -10,7 +10,7 @@ from unittest import mock
 import pyarrow as pa
 import pytest
 
-from loginrisk.llm import jobs, jobs_sql, substrings
+from loginrisk.llm import jobs, jobs_sql, shingles, substrings
 from loginrisk.llm.shingles import Shingling, common_shingles
 from loginrisk.llm.substrings import WindowSettings, remove_repeated_passages, super_kmers
 from loginrisk.llm.tasks import shuffle_packed
@@ -61,6 +61,12 @@ def test_a_line_that_every_document_has_crowds_no_bucket(spark):
     assert max(loads.values()) < 1.5 * sum(loads.values()) / 50
 
 
+def test_the_table_of_common_shingles_keeps_the_most_frequent_that_fit(spark):
+    rows = [(doc, f"own{doc} everywhere {'often' * (doc % 2)} sometimes{doc % 10}") for doc in range(300)]
+    with mock.patch.object(shingles, "MAX_COMMON", 5):
+        assert len(common_shingles(documents(spark, rows), Shingling(1)).levels) == 2
+
+
 def test_spacing_spans_and_odd_rows(spark):
     rows = [(1, "a b c")] * 2 + [(2, " x\ty\n\na b  c z  "), (3, None), (None, "x y a"), (4, "a"), (4, "q a b c")]
     docs = with_clashing_columns(documents(spark, rows), "spans", "n_words")
