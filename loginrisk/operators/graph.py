@@ -28,27 +28,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014), shorten even a long chain in a logarithmic number of passes.
     """
     node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.col("lowest")
-    scattered = F.xxhash64(neighbour)
-    lowest_neighbour = {"lowest": whole(F.min, neighbour)}
+    lowest_neighbour = F.min(neighbour).alias("lowest")
     previous_pass: list[DataFrame] = []
     while True:
         edges = materialize(edges.select(node, neighbour).where(node != neighbour).distinct())
         release(*previous_pass)
-        previous_pass = [edges]
-        both_ways = edges.union(edges.select(neighbour, node)).withColumn("scatter", scattered)
-        degrees = both_ways.groupBy(node).agg(F.count("*").alias("degree"), F.min(neighbour).alias("lowest"))
+        both_ways = edges.union(edges.select(neighbour, node))
+        degrees = materialize(both_ways.groupBy(node).agg(F.count("*").alias("degree"), lowest_neighbour))
         if degrees.where((lowest < node) & (F.col("degree") > 1)).isEmpty():
+            release(degrees)
             return both_ways.where(neighbour < node).select(node, neighbour.alias("component"))
 
-        slices = Slices.plan(both_ways, ["node"], ["scatter"])
-        large_stars = (
-            slices.window(both_ways, lowest_neighbour)
-            .where(neighbour > node)
+        large_stars = materialize(
+            look_up(both_ways.where(neighbour > node), degrees, ["node"], spread_by="neighbour")
             .select(neighbour.alias("node"), F.least(node, lowest).alias("neighbour"))
             .distinct()
-            .withColumn("scatter", scattered)
         )
-        edges = slices.window(large_stars, lowest_neighbour).select(
+        centres = materialize(large_stars.groupBy(node).agg(lowest_neighbour))
+        previous_pass = [edges, degrees, large_stars, centres]
+        edges = look_up(large_stars, centres, ["node"], spread_by="neighbour").select(
             F.when(neighbour == lowest, node).otherwise(neighbour).alias("node"), lowest.alias("neighbour")
         )
 
