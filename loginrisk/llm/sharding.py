@@ -12,11 +12,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loginrisk.llm.tables import row_hash, text_bytes
+from loginrisk.llm.tables import has_repeated_ids, row_hash, text_bytes
 from loginrisk.llm.tasks import per_bucket
 from loginrisk.operators.slices import before, over_groups
 from loginrisk.sources.scratch import materialize, release
@@ -37,33 +37,22 @@ def write_shards(docs: DataFrame, target: str, shards: int, seed: int = 0, bucke
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    docs = _without_output_names(docs)
-    ids = materialize(
-        docs.groupBy("doc_id").agg(F.count("*").alias("copies"), F.sum(text_bytes() + _ROW_BYTES).alias("bytes"))
-    )
-    rows, size, most_copies = (n or 0 for n in ids.agg(F.sum("copies"), F.sum("bytes"), F.max("copies")).first())
+    distinct_rows = _with_copies(_without_output_names(docs), seed)
+    outline = materialize(distinct_rows.select("draw", "bytes", "copies"))
+    rows, size = (total or 0 for total in outline.agg(F.sum("copies"), F.expr("sum(copies * bytes)")).first())
     buckets = max(shards, size // bucket_bytes + 1)
 
-    def scattered(numbered: DataFrame) -> DataFrame:
-        draw = F.xxhash64(F.lit(seed), "doc_id", F.col("copy").cast("long"))
-        return numbered.withColumn("bucket", F.pmod(draw, F.lit(buckets)).cast("int"))
-
-    counts = materialize(
-        scattered(ids.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))).groupBy("bucket").count()
-    )
-    headers = over_groups(counts, [], ["bucket"], earlier=before(F.sum, F.col("count"))).select(
+    counts = materialize(_scattered(outline, buckets).groupBy("bucket").agg(F.sum("copies").alias("rows")))
+    headers = over_groups(counts, [], ["bucket"], earlier=before(F.sum, F.col("rows"))).select(
         "bucket", F.coalesce("earlier", F.lit(0)).alias("first_position")
     )
-    copy = _copy_number(docs) if most_copies > 1 else F.lit(1)
-    records = scattered(docs.select(F.struct("*").alias("row"), "doc_id", copy.alias("copy")))
-    records = records.unionByName(headers, allowMissingColumns=True)
+    records = _scattered(distinct_rows, buckets).unionByName(headers, allowMissingColumns=True)
 
     schema = StructType([records.schema["row"]]).add("slot", "long").add("shard", "integer")
-    shard_starts = np.array([shard * rows // shards for shard in range(shards)])
-    permute = partial(_shuffle_bucket, shard_starts, seed)
+    permute = partial(_shuffle_bucket, np.array([shard * rows // shards for shard in range(shards)]), seed)
     shuffled = per_bucket(records, buckets, permute, schema).select("row.*", "slot", "shard")
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(target)
-    release(ids, counts)
+    release(distinct_rows, outline, counts)
     return docs.sparkSession.read.schema(shuffled.schema).parquet(target)
 
 
@@ -76,21 +65,39 @@ def _without_output_names(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def _copy_number(docs: DataFrame) -> Column:
-    return F.row_number().over(Window.partitionBy("doc_id").orderBy(row_hash(docs)))
+def _with_copies(docs: DataFrame, seed: int) -> DataFrame:
+    """Each distinct ``row`` with its number of ``copies``, its seeded ``draw`` and its size."""
+    keyed = docs.select(
+        F.struct("*").alias("row"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+        row_hash(docs).alias("tie_break"),
+        (text_bytes() + _ROW_BYTES).alias("bytes"),
+    )
+    if not has_repeated_ids(docs):
+        return keyed.withColumn("copies", F.lit(1).cast("long"))
+    return materialize(keyed.groupBy(*keyed.columns).agg(F.count("*").alias("copies")))
+
+
+def _scattered(rows: DataFrame, buckets: int) -> DataFrame:
+    """Each copy draws its own ``bucket``. A row with more copies than there are buckets sends a share to each."""
+    copies, number = F.col("copies"), F.col("number")
+    bucket = F.pmod(F.when(copies > buckets, F.hash("draw") + number).otherwise(F.xxhash64("draw", number)), buckets)
+    return rows.withColumn("number", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(buckets))))).withColumns(
+        {"bucket": bucket.cast("int"), "copies": F.expr(f"(copies - number) div {buckets} + 1")}
+    )
 
 
 def _shuffle_bucket(shard_starts: np.ndarray, seed: int, bucket: pa.Table) -> pa.Table:
     """Permute a bucket from its sorted order, so that a retried task writes the same rows to the same slots.
 
-    One of the rows is the bucket's header, which tells where the bucket starts and sorts first.
+    One of the rows is the bucket's header, which has no copies and tells where the bucket starts.
     """
-    keys = ["first_position", "doc_id", "copy"]
+    keys = ["draw", "tie_break"]
     order = pc.sort_indices(bucket.select(keys), [(key, "ascending") for key in keys]).to_numpy()
-    header, order = int(order[0]), order[1:].copy()
+    order = np.repeat(order, bucket["copies"].fill_null(0).to_numpy()[order])
     # NumPy's shuffle is the Fisher-Yates algorithm.
     np.random.default_rng([seed % 2**64, bucket["bucket"][0].as_py()]).shuffle(order)
-    positions = bucket["first_position"][header].as_py() + np.arange(len(order))
+    positions = pc.max(bucket["first_position"]).as_py() + np.arange(len(order))
     shards = np.searchsorted(shard_starts, positions, side="right") - 1
     return pa.table(
         {"row": bucket["row"].take(order), "slot": positions - shard_starts[shards], "shard": shards.astype(np.int32)}

@@ -52,6 +52,14 @@ def test_odd_and_repeated_rows_are_all_written_and_copies_are_scattered(spark, t
     assert max(Counter(row.shard for row in written.where("doc_id = 60").collect()).values()) < 45
 
 
+def test_a_row_or_an_id_that_holds_a_third_of_the_table_crowds_no_bucket(spark, tmp_path):
+    rows = [*[(1, "again")] * 2001, *[(None, f"text {n}") for n in range(2000)], *[(n, "once") for n in range(2000)]]
+    written = write_shards(documents(spark, rows), f"{tmp_path}/out", 1, bucket_bytes=21_000)
+    assert_same_rows(written.select("doc_id", "text"), rows)
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/shard=0/*.parquet")]
+    assert len(sizes) == 20 and max(sizes) < 1.25 * len(rows) / 20
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_fewer_rows_than_shards(spark, tmp_path, count):
     written = write_shards(documents(spark, [(doc, "text") for doc in range(count)]), f"{tmp_path}/out", 5).collect()
