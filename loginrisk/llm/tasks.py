@@ -153,11 +153,14 @@ def shuffle_packed(
     This is for records so small and many that one Spark row each would cost more than their content. Those of a
     batch that go the same way are shuffled as one compressed parcel. With more than ``fan_out`` buckets they travel
     in several hops, one digit of the bucket number each, so parcels stay large however much data there is.
+
+    Each task takes its rows in ``doc_id`` order and its parcels in byte order. So a task that is run again after the
+    loss of an executor sends every record the same way as before, even if only some buckets are still waiting.
     """
     stride = 1
     while stride * fan_out < buckets:
         stride *= fan_out
-    parcels = map_chunks(rows, partial(_first_hop, scatter, stride), _PARCELS)
+    parcels = map_chunks(rows.sortWithinPartitions("doc_id"), partial(_first_hop, scatter, stride), _PARCELS)
     while stride > 1:
         stride //= fan_out
         parcels = per_bucket(parcels, buckets, partial(_next_hop, records, stride), _PARCELS)
@@ -169,7 +172,7 @@ def _first_hop(scatter: Callable[[Batches], Batches], stride: int, chunks: Batch
 
 
 def _next_hop(records: pa.Schema, stride: int, arrived: pa.Table) -> pa.Table:
-    return pa.table(_pack(_unpack(arrived, records), stride))
+    return pa.table(_pack(_unpack(arrived.sort_by("parcel"), records), stride))
 
 
 def _pack(batch: pa.RecordBatch, stride: int) -> pa.RecordBatch:

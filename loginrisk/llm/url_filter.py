@@ -51,7 +51,7 @@ class Propagation:
     """Scores are in units of one seed, so ``block_from`` means the same for a crawl of any size.
 
     A host is blocked if its distrust reaches ``block_from`` and exceeds its trust. Each link passes on ``damping``
-    of a score, and propagation ends when a round moves less than ``tolerance`` of the seeds' total and gives no
+    of a score, and propagation ends when a step moves less than ``tolerance`` of the seeds' total and gives no
     host more than ``tolerance``. With ``link_subdomains``, a host also counts as linking to its parent domain.
     """
 
@@ -105,8 +105,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, settings: Propagation = Propag
     """``trust`` and ``distrust`` per ``host`` that ``seeds`` (``host``, ``verdict``, ``score``) reach.
 
     ``edges`` are distinct pairs (``source``, ``target``). The scores solve ``x = seeds + damping * P'x``, which is
-    personalised PageRank up to a constant factor. Each round pushes on only what the round before delivered, and
-    is written to the shared scratch folder, so a lost executor costs at most that round.
+    personalised PageRank up to a constant factor. Each step pushes on only what the step before delivered, and
+    is written to the shared scratch folder, so a lost executor costs at most that step.
     """
     node = ["host", "verdict"]
     along, against = (
@@ -120,23 +120,23 @@ def propagate(edges: DataFrame, seeds: DataFrame, settings: Propagation = Propag
         total, largest = delivered.agg(F.sum("score"), F.max("score")).first()
         return total or 0.0, largest or 0.0
 
-    rounds = [materialize(seeds.select(*node, F.col("score").cast("double")))]
-    seeded, largest = amounts(rounds[0])
+    steps = [materialize(seeds.select(*node, F.col("score").cast("double")))]
+    seeded, largest = amounts(steps[0])
     moved = seeded
     while moved > settings.tolerance * seeded or largest > settings.tolerance:
         share = settings.damping * F.col("score") / F.col("degree")
-        offers = rounds[-1].join(degrees, node).select(*node, share.alias("share"))
+        offers = steps[-1].join(degrees, node).select(*node, share.alias("share"))
         received = look_up(arcs, offers, node, spread_by="receiver").groupBy(F.col("receiver").alias("host"), "verdict")
-        rounds.append(materialize(received.agg(F.sum("share").alias("score"))))
-        moved, largest = amounts(rounds[-1])
+        steps.append(materialize(received.agg(F.sum("share").alias("score"))))
+        moved, largest = amounts(steps[-1])
 
     def score_of(verdict: str) -> Column:
         # Rounding keeps the order of summation from tipping a verdict.
         return F.round(F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0.0)), 9)
 
-    by_host = reduce(DataFrame.unionByName, rounds).groupBy("host")
+    by_host = reduce(DataFrame.unionByName, steps).groupBy("host")
     standing = materialize(by_host.agg(score_of(ALLOW).alias("trust"), score_of(BLOCK).alias("distrust")))
-    release(arcs, degrees, *rounds)
+    release(arcs, degrees, *steps)
     return standing
 
 
