@@ -109,7 +109,8 @@ def erase_accounts(store: Store, accounts: DataFrame) -> DataFrame:
     """Delete these ``user_id`` values with all that depends on them, in one commit; returns the report of all erasures.
 
     Their logins go, with the verdicts on those and the devices that no other login uses. The store must hold the
-    users, devices, logins, verdicts and allowlist.
+    users, devices, logins, verdicts and allowlist. Stored scores, baselines and versions are erased too, but
+    quarantines and reports are not searched. Superseded folders of earlier runs are logged, not removed.
     """
     table = {declared: store.read(stored(declared)) for declared in (USERS, DEVICES, LOGINS, VERDICTS, ALLOWLIST)}
     with temporary_scratch():
