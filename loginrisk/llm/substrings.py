@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,11 +74,12 @@ def remove_repeated_passages(
     buckets = bucket_count(spark, settings.expansion * total_text_bytes(docs), settings.bucket_bytes)
     spans = shuffle_packed(
         docs,
-        partial(_scatter, settings, common, buckets),
+        lambda chunks: (super_kmers(chunk, settings, common.value, buckets) for chunk in chunks),
         _SUPER_KMERS,
         buckets,
         partial(_repeated_spans, settings.window_words),
         "doc_id long, start int, end int",
+        combine=partial(_without_known_repeats, buckets),
     )
     by_document = materialize(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     common.unpersist()
@@ -119,12 +119,11 @@ def super_kmers(
     return pa.record_batch(columns, _SUPER_KMERS)
 
 
-def _scatter(settings: WindowSettings, common: Broadcast[CommonShingles], buckets: int, chunks: Batches) -> Batches:
+def _without_known_repeats(buckets: int, found: Batches) -> Batches:
     """Send each string once per batch, so that a passage which a third of all documents share crowds no bucket.
 
     Its occurrences in the batch's later documents are repeats whatever the bucket finds, and are spread by document.
     """
-    found = (super_kmers(chunk, settings, common.value, buckets) for chunk in chunks)
     for batch in in_chunks(found, _COMBINED_BYTES):
         ids = batch["doc_id"].to_numpy()
         repeated = ids > least_of_group(batch["text"].dictionary_encode().indices.to_numpy(), ids)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import io
+import itertools
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from pathlib import Path
 from weakref import WeakSet
 
@@ -21,14 +22,14 @@ from pyspark.sql.types import DataType, StructType
 
 from loginrisk.llm.arrays import runs
 from loginrisk.sources.files import Folder
-from loginrisk.sources.scratch import scratch_folder
+from loginrisk.sources.scratch import materialize, scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
 
 # Small enough that the arrays made from one chunk stay in the processor's caches.
 CHUNK_BYTES = 1 << 20
-# The most parcels that one batch of records is split into.
-FAN_OUT = 16_384
+# The most parcels that one batch of records is split into; more would be too small to compress well.
+FAN_OUT = 1024
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64
@@ -146,29 +147,34 @@ def shuffle_packed(
     buckets: int,
     gather: Callable[[pa.RecordBatch], pa.Table],
     schema: str,
+    combine: Callable[[Batches], Batches] = iter,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Bring the ``records`` that ``scatter`` makes from chunks of ``rows`` to ``gather``, one ``bucket`` at a time.
 
     This is for records so small and many that one Spark row each would cost more than their content. Those of a
-    batch that go the same way are shuffled as one compressed parcel. With more than ``fan_out`` buckets they travel
-    in several hops, one digit of the bucket number each, so parcels stay large however much data there is.
+    batch that go the same way are shuffled as one compressed parcel, after ``combine`` has had the chance to shrink
+    or redirect them. With more than ``fan_out`` buckets they travel in several hops, one digit of the bucket number
+    each, so parcels stay large however much data there is. The buckets are then served in as many waves as there
+    are hops. Each wave reads the input again and frees its shuffle files, so more hops need no more disk.
 
     Each task takes its rows in ``doc_id`` order and its parcels in byte order. So a task that is run again after the
     loss of an executor sends every record the same way as before, even if only some buckets are still waiting.
     """
-    stride = 1
-    while stride * fan_out < buckets:
-        stride *= fan_out
-    parcels = map_chunks(rows.sortWithinPartitions("doc_id"), partial(_first_hop, scatter, stride), _PARCELS)
-    while stride > 1:
-        stride //= fan_out
-        parcels = per_bucket(parcels, buckets, partial(_next_hop, records, stride), _PARCELS)
-    return per_bucket(parcels, buckets, lambda arrived: gather(_unpack(arrived, records)), schema)
-
-
-def _first_hop(scatter: Callable[[Batches], Batches], stride: int, chunks: Batches) -> Batches:
-    return (_pack(batch, stride) for batch in scatter(chunks))
+    hops = next(count for count in itertools.count(1) if fan_out**count >= buckets)
+    radix = next(base for base in itertools.count(1) if base**hops >= buckets)
+
+    def wave(number: int) -> DataFrame:
+        def first_hop(chunks: Batches) -> Batches:
+            own = (batch.filter(batch["bucket"].to_numpy() % hops == number) for batch in scatter(chunks))
+            return (_pack(batch, radix ** (hops - 1)) for batch in combine(own))
+
+        parcels = map_chunks(rows.sortWithinPartitions("doc_id"), first_hop, _PARCELS)
+        for digit in reversed(range(hops - 1)):
+            parcels = per_bucket(parcels, buckets, partial(_next_hop, records, radix**digit), _PARCELS)
+        return per_bucket(parcels, buckets, lambda arrived: gather(_unpack(arrived, records)), schema)
+
+    return wave(0) if hops == 1 else reduce(DataFrame.union, [materialize(wave(number)) for number in range(hops)])
 
 
 def _next_hop(records: pa.Schema, stride: int, arrived: pa.Table) -> pa.Table:
