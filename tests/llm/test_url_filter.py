@@ -58,6 +58,12 @@ def test_linking_to_blocked_hosts_blocks_unless_trusted_hosts_vouch(spark):
     assert judged["victim.test"].distrust == 0
 
 
+def test_a_link_is_found_behind_a_broken_tag_with_a_million_spaces(spark):
+    html = "<a href=" + " " * 1_000_000 + "> <a href = ' http://spam.test/'>"
+    pages = spark.createDataFrame([(1, "http://doorway.test/", html), (2, "http://spam.test/", None)], COLUMNS)
+    assert rows_of(judge_pages(pages, [UrlRule(BLOCK, "spam.test")]).select("verdict")) == [(BLOCK,), (BLOCK,)]
+
+
 def test_scores_solve_the_pagerank_equations_around_a_hub(spark, hot_keys):
     rng, count = random.Random(5), 60
     edges = {(rng.randrange(count), rng.randrange(count)) for _ in range(100)} | {(i, 0) for i in range(1, 50)}
