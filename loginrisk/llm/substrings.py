@@ -3,11 +3,12 @@
 Each window of words has a *minimiser*, the least of its short n-grams in a fixed order. Equal windows have equal
 minimisers, so a bucket of minimisers holds every occurrence of its windows. Consecutive windows mostly share their
 minimiser and travel together as one string, a *super-k-mer*: about three times the text is shuffled instead of
-thirteen times. In the bucket the windows are sorted and compared by their bytes, so no hash can remove a word.
+thirteen times. In the bucket the windows are sorted by their very words, so no hash can remove one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -87,11 +88,12 @@ def remove_repeated_passages(
     return map_chunks(marked, partial(map, partial(_cut, keep_spacing)), _RESULT)
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def _sliding(combine: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
+    """One value for each run of ``width`` values, combined from those of two shorter runs that cover it."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+        values, covered = combine(values[:-step], values[step:]), covered + step
     return values
 
 
@@ -106,7 +108,7 @@ def super_kmers(
     order[demoted] |= common.levels[places].astype(np.uint64) << 56
 
     windows = words.window_starts(settings.window_words)
-    minimisers, owners = _sliding_minimum(order, settings.grams_per_window)[windows], words.owners[windows]
+    minimisers, owners = _sliding(np.minimum, order, settings.grams_per_window)[windows], words.owners[windows]
     firsts, window_counts = runs(minimisers, owners)
     starts, owners, lengths = windows[firsts], owners[firsts], window_counts + settings.window_words - 1
     columns = [
@@ -132,19 +134,34 @@ def _without_known_repeats(buckets: int, found: Batches) -> Batches:
         yield pa.record_batch([addresses, ids, batch["start"], batch["words"], texts], _SUPER_KMERS)
 
 
+def _window_ranks(words: Words, windows: np.ndarray, window_words: int) -> np.ndarray:
+    """Numbers that are equal exactly for equal windows, by prefix doubling (Manber and Myers, 1993).
+
+    Words are numbered by their bytes, and longer runs by sorting the pairs of their halves' numbers. No window is
+    spelled out, so a text that repeats one phrase a million times takes no more memory than any other of its length.
+    """
+
+    def rank_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.unique(first << 32 | second, return_inverse=True)[1]
+
+    _, starts, ends = _merge_spans(np.zeros_like(windows), windows, windows + window_words)
+    needed = ranges(starts, ends - starts)
+    numbers = words.single_spaced().take(needed).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return _sliding(rank_pairs, numbers, window_words)[np.searchsorted(needed, windows)]
+
+
 def _repeated_spans(window_words: int, records: pa.RecordBatch) -> pa.Table:
-    """The words that a bucket's windows remove. Sorting by hash sets the lone windows aside; the rest sort by bytes."""
+    """The words that a bucket's windows remove. Sorting by hash sets the lone windows aside; the rest are ranked."""
     ids, starts, lengths = (records[name].to_numpy() for name in ("doc_id", "start", "words"))
     words = Words(records["text"])
     windows = words.window_starts(window_words)
     hashes = gram_hashes(words.hashes, window_words)[windows]
     order = np.argsort(hashes)
     _, counts = runs(hashes[order])
-    windows = windows[order[np.repeat(counts > 1, counts)]]
+    windows = np.sort(windows[order[np.repeat(counts > 1, counts)]])
 
-    ranks = pc.rank(words.phrases(windows, np.full(len(windows), window_words)), tiebreaker="dense").to_numpy()
     holders = ids[words.owners[windows]]
-    windows = windows[holders > least_of_group(ranks.astype(np.intp), holders)]
+    windows = windows[holders > least_of_group(_window_ranks(words, windows, window_words), holders)]
     owners = words.owners[windows]
     positions = starts[owners] + windows - words.bounds[owners]
 

@@ -7,6 +7,7 @@ from collections import Counter
 from functools import partial
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -51,6 +52,16 @@ def test_many_buckets_reached_in_several_hops_give_the_same_result(spark, corpus
     assert_same_rows(cleaned.drop("removed"), brute_force(corpus, 13))
 
 
+def test_a_bucket_tells_windows_apart_even_if_all_their_hashes_collide():
+    texts = ["a b c d e", "b a c d e", "x a b c d e y", "la di " * 50_000, "di la " * 50_000 + "end"]
+    records = pa.record_batch(
+        {"doc_id": range(5), "start": [0] * 5, "words": [len(words_of(text)) for text in texts], "text": texts}
+    )
+    with mock.patch.object(substrings, "gram_hashes", lambda hashes, length: np.zeros_like(hashes)):
+        spans = substrings._repeated_spans(5, records)
+    assert [tuple(span.values()) for span in spans.to_pylist()] == [(2, 1, 6), (4, 0, 100_000)]
+
+
 def test_a_line_that_every_document_has_crowds_no_bucket(spark):
     rng = random.Random(3)
     line = prose(rng, 12)
