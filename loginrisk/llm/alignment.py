@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ MATCH_POINTS, MISMATCH_POINTS, GAP_POINTS = 2, -1, -1
 # Long items are aligned in overlapping passages, which bounds the size of an alignment matrix.
 _PASSAGE_WORDS, _PASSAGE_STEP = 128, 64
 _SEED_WORDS = range(2, 9)
+_HITS_AT_ONCE = 1 << 18
 _ALIGNMENTS_AT_ONCE = 256
 
 
@@ -74,17 +76,37 @@ def smith_waterman(patterns: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray,
     return points, starts, ends
 
 
+class _Lists:
+    """The distinct ``values`` of each of ``size`` keys, which are numbered from 0."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, size: int) -> None:
+        keys, self._values = _distinct_rows(keys, values)
+        self.counts = np.bincount(keys, minlength=size)
+        self._firsts = offsets_of(self.counts)
+
+    def expand(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every value of each of ``keys``: the key's position among them, and the value."""
+        counts = self.counts[keys]
+        return np.repeat(np.arange(len(keys)), counts), self._values[ranges(self._firsts[keys], counts)]
+
+
 class SeedIndex:
-    """The passages of a block of benchmark items, by their rare n-grams. ``surprisals`` has one value per word."""
+    """The passages of a block of benchmark items, by their rare n-grams. ``surprisals`` has one value per word.
+
+    A passage that recurs, within an item or in several, is indexed and aligned once.
+    """
 
     def __init__(self, items: Words, surprisals: np.ndarray, settings: LeakSettings) -> None:
         self._settings, self._words = settings, items.hashes
         passage_counts = np.maximum(-((_PASSAGE_WORDS - items.counts) // _PASSAGE_STEP), 0) + 1
         passage_counts[items.counts < max(settings.min_item_words, _SEED_WORDS[0])] = 0
-        self._items = np.repeat(np.arange(len(items.counts)), passage_counts)
+        owners = np.repeat(np.arange(len(items.counts)), passage_counts)
         offsets = _PASSAGE_STEP * ranges(np.zeros_like(passage_counts), passage_counts)
-        self._firsts = items.bounds[self._items] + offsets
-        self._lengths = np.minimum(items.counts[self._items] - offsets, _PASSAGE_WORDS)
+        firsts, lengths = items.bounds[owners] + offsets, np.minimum(items.counts[owners] - offsets, _PASSAGE_WORDS)
+        numbers = items.phrases(firsts, lengths).dictionary_encode().indices.to_numpy()
+        _, distinct = np.unique(numbers, return_index=True)
+        self._firsts, self._lengths = firsts[distinct], lengths[distinct]
+        self._items = _Lists(numbers, owners, len(distinct))
 
         passages = np.repeat(np.arange(len(self._firsts)), self._lengths)
         starts, information = ranges(self._firsts, self._lengths), np.append(0, np.cumsum(surprisals))
@@ -103,15 +125,29 @@ class SeedIndex:
 
         keys = np.sort(np.concatenate(prefixes))
         self._prefixes = HashIndex(keys[changes(keys)])
-        places, holders = np.searchsorted(self._prefixes.keys, np.concatenate(seeds)), np.concatenate(holders)
-        places, self._holders = _distinct_rows(places, holders)
-        self._holder_counts = np.bincount(places, minlength=len(self._prefixes.keys))
-        self._first_holders = offsets_of(self._holder_counts)
+        places = np.searchsorted(self._prefixes.keys, np.concatenate(seeds))
+        self._holders = _Lists(places, np.concatenate(holders), len(self._prefixes.keys))
 
     def copies_in(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The best alignment for each (``text``, ``item``) that counts as a copy; both are row numbers."""
         words = normalised_words(texts)
-        positions, passages = self._seed_hits(words)
+        copies = [self._copies_around(words, *hits) for hits in self._seed_hits(words)]
+        rows, passages, points, starts, ends = np.hstack(copies)
+        copy, items = self._items.expand(passages)
+        order = np.lexsort([starts[copy], -points[copy], items, rows[copy]])
+        order = order[changes(rows[copy[order]], items[order])]
+        best = copy[order]
+        return {
+            "text": rows[best],
+            "item": items[order],
+            "points": points[best],
+            "similarity": points[best] / (MATCH_POINTS * self._lengths[passages[best]]),
+            "start": starts[best],
+            "end": ends[best],
+        }
+
+    def _copies_around(self, words: Words, positions: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """One column of (text, passage, points, start, end) for each region of these hits that aligns well enough."""
         # Hits within one passage length of each other share a region, which reaches half as far again on each side.
         rows = words.owners[positions]
         cells = (positions - words.bounds[rows]) // self._lengths[passages]
@@ -125,26 +161,29 @@ class SeedIndex:
             patterns = _padded(self._words, self._firsts[passages[part]], lengths[part], 0)
             regions = _padded(words.hashes, words.bounds[rows[part]] + region_starts[part], region_lengths[part], 1)
             points[part], starts[part], ends[part] = smith_waterman(patterns, regions)
-        starts, ends, items = region_starts + starts, region_starts + ends, self._items[passages]
+        alignments = np.stack([rows, passages, points, region_starts + starts, region_starts + ends])
+        return alignments[:, points >= self._settings.required_points(lengths)]
 
-        order = np.lexsort([starts, -points, items, rows])
-        order = order[points[order] >= self._settings.required_points(lengths[order])]
-        best = order[changes(rows[order], items[order])]
-        found = {"text": rows, "item": items, "points": points, "similarity": points / (MATCH_POINTS * lengths)}
-        return {name: values[best] for name, values in {**found, "start": starts, "end": ends}.items()}
+    def _seed_hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each word at which a seed starts, once for every passage that has the seed.
 
-    def _seed_hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word at which a seed starts, once for every passage that has the seed."""
+        Items made from one template share seeds by the thousand, so the hits come in portions of bounded size.
+        """
         starts, hashes = np.arange(len(words)), words.hashes
-        positions, passages = [], []
+        positions, seeds = [], []
         for length in _SEED_WORDS:
             hashes = extend_hashes(hashes, words.hashes.take(starts + length - 1, mode="clip"))
             found, places = self._prefixes.find(hashes)
             inside = starts[found] + length <= words.bounds[words.owners[starts[found]] + 1]
             starts, hashes, places = starts[found[inside]], hashes[found[inside]], places[inside]
-            positions.append(np.repeat(starts, self._holder_counts[places]))
-            passages.append(self._holders[ranges(self._first_holders[places], self._holder_counts[places])])
-        return np.concatenate(positions), np.concatenate(passages)
+            is_seed = self._holders.counts[places] > 0
+            positions.append(starts[is_seed])
+            seeds.append(places[is_seed])
+        positions, seeds = _distinct_rows(np.concatenate(positions), np.concatenate(seeds))
+        cuts = np.flatnonzero(changes(offsets_of(self._holders.counts[seeds])[:-1] // _HITS_AT_ONCE))[1:]
+        for own_positions, own_seeds in zip(np.split(positions, cuts), np.split(seeds, cuts)):
+            hits, passages = self._holders.expand(own_seeds)
+            yield own_positions[hits], passages
 
 
 def _distinct_rows(*columns: np.ndarray) -> list[np.ndarray]:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loginrisk.llm import jobs
-from loginrisk.llm.alignment import smith_waterman
+from loginrisk.llm import alignment, jobs
+from loginrisk.llm.alignment import LeakSettings, SeedIndex, normalised_words, smith_waterman
 from loginrisk.llm.decontamination import drop_contaminated, find_leaks, leak_report
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, query_corpus, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -32,6 +34,12 @@ def benchmark(spark, rows):
     return documents(spark, rows, "item_id")
 
 
+def copies_of(items: list[str], texts: list[str]) -> list[tuple]:
+    words = normalised_words(pa.array(items))
+    copies = SeedIndex(words, np.full(len(words), 10.0), LeakSettings()).copies_in(pa.array(texts))
+    return list(zip(*[copies[name].tolist() for name in ("text", "item", "points", "start", "end")]))
+
+
 @given(SEQUENCES, SEQUENCES)
 @settings(deadline=None)
 def test_points_and_span_agree_with_the_textbook_recurrence(pattern, text):
@@ -66,6 +74,23 @@ def test_an_edited_copy_by_hand(spark):
     assert rows_of(leaks.drop("row_key")) == [(1, 7, 2 * 11 - 1 - 1, 20 / 26, 2, 14)]
 
 
+def test_a_recurring_passage_is_aligned_once_and_reported_for_each_of_its_items():
+    with mock.patch.object(alignment, "smith_waterman", side_effect=smith_waterman) as align:
+        copies = copies_of(["ha " * 6400, ITEM, "ha " * 128], ["ha " * 1280])
+    assert copies == [(0, 0, 256, 0, 128), (0, 2, 256, 0, 128)]
+    assert sum(len(call.args[0]) for call in align.call_args_list) == 1280 // 128
+
+
+def test_the_size_of_a_portion_of_hits_changes_nothing():
+    rng = random.Random(18)
+    items = [f"Pick the right answer: {prose(rng, 30)}" for _ in range(40)]
+    texts = [f"{prose(rng, 50)} {edited(rng, item, 3)} Pick the right answer. {item}" for item in items[:10]]
+    whole = copies_of(items, texts)
+    assert [copy[:3] for copy in whole] == [(row, row, 2 * 34) for row in range(10)]
+    with mock.patch.object(alignment, "_HITS_AT_ONCE", 25):
+        assert copies_of(items, texts) == whole
+
+
 def test_odd_rows_on_both_sides(spark):
     clean = [*enumerate(ODD_TEXTS), (None, "yes or no"), (50, "clean twin")]
     docs = with_clashing_columns(documents(spark, [*clean, (None, ITEM), (50, ITEM), (50, ITEM)]), "row_key", "item_id")
