@@ -1,7 +1,7 @@
 """Finding and removing training documents that contain benchmark items, verbatim or edited.
 
-The benchmark is taken in blocks of bounded size. For each block, one pass over the corpus counts the block's words,
-which tells which of its n-grams are rare. A second pass joins the texts to the items on those seeds and aligns the
+One pass over the corpus counts the benchmark's words, which tells which of its n-grams are rare. The benchmark is then
+taken in blocks of bounded size, and one pass for each joins the texts to the items on those seeds and aligns the
 passages around them. The corpus is not shuffled. Rarity rests on single words, so an item does not lose its seeds by
 having leaked into thousands of documents.
 """
@@ -17,15 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginrisk.llm.alignment import LeakSettings, SeedIndex, normalised_words
-from loginrisk.llm.arrays import HashIndex
 from loginrisk.llm.tables import text_bytes
 from loginrisk.llm.tasks import Batches, map_chunks
+from loginrisk.llm.words import Words
 from loginrisk.operators.slices import before, over_groups
 from loginrisk.sources.scratch import materialize, release
 
 # The text of one block of the benchmark, give or take one item. Its index is broadcast.
 BLOCK_BYTES = 8 << 20
 
+# Words are counted in this many cells of their hash, which bounds the counts that are collected.
+_WORD_CELLS = 1 << 22
 _LEAKS = "doc_id long, row_key long, item_id long, points long, similarity double, start long, end long"
 
 
@@ -43,9 +45,10 @@ def find_leaks(
     is taken. Other columns are ignored, and if either table is empty, so is the result.
     """
     keyed = _with_keys(docs).select("doc_id", "row_key", "row.text")
+    surprisals = _surprisals(docs, benchmark)
     found = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
     for items in _blocks(benchmark, block_bytes):
-        found.append(_leaks_of_block(keyed, items, settings))
+        found.append(_leaks_of_block(keyed, items, surprisals, settings))
     return reduce(DataFrame.unionByName, found).distinct()
 
 
@@ -93,33 +96,41 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     release(placed)
 
 
-def _surprisals(docs: DataFrame, word_hashes: np.ndarray) -> np.ndarray:
-    """For each of the words, -log2 of its share of all words in the corpus, with one added to every count."""
-    vocabulary, places = np.unique(word_hashes, return_inverse=True)
-    index = docs.sparkSession.sparkContext.broadcast(HashIndex(vocabulary))
-    other_words = len(vocabulary)
+def _cells(words: Words) -> np.ndarray:
+    return (words.hashes & _WORD_CELLS - 1).astype(np.intp)
+
+
+def _word_counts(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
+    """The number of words in each cell that is ``wanted``, followed by the number of all other words."""
+    mask = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def count(chunks: Batches) -> Batches:
-        counts = np.zeros(other_words + 1, np.int64)
+        counts = np.zeros(_WORD_CELLS, np.int64)
         for chunk in chunks:
-            # Sorted look-ups stay in the processor's cache.
-            hashes = np.sort(normalised_words(chunk["text"]).hashes)
-            _, found = index.value.find(hashes)
-            np.add.at(counts, found, 1)
-            counts[other_words] += len(hashes) - len(found)
-        yield pa.record_batch({"word": np.flatnonzero(counts), "seen": counts[counts > 0]})
-
-    per_task = map_chunks(docs.select("text"), count, "word long, seen long")
-    totals = per_task.groupBy("word").agg(F.sum("seen").alias("seen")).toArrow()
-    index.unpersist()
-    counts = np.ones(other_words + 1)
-    counts[totals["word"].to_numpy()] += totals["seen"].to_numpy()
-    return -np.log2(counts[places] / counts.sum())
+            np.add.at(counts, _cells(normalised_words(chunk["text"])), 1)
+        cells = np.flatnonzero((counts > 0) & np.unpackbits(mask.value).view(bool))
+        seen = counts[cells]
+        yield pa.record_batch({"cell": cells, "seen": seen})
+        yield pa.record_batch({"cell": [_WORD_CELLS], "seen": [counts.sum() - seen.sum()]})
+
+    per_task = map_chunks(texts.select("text"), count, "cell long, seen long")
+    totals = per_task.groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
+    mask.unpersist()
+    counts = np.zeros(_WORD_CELLS + 1, np.int64)
+    counts[totals["cell"].to_numpy()] = totals["seen"].to_numpy()
+    return counts
+
+
+def _surprisals(docs: DataFrame, benchmark: DataFrame) -> np.ndarray:
+    """For the cell of each benchmark word, -log2 of its share of the corpus's words, with one added to every count."""
+    in_benchmark = _word_counts(benchmark, np.ones(_WORD_CELLS, bool))[:-1] > 0
+    counts = _word_counts(docs, in_benchmark)
+    return np.log2((counts.sum() + in_benchmark.sum() + 1) / (counts[:-1] + 1))
 
 
-def _leaks_of_block(docs: DataFrame, items: pa.Table, settings: LeakSettings) -> DataFrame:
+def _leaks_of_block(docs: DataFrame, items: pa.Table, surprisals: np.ndarray, settings: LeakSettings) -> DataFrame:
     words, item_ids = normalised_words(items["text"].combine_chunks()), items["item_id"].combine_chunks()
-    index = docs.sparkSession.sparkContext.broadcast(SeedIndex(words, _surprisals(docs, words.hashes), settings))
+    index = docs.sparkSession.sparkContext.broadcast(SeedIndex(words, surprisals[_cells(words)], settings))
 
     def align(chunks: Batches) -> Batches:
         for chunk in chunks:
