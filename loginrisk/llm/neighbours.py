@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from loginrisk.llm.arrays import changes, list_array, offsets_of, ranges, runs
 from loginrisk.llm.proximity_graph import ProximityGraph
 from loginrisk.llm.tasks import per_bucket, prepare_workers
-from loginrisk.sources.scratch import materialize
+from loginrisk.sources.scratch import materialize, release
+
+DEFAULT_BEAM = 128
 
 _QUERIES_AT_ONCE = 256
 
@@ -58,13 +60,15 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128, block_rows: int = 4096
+    index: DataFrame, queries: DataFrame, k: int = 20, beam: int | None = DEFAULT_BEAM, block_rows: int = 4096
 ) -> DataFrame:
     """Each query's ``k`` nearest rows other than its own id: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the inner product of the original vectors in double precision, a shorter vector counting as padded
     with zeros. Ties go to the lower id. An id that is repeated, among the queries or in the index, appears once
     with its best score. Queries that ``build_index`` would leave out get no rows, and so does an empty index.
+
+    A wider ``beam`` finds more of the true nearest. With None, every node is scored, which is exact.
     """
     prepare_workers(index.sparkSession)
     queries = usable_vectors(queries)
@@ -77,7 +81,7 @@ def search_index(
         graphs.groupBy("shard", "block")
         .cogroup(visits.groupBy("shard", "block"))
         .applyInArrow(
-            lambda nodes, asked: _search_shard(nodes, asked, k, max(beam, k + 1)),
+            lambda nodes, asked: _search_shard(nodes, asked, k, beam),
             "query_id long, vec_id long, score double",
         )
     )
@@ -87,6 +91,15 @@ def search_index(
     )
 
 
+def measure_recall(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = DEFAULT_BEAM) -> float:
+    """The share of the queries' true ``k`` nearest that a search with this ``beam`` finds; 1 if there are none."""
+    exact = materialize(search_index(index, queries, k, beam=None))
+    missed = exact.join(search_index(index, queries, k, beam), ["query_id", "vec_id"], "left_anti")
+    recall = 1 - missed.count() / max(exact.count(), 1)
+    release(exact)
+    return recall
+
+
 def _matrix(lists: pa.ChunkedArray, filler: float | int, dtype: type) -> np.ndarray:
     """One row per list, filled up to the length of the longest."""
     lengths = pc.list_value_length(lists).to_numpy()
@@ -117,7 +130,7 @@ def _build_shard(settings: GraphSettings, rows: pa.Table) -> pa.Table:
     )
 
 
-def _search_shard(nodes: pa.Table, asked: pa.Table, k: int, beam: int) -> pa.Table:
+def _search_shard(nodes: pa.Table, asked: pa.Table, k: int, beam: int | None) -> pa.Table:
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     if not len(nodes) or not len(asked):
         return schema.empty_table()
@@ -131,10 +144,15 @@ def _search_shard(nodes: pa.Table, asked: pa.Table, k: int, beam: int) -> pa.Tab
     for start in range(0, len(asked), _QUERIES_AT_ONCE):
         part = asked.slice(start, _QUERIES_AT_ONCE)
         queries = np.pad(_matrix(part["embedding"], 0, np.float64), [(0, 0), (0, width)])[:, :width]
-        found = graph.search(queries, beam)
-        scores = np.stack([(vectors.take(column, 0, mode="clip") * queries).sum(axis=1) for column in found.T], 1)
-        scores[found == graph.none] = -np.inf
-        rows, columns = np.nonzero((found != graph.none) & (scores >= np.sort(scores, axis=1)[:, [-k - 1]]))
+        if beam is None:
+            scores = queries @ vectors.T
+            found = np.broadcast_to(np.arange(len(vectors)), scores.shape)
+        else:
+            found = graph.search(queries, max(beam, k + 1))
+            scores = np.stack([(vectors.take(column, 0, mode="clip") * queries).sum(axis=1) for column in found.T], 1)
+            scores[found == graph.none] = -np.inf
+        lowest = np.sort(scores, axis=1)[:, [-min(k + 1, scores.shape[1])]]
+        rows, columns = np.nonzero((found != graph.none) & (scores >= lowest))
         best = found[rows, columns]
         copies = np.minimum(id_counts[best], k + 1)
         query_ids = np.repeat(part["vec_id"].to_numpy()[rows], copies)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from loginrisk.llm import jobs
-from loginrisk.llm.neighbours import GraphSettings, build_index, search_index
+from loginrisk.llm.neighbours import GraphSettings, build_index, measure_recall, search_index
 from loginrisk.llm.proximity_graph import ProximityGraph, directions
 from tests.llm.corpus import query_corpus, with_clashing_columns
 from tests.support import rows_of
@@ -55,6 +55,15 @@ def test_recall_of_the_job(spark, medium_data):
     assert recall(jobs.nearest_neighbours(spark, medium_data).collect(), ids, vectors) >= 0.95
 
 
+def test_the_measured_recall_is_the_one_against_all_pairs(spark):
+    vectors = made_up_vectors("plain")[:1000]
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), COLUMNS)
+    sparse, queries = build_index(table, GraphSettings(shard_rows=600, degree=4)), table.where("vec_id % 20 = 0")
+    assert recall(search_index(sparse, queries, beam=None).collect(), np.arange(1000), vectors) == 1
+    expected = recall(search_index(sparse, queries, beam=21).collect(), np.arange(1000), vectors)
+    assert expected < 0.9 and measure_recall(sparse, queries, beam=21) == pytest.approx(expected)
+
+
 def test_relaxed_pruning_keeps_more_edges_than_strict_pruning():
     points = directions(np.random.default_rng(7).normal(size=(600, 3)))
     strict, relaxed = (ProximityGraph.build(points, 24, 24, relaxation) for relaxation in (1.0, 1.5))
@@ -62,12 +71,13 @@ def test_relaxed_pruning_keeps_more_edges_than_strict_pruning():
     assert (relaxed.search(points, 8)[:, 0] == np.arange(600)).all()
 
 
-def test_odd_vectors_ties_and_repeated_rows(spark):
+@pytest.mark.parametrize("beam", [128, None])
+def test_odd_vectors_ties_and_repeated_rows(spark, beam):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (5, [2.0, 7.0]), (3, [2.0, -1.0]), (3, [2.0, -1.0]), (4, [-3.0])]
     rows += [(None, [9.0, 9.0]), (6, [1.0, 0.0, 4.0]), *[(20 * i, vector) for i, vector in enumerate(unusable, 1)]]
     table = with_clashing_columns(spark.createDataFrame(rows, COLUMNS), "shard", "score")
-    found = search_index(build_index(table), table.where("vec_id % 20 = 0"))
+    found = search_index(build_index(table), table.where("vec_id % 20 = 0"), beam=beam)
     assert sorted(rows_of(found)) == [(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 6, 1.0), (0, 4, 4, -3.0)]
 
 
