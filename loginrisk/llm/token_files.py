@@ -5,8 +5,8 @@ A token folder holds:
 - ``codebook.json``: the code length of every id, from which the canonical code follows, and the block size. It is
   written last, so a folder that has it is complete.
 - ``segments/part=N/``: Parquet files, with parts in the order of the stream. A row is a segment of whole documents:
-  ``start`` (its position in the stream), ``doc_ids``, ``doc_tokens``, the coded ``bits``, and ``checkpoints``, the
-  bit offset of each block. Any block can be decoded on its own.
+  ``start`` and ``end`` (its positions in the stream), ``doc_ids``, ``doc_tokens``, the coded ``bits``, and
+  ``checkpoints``, the bit offset of each block. Any block can be decoded on its own.
 
 Parquet is only the container, which lets Spark commit the files on any file system and retry lost tasks.
 """
@@ -34,7 +34,7 @@ from loginrisk.sources.scratch import materialize, release
 
 _CODEBOOK = "codebook.json"
 _UNCODED = "part int, offset long, tokens long, doc_ids array<long>, doc_tokens array<long>, ids binary"
-_SEGMENTS = "start long, doc_ids array<long>, doc_tokens array<long>, checkpoints array<long>, bits binary"
+_SEGMENTS = "start long, end long, doc_ids array<long>, doc_tokens array<long>, checkpoints array<long>, bits binary"
 _TEXT_CHUNK_BYTES = 10 << 20
 _SEGMENT_TOKENS = 1 << 19
 # Rows are about a megabyte each, so the writer must look at their size after every one.
@@ -97,6 +97,17 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(read_segments(spark, folder), decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
+    """The stream from position ``start`` up to ``end``, as one row of ``start`` and ``ids`` for each segment in it.
+
+    Only the blocks that overlap the range are decoded, so a training run can resume anywhere. Positions outside
+    the stream hold nothing, and an empty range gives no rows.
+    """
+    segments = read_segments(spark, folder).where((F.col("end") > start) & (F.col("start") < end) & F.lit(start < end))
+    decode = partial(_decoded_range, read_code(spark, folder), start, end)
+    return map_batches(segments.drop("doc_ids", "doc_tokens"), decode, "start long, ids binary")
+
+
 def _uncoded_segments(encoder: Broadcast[Encoder], end_id: int, id_type: np.dtype, chunks: Batches) -> Batches:
     part, offset = TaskContext.get().partitionId(), 0
     for chunk in chunks:
@@ -137,10 +148,12 @@ def _coded_segments(code: HuffmanCode, part_starts: dict[int, int], id_type: np.
     for batch in batches:
         for segment in batch.to_struct_array():
             part = segment["part"].as_py()
+            start = part_starts[part] + segment["offset"].as_py()
             bits, checkpoints = code.encode(np.frombuffer(segment["ids"].as_buffer(), id_type))
             yield pa.record_batch(
                 {
-                    "start": [part_starts[part] + segment["offset"].as_py()],
+                    "start": [start],
+                    "end": [start + segment["tokens"].as_py()],
                     "doc_ids": [segment["doc_ids"].values.to_numpy()],
                     "doc_tokens": [segment["doc_tokens"].values.to_numpy()],
                     "checkpoints": [checkpoints],
@@ -164,3 +177,13 @@ def _decoded_documents(code: HuffmanCode, batches: Batches) -> Batches:
                     "ids": binary_array(ids.astype("<u4", copy=False), 4 * bounds).cast(pa.binary()),
                 }
             )
+
+
+def _decoded_range(code: HuffmanCode, start: int, end: int, batches: Batches) -> Batches:
+    for batch in batches:
+        for segment in batch.to_pylist():
+            first, last = max(start - segment["start"], 0), min(end, segment["end"]) - segment["start"] - 1
+            first_block, skipped = divmod(first, code.block_symbols)
+            checkpoints = segment["checkpoints"][first_block : last // code.block_symbols + 1]
+            ids = code.decode(segment["bits"], checkpoints, skipped + last - first + 1)[skipped:]
+            yield pa.record_batch({"start": [segment["start"] + first], "ids": [ids.astype("<u4").tobytes()]})

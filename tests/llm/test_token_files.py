@@ -16,9 +16,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from loginrisk.llm import jobs, tokenizing
+from loginrisk.llm import jobs, token_files, tokenizing
 from loginrisk.llm.huffman import HuffmanCode, limited_code_lengths
-from loginrisk.llm.token_files import read_segments, read_token_files, write_token_files
+from loginrisk.llm.token_files import read_segments, read_token_files, read_token_range, write_token_files
 from loginrisk.llm.tokenizing import Encoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, query_corpus, with_clashing_columns
 from tests.support import rows_of
@@ -91,6 +91,20 @@ def test_odd_rows_and_a_text_of_several_segments_come_back_exactly(spark, tmp_pa
     assert coded_bytes < sum(tokens for _, _, tokens, _ in expected)
 
 
+def test_any_range_of_the_stream_is_read_from_its_checkpoints(spark, tmp_path):
+    rng = random.Random(19)
+    rows = [(doc, prose(rng, 40)) for doc in range(60)]
+    with mock.patch.object(token_files, "_TEXT_CHUNK_BYTES", 2000):
+        write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(), end_id=2, block_tokens=16)
+    stream = b"".join(ids for *_, ids in expected_stream(rows, 2))
+    [(border, length)] = rows_of(read_segments(spark, str(tmp_path)).selectExpr("min(`end`)", "max(`end`)"))
+    assert border < length == len(stream) // 4
+    for start, end in [(-5, length + 5), (16, 32), (37, 38), (border - 21, border + 35), (9, 9), (length, length + 1)]:
+        pieces = sorted(rows_of(read_token_range(spark, str(tmp_path), start, end)))
+        assert b"".join(ids for _, ids in pieces) == stream[4 * max(start, 0) : 4 * end]
+        assert all(ids and stream.startswith(ids, 4 * position) for position, ids in pieces)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_text_round_trip(spark, tmp_path, rows):
     write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(), end_id=2)
