@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 from dataclasses import dataclass, fields
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +15,21 @@ from loginrisk.llm.words import Words
 
 FEATURE_COUNT = 1 << 16
 
-# Classes of bytes. Bytes beyond ASCII count as lower-case letters, so scripts without case are not penalised.
+# Classes of characters. Letters without case count as lower-case, so their scripts are not penalised.
 _LOWER, _UPPER, _DIGIT, _STOP, _EXCLAMATION, _PUNCTUATION, _SPACE, _SYMBOL = range(8)
+# Added to the class of a byte that continues a character.
+_CONTINUED = 8
 _MEMBERS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".?", "!", ",;:'\"()-/", string.whitespace)
-_CLASS_OF_BYTE = np.array(
+_CLASS_OF_BYTE = bytes(
     [next((n for n, members in enumerate(_MEMBERS) if chr(byte) in members), _SYMBOL) for byte in range(128)]
-    + [_LOWER] * 128
+    + [_SYMBOL + _CONTINUED] * 128
 )
-_BYTE_IN_CLASS = np.eye(8)[_CLASS_OF_BYTE]
+# Beyond ASCII: Unicode categories or their first letters, and the endings of the names of sentence marks.
+_CLASS_OF_CATEGORY = {"Lu": _UPPER, "L": _LOWER, "M": _LOWER, "Cf": _LOWER, "N": _DIGIT, "P": _PUNCTUATION, "Z": _SPACE}
+_CLASS_OF_MARK = {"FULL STOP": _STOP, "DANDA": _STOP, "QUESTION MARK": _STOP, "EXCLAMATION MARK": _EXCLAMATION}
 
 # Shares are taken as if each text had this much more ordinary content, so a few words prove nothing.
-_BENEFIT_WORDS, _BENEFIT_BYTES = 8, 40
+_BENEFIT_WORDS, _BENEFIT_CHARACTERS = 8, 40
 _STEPS = np.array([0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.85])
 
 
@@ -45,6 +51,30 @@ class Measures:
     run_on: np.ndarray
 
 
+@lru_cache(1 << 16)
+def _class_beyond_ascii(encoded: int) -> int:
+    """The class of a character whose UTF-8 bytes are one little-endian integer. A broken one is a symbol."""
+    character = encoded.to_bytes(4, "little").decode(errors="replace")[0]
+    category, name = unicodedata.category(character), unicodedata.name(character, "")
+    if category == "Po" and not name.startswith("INVERTED"):
+        return next((mark for ending, mark in _CLASS_OF_MARK.items() if name.endswith(ending)), _PUNCTUATION)
+    return _CLASS_OF_CATEGORY.get(category, _CLASS_OF_CATEGORY.get(category[0], _SYMBOL))
+
+
+def _character_classes(data: np.ndarray) -> np.ndarray:
+    """Per byte of UTF-8 text: its character's class at the first byte, and with ``_CONTINUED`` added at the last."""
+    classes = np.frombuffer(bytearray(data).translate(_CLASS_OF_BYTE), np.uint8)
+    firsts = np.flatnonzero(data >= 0xC0)
+    lengths = 2 + (data[firsts] >= 0xE0) + (data[firsts] >= 0xF0)
+    own_bytes = data.take(firsts[:, None] + np.arange(4), mode="clip") * (np.arange(4) < lengths[:, None])
+    characters, numbers = np.unique(own_bytes.ravel().view("<u4"), return_inverse=True)
+    found = np.array([_class_beyond_ascii(character) for character in characters.tolist()], np.uint8)[numbers]
+    lasts = firsts + lengths - 1
+    whole = data.take(lasts, mode="clip") >> 6 == 0b10
+    classes[firsts], classes[lasts[whole]] = found, found[whole] + _CONTINUED
+    return classes
+
+
 def _tally(owners: np.ndarray, hashes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the number of distinct hashes and the count of the commonest."""
     keys = np.sort(owners.astype(np.uint64) << 44 | hashes >> 20)
@@ -59,10 +89,11 @@ class MeasuredTexts:
 
     def __init__(self, texts: pa.Array) -> None:
         self.words = words = Words(texts)
-        self._opening, self._closing = (_CLASS_OF_BYTE.take(words.data[at]) for at in (words.starts, words.ends - 1))
+        by_byte = _character_classes(words.data)
+        self._opening, self._closing = (by_byte[at] % _CONTINUED for at in (words.starts, words.ends - 1))
         count, offsets = len(texts), words.text_offsets.tolist()
-        histograms = np.array([np.bincount(words.data[a:b], minlength=256) for a, b in zip(offsets, offsets[1:])])
-        classes = histograms @ _BYTE_IN_CLASS
+        histograms = [np.bincount(by_byte[a:b], minlength=2 * _CONTINUED) for a, b in zip(offsets, offsets[1:])]
+        classes = np.array(histograms)[:, :_CONTINUED]
         visible = classes.sum(axis=1) - classes[:, _SPACE]
         letters = classes[:, _LOWER] + classes[:, _UPPER]
 
@@ -76,16 +107,17 @@ class MeasuredTexts:
         distinct_lines, _ = _tally(lines.owners, lines.hashes, count)
         sentence_words = words.counts / (classes[:, _STOP] + classes[:, _EXCLAMATION] + 1)
         padded_words = words.counts + _BENEFIT_WORDS
+        # By Heaps' law, the vocabulary of prose is a power of its length; in whole books, about the square root.
+        usual_vocabulary = np.minimum(words.counts**0.85, 30 * np.sqrt(words.counts))
         self.measures = Measures(
-            symbols=classes[:, _SYMBOL] / (visible + _BENEFIT_BYTES),
-            punctuation=(visible - letters - classes[:, _DIGIT]) / (visible + _BENEFIT_BYTES),
-            digits=classes[:, _DIGIT] / (visible + _BENEFIT_BYTES),
-            capitals=classes[:, _UPPER] / (letters + _BENEFIT_BYTES),
+            symbols=classes[:, _SYMBOL] / (visible + _BENEFIT_CHARACTERS),
+            punctuation=(visible - letters - classes[:, _DIGIT]) / (visible + _BENEFIT_CHARACTERS),
+            digits=classes[:, _DIGIT] / (visible + _BENEFIT_CHARACTERS),
+            capitals=classes[:, _UPPER] / (letters + _BENEFIT_CHARACTERS),
             exclamations=words_where(self._closing == _EXCLAMATION) / padded_words,
             non_words=words_where((self._opening == _SYMBOL) | (self._closing == _SYMBOL)) / padded_words,
             commonest_word=np.maximum(commonest - 1, 0) / padded_words,
-            # By Heaps' law, prose has a vocabulary of about this power of its length.
-            missing_vocabulary=np.maximum(1 - (vocabulary + 1) / (words.counts**0.85 + 1), 0),
+            missing_vocabulary=np.maximum(1 - (vocabulary + 1) / (usual_vocabulary + 1), 0),
             stutter=words_where(~changes(words.hashes, words.owners)) / padded_words,
             repeated_phrases=(np.maximum(words.counts - 2, 0) - distinct_phrases) / padded_words,
             repeated_lines=(lines.counts - distinct_lines) / (lines.counts + 1),

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loginrisk.llm.quality import fit_quality_model, keep_good_documents, score_quality
 from loginrisk.llm.tables import DOCUMENTS
+from loginrisk.llm.text_measures import MeasuredTexts
 from loginrisk.llm.weak_labels import Labeller, LabelModel, standard_labellers
 from loginrisk.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, query_corpus, with_clashing_columns
@@ -48,6 +50,33 @@ def test_a_corpus_without_junk_is_kept_whole(spark):
     assert keep_good_documents(docs, fit_quality_model(docs)).count() == 300
 
 
+def in_script(text: str, first_letter: str, full_stop: str) -> str:
+    """Made-up prose in another alphabet."""
+    letters = {ord("a") + number: ord(first_letter) + number for number in range(26)}
+    return text.lower().translate({**letters, ord("."): full_stop})
+
+
+def test_books_and_prose_in_any_script_stay_and_junk_beyond_ascii_goes(spark):
+    rng = random.Random(13)
+    scripts = [("a", "."), ("а", "."), ("क", "।"), ("ا", "۔"), ("ሀ", "።"), ("ա", "։")]
+    good = [in_script(prose(rng, rng.randint(150, 500)), *script) for script in scripts for _ in range(40)]
+    good += [in_script(prose(rng, 2000), "一", "。").replace(" ", "") for _ in range(10)] + [prose(rng, 1_500_000)]
+    # Made-up junk: rows of pictograms, and text that was decoded with the wrong character set.
+    bad = [" ".join("".join(rng.choices("★█░✔➤🔥💰", k=rng.randint(2, 6))) for _ in range(80)) for _ in range(20)]
+    bad += [prose(rng, 200).translate(dict.fromkeys(map(ord, "aeiou"), "\ufffd")) for _ in range(20)]
+    docs = documents(spark, enumerate(good + bad))
+    kept = keep_good_documents(docs, fit_quality_model(docs))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(len(good)))
+
+
+def test_characters_count_once_and_broken_ones_are_symbols():
+    # The last three are corrupted on purpose: each has a character that is cut short.
+    texts = ["AB 12 #".encode(), "ÄЖ ١٢ 🔥".encode(), b"AB 12 \xf0\x9f", b"\xe2 AB 12", b"AB 12 \xf0"]
+    measures = MeasuredTexts(pa.array(texts)).measures
+    for shares in (measures.capitals, measures.digits, measures.symbols, measures.non_words):
+        assert shares[0] > 0 and (shares == shares[0]).all()
+
+
 def test_odd_rows_are_scored_and_kept_rows_are_unchanged(spark, model):
     rng = random.Random(12)
     good = [(1, prose(rng, 200)), (None, prose(rng, 90)), (2, prose(rng, 60_000))]
