@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import numpy as np
 
-from loginrisk.llm.arrays import ranges, runs
+from loginrisk.llm.arrays import changes, ranges, runs
 
 _BATCH = 256
+_EXPANSIONS_PER_STEP = 8
+_PORTION_BYTES = 1 << 17
 _RANDOM_ENTRIES = 32
 # The longest vectors are likely answers to any query, so one in this many is an entry too.
 _NODES_PER_LONG_ENTRY = 16
 # A place in a beam is one integer: the product's float32 bits, the node, and a last bit for "already expanded".
 _NODE_BITS = np.uint64(0xFFFFFFFF)
+# A vacant place sorts last and counts as expanded.
+_VACANT = np.uint64(2**64 - 1)
 
 
 class ProximityGraph:
@@ -49,28 +53,44 @@ class ProximityGraph:
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """The ``beam`` nodes with the largest products that a greedy beam search finds for each query, best first."""
-        queries, rows = directions(queries).astype(np.float32), np.arange(len(queries))
+        """The ``beam`` nodes with the largest products that a greedy beam search finds for each query, best first.
+
+        A node is scored at most once per query, and a beam is sorted again only when a node beats its last.
+        """
+        queries = directions(queries).astype(np.float32)
         seen = np.zeros((len(queries), self.none + 1), bool)
         seen[:, self.none] = seen[:, self.entries] = True
-        starts = np.append(self.entries, np.full(beam, self.none))
-        pool = np.sort(_places(queries @ self._points[starts].T, starts, starts == self.none), axis=1)[:, :beam].copy()
+        starts = _places(queries @ self._points[self.entries].T, self.entries)
+        pool = np.sort(np.hstack([starts, np.full((len(queries), beam), _VACANT)]), axis=1)[:, :beam].copy()
         while True:
-            waiting = (pool[rows] & 1) == 0
-            busy = waiting.any(axis=1)
-            rows, columns = rows[busy], waiting.argmax(axis=1)[busy]
+            rows, columns = np.nonzero((pool & 1) == 0)
             if not len(rows):
                 return np.minimum(_nodes(pool), self.none)
+            firsts, counts = runs(rows)
+            best = ranges(firsts, np.minimum(counts, _EXPANSIONS_PER_STEP))
+            rows, columns = rows[best], columns[best]
             pool[rows, columns] |= 1
-            neighbours = self.edges[_nodes(pool[rows, columns])]
-            known = seen[rows[:, None], neighbours]
-            seen[rows[:, None], neighbours] = True
-            met = _places(self._products(queries[rows], neighbours), neighbours, known)
-            pool[rows] = np.sort(np.hstack([pool[rows], met]), axis=1)[:, :beam]
-
-    def _products(self, origins: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The inner products of each origin with its own row of nodes."""
-        return np.matmul(self._points.take(nodes, axis=0), origins[:, :, None])[:, :, 0]
+            rows, nodes = self._visit_neighbours(seen, rows, _nodes(pool[rows, columns]))
+            met = _places(self._products(queries, rows, nodes), nodes)
+            better = met < pool[rows, -1]
+            improved, arrivals = _rows_by_key(rows[better], met[better], _VACANT)
+            pool[improved] = np.sort(np.hstack([pool[improved], arrivals]), axis=1)[:, :beam]
+
+    def _visit_neighbours(self, seen: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Mark the neighbours of each node in its row of ``seen``, and return the new marks as sorted (row, node)."""
+        cells = (rows[:, None] * seen.shape[1] + self.edges.take(nodes, axis=0)).ravel()
+        cells = np.sort(cells[~seen.take(cells)])
+        seen.put(cells, True)
+        return np.divmod(cells[changes(cells)], seen.shape[1])
+
+    def _products(self, origins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The inner product of each node with its row of ``origins``, in portions that fit the processor's cache."""
+        products = np.empty(len(nodes), np.float32)
+        step = _PORTION_BYTES // self._points[0].nbytes + 1
+        for start in range(0, len(nodes), step):
+            part = slice(start, start + step)
+            products[part] = np.vecdot(origins.take(rows[part], axis=0), self._points.take(nodes[part], axis=0))
+        return products
 
     def _link(self, nodes: np.ndarray, proposed: np.ndarray, limit: int, relaxation: float) -> None:
         """Robust pruning: going outward, keep a candidate unless a kept one is much nearer to it than the node is.
@@ -83,7 +103,8 @@ class ProximityGraph:
         void[:, 1:] |= proposed[:, 1:] == proposed[:, :-1]
         # While the graph is built all points have one length, so this is half the squared distance.
         square = np.square(self._points[0]).sum()
-        distances = np.where(void, np.inf, square - self._products(self._points[nodes], proposed))
+        distances = np.full(proposed.shape, np.inf, np.float32)
+        distances[~void] = square - self._products(self._points, nodes[np.nonzero(~void)[0]], proposed[~void])
         order = np.argsort(distances, axis=1, kind="stable")
         proposed, distances = np.take_along_axis(proposed, order, 1), np.take_along_axis(distances, order, 1)
 
@@ -96,7 +117,8 @@ class ProximityGraph:
                 chosen = eligible[:, column] & (counts < limit)
                 kept[:, column] |= chosen
                 counts += chosen
-                eligible &= ~kept[:, column, None] | (factor * between[:, column] > distances)
+                rows, farther = np.flatnonzero(kept[:, column] & (counts < limit)), slice(column + 1, None)
+                eligible[rows, farther] &= factor * between[rows, column, farther] > distances[rows, farther]
         self.edges[nodes] = self.none
         self.edges[np.repeat(nodes, counts), ranges(np.zeros_like(counts), counts)] = proposed[kept]
 
@@ -105,10 +127,7 @@ class ProximityGraph:
         rows, columns = np.nonzero(self.edges[batch] != self.none)
         targets = self.edges[batch][rows, columns]
         order = np.argsort(targets, kind="stable")
-        firsts, counts = runs(targets[order])
-        receivers = targets[order][firsts]
-        incoming = np.full((len(receivers), counts.max(initial=0)), self.none, np.int32)
-        incoming[np.arange(incoming.shape[1]) < counts[:, None]] = batch[rows[order]]
+        receivers, incoming = _rows_by_key(targets[order], batch[rows[order]].astype(np.int32), self.none)
         merged = np.sort(np.hstack([self.edges[receivers], incoming]), axis=1)
         self.edges[receivers] = merged[:, :degree]
         widths = (merged != self.none).sum(axis=1)
@@ -140,11 +159,19 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
-def _places(products: np.ndarray, nodes: np.ndarray, void: np.ndarray) -> np.ndarray:
-    """Integers that sort by falling product; those that are ``void`` sort last and count as expanded."""
+def _rows_by_key(keys: np.ndarray, values: np.ndarray, filler: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of sorted ``keys``, and a row of ``values`` for each, filled up to the longest."""
+    firsts, counts = runs(keys)
+    matrix = np.full((len(firsts), counts.max(initial=0)), filler, values.dtype)
+    matrix[np.arange(matrix.shape[1]) < counts[:, None]] = values
+    return keys[firsts], matrix
+
+
+def _places(products: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Integers that sort by falling product."""
     bits = products.view(np.uint32)
     falling = np.where(bits >> 31, bits, bits ^ 0x7FFFFFFF).astype(np.uint64)
-    return np.where(void, np.iinfo(np.uint64).max, falling << 32 | nodes.astype(np.uint64) << 1)
+    return falling << 32 | nodes.astype(np.uint64) << 1
 
 
 def _nodes(places: np.ndarray) -> np.ndarray:
