@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loginrisk.llm.arrays import HashIndex, changes, extend_hashes, offsets_of, ranges
+from loginrisk.llm.arrays import HashIndex, bytes_and_offsets, changes, extend_hashes, offsets_of, ranges
 from loginrisk.llm.words import Words
 
 MATCH_POINTS, MISMATCH_POINTS, GAP_POINTS = 2, -1, -1
@@ -20,6 +20,10 @@ _SEED_WORDS = range(2, 9)
 _HITS_AT_ONCE = 1 << 18
 _ALIGNMENTS_AT_ONCE = 256
 
+# The ideographs and punctuation of Chinese and Japanese. In UTF-8 all of them start with the byte E3 or a higher one.
+_IDEOGRAPH = r"[\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+_WIDE_PUNCTUATION = r"[\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -51,7 +55,10 @@ def _between_words(data: np.ndarray) -> np.ndarray:
 
 
 def normalised_words(texts: pa.Array) -> Words:
-    """Words without regard to case, punctuation or spacing."""
+    """Words without regard to case, punctuation or spacing. Ideographs have no spaces, so each is a word."""
+    if bytes_and_offsets(texts)[0].max(initial=0) >= 0xE3:
+        texts = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+        texts = pc.replace_substring_regex(texts, _IDEOGRAPH, r" \0 ")
     return Words(pc.utf8_lower(texts), _between_words)
 
 

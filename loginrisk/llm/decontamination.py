@@ -38,7 +38,8 @@ def find_leaks(
 
     ``points`` is the Smith-Waterman score over words (2 for a match, -1 for a changed, added or missing word), and
     ``similarity`` its share of a verbatim copy's. ``start`` and ``end`` count words of the document from 0. Case,
-    punctuation and spacing are ignored. ``row_key`` is a hash of id and text that tells rows with one id apart.
+    punctuation and spacing are ignored, and each Chinese or Japanese ideograph is a word. ``row_key`` is a hash of id
+    and text that tells rows with one id apart.
 
     Null and empty texts match nothing, on either side; texts of any length are searched whole. A null ``doc_id`` or
     ``item_id`` is reported as null. Repeated rows are reported once, and of equally good alignments the first

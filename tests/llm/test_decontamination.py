@@ -74,6 +74,22 @@ def test_an_edited_copy_by_hand(spark):
     assert rows_of(leaks.drop("row_key")) == [(1, 7, 2 * 11 - 1 - 1, 20 / 26, 2, 14)]
 
 
+def test_copies_are_found_in_text_without_spaces():
+    rng = random.Random(19)
+
+    def ideographs(count: int) -> str:
+        return "".join(chr(rng.randrange(0x4E00, 0x5600)) for _ in range(count))
+
+    first, second = ideographs(10), ideographs(14)
+    texts = [
+        f"{ideographs(50)}{first}，{second}{ideographs(9)}。",
+        f"{ideographs(3)}「{first}」{second[:6]}これ{second[7:]}！",
+        f"{ideographs(300)}{first[:7]}{ideographs(300)}",
+        f"🙂 {ITEM}",
+    ]
+    assert copies_of([f"{first}，{second}？", ITEM], texts) == [(0, 0, 48, 50, 74), (1, 0, 45, 3, 27), (3, 1, 26, 1, 14)]
+
+
 def test_a_recurring_passage_is_aligned_once_and_reported_for_each_of_its_items():
     with mock.patch.object(alignment, "smith_waterman", side_effect=smith_waterman) as align:
         copies = copies_of(["ha " * 6400, ITEM, "ha " * 128], ["ha " * 1280])
