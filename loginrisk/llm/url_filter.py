@@ -72,8 +72,9 @@ def judge_pages(
     """Per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
     The longest rule that fits decides; between equally long ones, blocking wins. A host seeds trust with the share
-    of its pages that rules allow, and distrust with the share that they block. ``listed`` (``host``, ``verdict``)
-    adds seeds from a list of any size. Pages that no rule fits follow their host's scores.
+    of its pages that rules allow, and distrust with the share that they block; a host that is only linked to is
+    judged by its home page. ``listed`` (``host``, ``verdict``) adds seeds from a list of any size. Pages that no
+    rule fits follow their host's scores.
 
     A null URL, or one without ``://``, has an empty host and path, stays out of the graph and is allowed. Null HTML
     has no links, and HTML of any length is searched whole. Repeated rows and rows without an id are each judged.
@@ -83,7 +84,7 @@ def judge_pages(
     linked = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(_LINKED_HOST)), _ascii_lower))
     parts = [computed_once(_ascii_lower(host)).alias("host"), path.alias("path"), linked.alias("linked")]
     parsed = materialize(pages.select("page_id", *parts).withColumn("ruling", _longest_fitting(rules)))
-    seeds = _seeds_of_rules(parsed)
+    seeds = _seeds_of_rules(parsed, rules)
     if listed is not None:
         named = listed.select(_ascii_lower(F.col("host")).alias("host"), "verdict", F.lit(1.0).alias("score")).dropna()
         seeds = seeds.unionByName(named).groupBy("host", "verdict").agg(F.max("score").alias("score"))
@@ -154,13 +155,16 @@ def _longest_fitting(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*rulings, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _seeds_of_rules(parsed: DataFrame) -> DataFrame:
-    return (
-        parsed.groupBy("host", F.col("ruling.verdict").alias("verdict"))
-        .count()
-        .select("host", "verdict", (F.col("count") / F.sum("count").over(Window.partitionBy("host"))).alias("score"))
-        .where(F.col("verdict").isNotNull())
+def _seeds_of_rules(parsed: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    crawled = parsed.groupBy("host", F.col("ruling.verdict").alias("verdict")).count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("host"))
+    only_linked = (
+        parsed.select(F.explode("linked").alias("host"), F.lit("/").alias("path"))
+        .distinct()
+        .join(crawled, "host", "left_anti")
+        .select("host", _longest_fitting(rules)["verdict"], F.lit(1.0))
     )
+    return crawled.select("host", "verdict", share.alias("score")).union(only_linked).dropna(subset="verdict")
 
 
 def _host_edges(parsed: DataFrame, settings: Propagation) -> DataFrame:

@@ -97,3 +97,17 @@ def test_no_pages_and_no_rules(spark):
     assert rows_of(judge_pages(spark.createDataFrame([], COLUMNS), jobs.URL_RULES)) == []
     judged = judge_pages(spark.createDataFrame([(1, "http://a.test/", None)], COLUMNS), [])
     assert rows_of(judged) == [(1, "a.test", "/", None, ALLOW, 0.0, 0.0)]
+
+
+def test_a_blocked_host_spreads_distrust_even_if_it_was_never_crawled(spark):
+    rows = [
+        (1, "https://farm.example/", '<a href="https://WWW.blocked.example/offer">'),
+        (2, "https://reader.example/", '<a href="https://partly.example/">'),
+        (3, "https://scholar.example/", '<a href="https://library.blocked.example/papers/">'),
+        (4, "https://library.blocked.example/papers/1", None),
+    ]
+    rules = [UrlRule("block", "blocked.example"), UrlRule("block", "partly.example", "/ads/")]
+    rules.append(UrlRule("allow", "library.blocked.example", "/papers/"))
+    judged = judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules)
+    expected = [(1, "block", 0.85), (2, "allow", 0.0), (3, "allow", 0.0), (4, "allow", 0.0)]
+    assert sorted(rows_of(judged.select("page_id", "verdict", "distrust"))) == expected
