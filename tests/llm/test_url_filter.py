@@ -106,8 +106,8 @@ def test_a_blocked_host_spreads_distrust_even_if_it_was_never_crawled(spark):
         (3, "https://scholar.example/", '<a href="https://library.blocked.example/papers/">'),
         (4, "https://library.blocked.example/papers/1", None),
     ]
-    rules = [UrlRule("block", "blocked.example"), UrlRule("block", "partly.example", "/ads/")]
-    rules.append(UrlRule("allow", "library.blocked.example", "/papers/"))
-    judged = judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules)
-    expected = [(1, "block", 0.85), (2, "allow", 0.0), (3, "allow", 0.0), (4, "allow", 0.0)]
+    rules = [UrlRule(BLOCK, "blocked.example"), UrlRule(BLOCK, "partly.example", "/ads/")]
+    rules.append(UrlRule(ALLOW, "library.blocked.example", "/papers/"))
+    judged = judge_pages(spark.createDataFrame(rows, COLUMNS), rules)
+    expected = [(1, BLOCK, 0.85), (2, ALLOW, 0.0), (3, ALLOW, 0.0), (4, ALLOW, 0.0)]
     assert sorted(rows_of(judged.select("page_id", "verdict", "distrust"))) == expected
