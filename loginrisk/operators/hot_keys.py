@@ -38,14 +38,23 @@ def probed_once(rows: DataFrame, probe: Callable[[DataFrame], Finding]) -> Findi
     return found[0]
 
 
-@lru_cache(maxsize=64)
+@lru_cache(maxsize=128)
 def _findings(*identity: object) -> list:
     return []
 
 
+def count_rows(rows: DataFrame) -> int:
+    """The number of ``rows``, remembered like any other probe and so fit for planning only."""
+    return probed_once(rows, _count)
+
+
+def _count(rows: DataFrame) -> int:
+    return rows.count()
+
+
 def draw_probes(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """Random probes of ``rows``, and how many of them stand for one part; None if no group can be hot."""
-    row_count = rows.count()
+    row_count = count_rows(rows)
     least_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     part_rows = max(least_rows, row_count // MAX_PARTS + 1)
     if row_count < 2 * part_rows:

@@ -7,12 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loginrisk.operators.hot_keys import columns_of, draw_probes, group_hash, in_groups, probed_once
+from loginrisk.operators.hot_keys import columns_of, count_rows, draw_probes, group_hash, in_groups, probed_once
+from loginrisk.operators.partitioning import in_bounded_tasks
 
 # Lists that do not grow with the logins, such as locations or distinct scores, are broadcast up to this size.
 _CATALOG_BYTES = 32 << 20
 
+# A hash table cannot spill, so each of its rows counts as this many sorted ones.
+_HASHED_ROW_WEIGHT = 4
+
 _SALT = "join_salt"
 
 
@@ -21,11 +26,26 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _is_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= threshold
+
+
 def as_catalog(table: DataFrame) -> DataFrame:
     """Mark a short list for broadcast, provided that it really is small."""
     return F.broadcast(table) if _estimated_bytes(table) <= _CATALOG_BYTES else table
 
 
+def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, which have no hot key, with a smaller ``table`` without sorting or counting them.
+
+    Each task holds a bounded share of the table, and the rows stream past it.
+    """
+    if not _is_broadcast(table):
+        table = in_bounded_tasks(table, [key], _HASHED_ROW_WEIGHT * count_rows(table)).hint("shuffle_hash")
+    return rows.join(table, key, how)
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -40,20 +60,24 @@ def look_up(
     rows of each hot key, null included, are salted by a hash of ``spread_by``, and its table rows are copied to
     every salt. Finding the hot keys scans ``rows``, or the ``source`` that they come from if that is cheaper.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    salts = _salts_needed(rows if source is None else source, keys) if _estimated_bytes(table) > threshold else None
-    if salts is None:
+    if _is_broadcast(table):
         return rows.join(table, list(keys), how)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
-
-
-def _salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    source = rows if source is None else source
+    key_types = columns_of(source, keys)
+    groups = source.select(group_hash(key_types).alias("group"))
+    salts = _salts_needed(groups, key_types)
+    if salts is not None:
+        rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, _SALT]
+    # Spark partitions the rows to match the table, or leaves them in place if its used columns can be broadcast.
+    return rows.join(in_bounded_tasks(table, keys, count_rows(groups)), list(keys), how).drop(_SALT)
+
+
+def _salts_needed(groups: DataFrame, key_types: StructType) -> Column | None:
     """The number of salts for a row's key: a power of two if it is hot, else 1. None if no key is hot."""
-    key_types = columns_of(rows, keys)
-    groups_by_salts = probed_once(rows.select(group_hash(key_types).alias("group")), _hot_groups_by_salts)
-    cases = [F.when(in_groups(key_types, groups), salts) for salts, groups in groups_by_salts.items()]
+    groups_by_salts = probed_once(groups, _hot_groups_by_salts)
+    cases = [F.when(in_groups(key_types, hashes), salts) for salts, hashes in groups_by_salts.items()]
     return F.coalesce(*cases, F.lit(1)) if cases else None
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from loginrisk.operators.hot_keys import columns_of, draw_probes, group_hash, in_groups, probed_once
+from loginrisk.operators.hot_keys import columns_of, count_rows, draw_probes, group_hash, in_groups, probed_once
+from loginrisk.operators.partitioning import in_bounded_tasks
 
 _GROUP = "group_hash"
 _PLACE = "place_among_cuts"
@@ -28,6 +29,9 @@ _CARRY = "carry"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _plan_numbers = itertools.count()
 
+# Windows over different frames sort a task's rows one after another, and each sort holds its own copy.
+_SORTED_COPIES = 4
+
 Combine = Callable[[Column], Column]
 
 
@@ -76,24 +80,34 @@ class Slices:
     order: StructType
     hot_groups: dict[int, list[int]] = field(default_factory=dict)
     cuts: tuple[str, ...] = ()
+    row_count: int = 0
     column: str = field(default_factory=lambda: f"slice_{next(_plan_numbers)}")
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Find the hot groups, and cut each after every so many of its probes."""
         key_types, order_types = columns_of(rows, keys), columns_of(rows, order)
-        found = probed_once(rows.select(group_hash(key_types).alias(_GROUP), *order), _find_cuts)
+        places = rows.select(group_hash(key_types).alias(_GROUP), *order)
+        found = probed_once(places, _find_cuts)
         hot_groups = {}
         for number, (hashed, _, _) in enumerate(found, 1):
             hot_groups.setdefault(hashed, [number]).append(number + 1)
-        return cls(key_types, order_types, hot_groups, tuple(cut for _, _, cut in found))
+        return cls(key_types, order_types, hot_groups, tuple(cut for _, _, cut in found), count_rows(places))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """``rows`` partitioned by group and slice, over more tasks the more rows the plan was made from."""
+        partition = self.keys.names
+        if self.cuts:
+            rows, partition = self._label(rows), [*partition, self.column]
+        if not partition:
+            return rows
+        return in_bounded_tasks(rows.repartition(*partition), partition, _SORTED_COPIES * self.row_count)
 
     def window(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """``rows`` with one more column per measure, left partitioned for further calls on this plan."""
         values = {name: measure.value for name, measure in measures.items()}
         if not self.cuts:
-            spread = rows.repartition(*self.keys.names) if self.keys.names else rows
-            return spread.withColumns(self._windows(measures, values, self.keys.names))
+            return self.spread(rows).withColumns(self._windows(measures, values, self.keys.names))
 
         rows = self._label(rows)
         is_hot = F.col(self.column) > 0
@@ -104,8 +118,7 @@ class Slices:
         carries = self._carries(rows.where(self._is_hot()), measures)
         partition = [*self.keys.names, self.column]
         return (
-            rows.unionByName(carries, allowMissingColumns=True)
-            .repartition(*partition)
+            self.spread(rows.unionByName(carries, allowMissingColumns=True))
             .withColumns(self._windows(measures, values, partition))
             .where(F.col(_CARRY).isNull())
             .drop(_CARRY)
