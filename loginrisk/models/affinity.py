@@ -19,7 +19,7 @@ from loginrisk.functions.clock import month_start
 from loginrisk.functions.columns import present
 from loginrisk.functions.logins import login_time, succeeded
 from loginrisk.operators.history import along_history
-from loginrisk.operators.joins import look_up
+from loginrisk.operators.joins import attach, look_up
 from loginrisk.operators.rules import risk_tier
 from loginrisk.operators.scoring import score_logins
 from loginrisk.operators.slices import whole
@@ -140,7 +140,7 @@ def discount_first_uses(
             F.array("user_id", "item_id", F.lit(None)).alias("first_use"), F.col("plausible").alias(f"{kind}_plausible")
         )
         keyed = scores.withColumn("first_use", F.array("user_id", f"{kind}_id", unless_first))
-        scores = keyed.join(ratings, "first_use", "left")
+        scores = attach(keyed, ratings, "first_use", "left")
 
     still_risky = (
         ~F.col("device_seen_before")

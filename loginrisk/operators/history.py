@@ -35,6 +35,8 @@ def along_history(warehouse: Warehouse, *passes: Mapping[str, Measure]) -> DataF
     rows = look_up(rows, warehouse.devices, ["device_id"], source=logins)
     for measures in passes:
         rows = slices.window(rows, measures)
+    if not passes:
+        rows = slices.spread(rows)
     return (
         slices.join(rows, warehouse.users)
         .drop(slices.column)
