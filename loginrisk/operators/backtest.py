@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loginrisk.functions.columns import present
 from loginrisk.functions.logins import login_time
+from loginrisk.operators.hot_keys import count_rows
 from loginrisk.operators.joins import look_up
+from loginrisk.operators.partitioning import in_bounded_tasks
 from loginrisk.operators.ranking import of_riskiest, with_rank
 from loginrisk.operators.rules import POINT_COLUMNS, fired_rules
 from loginrisk.operators.scoring import SCORE_COLUMNS
@@ -15,6 +19,9 @@ from loginrisk.schema import LOGINS
 from loginrisk.settings import DEFAULT_SETTINGS
 from loginrisk.sources.scratch import materialize
 
+# The most 64-bit words in the broadcast filter of a comparison. A full filter costs time but changes no result.
+_FILTER_WORDS = 1 << 19
+
 
 def overlay(logins: DataFrame, incidents: DataFrame) -> DataFrame:
     """The incident logins, plus the stored logins that they neither replace nor silence.
@@ -81,11 +88,37 @@ def recall_by_scenario(report: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def diff_runs(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of either run that have no equal in the other, with ``side`` naming the run; one shuffle."""
+    """The rows of either run that have no equal in the other, with ``side`` naming the run.
+
+    Rows whose 128-bit digest occurs in both runs count as equal. The other digests go into a Bloom filter, and only
+    the rows that pass it are shuffled and compared in full. Each run is scanned more than once, so pass stored ones.
+    """
     sides = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
+    digest, row_count = _digest(before.columns), count_rows(sides)
+    sides = sides.withColumns(digest)
+
+    word = F.pmod("digest_high", F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, INT(shiftright(digest_low, {shift}) & 63))" for shift in (0, 6, 12)))
+    unmatched = _on_one_side(sides, list(digest), row_count)
+    words = unmatched.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    candidates = sides.join(F.broadcast(materialize(words)), passes, "left_semi")
+
+    side = F.when(F.col("in_after"), "after").otherwise("before")
+    return _on_one_side(candidates, before.columns, row_count).select(side.alias("side"), *before.columns)
+
+
+def _digest(columns: Sequence[str]) -> dict[str, Column]:
+    """Spark's hash skips nulls, so it is also told which columns are null."""
+    values = [*map(F.isnull, columns), *columns]
+    return {name: F.xxhash64(F.lit(name), *values) for name in ("digest_high", "digest_low")}
+
+
+def _on_one_side(sides: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
+    """The values of ``columns`` that only one run has."""
     return (
-        sides.groupBy(*before.columns)
+        in_bounded_tasks(sides, columns, row_count)
+        .groupBy(*columns)
         .agg(F.bool_or(~F.col("is_after")).alias("in_before"), F.bool_or("is_after").alias("in_after"))
         .where(F.col("in_before") != F.col("in_after"))
-        .select(F.when(F.col("in_after"), "after").otherwise("before").alias("side"), *before.columns)
     )
