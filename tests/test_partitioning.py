@@ -73,6 +73,7 @@ def test_attaching_a_large_table_sorts_nothing_and_holds_a_bounded_share_of_it(s
         scoring.trusted_history_scores,
         scoring.vpn_aware_travel,
         scoring.point_in_time_scores,
+        scoring.familiar_travel_scores,
     ],
 )
 def test_a_job_outgrows_the_sessions_partitions_with_the_same_result(spark, awkward_data, job):
