@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loginrisk.functions.clock import month_start
 from loginrisk.functions.columns import present, total
 from loginrisk.functions.logins import login_time
-from loginrisk.operators.joins import as_catalog
+from loginrisk.operators.joins import as_catalog, attach
 from loginrisk.operators.rules import POINT_COLUMNS, fired_rules
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
 
@@ -43,7 +43,7 @@ def rate_rules(scores: DataFrame, verdicts: DataFrame, alert_from: int = DEFAULT
     """Per rule: how often it fires, fires alone, tips a login into an alert, and is confirmed."""
     score = F.col("composite_score")
     combinations = (
-        scores.join(labels(verdicts), "event_id", "left")
+        attach(scores, labels(verdicts), "event_id", "left")
         .groupBy(score, *POINT_COLUMNS)
         .agg(F.count("*").alias("logins"), *_label_counts())
     )
@@ -70,7 +70,7 @@ def sweep_cutoffs(scores: DataFrame, verdicts: DataFrame, cutoffs: Sequence[int]
     """
     score, counts = F.col("composite_score"), ["alerts", "alerted_users", "true_positives", "false_positives"]
     histogram = (
-        scores.join(labels(verdicts), "event_id", "left")
+        attach(scores, labels(verdicts), "event_id", "left")
         .groupBy("user_id", score)
         .agg(F.count("*").alias("alerts"), *_label_counts())
         .withColumn("alerted_users", (score == F.max(score).over(Window.partitionBy("user_id"))).cast("bigint"))
