@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loginrisk.models.training import in_fixed_layout
 from loginrisk.operators.feedback import labels
+from loginrisk.operators.joins import attach
 from loginrisk.operators.rules import POINT_COLUMNS
 from loginrisk.sources.scratch import materialize
 
@@ -48,7 +49,7 @@ def fit_rule_weights(scores: DataFrame, verdicts: DataFrame, penalty: float = 0.
 def calibrate(scores: DataFrame, verdicts: DataFrame) -> DataFrame:
     """For each labelled score, the share of real attacks on the closest curve that never falls."""
     counts = materialize(
-        scores.join(labels(verdicts), "event_id")
+        attach(scores, labels(verdicts), "event_id")
         .groupBy("composite_score")
         .agg(F.count("*").alias("labelled"), F.count_if("confirmed").alias("true_positives"))
     )
