@@ -79,6 +79,7 @@ def test_attaching_a_large_table_sorts_nothing_and_holds_a_bounded_share_of_it(s
         tuning.user_risk_ranking,
         tuning.rule_effectiveness,
         learning.score_calibration,
+        scoring.explained_score_table,
     ],
 )
 def test_a_job_outgrows_the_sessions_partitions_with_the_same_result(spark, awkward_data, job):
