@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loginrisk.operators.joins import attach, look_up
 from loginrisk.operators.partitioning import TASK_ROWS_SETTING
 from loginrisk.operators.slices import over_groups, position
-from loginrisk.plans import daily, learning, scoring, tuning
+from loginrisk.plans import daily, investigation, learning, scoring, tuning
 from loginrisk.session import session_conf
 from loginrisk.sources.tables import read_warehouse
 from tests.support import assert_same_rows, final_plan, rows_of
@@ -81,6 +81,7 @@ def test_attaching_a_large_table_sorts_nothing_and_holds_a_bounded_share_of_it(s
         learning.score_calibration,
         scoring.explained_score_table,
         daily.incremental_daily_scoring,
+        investigation.alert_cases,
     ],
 )
 def test_a_job_outgrows_the_sessions_partitions_with_the_same_result(spark, awkward_data, job):
