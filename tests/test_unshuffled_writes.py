@@ -41,6 +41,7 @@ def shuffling(plans) -> list[str]:
     "start, table",
     [
         (scores.start_notifications, scores.LIVE_SCORES),
+        (scores.start_scoring, scores.LIVE_SCORES),
     ],
 )
 def test_live_rows_are_stored_reopened_and_corrected_without_a_shuffle(spark, tmp_path, golden, plans, start, table):
