@@ -42,6 +42,7 @@ def shuffling(plans) -> list[str]:
     [
         (scores.start_notifications, scores.LIVE_SCORES),
         (scores.start_scoring, scores.LIVE_SCORES),
+        (scores.start_travel_alerts, scores.LIVE_SUCCESSES),
     ],
 )
 def test_live_rows_are_stored_reopened_and_corrected_without_a_shuffle(spark, tmp_path, golden, plans, start, table):
