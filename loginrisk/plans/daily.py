@@ -16,7 +16,7 @@ from loginrisk.sources.store import Store, StoredTable, open_store
 from loginrisk.sources.stored_warehouse import open_warehouse
 from loginrisk.sources.tables import Warehouse
 
-DAILY_SCORES = StoredTable("daily_scores", partition_by="run_no")
+DAILY_SCORES = StoredTable("daily_scores", partition_by="run_no", rebalance=False)
 _RECENT_LOGINS = StoredTable("recent_logins", partition_by="login_date")
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
 from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from loginrisk import Store
+from loginrisk.plans import daily
 from loginrisk.session import session_conf
 from loginrisk.sources import store as stores
 from loginrisk.streaming import history, scores
@@ -57,3 +59,11 @@ def test_corrections_too_many_to_broadcast_give_the_same_scores(spark, tmp_path,
         live = replayed(spark, tmp_path, scores.start_scoring, golden).read(scores.LIVE_SCORES)
     assert not any("Broadcast" in plan for plan in writes_to(scores.LIVE_SCORES, plans))
     assert sorted(rows_of(live.select("event_id", "composite_score"))) == list(enumerate([0, 0, 65, 0, 0, 10], 1))
+
+
+def test_daily_scores_are_stored_without_a_shuffle_by_their_one_run_number(spark, tmp_path, golden, plans):
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    daily.score_closed_days(Store(spark, tmp_path), golden, date(2030, 1, 1))
+    (plan,) = writes_to(daily.DAILY_SCORES, plans)
+    assert "Exchange" not in plan
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
