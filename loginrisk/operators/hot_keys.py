@@ -52,12 +52,16 @@ def _count(rows: DataFrame) -> int:
     return rows.count()
 
 
+def rows_per_part(rows: DataFrame) -> int:
+    """About how many of ``rows`` make one part of a hot group."""
+    least_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    return max(least_rows, count_rows(rows) // MAX_PARTS + 1)
+
+
 def draw_probes(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """Random probes of ``rows``, and how many of them stand for one part; None if no group can be hot."""
-    row_count = count_rows(rows)
-    least_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    part_rows = max(least_rows, row_count // MAX_PARTS + 1)
-    if row_count < 2 * part_rows:
+    part_rows = rows_per_part(rows)
+    if count_rows(rows) < 2 * part_rows:
         return None
     probes_per_part = min(_PROBES_PER_PART, part_rows)
     return rows.sample(probes_per_part / part_rows, seed=0), probes_per_part

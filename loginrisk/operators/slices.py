@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from loginrisk.operators.hot_keys import columns_of, count_rows, draw_probes, group_hash, in_groups, probed_once
+from loginrisk.operators.hot_keys import (
+    columns_of,
+    count_rows,
+    draw_probes,
+    group_hash,
+    in_groups,
+    probed_once,
+    rows_per_part,
+)
 from loginrisk.operators.partitioning import in_bounded_tasks
 
 _GROUP = "group_hash"
@@ -81,6 +89,7 @@ class Slices:
     hot_groups: dict[int, list[int]] = field(default_factory=dict)
     cuts: tuple[str, ...] = ()
     row_count: int = 0
+    hot_row_count: int = 0
     column: str = field(default_factory=lambda: f"slice_{next(_plan_numbers)}")
 
     @classmethod
@@ -92,7 +101,9 @@ class Slices:
         hot_groups = {}
         for number, (hashed, _, _) in enumerate(found, 1):
             hot_groups.setdefault(hashed, [number]).append(number + 1)
-        return cls(key_types, order_types, hot_groups, tuple(cut for _, _, cut in found), count_rows(places))
+        cuts = tuple(cut for _, _, cut in found)
+        hot_row_count = (len(cuts) + len(hot_groups)) * rows_per_part(places)
+        return cls(key_types, order_types, hot_groups, cuts, count_rows(places), hot_row_count)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """``rows`` partitioned by group and slice, over more tasks the more rows the plan was made from."""
@@ -170,6 +181,7 @@ class Slices:
 
         A *scope* is one way of narrowing, such as by device or by date. The rows are aggregated once, by all
         narrowing columns together, and that smaller result is rolled up per scope, as grouping sets would do.
+        A scope as fine as the instant leaves about as many groups as rows, so the tasks follow the hot rows.
         """
         scopes = list(dict.fromkeys(measure.within for measure in measures.values()))
         narrowing = list(dict.fromkeys(itertools.chain(*scopes)))
@@ -187,6 +199,7 @@ class Slices:
             .groupBy(self.column, *keys, "scope", *narrowing)
             .agg(*[m.combine(only_in([scopes.index(m.within)], name)).alias(name) for name, m in measures.items()])
         )
+        per_slice = in_bounded_tasks(per_slice, [*keys, "scope", *narrowing], _SORTED_COPIES * self.hot_row_count)
         all_slices = Window.partitionBy(*keys, "scope", *narrowing)
         earlier_slices = all_slices.orderBy(self.column).rowsBetween(Window.unboundedPreceding, -1)
         carried = [
