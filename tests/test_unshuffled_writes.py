@@ -54,6 +54,12 @@ def test_live_rows_are_stored_reopened_and_corrected_without_a_shuffle(spark, tm
     assert shuffling([*writes_to(table, plans), *reopenings]) == []
 
 
+def test_a_batch_is_copied_without_the_addresses_that_scoring_never_reads(spark, tmp_path, golden, plans):
+    replayed(spark, tmp_path, scores.start_scoring, golden)
+    copies = [plan for path, plan in plans.items() if "/loginrisk-batch-" in path]
+    assert copies and not any("ip_address" in plan for plan in copies)
+
+
 def test_corrections_too_many_to_broadcast_give_the_same_scores(spark, tmp_path, golden, plans):
     with mock.patch.object(stores, "BROADCAST_KEYS", 0), mock.patch.object(history, "BROADCAST_KEYS", 0):
         live = replayed(spark, tmp_path, scores.start_scoring, golden).read(scores.LIVE_SCORES)
