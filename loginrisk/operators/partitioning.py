@@ -7,23 +7,56 @@ Logins take many times that size once they are sorted or hashed, so neither boun
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from loginrisk.operators.hot_keys import count_rows
+from loginrisk.session import session_conf
+from loginrisk.sources.scratch import materialize
 
 # About the most rows that one task should hold in memory.
 TASK_ROWS_SETTING = "spark.loginrisk.taskRows"
 DEFAULT_TASK_ROWS = 1_000_000
 
+# Compressed, about a million of the narrowest rows.
+_MERGED_TASK_BYTES = "8m"
+
+
+def _tasks_for(spark: SparkSession, held_rows: int) -> int:
+    """The tasks that ``held_rows`` need, in whole waves; 0 if the session's own partitions are small enough."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks = ceil(held_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    if tasks <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return 0
+    return ceil(tasks / cores) * cores
+
 
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], held_rows: int) -> DataFrame:
     """Partition ``rows`` by ``keys`` for a step that holds ``held_rows`` in all, in whole waves of tasks.
 
     If the session's own partitions are small enough, ``rows`` is returned as it is.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    tasks = ceil(held_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
-    if tasks <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
-        return rows
-    return rows.repartition(ceil(tasks / cores) * cores, *keys)
+    tasks = _tasks_for(rows.sparkSession, held_rows)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def bounded_shuffles(*sources: DataFrame) -> AbstractContextManager[None]:
+    """Give the shuffles that run inside the block enough tasks for as many rows as the ``sources`` have together.
+
+    Unlike ``in_bounded_tasks``, this lets an aggregation combine its rows before the shuffle, as hot keys need.
+    """
+    spark = sources[0].sparkSession
+    tasks = _tasks_for(spark, sum(map(count_rows, sources)))
+    conf = {
+        "spark.sql.shuffle.partitions": str(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _MERGED_TASK_BYTES,
+    }
+    return session_conf(spark, conf if tasks else {})
+
+
+def materialize_bounded(rows: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Materialize ``rows``, no step of which has more rows than the ``sources``, with ``bounded_shuffles``."""
+    with bounded_shuffles(*sources):
+        return materialize(rows)

@@ -11,6 +11,7 @@ from loginrisk.functions.logins import login_date, login_time, succeeded
 from loginrisk.functions.network import address_number, is_address, is_network, leading_bits
 from loginrisk.operators.history import along_history, last_stop, with_travel_evidence
 from loginrisk.operators.joins import as_catalog, look_up
+from loginrisk.operators.partitioning import materialize_bounded
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
 from loginrisk.sources.scratch import materialize
 from loginrisk.sources.tables import Warehouse
@@ -138,8 +139,9 @@ def with_vpn_listing(logins: DataFrame, vpn_exits: DataFrame) -> DataFrame:
         begun = listing["listed_from"].isNull() | (listing["listed_from"] <= login_time())
         return begun & (listing["listed_to"].isNull() | (login_time() < listing["listed_to"]))
 
+    listed = materialize_bounded(_listings_by_address(logins, vpn_exits), logins)
     return (
-        look_up(logins, materialize(_listings_by_address(logins, vpn_exits)), ["ip_address"], "left")
+        look_up(logins, listed, ["ip_address"], "left")
         .withColumn("vpn", F.get(F.filter("listings", in_force), 0))
         .select(*logins.columns, "vpn")
     )

@@ -43,3 +43,9 @@ def shuffles_of(spark, data_dir: str, job, statement: str, task_rows: int | None
 def test_the_instants_of_a_hot_user_are_sorted_in_bounded_tasks(spark, awkward_data, hot_keys):
     tasks = shuffles_of(spark, awkward_data, scoring.trusted_history_scores, scoring_sql.TRUSTED_HISTORY_SCORES)
     assert tasks["user_id scope login_date event_timestamp"] > 8
+
+
+def test_distinct_addresses_are_found_in_bounded_tasks(spark, awkward_data):
+    tasks = shuffles_of(spark, awkward_data, scoring.vpn_aware_travel, scoring_sql.VPN_AWARE_SCORES)
+    assert tasks["ip_address"] >= 12
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
