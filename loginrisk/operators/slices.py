@@ -118,7 +118,7 @@ class Slices:
         """``rows`` with one more column per measure, left partitioned for further calls on this plan."""
         values = {name: measure.value for name, measure in measures.items()}
         if not self.cuts:
-            return self.spread(rows).withColumns(self._windows(measures, values, self.keys.names))
+            return self._with_windows(self.spread(rows), measures, values, self.keys.names)
 
         rows = self._label(rows)
         is_hot = F.col(self.column) > 0
@@ -130,7 +130,7 @@ class Slices:
         partition = [*self.keys.names, self.column]
         return (
             self.spread(rows.unionByName(carries, allowMissingColumns=True))
-            .withColumns(self._windows(measures, values, partition))
+            .transform(self._with_windows, measures, values, partition)
             .where(F.col(_CARRY).isNull())
             .drop(_CARRY)
         )
@@ -163,18 +163,26 @@ class Slices:
             rows = rows.withColumn(self.column, 2 * branch + F.when(midpoint < F.col(_PLACE), 1).otherwise(0))
         return rows.withColumn(self.column, F.coalesce(branch + 1, F.lit(0))).drop(_PLACE)
 
-    def _windows(
-        self, measures: Mapping[str, Measure], values: Mapping[str, Column], partition: Sequence[str]
-    ) -> dict[str, Column]:
-        """Carry rows have null order columns, so they sort ahead of their slice."""
+    def _follows_order(self, measure: Measure) -> bool:
+        """Whether the measure narrows only by leading order columns, so that the sort of the whole group serves it."""
+        return list(measure.within) == self.order.names[: len(measure.within)]
+
+    def _with_windows(
+        self, rows: DataFrame, measures: Mapping[str, Measure], values: Mapping[str, Column], partition: Sequence[str]
+    ) -> DataFrame:
+        """Windows that can share a sort run one after another, since each further sort holds a copy of the rows.
+
+        Carry rows have null order columns, so they sort ahead of their slice.
+        """
         columns = {}
-        for name, measure in measures.items():
+        for name, measure in sorted(measures.items(), key=lambda item: not self._follows_order(item[1])):
             frame = Window.partitionBy(*partition, *measure.within)
             if measure.frame != "whole":
                 end = -1 if measure.frame == "before" else Window.currentRow
-                frame = frame.orderBy(*self.order.names).rowsBetween(Window.unboundedPreceding, end)
+                order = [column for column in self.order.names if column not in measure.within] or self.order.names
+                frame = frame.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
             columns[name] = measure.combine(values[name]).over(frame)
-        return columns
+        return rows.withColumns(columns).select(*dict.fromkeys([*rows.columns, *measures]))
 
     def _carries(self, hot_rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """One row per slice and narrowed group, with what the other slices add to each measure.

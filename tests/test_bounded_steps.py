@@ -49,3 +49,9 @@ def test_distinct_addresses_are_found_in_bounded_tasks(spark, awkward_data):
     tasks = shuffles_of(spark, awkward_data, scoring.vpn_aware_travel, scoring_sql.VPN_AWARE_SCORES)
     assert tasks["ip_address"] >= 12
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_the_failures_so_far_need_no_sort_of_their_own(spark, awkward_data):
+    scores = scoring.point_in_time_scores(spark, awkward_data)
+    assert planned(scores).count(" Sort [") == 3
+    assert_matches_sql(scores, awkward_data, scoring_sql.POINT_IN_TIME_SCORES)
