@@ -120,13 +120,13 @@ class Slices:
         if not self.cuts:
             return self._with_windows(self.spread(rows), measures, values, self.keys.names)
 
-        rows = self._label(rows)
+        is_spread, rows = self.column in rows.columns, self._label(rows)
         is_hot = F.col(self.column) > 0
         for name, measure in measures.items():
             # The carry of a whole-group measure already covers the slice's own rows.
             own = F.when(~is_hot, measure.value) if measure.frame == "whole" else measure.value
             values[name] = F.when(F.col(_CARRY).isNotNull(), F.col(_CARRY)[name]).otherwise(own)
-        carries = self._carries(rows.where(self._is_hot()), measures)
+        carries = self._carries(rows.where(self._is_hot()), measures, is_spread)
         partition = [*self.keys.names, self.column]
         return (
             self.spread(rows.unionByName(carries, allowMissingColumns=True))
@@ -184,12 +184,13 @@ class Slices:
             columns[name] = measure.combine(values[name]).over(frame)
         return rows.withColumns(columns).select(*dict.fromkeys([*rows.columns, *measures]))
 
-    def _carries(self, hot_rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    def _carries(self, hot_rows: DataFrame, measures: Mapping[str, Measure], is_spread: bool) -> DataFrame:
         """One row per slice and narrowed group, with what the other slices add to each measure.
 
         A *scope* is one way of narrowing, such as by device or by date. The rows are aggregated once, by all
         narrowing columns together, and that smaller result is rolled up per scope, as grouping sets would do.
         A scope as fine as the instant leaves about as many groups as rows, so the tasks follow the hot rows.
+        ``is_spread`` says that an earlier step has left them partitioned by slice.
         """
         scopes = list(dict.fromkeys(measure.within for measure in measures.values()))
         narrowing = list(dict.fromkeys(itertools.chain(*scopes)))
@@ -198,6 +199,9 @@ class Slices:
         def only_in(numbers: list[int], name: str) -> Column:
             return F.when(scope.isin(numbers), F.col(name))
 
+        held_rows = _SORTED_COPIES * self.hot_row_count
+        if not is_spread:
+            hot_rows = in_bounded_tasks(hot_rows, [*keys, self.column], held_rows)
         finest = hot_rows.groupBy(self.column, *keys, *narrowing).agg(
             *[measure.combine(measure.value).alias(name) for name, measure in measures.items()]
         )
@@ -207,7 +211,7 @@ class Slices:
             .groupBy(self.column, *keys, "scope", *narrowing)
             .agg(*[m.combine(only_in([scopes.index(m.within)], name)).alias(name) for name, m in measures.items()])
         )
-        per_slice = in_bounded_tasks(per_slice, [*keys, "scope", *narrowing], _SORTED_COPIES * self.hot_row_count)
+        per_slice = in_bounded_tasks(per_slice, [*keys, "scope", *narrowing], held_rows)
         all_slices = Window.partitionBy(*keys, "scope", *narrowing)
         earlier_slices = all_slices.orderBy(self.column).rowsBetween(Window.unboundedPreceding, -1)
         carried = [

@@ -55,3 +55,8 @@ def test_the_failures_so_far_need_no_sort_of_their_own(spark, awkward_data):
     scores = scoring.point_in_time_scores(spark, awkward_data)
     assert planned(scores).count(" Sort [") == 3
     assert_matches_sql(scores, awkward_data, scoring_sql.POINT_IN_TIME_SCORES)
+
+
+def test_the_devices_and_places_of_a_hot_user_are_summed_up_in_bounded_tasks(spark, awkward_data, hot_keys):
+    tasks = shuffles_of(spark, awkward_data, scoring.familiar_travel_scores, scoring_sql.FAMILIAR_TRAVEL_SCORES)
+    assert min(tasks.values()) > 8
