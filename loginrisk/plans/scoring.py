@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loginrisk.operators import enrich, triage, variants
+from loginrisk.operators.partitioning import materialize_bounded
 from loginrisk.operators.rules import standard_rules
 from loginrisk.operators.scoring import SCORE_COLUMNS, publish_scores, score_logins
 from loginrisk.schema import ALLOWLIST, VPN_EXITS
@@ -69,7 +70,8 @@ def explained_score_table(spark: SparkSession, data_dir: str, target: str | None
 
 def department_daily_queues(spark: SparkSession, data_dir: str, length: int = triage.QUEUE_LENGTH) -> DataFrame:
     """A ranked, explained queue for each department and day, with one place per user."""
-    return triage.department_queues(score_logins(open_warehouse(spark, data_dir)), length)
+    warehouse = open_warehouse(spark, data_dir)
+    return materialize_bounded(triage.department_queues(score_logins(warehouse), length), warehouse.logins)
 
 
 def configured_scores(spark: SparkSession, data_dir: str, settings: ScoringSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -60,3 +60,8 @@ def test_the_failures_so_far_need_no_sort_of_their_own(spark, awkward_data):
 def test_the_devices_and_places_of_a_hot_user_are_summed_up_in_bounded_tasks(spark, awkward_data, hot_keys):
     tasks = shuffles_of(spark, awkward_data, scoring.familiar_travel_scores, scoring_sql.FAMILIAR_TRAVEL_SCORES)
     assert min(tasks.values()) > 8
+
+
+def test_the_queues_of_departments_are_ranked_in_bounded_tasks(spark, awkward_data):
+    tasks = shuffles_of(spark, awkward_data, scoring.department_daily_queues, scoring_sql.DEPARTMENT_QUEUES)
+    assert min(tasks.values()) >= 12
