@@ -19,6 +19,7 @@ from loginrisk.operators.history import (
     with_evidence,
     with_trip,
 )
+from loginrisk.operators.partitioning import materialize_bounded
 from loginrisk.operators.rules import apply_rules, risk_tier
 from loginrisk.operators.scoring import score_logins
 from loginrisk.operators.slices import before, through, whole
@@ -89,7 +90,8 @@ def score_with_allowlist(
         .groupBy("user_id")
         .agg(F.collect_set("location_id").alias("approved"))
     )
-    scores = score_logins(replace(warehouse, users=warehouse.users.join(approved, "user_id", "left")), settings)
+    users = materialize_bounded(warehouse.users.join(approved, "user_id", "left"), warehouse.users, allowlist)
+    scores = score_logins(replace(warehouse, users=users), settings)
     start_approved = F.array_contains("approved", F.col("previous_success.location_id"))
     end_approved = F.array_contains("approved", F.col("location_id"))
     return _suppress_travel(scores, start_approved & end_approved, settings)

@@ -8,8 +8,10 @@ from unittest import mock
 from pyspark.sql import DataFrameWriter
 
 from loginrisk.plans import scoring, scoring_sql
+from loginrisk.schema import ALLOWLIST
 from loginrisk.sources.tables import read_warehouse
-from tests.support import assert_matches_sql
+from tests.golden import TABLES
+from tests.support import assert_matches_sql, write_tables
 from tests.test_partitioning import tasks_of
 
 
@@ -65,3 +67,9 @@ def test_the_devices_and_places_of_a_hot_user_are_summed_up_in_bounded_tasks(spa
 def test_the_queues_of_departments_are_ranked_in_bounded_tasks(spark, awkward_data):
     tasks = shuffles_of(spark, awkward_data, scoring.department_daily_queues, scoring_sql.DEPARTMENT_QUEUES)
     assert min(tasks.values()) >= 12
+
+
+def test_approved_places_are_gathered_in_bounded_tasks(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {**TABLES, ALLOWLIST: [(user, 1 + user % 3) for user in range(240)]})
+    tasks = shuffles_of(spark, data_dir, scoring.allowlist_travel_scores, scoring_sql.ALLOWLIST_SCORES, task_rows=4)
+    assert tasks["user_id"] > 8
