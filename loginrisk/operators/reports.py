@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from loginrisk.functions.clock import days_between, week_start
 from loginrisk.functions.columns import total
 from loginrisk.functions.logins import login_time
+from loginrisk.operators.partitioning import materialize_bounded
 from loginrisk.operators.ranking import with_rank
 from loginrisk.operators.rules import POINT_COLUMNS, TIERS, fired_rules
 from loginrisk.operators.scoring import score_logins
 from loginrisk.operators.slices import whole
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
-from loginrisk.sources.scratch import materialize
 from loginrisk.sources.tables import Warehouse
 
 
@@ -79,7 +79,7 @@ def rank_users(
         return F.pow(0.5, days_between(since, until) / half_life_days)
 
     score, last_at = F.col("composite_score"), F.col("last_at")
-    users = materialize(
+    users = materialize_bounded(
         score_logins(warehouse, settings, last_at=whole(F.max, login_time()))
         .groupBy("user_id", "username", last_at)
         .agg(
@@ -87,7 +87,8 @@ def rank_users(
             F.count_if(score >= settings.high_from).alias("high_alerts"),
             F.max(score).alias("top_score"),
             F.sum(score * fading(login_time(), last_at)).alias("last_risk"),
-        )
+        ),
+        warehouse.logins,
     )
     return (
         with_rank(users, ["top_score", "high_alerts"], "risk_rank")

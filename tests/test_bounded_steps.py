@@ -7,7 +7,7 @@ from unittest import mock
 
 from pyspark.sql import DataFrameWriter
 
-from loginrisk.plans import scoring, scoring_sql
+from loginrisk.plans import scoring, scoring_sql, tuning, tuning_sql
 from loginrisk.schema import ALLOWLIST
 from loginrisk.sources.tables import read_warehouse
 from tests.golden import TABLES
@@ -73,3 +73,8 @@ def test_approved_places_are_gathered_in_bounded_tasks(spark, tmp_path):
     data_dir = write_tables(tmp_path, {**TABLES, ALLOWLIST: [(user, 1 + user % 3) for user in range(240)]})
     tasks = shuffles_of(spark, data_dir, scoring.allowlist_travel_scores, scoring_sql.ALLOWLIST_SCORES, task_rows=4)
     assert tasks["user_id"] > 8
+
+
+def test_users_are_summed_up_in_bounded_tasks(spark, awkward_data, hot_keys):
+    tasks = shuffles_of(spark, awkward_data, tuning.user_risk_ranking, tuning_sql.USER_RANKING)
+    assert tasks["user_id username last_at"] >= 12
