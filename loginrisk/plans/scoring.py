@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loginrisk.operators import enrich, triage, variants
-from loginrisk.operators.partitioning import materialize_bounded
+from loginrisk.operators.partitioning import bounded_shuffles, materialize_bounded
 from loginrisk.operators.rules import standard_rules
 from loginrisk.operators.scoring import SCORE_COLUMNS, publish_scores, score_logins
 from loginrisk.schema import ALLOWLIST, VPN_EXITS
@@ -64,8 +64,10 @@ def priority_queue(
 
 def explained_score_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every login's score, overall rank and reasons by date, so that reports need not score again."""
-    explained = triage.explain_scores(score_logins(open_warehouse(spark, data_dir)))
-    return open_store(spark, target).save(EXPLAINED_SCORES, explained)
+    warehouse, store = open_warehouse(spark, data_dir), open_store(spark, target)
+    explained = triage.explain_scores(score_logins(warehouse))
+    with bounded_shuffles(warehouse.logins):
+        return store.save(EXPLAINED_SCORES, explained)
 
 
 def department_daily_queues(spark: SparkSession, data_dir: str, length: int = triage.QUEUE_LENGTH) -> DataFrame:

@@ -78,3 +78,8 @@ def test_approved_places_are_gathered_in_bounded_tasks(spark, tmp_path):
 def test_users_are_summed_up_in_bounded_tasks(spark, awkward_data, hot_keys):
     tasks = shuffles_of(spark, awkward_data, tuning.user_risk_ranking, tuning_sql.USER_RANKING)
     assert tasks["user_id username last_at"] >= 12
+
+
+def test_explained_scores_are_sorted_into_their_dates_in_bounded_tasks(spark, awkward_data):
+    tasks = shuffles_of(spark, awkward_data, scoring.explained_score_table, scoring_sql.EXPLAINED_SCORES)
+    assert tasks["login_date"] >= 12
