@@ -7,7 +7,7 @@ from unittest import mock
 
 from pyspark.sql import DataFrameWriter
 
-from loginrisk.plans import scoring, scoring_sql, tuning, tuning_sql
+from loginrisk.plans import investigation, investigation_sql, scoring, scoring_sql, tuning, tuning_sql
 from loginrisk.schema import ALLOWLIST
 from loginrisk.sources.tables import read_warehouse
 from tests.golden import TABLES
@@ -83,3 +83,8 @@ def test_users_are_summed_up_in_bounded_tasks(spark, awkward_data, hot_keys):
 def test_explained_scores_are_sorted_into_their_dates_in_bounded_tasks(spark, awkward_data):
     tasks = shuffles_of(spark, awkward_data, scoring.explained_score_table, scoring_sql.EXPLAINED_SCORES)
     assert tasks["login_date"] >= 12
+
+
+def test_alerts_are_bundled_into_cases_in_bounded_tasks(spark, awkward_data, hot_keys):
+    tasks = shuffles_of(spark, awkward_data, investigation.alert_cases, investigation_sql.ALERT_CASES)
+    assert min(tasks["user_id login_date"], tasks["user_id"]) >= 12
