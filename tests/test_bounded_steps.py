@@ -88,3 +88,8 @@ def test_explained_scores_are_sorted_into_their_dates_in_bounded_tasks(spark, aw
 def test_alerts_are_bundled_into_cases_in_bounded_tasks(spark, awkward_data, hot_keys):
     tasks = shuffles_of(spark, awkward_data, investigation.alert_cases, investigation_sql.ALERT_CASES)
     assert min(tasks["user_id login_date"], tasks["user_id"]) >= 12
+
+
+def test_the_days_of_users_are_counted_in_bounded_tasks(spark, awkward_data, hot_keys):
+    tasks = shuffles_of(spark, awkward_data, tuning.static_versus_behavioral, tuning_sql.DAILY_ALERT_LOAD)
+    assert tasks["user_id login_date"] >= 12
