@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from unittest import mock
 
@@ -54,6 +55,16 @@ def test_live_rows_are_stored_reopened_and_corrected_without_a_shuffle(spark, tm
     assert shuffling([*writes_to(table, plans), *reopenings]) == []
 
 
+def test_arriving_logins_are_not_shuffled_by_device(spark, tmp_path, golden, plans):
+    large = replace(golden, devices=spark.range(50_000).selectExpr("id AS device_id", "'' AS device_fingerprint"))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        alerts = replayed(spark, tmp_path, scores.start_travel_alerts, large).read(scores.TRAVEL_ALERTS)
+    scorings = [plan for plan in plans.values() if "last_success_at" in plan]
+    assert len(scorings) == 2
+    assert not any("hashpartitioning(device_id" in plan for plan in scorings)
+    assert rows_of(alerts.select("event_id", "previous_event_id")) == [(3, 4)]
+
+
 def test_a_batch_is_copied_without_the_addresses_that_scoring_never_reads(spark, tmp_path, golden, plans):
     replayed(spark, tmp_path, scores.start_scoring, golden)
     copies = [plan for path, plan in plans.items() if "/loginrisk-batch-" in path]
