@@ -65,6 +65,24 @@ def test_arriving_logins_are_not_shuffled_by_device(spark, tmp_path, golden, pla
     assert rows_of(alerts.select("event_id", "previous_event_id")) == [(3, 4)]
 
 
+def whole_scans(path: str, plans) -> int:
+    lines = [line for plan in plans.values() for line in plan.splitlines()]
+    return sum(path in line and "PartitionFilters: []" in line for line in lines)
+
+
+def test_landmarks_and_corrections_are_found_without_reading_all_scores_again(spark, tmp_path, golden, plans):
+    replayed(spark, tmp_path, scores.start_scoring, golden)
+    scored = [path for path, plan in plans.items() if "last_success_at" in plan]
+    assert [whole_scans(path, plans) for path in scored] == [2, 2]
+
+
+def test_a_batch_is_scanned_once_for_the_days_that_it_reopens(spark, tmp_path, golden, plans):
+    """The other three scans find its users, check its devices and score it."""
+    replayed(spark, tmp_path, scores.start_scoring, golden)
+    late_batch = [path for path in plans if "/loginrisk-batch-" in path][-1]
+    assert whole_scans(late_batch, plans) == 4
+
+
 def test_a_batch_is_copied_without_the_addresses_that_scoring_never_reads(spark, tmp_path, golden, plans):
     replayed(spark, tmp_path, scores.start_scoring, golden)
     copies = [plan for path, plan in plans.items() if "/loginrisk-batch-" in path]
