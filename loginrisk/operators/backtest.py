Score the history once for both runs of scoring_run_diff

Symptom: scoring_run_diff joined, shuffled and sorted all logins twice, then counted both stored runs.
Evidence: Each run had its own nine stages and 9.8 MB shuffle on 0.3 million logins, although settings change only the rules and the travel flag.
Fix: The second run applies its settings to the evidence stored with the first, and both are still published in one commit; the comparison is sized from the count that scoring has made.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1827 -> 1580 s, shuffle 3.41 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 3.82 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 10554 -> 6396 s, shuffle 26.26 -> 17.35 GB, spill 0.00 -> 0.00 GB, read 25.16 -> 23.08 GB, longest task 47 -> 28 s, peak JVM execution memory of a task 353 -> 436 MB; with hot keys, at 1 GB of input CPU 2717 -> 1732 s, shuffle 3.94 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 4.11 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -87,14 +87,15 @@ def recall_by_scenario(report: DataFrame, incidents: DataFrame) -> DataFrame:
     )
 
 
-def diff_runs(before: DataFrame, after: DataFrame) -> DataFrame:
+def diff_runs(before: DataFrame, after: DataFrame, row_count: int | None = None) -> DataFrame:
     """The rows of either run that have no equal in the other, with ``side`` naming the run.
 
     Rows whose 128-bit digest occurs in both runs count as equal. The other digests go into a Bloom filter, and only
     the rows that pass it are shuffled and compared in full. Each run is scanned more than once, so pass stored ones.
+    ``row_count``, about how many rows both runs have together, only sizes the tasks; without it they are counted.
     """
     sides = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
-    digest, row_count = _digest(before.columns), count_rows(sides)
+    digest, row_count = _digest(before.columns), count_rows(sides) if row_count is None else row_count
     sides = sides.withColumns(digest)
 
     word = F.pmod("digest_high", F.lit(_FILTER_WORDS))

@@ -20,6 +20,11 @@ from loginrisk.sources.tables import Warehouse
 _HISTORY_ORDER = ("login_date", *LOGIN_ORDER)
 
 
+def history_slices(logins: DataFrame) -> Slices:
+    """The plan for windows along each user's history. The logins are counted and probed only on the first call."""
+    return Slices.plan(logins.withColumn("login_date", login_date()), ["user_id"], _HISTORY_ORDER)
+
+
 def along_history(warehouse: Warehouse, *passes: Mapping[str, Measure]) -> DataFrame:
     """The logins that match all four dimensions, with their attributes and measures of their user's history.
 
@@ -30,7 +35,7 @@ def along_history(warehouse: Warehouse, *passes: Mapping[str, Measure]) -> DataF
     pass just their ids, which spares the logins a shuffle by device.
     """
     logins = warehouse.logins.withColumn("login_date", login_date())
-    slices = Slices.plan(logins, ["user_id"], _HISTORY_ORDER)
+    slices = history_slices(warehouse.logins)
     locations, applications = as_catalog(warehouse.locations), as_catalog(warehouse.applications)
     rows = logins.join(locations, "location_id", "left_semi").join(applications, "application_id", "left_semi")
     if warehouse.devices.columns == ["device_id"]:
@@ -86,14 +91,18 @@ def history_measures() -> dict[str, Measure]:
     }
 
 
+def travel_flag(settings: ScoringSettings) -> Column:
+    """Whether the trip to a success was impossible: the only evidence that depends on the settings."""
+    return F.when(succeeded(), is_impossible_trip(F.col("distance_km"), F.col("hours_since_prev"), settings))
+
+
 def with_travel_evidence(history: DataFrame, locations: DataFrame, settings: ScoringSettings) -> DataFrame:
     """Compare each success with the ``previous_success``; the four columns are null on other logins."""
     trip = F.when(succeeded(), F.col("trip"))
-    impossible = is_impossible_trip(F.col("distance_km"), F.col("hours_since_prev"), settings)
     return (
         with_trip(history, F.col("previous_success"), locations)
         .withColumns({"distance_km": trip["km"], "hours_since_prev": trip["hours"], "prev_city": trip["from_city"]})
-        .withColumn("impossible_travel_flag", F.when(succeeded(), impossible))
+        .withColumn("impossible_travel_flag", travel_flag(settings))
         .drop("trip")
     )
 

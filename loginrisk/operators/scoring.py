@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from loginrisk.operators.history import along_history, history_measures, with_evidence
+from loginrisk.operators.history import along_history, history_measures, travel_flag, with_evidence
 from loginrisk.operators.rules import POINT_COLUMNS, Rule, apply_rules
 from loginrisk.operators.slices import Measure
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
@@ -51,6 +51,11 @@ def score_logins(
     return apply_rules(with_evidence(history, warehouse.locations, settings), settings, rules)
 
 
+def under_settings(scores: DataFrame, settings: ScoringSettings) -> DataFrame:
+    """What ``score_logins`` gives under other settings, from the evidence in ``scores`` instead of the history."""
+    return apply_rules(scores.withColumn("impossible_travel_flag", travel_flag(settings)), settings)
+
+
 def publish_scores(
     warehouse: Warehouse, settings: ScoringSettings = DEFAULT_SETTINGS, view: str = "risk_scores"
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loginrisk.operators import backtest
-from loginrisk.operators.scoring import VIEW_COLUMNS, score_logins
+from loginrisk.operators.history import history_slices
+from loginrisk.operators.scoring import VIEW_COLUMNS, score_logins, under_settings
 from loginrisk.schema import INCIDENTS, LOGINS
 from loginrisk.settings import DEFAULT_SETTINGS, ScoringSettings
 from loginrisk.sources.store import StoredTable, open_store
@@ -52,8 +53,7 @@ def scoring_run_diff(
 ) -> DataFrame:
     """Store two scoring runs and list the rows that differ; by default, the effect of exempting first logins."""
     warehouse, store = open_warehouse(spark, data_dir), open_store(spark, target)
-    store.commit(
-        RUN_BEFORE.replace(score_logins(warehouse, before).select(*VIEW_COLUMNS)),
-        RUN_AFTER.replace(score_logins(warehouse, after).select(*VIEW_COLUMNS)),
-    )
-    return backtest.diff_runs(store.read(RUN_BEFORE), store.read(RUN_AFTER))
+    run_after = store.stage(RUN_AFTER, score_logins(warehouse, after).select(*VIEW_COLUMNS))
+    store.commit(RUN_BEFORE.replace(under_settings(run_after.rows, before)), run_after)
+    row_count = 2 * history_slices(warehouse.logins).row_count
+    return backtest.diff_runs(store.read(RUN_BEFORE), store.read(RUN_AFTER), row_count)

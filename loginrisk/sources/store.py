@@ -118,12 +118,16 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Write:
-    """One table's part of a commit. An upsert removes the stored rows that have its ``keys``."""
+    """One table's part of a commit. An upsert removes the stored rows that have its ``keys``.
+
+    A staged write names the ``segment`` that already holds its rows.
+    """
 
     table: StoredTable
     mode: Literal["replace", "append", "upsert"]
     rows: DataFrame
     keys: DataFrame | None = None
+    segment: str | None = None
 
 
 class Store:
@@ -171,6 +175,12 @@ class Store:
         dates = {name: name.split("/")[0].partition("=")[2] for name in self.partitions(table)}
         return self._scan(table, [name for name, day in dates.items() if first.isoformat() <= day <= last.isoformat()])
 
+    def stage(self, table: StoredTable, rows: DataFrame) -> Write:
+        """Write a table's replacement ahead of its commit, so that the commit's other writes can read its ``rows``."""
+        segment, _ = self._carry_out(table.replace(rows))
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{table.name}/{segment}")
+        return Write(table, "replace", written.select(*rows.columns), segment=segment)
+
     def commit(self, *writes: Write, notes: dict | None = None, drop_others: bool = False) -> None:
         """Apply all the writes and notes as one step. ``drop_others`` forgets every other table and note.
 
@@ -281,6 +291,8 @@ class Store:
 
     def _carry_out(self, write: Write) -> tuple[str, set[str]]:
         """Write a segment, and return it with the partitions that it supersedes."""
+        if write.segment:
+            return write.segment, set()
         table, rows, rewritten, rebalance = write.table, write.rows, set(), write.table.rebalance
         if write.mode == "upsert" and self.has(table):
             key = list(table.key)

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from unittest import mock
 
-from loginrisk.operators import backtest
-from tests.support import assert_same_rows
+from loginrisk import Store, open_warehouse, score_logins
+from loginrisk.operators import backtest, scoring
+from loginrisk.plans.backtesting import RUN_AFTER, RUN_BEFORE, scoring_run_diff
+from loginrisk.schema import LOGINS
+from loginrisk.settings import DEFAULT_SETTINGS, Points, ScoringSettings
+from tests.golden import TABLES
+from tests.support import assert_same_rows, login, stopped_before_commit, write_tables
 
 CHANGES = [("before", 7, None, 1), ("after", 7, 1, None)]
 
@@ -28,3 +33,37 @@ def test_rows_that_pass_the_filter_by_chance_are_not_reported(spark):
     dropped = [("before", number, None, 1) for number in range(4900, 5000)]
     with mock.patch.object(backtest, "_FILTER_WORDS", 1):
         assert_same_rows(backtest.diff_runs(before.union(before), after.where("id < 4900")), CHANGES + dropped)
+
+
+def test_both_runs_come_from_one_pass_over_the_history_and_are_not_counted(spark, golden_data):
+    with (
+        mock.patch.object(scoring, "along_history", wraps=scoring.along_history) as passes,
+        mock.patch.object(backtest, "count_rows", wraps=backtest.count_rows) as counts,
+    ):
+        scoring_run_diff(spark, golden_data)
+    assert (passes.call_count, counts.call_count) == (1, 0)
+
+
+def test_each_stored_run_equals_a_scoring_of_its_own_with_null_and_repeated_rows(spark, tmp_path):
+    odd = [
+        login(901, "2026-03-01 09:00:00", user=None),
+        login(902, "2026-03-01 09:05:00", status=None),
+        *[login(903, "2026-03-01 09:10:00", location=4)] * 2,
+        login(903, "2026-03-01 09:20:00"),
+    ]
+    data = write_tables(tmp_path / "data", {**TABLES, LOGINS: [*TABLES[LOGINS], *odd]})
+    other = ScoringSettings(Points(new_device=3), travel_kmh=1e9, dormant_days=1, exempt_first_login=False)
+    scoring_run_diff(spark, data, str(tmp_path / "runs"), before=other)
+    for table, settings in [(RUN_BEFORE, other), (RUN_AFTER, DEFAULT_SETTINGS)]:
+        expected = score_logins(open_warehouse(spark, data), settings).select(*scoring.VIEW_COLUMNS)
+        stored = Store(spark, tmp_path / "runs").read(table)
+        assert stored.dtypes == expected.dtypes
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_a_stopped_comparison_publishes_neither_run_and_empty_tables_give_no_rows(spark, tmp_path, empty_data):
+    with stopped_before_commit():
+        scoring_run_diff(spark, empty_data, str(tmp_path))
+    assert Store(spark, tmp_path).version == 0
+    assert scoring_run_diff(spark, empty_data, str(tmp_path)).isEmpty()
+    assert Store(spark, tmp_path).version == 1
