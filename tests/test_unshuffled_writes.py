@@ -56,8 +56,9 @@ def test_live_rows_are_stored_reopened_and_corrected_without_a_shuffle(spark, tm
 
 
 def test_arriving_logins_are_not_shuffled_by_device(spark, tmp_path, golden, plans):
+    """Neither the logins nor the devices fit under the threshold; the empty list of unknown devices does."""
     large = replace(golden, devices=spark.range(50_000).selectExpr("id AS device_id", "'' AS device_fingerprint"))
-    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         alerts = replayed(spark, tmp_path, scores.start_travel_alerts, large).read(scores.TRAVEL_ALERTS)
     scorings = [plan for plan in plans.values() if "last_success_at" in plan]
     assert len(scorings) == 2
